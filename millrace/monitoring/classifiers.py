@@ -1,0 +1,102 @@
+"""Classifiers trained on monitored predictions: a retrained model, and a detector of joint drift."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from millrace.functions.sql_text import quote
+from millrace.operators.frames import stack
+from millrace.session import run_concurrently
+from millrace.sources.storage import cut_lineage
+
+# Hashing needs no pass to list the categories, and gives unseen ones a place.
+HASHED_FEATURES = 1 << 12
+MAX_ITERATIONS = 50
+TOLERANCE = 1e-4
+# The drift detector ignores a feature whose means in the two periods are fewer standard errors apart than this.
+DRIFT_STANDARD_ERRORS = 2.5
+
+
+def train_classifier(rows: DataFrame, numeric: Sequence[str], text: Sequence[str], penalty: float) -> PipelineModel:
+    """Fit a ridge logistic regression for ``label = 1``, in one pipeline with its feature preparation."""
+    regression = LogisticRegression(
+        labelCol="_target", family="binomial", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+    terms = [_log_scaled(name) for name in numeric]
+    training = cut_lineage(rows.selectExpr(*map(quote, [*numeric, *text]), "double(label = 1) AS _target"), "training")
+    if training.isEmpty():
+        raise ValueError("there are no labelled rows to learn from")
+    return Pipeline(stages=[*_preparation(terms, numeric, text), regression]).fit(training)
+
+
+def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's ``probability`` of the positive class to rows that hold its features."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def period_probabilities(rows: DataFrame, numeric: Sequence[str], text: Sequence[str], folds: int) -> DataFrame:
+    """For each row, the ``probability`` that it ``is_current``, from a classifier that has not seen it.
+
+    Each model's rows are dealt into folds, and each fold is scored by a regression trained on the others. Squares
+    and products of the numbers let it see changes of spread and of correlation. Both periods weigh the same, and
+    a lasso penalty at the noise level removes features that have not moved, so no drift means probabilities of 0.5.
+    """
+    dealt = cut_lineage(rows.withColumn("fold", F.pmod(F.xxhash64("prediction_id"), F.lit(folds))), "drift-rows")
+    models = dealt.groupBy("model_name").agg(
+        F.array(*(F.expr(f"count_if(is_current AND fold != {fold})") for fold in range(folds))).alias("current"),
+        F.array(*(F.expr(f"count_if(NOT is_current AND fold != {fold})") for fold in range(folds))).alias("reference"),
+        F.array(*(F.expr(f"coalesce(avg({_log_scaled(name)}), 0)") for name in numeric)).alias("centres"),
+    )
+
+    def score_fold(task: tuple[Row, int]) -> DataFrame:
+        model, fold = task
+        own = dealt.where(F.col("model_name") == model.model_name)
+        held_out, current, reference = own.where(f"fold = {fold}"), model.current[fold], model.reference[fold]
+        if not current or not reference:
+            return held_out.withColumn("probability", F.lit(0.5))
+        centred = [f"({_log_scaled(name)} - {centre}D)" for name, centre in zip(numeric, model.centres, strict=True)]
+        terms = [*centred, *(f"{a} * {b}" for a, b in combinations_with_replacement(centred, 2))]
+        # At zero, the loss falls by a quarter of the standardised difference of a feature's means.
+        penalty = DRIFT_STANDARD_ERRORS * math.sqrt(1 / current + 1 / reference) / 4
+        regression = LogisticRegression(
+            labelCol="_target",
+            weightCol="_weight",
+            regParam=penalty,
+            elasticNetParam=1.0,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+        )
+        training = own.where(f"fold != {fold}").selectExpr(
+            "*", "double(is_current) AS _target", f"IF(is_current, {reference / current}D, 1D) AS _weight"
+        )
+        return with_probability(Pipeline(stages=[*_preparation(terms, numeric, text), regression]).fit(training), held_out)
+
+    tasks = [(model, fold) for model in models.collect() for fold in range(folds)]
+    scored = run_concurrently(rows.sparkSession, score_fold, tasks) or [dealt.withColumn("probability", F.lit(0.5))]
+    return stack(scored).select("prediction_id", "model_name", "is_current", "probability")
+
+
+def _log_scaled(column: str) -> str:
+    """SQL for a number on a signed logarithmic scale, which tames long tails; null unless it is finite."""
+    value = f"double({quote(column)})"
+    return f"IF(abs({value}) < double('Infinity'), sign({value}) * log1p(abs({value})), NULL)"
+
+
+def _preparation(terms: Sequence[str], numeric: Sequence[str], text: Sequence[str]) -> list[Transformer]:
+    """Stages that build ``features``. A term that cannot be computed is 0, and a flag marks each missing number."""
+    inputs = [f"coalesce({term}, 0D)" for term in terms] + [f"double({_log_scaled(name)} IS NULL)" for name in numeric]
+    names = [f"_input_{index}" for index in range(len(inputs))]
+    listed = "".join(f", {value} AS {name}" for value, name in zip(inputs, names, strict=True))
+    return [
+        SQLTransformer(statement=f"SELECT *{listed} FROM __THIS__"),
+        FeatureHasher(inputCols=[*names, *text], outputCol="features", numFeatures=HASHED_FEATURES),
+    ]
