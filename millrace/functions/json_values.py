@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType, StructType
 
-from millrace.functions.sql_text import literal, quote
+from millrace.functions.sql_text import identifier, literal
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -21,7 +21,7 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     The parser stops after the first value, so the text is parsed as the first element of an array whose second
     element is the text's hash. Anything that trails the object displaces the hash or breaks the array.
     """
-    source = quote(text)
+    source = identifier(text)
     sealed = F.expr(f"try_parse_json(concat('[', {source}, ',', xxhash64({source}), ']'))")
     intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({source})"
     first = F.expr(f"IF({intact} AND {_is_object('_sealed', literal('$[0]'))}, variant_get(_sealed, '$[0]'), NULL)")

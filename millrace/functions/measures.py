@@ -6,20 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from millrace.functions.sql_text import quote
+from millrace.functions.sql_text import identifier
 
 PASS, FAIL, SKIPPED, ERROR = "pass", "fail", "skipped", "error"
 
 
 def finite(column: str) -> Column:
     """A numeric column as a double, with null in place of NaN and the infinities."""
-    value = f"double({quote(column)})"
+    value = f"double({identifier(column)})"
     return F.expr(f"IF(abs({value}) < double('Infinity'), {value}, NULL)")
 
 
 def is_missing(field: StructField, empty_text: bool = False) -> Column:
     """Whether a cell is null or NaN or, if asked for, empty text."""
-    name = quote(field.name)
+    name = identifier(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return F.expr(f"{name} IS NULL OR isnan({name})")
     if empty_text and isinstance(field.dataType, StringType):

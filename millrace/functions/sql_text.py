@@ -8,10 +8,15 @@ from __future__ import annotations
 
 
 def quote(name: str) -> str:
-    """Quote a top-level column name, whatever characters it holds."""
+    """Quote a name for the DataFrame API, so that dots and other special characters are part of it."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def identifier(name: str) -> str:
+    """Refer to a column in SQL text, where Spark would take ``${...}`` for a variable even inside quotes."""
+    return f"IDENTIFIER({literal(quote(name))})" if "${" in name else quote(name)
+
+
 def literal(text: str) -> str:
     """Write text as a string literal. ``$`` is escaped so that Spark substitutes no variable in it."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import cells
-from millrace.functions.sql_text import fits, quote
+from millrace.functions.sql_text import fits, identifier
 from millrace.ingest.inference import text_columns
 from millrace.operators.frames import aggregate_rows, melt, with_every_column
 
@@ -39,9 +39,9 @@ def null_tokens(sheet: DataFrame, line: str) -> DataFrame:
         with_every_column(melt(sheet, [line], columns), columns)
         .groupBy("column_name")
         .agg(
-            F.expr(f"count({quote(line)}) FILTER (WHERE {cells.is_empty('value')}) AS empty_cells"),
+            F.expr(f"count({identifier(line)}) FILTER (WHERE {cells.is_empty('value')}) AS empty_cells"),
             F.expr(f"count_if({token}) AS null_tokens"),
-            F.expr(f"min({quote(line)}) FILTER (WHERE {token}) AS first_line"),
+            F.expr(f"min({identifier(line)}) FILTER (WHERE {token}) AS first_line"),
         )
     )
 
@@ -50,7 +50,7 @@ def format_counts(sheet: DataFrame, formats: Mapping[str, Format], line: str) ->
     """Per listed column: its valid, invalid and empty cells, and the first line with an invalid one."""
     results = []
     for name, (rule, pattern) in formats.items():
-        cell = quote(name)
+        cell = identifier(name)
         valid = f"IF({cell} != '', {fits(cell, pattern)}, NULL)"
         results.append(
             {
@@ -59,7 +59,7 @@ def format_counts(sheet: DataFrame, formats: Mapping[str, Format], line: str) ->
                 "valid_cells": F.expr(f"count_if({valid})"),
                 "invalid_cells": F.expr(f"count_if(NOT {valid})"),
                 "empty_cells": F.expr(f"count_if({cells.is_empty(cell)})"),
-                "first_invalid_line": F.expr(f"min(IF(NOT {valid}, {quote(line)}, NULL))"),
+                "first_invalid_line": F.expr(f"min(IF(NOT {valid}, {identifier(line)}, NULL))"),
             }
         )
     return aggregate_rows(sheet, results)

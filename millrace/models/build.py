@@ -41,7 +41,7 @@ def build_models(
     """Store each layer's models side by side, and test what was stored.
 
     A model reads sources and the stored models of earlier layers. Failed tests are only reported, unless the
-    build is ``gated``: then each layer is tested at once, and whatever depends on a failed model is skipped.
+    build is ``gated``: then each layer is tested at once, and any model or test that needs a failed model is skipped.
     """
     tables = dict(sources)
     report, untested, skipped = Report((), {}), {}, []
@@ -55,7 +55,7 @@ def build_models(
         skipped += [model.name for model in layer if model not in ready]
         for model, stored in zip(ready, run_concurrently(warehouse.spark, store, ready), strict=True):
             tables[model.name] = stored
-            untested[model.name] = model.tests
+            untested[model.name] = [test for test in model.tests if set(test.refers_to).isdisjoint(skipped)]
         if gated:
             report, untested = report + run_tests(tables, untested), {}
     if skipped:

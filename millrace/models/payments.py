@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.models.build import Model
 from millrace.operators.changelog import (
     CREATE,
+    RECORD_ORDER,
     SNAPSHOT,
     distinct_changes,
     is_delete,
@@ -71,10 +72,15 @@ def customer_totals(pairs: DataFrame) -> DataFrame:
     )
 
 
-def amount_series(latest: DataFrame) -> DataFrame:
-    """The bars of the payment chart: the amount per payment, in one series per user."""
-    payment = F.col("record_value.after.id").alias("payment_id")
-    return latest.groupBy(PAYER, payment).agg(F.sum(AMOUNT).alias("amount"))
+def payment_records(payment_log: DataFrame) -> DataFrame:
+    """The log reduced to each record's ``user_id``, ``payment_id``, ``amount`` and what orders the records."""
+    return payment_log.selectExpr(PAYER, "record_value.after.id AS payment_id", AMOUNT, *RECORD_ORDER)
+
+
+def amount_series(payment_log: DataFrame, count: int = PAYMENTS_KEPT) -> DataFrame:
+    """The bars of the payment chart: the amount of each of the latest payments, in one series per user."""
+    latest = newest_records(payment_records(payment_log), "user_id", count)
+    return latest.groupBy("user_id", "payment_id").agg(F.sum("amount").alias("amount"))
 
 
 def latest_live_payments(user_log: DataFrame, payment_log: DataFrame, count: int = PAYMENTS_KEPT) -> DataFrame:

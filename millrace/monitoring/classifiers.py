@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from millrace.functions.sql_text import quote
+from millrace.functions.sql_text import identifier
 from millrace.operators.frames import stack
 from millrace.session import run_concurrently
 from millrace.sources.storage import cut_lineage
@@ -27,15 +27,17 @@ DRIFT_STANDARD_ERRORS = 2.5
 
 
 def train_classifier(rows: DataFrame, numeric: Sequence[str], text: Sequence[str], penalty: float) -> PipelineModel:
-    """Fit a ridge logistic regression for ``label = 1``, in one pipeline with its feature preparation."""
+    """Fit a ridge logistic regression for ``label = 1``, in one pipeline with its feature preparation.
+
+    As in Laplace smoothing, one featureless example of each class keeps the fit finite when a class is absent.
+    """
     regression = LogisticRegression(
         labelCol="_target", family="binomial", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    terms = [_log_scaled(name) for name in numeric]
-    training = cut_lineage(rows.selectExpr(*map(quote, [*numeric, *text]), "double(label = 1) AS _target"), "training")
-    if training.isEmpty():
-        raise ValueError("there are no labelled rows to learn from")
-    return Pipeline(stages=[*_preparation(terms, numeric, text), regression]).fit(training)
+    examples = rows.selectExpr(*map(identifier, [*numeric, *text]), "double(label = 1) AS _target")
+    prior = rows.sparkSession.sql("SELECT explode(array(0D, 1D)) AS _target")
+    stages = [*_preparation([_log_scaled(name) for name in numeric], numeric, text), regression]
+    return Pipeline(stages=stages).fit(stack([cut_lineage(examples, "training"), prior]))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def period_probabilities(rows: DataFrame, numeric: Sequence[str], text: Sequence
 
 def _log_scaled(column: str) -> str:
     """SQL for a number on a signed logarithmic scale, which tames long tails; null unless it is finite."""
-    value = f"double({quote(column)})"
+    value = f"double({identifier(column)})"
     return f"IF(abs({value}) < double('Infinity'), sign({value}) * log1p(abs({value})), NULL)"
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import finite, reaches
-from millrace.functions.sql_text import quote
+from millrace.functions.sql_text import identifier, quote
 from millrace.functions.times import during, hours_after, moment, seconds_between
 from millrace.operators.frames import melt, stack
 from millrace.operators.joins import summary_join
@@ -52,8 +52,8 @@ def stability_by_column(
     if numeric:
         ends = []
         for index, name in enumerate(numeric):
-            ends += [F.expr(f"{end}({quote(name)}) AS _{end}_{index}") for end in ("min", "max")]
-            bins[name] = _bin(quote(name), f"_min_{index}", f"_max_{index}")
+            ends += [F.expr(f"{end}({identifier(name)}) AS _{end}_{index}") for end in ("min", "max")]
+            bins[name] = _bin(identifier(name), f"_min_{index}", f"_max_{index}")
         unique = summary_join(unique, rows.where("NOT is_current").groupBy("model_name").agg(*ends), ["model_name"])
     keys = ["model_name", "column_name"]
     return _stability_index(_count_per_period(melt(unique, ["model_name", "is_current"], bins), keys), keys)

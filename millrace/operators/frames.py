@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import quote
@@ -20,7 +21,7 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

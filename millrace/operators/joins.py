@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.frames import stack
 from millrace.operators.sequences import Sequences, last_known
-from millrace.operators.skew import hot_groups, mark_hot
+from millrace.operators.skew import find_hot_groups
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 MAX_BROADCAST_ROWS = 100_000
@@ -24,12 +24,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"how must be one of {LOOKUP_JOINS}, not {how!r}")
-    hot = hot_groups(rows, keys)
+    hot = find_hot_groups(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    last_salt = F.coalesce(F.array_size("_cuts"), F.lit(0))
-    salted = mark_hot(rows, keys, hot).withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
-    repeated = mark_hot(table, keys, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    last_salt = F.coalesce("_cuts", F.lit(0))
+    salted = hot.mark(rows).withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
+    repeated = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     helpers = ("_hot", "_cuts")
     return salted.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 

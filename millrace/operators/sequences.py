@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.operators.frames import stack
 from millrace.operators.ranking import top_per_group
-from millrace.operators.skew import MAX_SLICES, hot_groups, mark_hot
+from millrace.operators.skew import find_hot_groups
 
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
 _SLICE = ["_hot", "_slice"]
@@ -32,6 +33,8 @@ class Scan:
     """What a slice takes over from the summaries of its group's slices."""
     merge: Callable[[Column, Column], Column]
     """The result, from ``within`` and ``across``; the latter is null if there is nothing to take over."""
+    skips_null: str | None = None
+    """A column whose null rows cannot affect the summary, so that they need not be read for it."""
 
 
 def _add(own: Column, carried: Column) -> Column:
@@ -86,6 +89,7 @@ def last_known(column: str) -> Scan:
         summary=lambda position: F.max_by(column, F.when(F.col(column).isNotNull(), position)),
         across=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.rowsBetween(START, -1)),
         merge=F.coalesce,
+        skips_null=column,
     )
 
 
@@ -101,7 +105,7 @@ class Sequences:
         if not keys or not order:
             raise ValueError("a sequence needs at least one key and one order column")
         self._keys, self._order = list(keys), list(order)
-        self._hot = hot_groups(like, keys, order)
+        self._hot = find_hot_groups(like, keys, order)
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan, all from a single shuffle and sort."""
@@ -132,28 +136,24 @@ class Sequences:
             return rows.withColumns(
                 {name: scan.merge(scan.within(window), F.lit(None)) for name, scan in scans.items()}
             )
-        sliced = self._slice(rows)
+        slice_no = self._hot.slice_of(F.struct(*self._order))
+        carried = self._carried(self._hot.only(rows).withColumn("_slice", slice_no), scans, tail)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         return (
-            sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
-            .join(F.broadcast(self._carried(sliced, scans, tail)), _SLICE, "left")
+            self._hot.mark(rows)
+            .withColumn("_slice", slice_no)
+            .withColumns({name: scan.within(window) for name, scan in scans.items()})
+            .join(F.broadcast(carried), _SLICE, "left")
             .withColumns({name: scan.merge(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()})
-            .drop(*_SLICE, "_carry")
+            .drop(*_SLICE, "_cuts", "_carry")
         )
 
-    def _slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search in its group's cuts, unrolled for code generation."""
-        position = F.struct(*self._order)
-        sliced = mark_hot(rows, self._keys, self._hot).withColumn("_slice", F.lit(0))
-        for bit in reversed(range(MAX_SLICES.bit_length())):
-            further = F.expr(f"_slice + {1 << bit}")
-            cut = F.expr(f"get(_cuts, _slice + {(1 << bit) - 1})")
-            sliced = sliced.withColumn("_slice", F.when(cut <= position, further).otherwise(F.col("_slice")))
-        return sliced.drop("_cuts")
-
-    def _carried(self, sliced: DataFrame, scans: Mapping[str, Scan], tail: int | None) -> DataFrame:
-        """One row per slice of a hot group, and so at most twice ``MAX_SLICES`` rows."""
-        hot = sliced.where(F.col("_hot").isNotNull())
+    def _carried(self, hot: DataFrame, scans: Mapping[str, Scan], tail: int | None) -> DataFrame:
+        """One row per slice of a hot group, and so at most twice ``MAX_CUTS`` rows."""
+        if all(scan.skips_null for scan in scans.values()):
+            relevant = " OR ".join(f"{scan.skips_null} IS NOT NULL" for scan in scans.values())
+            every_slice = self._hot.groups.selectExpr("_hot", "explode(sequence(0, _cuts)) AS _slice")
+            hot = stack([hot.where(relevant), every_slice])
         if tail:
             hot = top_per_group(hot, _SLICE, [F.desc(name) for name in self._order], tail, rank="_from_end")
         position = F.struct(*self._order)

@@ -6,10 +6,13 @@ A thin random sample decides only how work is divided. Results never depend on i
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from millrace.operators.frames import input_bytes
 from millrace.sources.storage import cut_lineage
@@ -20,42 +23,94 @@ SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.millrace.skew.sliceRows", 100_00
 MIN_BYTES_SETTING, DEFAULT_MIN_BYTES = "spark.millrace.skew.minInputBytes", 4 << 20
 
 SAMPLES_PER_SLICE = 8
-# Beyond this many slices in all, the slices grow instead. This bounds everything that is broadcast for them.
-MAX_SLICES = 50_000
+# Beyond this many cuts in all, the slices grow instead. This bounds everything that is broadcast for them.
+MAX_CUTS = 20_000
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame | None:
-    """The groups to split, or ``None`` if there are none.
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups to split, and the positions at which they are cut into slices.
 
-    One row per hot group: ``_hot`` numbers it, ``_key_<n>`` hold its keys, and ``_cuts`` lists in ascending
-    order the ``order`` values at which a new slice begins. The at most ``MAX_SLICES`` cuts are fixed in the
-    plan, so a task that is run again divides its rows in the same way.
+    They hold about ``share`` of all rows. Groups and cuts are constants of the plan, so a task that is run
+    again divides its rows in the same way.
     """
+
+    keys: Sequence[str]
+    groups: DataFrame
+    cuts: Column
+    most_cuts: int
+    share: float
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_hot``, the index of the group's first cut, and ``_cuts``, their number; null if not hot."""
+        return self._join(rows, "left")
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The marked rows of the hot groups.
+
+        Spark moves a semi join ahead of earlier shuffles on the same keys. That pays unless most rows are hot,
+        when it is cheaper to share those shuffles with the plan that reads all rows.
+        """
+        return self._join(self._join(rows, "left_semi") if self.share < 0.5 else rows, "inner")
+
+    def slice_of(self, position: Column) -> Column:
+        """For a marked row, how many of its group's cuts lie at or before ``position``, by binary search."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            reached = (further <= F.col("_cuts")) & (F.get(self.cuts, F.col("_hot") + further - 1) <= position)
+            return F.when(reached, further).otherwise(passed)
+
+        steps = F.lit([1 << bit for bit in reversed(range(self.most_cuts.bit_length()))])
+        return F.when(F.isnull("_hot"), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        names = _key_names(self.keys)
+        same = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(self.keys, names, strict=True)]
+        return rows.join(F.broadcast(self.groups), same, how).drop(*names)
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups | None:
+    """Sample ``rows`` for groups of more than one slice, and for the ``order`` values that divide them evenly."""
     if _is_small(rows):
         return None
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     names = _key_names(keys)
-    position = F.struct(*order) if order else F.lit(0)
     sample = (
-        rows.select(*keys, position)
+        rows.select(*keys, F.struct(*order) if order else F.lit(0))
         .toDF(*names, "position")
         .sample(fraction=step / slice_rows, seed=1)
-        .withColumn("draw", F.rand(seed=2))
+        .withColumn("draw", F.rand(seed=1 << 32))
         .orderBy("draw")
-        .limit(MAX_SLICES * step)
+        .limit(MAX_CUTS * step)
     )
-    groups = (
-        sample.withColumn("rank", F.row_number().over(Window.partitionBy(*names).orderBy("position")))
+    summary = (
+        sample.withColumn("weight", F.expr(f"{step}D / count(*) OVER ()"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*names).orderBy("position")))
         .where(F.col("rank") % step == 0)
         .groupBy(*names)
-        .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .withColumn("_hot", F.monotonically_increasing_id())
+        .agg(
+            F.expr("int(count(*)) AS _cuts"),
+            F.expr("to_json(sort_array(collect_list(position))) AS listed"),
+            F.expr("sum(weight) AS share"),
+        )
+    )
+    found = summary.toArrow()
+    if not found.num_rows:
+        return None
+    counts = found["_cuts"].to_pylist()
+    first_cuts = pa.array(accumulate(counts[:-1], initial=0))
+    groups = found.select([*names, "_cuts"]).append_column("_hot", first_cuts)
+    all_cuts = "[" + ",".join(listed[1:-1] for listed in found["listed"].to_pylist()) + "]"
+    return HotGroups(
+        keys,
+        spark.createDataFrame(groups, summary.selectExpr(*names, "_cuts", "0 AS _hot").schema),
+        F.from_json(F.lit(all_cuts), ArrayType(sample.schema["position"].dataType)),
+        max(counts),
+        sum(found["share"].to_pylist()),
     )
-    found = groups.toArrow()
-    return spark.createDataFrame(found, groups.schema) if found.num_rows else None
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
@@ -63,18 +118,6 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if _is_small(rows) else cut_lineage(rows, label)
 
 
-def mark_hot(rows: DataFrame, keys: Sequence[str], groups: DataFrame) -> DataFrame:
-    """Add ``_hot`` and ``_cuts`` from ``hot_groups`` to each row; both are null in an ordinary group."""
-    names = _key_names(keys)
-    return rows.join(F.broadcast(groups), same_keys(keys, names), "left").drop(*names)
-
-
-def same_keys(left: Sequence[str], right: Sequence[str]) -> Column:
-    """A join condition under which null equals null."""
-    pairs = (F.col(one).eqNullSafe(F.col(other)) for one, other in zip(left, right, strict=True))
-    return reduce(lambda first, second: first & second, pairs, F.lit(True))
-
-
 def _is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
 

@@ -9,7 +9,7 @@ def changes(log: str) -> str:
             SELECT CASE WHEN record_value.op = 'd' THEN record_value.before.id
                         WHEN record_value.op IN ('c', 'r', 'u') THEN record_value.after.id END AS id,
                    record_value.source.lsn AS lsn, record_value.source.ts_ms AS changed_ms, record_value.op AS op,
-                   record_value.before AS old_row, record_value.after AS new_row
+                   record_value.before AS old_row, record_value.after AS new_row, record_partition, record_offset
             FROM {log}
         )
         WHERE id IS NOT NULL AND lsn IS NOT NULL

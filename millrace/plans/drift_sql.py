@@ -23,7 +23,7 @@ def _stability(observations: str, keys: str) -> str:
         ), binned AS (
             SELECT {keys}, is_current, coalesce(category, CASE
                 WHEN x IS NULL THEN NULL WHEN lo IS NULL OR lo = hi THEN x + 0 WHEN x < lo THEN -1 WHEN x > hi THEN 10
-                ELSE least(floor(10 * (x - lo) / (hi - lo)), 9) END::VARCHAR) AS bin
+                ELSE least(floor(10 * (x - lo) / (hi - lo)), 9) + 0 END::VARCHAR) AS bin
             FROM ranged
         ), shares AS (
             SELECT {keys}, count(bin) FILTER (NOT is_current) AS r, count(bin) FILTER (is_current) AS c,

@@ -70,7 +70,7 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_series(spark: SparkSession, data_dir: str, count: int = payments.PAYMENTS_KEPT) -> DataFrame:
     """Give the data of the payment chart: the amount of each user's latest payments."""
-    return payments.amount_series(payments.latest_payments(PAYMENT_CHANGES.read(spark, data_dir), count))
+    return payments.amount_series(PAYMENT_CHANGES.read(spark, data_dir), count)
 
 
 def current_user_latest_payments(spark: SparkSession, data_dir: str, count: int = payments.PAYMENTS_KEPT) -> DataFrame:

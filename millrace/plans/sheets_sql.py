@@ -1,10 +1,16 @@
 """DuckDB SQL for the results of the jobs in ``sheets``."""
 
+from millrace.plans.quality_sql import SHEET_COLUMNS
+
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
 _ZONE = r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
 _GROUPS = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _UUID = rf"(?i)[0-9a-f]{{32}}|{_GROUPS}|\{{{_GROUPS}\}}|urn:uuid:{_GROUPS}"
-_CELLS = "(FROM member_sheet UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE line_no))))"
+_CELLS = f"""(
+    FROM (SELECT unnest({SHEET_COLUMNS}) AS column_name)
+    LEFT JOIN (FROM member_sheet UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE line_no))))
+    USING (column_name)
+)"""
 
 
 def _date(cell: str) -> str:
@@ -58,13 +64,13 @@ def chosen_types(cells: str, keys: str, threshold: int) -> str:
 TYPE_PROFILE = f"""
 SELECT column_name, {cell_class("cell")} AS cell_type, count(*) AS cells,
        100 * cells / (SELECT count(*) FROM member_sheet) AS percent
-FROM {_CELLS} GROUP BY column_name, cell_type
+FROM {_CELLS} WHERE line_no IS NOT NULL GROUP BY column_name, cell_type
 """
 
 COLUMN_TYPES = " UNION ALL ".join(chosen_types(_CELLS, "column_name", threshold) for threshold in (100, 95))
 
 NULL_TOKENS = f"""
-SELECT column_name, count(*) FILTER (coalesce(cell, '') = '') AS empty_cells,
+SELECT column_name, count(line_no) FILTER (coalesce(cell, '') = '') AS empty_cells,
        count(*) FILTER (lower(cell) = 'null') AS null_tokens, min(line_no) FILTER (lower(cell) = 'null') AS first_line,
        IF(null_tokens > 0, 'fail', 'pass') AS status
 FROM {_CELLS} GROUP BY column_name

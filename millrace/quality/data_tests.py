@@ -38,6 +38,11 @@ class DataTest:
         """Add a column that is true on exactly the rows that break the rule."""
         raise NotImplementedError(f"{self.name} cannot be decided row by row")
 
+    @property
+    def refers_to(self) -> Sequence[str]:
+        """The names of the other tables that the rule needs."""
+        return ()
+
     @property
     def column_name(self) -> str:
         """The column as reports name it: envelope fields go without their wrapping column."""
@@ -96,6 +101,10 @@ class Relationship(DataTest):
     parent: str
     parent_column: str
 
+    @property
+    def refers_to(self) -> Sequence[str]:
+        return (self.parent,)
+
     def offenders(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
         children = rows.withColumn("_parent", F.col(self.column)).where("_parent IS NOT NULL")
         parents = tables[self.parent].select(F.col(self.parent_column).alias("_parent")).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from millrace.functions.measures import finite, is_missing, total
-from millrace.functions.sql_text import quote
+from millrace.functions.sql_text import identifier, quote
 from millrace.operators.frames import aggregate_rows, melt, with_every_column
 from millrace.operators.quantiles import cumulative_counts, quantile
 
@@ -35,7 +35,7 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column, nulls and NaN left out."""
-    values = melt(rows, [], {name: F.expr(f"nanvl(double({quote(name)}), NULL)") for name in columns})
+    values = melt(rows, [], {name: F.expr(f"nanvl(double({identifier(name)}), NULL)") for name in columns})
     counts = cumulative_counts(values, ["column_name"])
     return (
         with_every_column(counts, columns)

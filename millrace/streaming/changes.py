@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.measures import total
-from millrace.models.payments import AMOUNT, PAYER, PAYMENTS_KEPT
+from millrace.models.payments import PAYMENTS_KEPT, payment_records
 from millrace.operators.changelog import (
     CHANGE_ORDER,
-    RECORD_ORDER,
     image_field,
     is_delete,
     last_changes,
@@ -63,8 +62,7 @@ def append_to_folder(stream: DataFrame, folder: str, interval: str | None = None
 
 def latest_payments(payment_log: DataFrame, folder: str, count: int = PAYMENTS_KEPT) -> LiveTable:
     """Each user's newest payment records. A record that has dropped out can never return, so only these are kept."""
-    payment_id = F.col("record_value.after.id").alias("payment_id")
-    records = payment_log.select(PAYER, payment_id, AMOUNT, *RECORD_ORDER).where("user_id IS NOT NULL")
+    records = payment_records(payment_log).where("user_id IS NOT NULL")
 
     def keep_newest(rows: DataFrame) -> DataFrame:
         return newest_records(rows.distinct(), "user_id", count).drop("rn")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import skew
 from millrace.operators.frames import local_frame
 from millrace.session import build_session, session_settings
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -43,6 +44,11 @@ def large_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory, tiny_dir: str) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), tiny_dir)
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from rows and a schema."""

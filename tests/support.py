@@ -48,6 +48,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def change(lsn: int, op: str, row: dict, sent: int = 0) -> tuple:
+    """A landed record whose offset is its log position."""
+    envelope = {"before": None, "after": None, "source": {"lsn": lsn, "ts_ms": sent}, "op": op}
+    return lsn, 0, sent, None, {**envelope, "before" if op == "d" else "after": row}
+
+
+def user(identity: str, name: str | None) -> dict:
+    return {"id": identity, "name": name}
+
+
+def payment(identity: str, user_id: str | None, amount: float | None) -> dict:
+    return {"id": identity, "user_id": user_id, "amount": amount}
+
+
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is None, value) if not isinstance(value, float) else (True, None) for value in row]
