@@ -1 +1 @@
-"""Features for model training and serving, and the store that holds them."""
+"""Features for models, the store that holds them, and training on them."""

@@ -45,23 +45,27 @@ def is_empty(cell: str) -> str:
 
 
 def cell_class(cell: str) -> str:
-    """The narrowest class that fits a cell."""
+    """The narrowest class that fits a cell. Cheap tests of its characters pick the few patterns worth trying."""
     return f"""coalesce(
         CASE
             WHEN {is_empty(cell)} THEN '{NULL}'
-            WHEN ascii({cell}) NOT BETWEEN ascii('+') AND ascii('9') THEN NULL
-            WHEN {fits(cell, INTEGER_PATTERN)} THEN
-                CASE try_cast({cell} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}
-                    WHEN true THEN '{INT}' WHEN false THEN '{BIGINT}' ELSE '{FLOAT}'
+            WHEN {cell} < '+' OR {cell} >= ':' THEN NULL
+            WHEN contains({cell}, ':') THEN
+                CASE
+                    WHEN substr({cell}, 3, 1) = ':' THEN IF({fits(cell, TIME_PATTERN)}, '{TIME}', NULL)
+                    WHEN {_calendar_date(cell)} IS NULL THEN NULL
+                    WHEN contains({cell}, 'T') AND {fits(cell, ZONED_PATTERN)} THEN '{TIMESTAMPZ}'
+                    WHEN {fits(cell, TIMESTAMP_PATTERN)} THEN '{TIMESTAMP}'
                 END
-            WHEN {fits(cell, FLOAT_PATTERN)} THEN '{FLOAT}'
-            WHEN {fits(cell, TIME_PATTERN)} THEN '{TIME}'
-            WHEN {fits(cell, MOMENT_PATTERN)} AND {_calendar_date(cell)} IS NOT NULL THEN
+            WHEN (contains({cell}, '/') OR substr({cell}, 8, 1) = '-') AND {fits(cell, DATE_PATTERN)} THEN
+                IF({_calendar_date(cell)} IS NULL, NULL, '{DATE}')
+            WHEN NOT contains({cell}, '.') AND {fits(cell, INTEGER_PATTERN)} THEN
                 CASE
-                    WHEN length({cell}) = 10 THEN '{DATE}'
-                    WHEN {fits(cell, ZONED_PATTERN)} THEN '{TIMESTAMPZ}'
-                    ELSE '{TIMESTAMP}'
+                    WHEN octet_length({cell}) < 10 THEN '{INT}'
+                    WHEN try_cast({cell} AS BIGINT) IS NULL THEN '{FLOAT}'
+                    ELSE IF(try_cast({cell} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}, '{INT}', '{BIGINT}')
                 END
+            WHEN {fits(cell, FLOAT_PATTERN)} THEN '{FLOAT}'
         END,
         CASE
             WHEN {cell} IN ('true', 'false') THEN '{BOOLEAN}'

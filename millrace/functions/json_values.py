@@ -1,36 +1,59 @@
 """Strict reading of JSON text: a value of the wrong type is null, never coerced.
 
-``from_json`` turns the number 5 into the string "5" and ignores text after the closing brace, so these functions
-parse to a variant, which remembers each value's own type.
+``from_json`` is fast, but turns the number 5 into the string "5" and ignores text after the closing brace. A
+variant remembers each value's own type, but costs ten times as much. So only doubtful texts become variants.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import secrets
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, StringType, StructType
 
 from millrace.functions.sql_text import identifier, literal
 
+# A key that no message can know, and so cannot forge.
+_SEAL = f"seal{secrets.token_hex(8)}"
+# Only an object casts to a struct, and casting is far cheaper than describing the object's type.
+_ANY_OBJECT = "struct<_: boolean>"
+_ESCAPE = "\\u00"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant ``name``: the parsed text if it is exactly one JSON object, otherwise null.
 
-    The parser stops after the first value, so the text is parsed as the first element of an array whose second
-    element is the text's hash. Anything that trails the object displaces the hash or breaks the array.
-    """
-    source = identifier(text)
-    sealed = F.expr(f"try_parse_json(concat('[', {source}, ',', xxhash64({source}), ']'))")
-    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({source})"
-    first = F.expr(f"IF({intact} AND {_is_object('_sealed', literal('$[0]'))}, variant_get(_sealed, '$[0]'), NULL)")
-    return rows.withColumn("_sealed", sealed).withColumn(name, first).drop("_sealed")
+def with_clean_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """Add the struct ``name`` if the text is exactly one JSON object that ``from_json`` reads without error."""
+    element = StructType(list(schema)).add(_SEAL, "boolean")
+    read = F.from_json(_sealed(text), StructType().add(_SEAL, ArrayType(element)).add("error", "string"), _STANDARD_JSON)
+    clean = F.expr(f"IF(_read.error IS NULL AND get(_read.{_SEAL}, 1).{_SEAL}, _read.{_SEAL}[0], NULL)")
+    sealed = rows.withColumn("_read", read).withColumn(name, clean)
+    return sealed.withColumn(name, F.col(name).dropFields(_SEAL)).drop("_read")
+
 
+def with_typed_object(rows: DataFrame, text: str, schema: StructType, name: str, variant: str) -> DataFrame:
+    """Add the struct ``name``, null unless the text is exactly one JSON object. Unknown fields are dropped.
 
-def is_object(variant: str, path: Sequence[str]) -> str:
-    """SQL that tests whether the value at ``path`` is a JSON object."""
-    return _is_object(variant, _json_path(path))
+    Also adds the column ``variant``, which holds the object as it was sent whenever a field may be of a wrong type.
+    """
+    doubtful = F.expr(f"_clean IS NULL OR {_may_be_coerced(identifier(text), schema)}")
+    intact = (
+        f"try_variant_get(_exact, '$.{_SEAL}[1].{_SEAL}', 'boolean') "
+        f"AND try_variant_get(_exact, '$.{_SEAL}[0]', '{_ANY_OBJECT}') IS NOT NULL"
+    )
+    # A lambda is interpreted, which keeps this long, rarely taken branch from making the generated code too big to
+    # be compiled.
+    exact = f"transform(array({variant}), sent -> {_typed_value('sent', schema)})[0]"
+    return (
+        with_clean_object(rows, text, schema, "_clean")
+        .withColumn("_doubtful", doubtful)
+        .withColumn("_exact", F.when(F.col("_doubtful"), F.try_parse_json(_sealed(text))))
+        .withColumn(variant, F.expr(f"IF({intact}, variant_get(_exact, '$.{_SEAL}[0]'), NULL)"))
+        .withColumn(name, F.expr(f"IF(_doubtful, {exact}, _clean)"))
+        .drop("_clean", "_doubtful", "_exact")
+    )
 
 
 def is_absent(variant: str, path: Sequence[str]) -> str:
@@ -38,24 +61,6 @@ def is_absent(variant: str, path: Sequence[str]) -> str:
     return f"coalesce(schema_of_variant(variant_get({variant}, {_json_path(path)})) = 'VOID', true)"
 
 
-def typed_value(variant: str, data_type: DataType, path: Sequence[str] = ()) -> str:
-    """SQL for the value at ``path`` as ``data_type``. A field that does not fit leaves the others intact."""
-    if isinstance(data_type, StructType):
-        fields = ", ".join(
-            f"{literal(field.name)}, {typed_value(variant, field.dataType, [*path, field.name])}"
-            for field in data_type
-        )
-        return f"IF({is_object(variant, path)}, named_struct({fields}), NULL)"
-    found = f"schema_of_variant(variant_get({variant}, {_json_path(path)}))"
-    value = f"try_variant_get({variant}, {_json_path(path)}, {literal(data_type.simpleString())})"
-    if isinstance(data_type, FractionalType):
-        return f"IF({found} RLIKE '^(BIGINT|DOUBLE|DECIMAL)', {value}, NULL)"
-    for kind, expected in ((IntegralType, "BIGINT"), (StringType, "STRING"), (BooleanType, "BOOLEAN")):
-        if isinstance(data_type, kind):
-            return f"IF({found} = '{expected}', {value}, NULL)"
-    return value
-
-
 def json_type(variant: str) -> str:
     """SQL for the JSON name of a variant's type: string, number, boolean, null, object or array."""
     return f"""
@@ -73,10 +78,58 @@ def declared_json_type(data_type: DataType) -> str:
     return names.get(data_type.typeName(), "string")
 
 
-def _json_path(path: Sequence[str]) -> str:
-    return literal("$" + "".join(f'["{name}"]' for name in path))
+def _sealed(text: str) -> Column:
+    """The text as the first element of an array whose second element is the seal.
+
+    Parsers stop after the first value. Here, anything that trails it displaces the seal or breaks the array.
+    """
+    return F.concat(F.lit(f'{{"{_SEAL}":['), F.expr(identifier(text)), F.lit(f',{{"{_SEAL}":true}}]}}'))
+
 
+def _may_be_coerced(source: str, schema: StructType) -> str:
+    """SQL that is true at least for every text in which a string field is neither a string nor null.
 
-def _is_object(variant: str, path: str) -> str:
-    # Only an object casts to a struct, and this is far cheaper than describing the object's type.
-    return f"(try_variant_get({variant}, {path}, 'struct<_: boolean>') IS NOT NULL)"
+    It looks for a colon before such a value and after such a field's key, or after white space that hides the
+    key. An escaped ASCII character could spell the key too.
+    """
+    names = sorted(set(_string_fields(schema)))
+    if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
+        return "true"
+    after_key = "".join(f'|(?<="{name}":)' for name in names)
+    colon = literal(rf':(?=\s*+[^"n])(?:(?<=\s:){after_key})')
+    escape = f"contains({source}, {literal(_ESCAPE)}) AND {source} RLIKE {literal(re.escape(_ESCAPE) + '[2-7]')}"
+    return f"({source} RLIKE {colon} OR {escape})"
+
+
+def _string_fields(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _string_fields(field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield field.name
+
+
+def _typed_value(variant: str, data_type: DataType, path: Sequence[str] = ()) -> str:
+    """SQL for the value at ``path`` as ``data_type``. A field that does not fit leaves the others intact."""
+    if isinstance(data_type, StructType):
+        fields = ", ".join(
+            f"{literal(field.name)}, {_typed_value(variant, field.dataType, [*path, field.name])}"
+            for field in data_type
+        )
+        return f"IF({_is_object(variant, path)}, named_struct({fields}), NULL)"
+    found = f"schema_of_variant(variant_get({variant}, {_json_path(path)}))"
+    value = f"try_variant_get({variant}, {_json_path(path)}, {literal(data_type.simpleString())})"
+    if isinstance(data_type, FractionalType):
+        return f"IF({found} RLIKE '^(BIGINT|DOUBLE|DECIMAL)', {value}, NULL)"
+    for kind, expected in ((IntegralType, "BIGINT"), (StringType, "STRING"), (BooleanType, "BOOLEAN")):
+        if isinstance(data_type, kind):
+            return f"IF({found} = '{expected}', {value}, NULL)"
+    return value
+
+
+def _is_object(variant: str, path: Sequence[str]) -> str:
+    return f"(try_variant_get({variant}, {_json_path(path)}, '{_ANY_OBJECT}') IS NOT NULL)"
+
+
+def _json_path(path: Sequence[str]) -> str:
+    return literal("$" + "".join(f'["{name}"]' for name in path))

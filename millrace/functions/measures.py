@@ -17,6 +17,12 @@ def finite(column: str) -> Column:
     return F.expr(f"IF(abs({value}) < double('Infinity'), {value}, NULL)")
 
 
+def log_scaled(column: str) -> str:
+    """SQL for a number on a signed logarithmic scale, which tames long tails; null unless it is finite."""
+    value = f"double({identifier(column)})"
+    return f"IF(abs({value}) < double('Infinity'), sign({value}) * log1p(abs({value})), NULL)"
+
+
 def is_missing(field: StructField, empty_text: bool = False) -> Column:
     """Whether a cell is null or NaN or, if asked for, empty text."""
     name = identifier(field.name)

@@ -13,6 +13,7 @@ from millrace.models import commerce
 from millrace.operators.frames import stack
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_group
+from millrace.operators.skew import reusable
 from millrace.sources.merge_table import MergeTable
 
 _ORDER_FIELDS = "order_id bigint, customer_id bigint, order_date date, status string"
@@ -41,7 +42,7 @@ class IncrementalOrdersMart:
 
     def apply(self, raw_orders: DataFrame, raw_payments: DataFrame, increment: int) -> None:
         """Merge an increment. Numbers must rise; repeating one only completes what a stop left undone."""
-        if self._mart.has(increment):
+        if self.has(increment):
             return
         number = F.lit(increment).cast("bigint")
         payments = commerce.staged_payments(raw_payments).where("order_id IS NOT NULL")
@@ -51,8 +52,9 @@ class IncrementalOrdersMart:
         paid_ids = payments.select("order_id")
         repaid = self._mart.lookup(paid_ids, before=increment, unique=False).drop(*self._amounts)
         amounts = self._paid.lookup(paid_ids.union(new_orders.select("order_id")), before=increment + 1)
+        touched = reusable(stack([new_orders, repaid]), "touched-orders")
         # Rows are numbered in the stage that writes them, so a retried task cannot reuse another's number.
-        rows = lookup_join(stack([new_orders, repaid]), amounts, ["order_id"]).withColumns(
+        rows = lookup_join(touched, amounts, ["order_id"]).withColumns(
             {
                 "arrived_in": F.coalesce("arrived_in", number),
                 "arrival_no": F.coalesce("arrival_no", F.monotonically_increasing_id()),
@@ -61,6 +63,10 @@ class IncrementalOrdersMart:
         )
         self._mart.merge(rows, increment, combined=True)
 
+    def has(self, increment: int) -> bool:
+        """Whether an increment has been merged completely."""
+        return self._mart.has(increment)
+
     def read(self) -> DataFrame:
         """The mart as it stands after the last complete increment."""
         return self._mart.read().drop(*_ROW_KEY, "updated_in")

@@ -136,12 +136,10 @@ class Sequences:
             return rows.withColumns(
                 {name: scan.merge(scan.within(window), F.lit(None)) for name, scan in scans.items()}
             )
-        slice_no = self._hot.slice_of(F.struct(*self._order))
-        carried = self._carried(self._hot.only(rows).withColumn("_slice", slice_no), scans, tail)
+        carried = self._carried(self._hot.with_slice(self._hot.only(rows), self._order), scans, tail)
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         return (
-            self._hot.mark(rows)
-            .withColumn("_slice", slice_no)
+            self._hot.with_slice(self._hot.mark(rows), self._order)
             .withColumns({name: scan.within(window) for name, scan in scans.items()})
             .join(F.broadcast(carried), _SLICE, "left")
             .withColumns({name: scan.merge(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()})

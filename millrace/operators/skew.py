@@ -18,13 +18,16 @@ from millrace.operators.frames import input_bytes
 from millrace.sources.storage import cut_lineage
 
 # A key is split into slices of about this many rows.
-SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.millrace.skew.sliceRows", 100_000
+SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.millrace.skew.sliceRows", 25_000
 # An input below this size is a fraction of one scan task, so it is not even sampled.
 MIN_BYTES_SETTING, DEFAULT_MIN_BYTES = "spark.millrace.skew.minInputBytes", 4 << 20
 
 SAMPLES_PER_SLICE = 8
 # Beyond this many cuts in all, the slices grow instead. This bounds everything that is broadcast for them.
 MAX_CUTS = 20_000
+# A generous guess, used to thin the sample of a huge input in advance.
+STORED_ROW_BYTES = 200
+UNKNOWN_BYTES = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -53,16 +56,17 @@ class HotGroups:
         """
         return self._join(self._join(rows, "left_semi") if self.share < 0.5 else rows, "inner")
 
-    def slice_of(self, position: Column) -> Column:
-        """For a marked row, how many of its group's cuts lie at or before ``position``, by binary search."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            further = passed + step
-            reached = (further <= F.col("_cuts")) & (F.get(self.cuts, F.col("_hot") + further - 1) <= position)
-            return F.when(reached, further).otherwise(passed)
-
-        steps = F.lit([1 << bit for bit in reversed(range(self.most_cuts.bit_length()))])
-        return F.when(F.isnull("_hot"), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+    def with_slice(self, marked: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``_slice``: how many of its group's cuts lie at or before a marked row, by binary search."""
+        marked = marked.withColumns({"_slice": F.lit(0), "_position": _position(order)})
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = f"_slice + {1 << bit}"
+            cut = F.get(self.cuts, F.expr(f"IF({further} <= _cuts, _hot + {further} - 1, NULL)"))
+            step = F.when(cut <= F.col("_position"), F.expr(further)).otherwise(F.col("_slice"))
+            # Exploding one element keeps the optimizer from substituting each step into the next, which would
+            # triple the expression at every step. Unlike a lambda, it stays in generated code.
+            marked = marked.withColumn("_slice", F.explode(F.array(step)))
+        return marked.drop("_position")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         names = _key_names(self.keys)
@@ -77,11 +81,15 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     step = min(SAMPLES_PER_SLICE, slice_rows)
+    fraction = step / slice_rows
+    if 0 < (size := input_bytes(rows)) < UNKNOWN_BYTES:
+        fraction = min(fraction, MAX_CUTS * step * STORED_ROW_BYTES / size)
     names = _key_names(keys)
     sample = (
-        rows.select(*keys, F.struct(*order) if order else F.lit(0))
+        rows.select(*keys, _position(order) if order else F.lit(0))
         .toDF(*names, "position")
-        .sample(fraction=step / slice_rows, seed=1)
+        .where("position IS NOT NULL")
+        .sample(fraction=fraction, seed=1)
         .withColumn("draw", F.rand(seed=1 << 32))
         .orderBy("draw")
         .limit(MAX_CUTS * step)
@@ -118,6 +126,11 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if _is_small(rows) else cut_lineage(rows, label)
 
 
+def _position(order: Sequence[str]) -> Column:
+    """One value that sorts as the ``order`` columns do."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def _is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
 

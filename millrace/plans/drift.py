@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.measures import reaches
 from millrace.monitoring import drift
-from millrace.monitoring.classifiers import period_probabilities
 from millrace.monitoring.drift import CURRENT_DAYS, REFERENCE_DAYS, Periods
+from millrace.monitoring.joint_drift import period_probabilities
 from millrace.monitoring.performance import ranking_quality
 from millrace.monitoring.reports import ReportStore
 from millrace.session import run_folder
@@ -85,7 +85,7 @@ def numeric_drift_distance(
 
 
 def drift_classifier(
-    spark: SparkSession, data_dir: str, report_dir: str | None = None, as_of: datetime = AS_OF, folds: int = 3
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, as_of: datetime = AS_OF, folds: int = 5
 ) -> DataFrame:
     """Learn to tell the last day's rows from the week's; the area under the ROC curve is each model's drift score."""
     rows = Periods(as_of).select(PREDICTIONS.read(spark, data_dir), NUMERIC_FEATURES + TEXT_FEATURES).distinct()

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.features.store import VALID_FROM, FeatureStore
+from millrace.features.training import train_classifier, with_probability
 from millrace.features.views import customer_features, payer_features
 from millrace.functions.times import moment
 from millrace.models import commerce
-from millrace.monitoring.classifiers import train_classifier, with_probability
 from millrace.monitoring.performance import ranking_quality, with_labels
 from millrace.operators.frames import melt, stack_named
 from millrace.plans.commerce import stg_orders, stg_payments

@@ -6,7 +6,11 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from millrace.functions.sql_text import whole
+from millrace.operators.changelog import RECORD_KEY, image_field
 from millrace.operators.frames import stack_named
 from millrace.session import run_folder
 from millrace.sources import broker
@@ -14,6 +18,7 @@ from millrace.sources.tables import (
     BROKER_RECORDS,
     GROUND_TRUTH,
     PAYMENT_CHANGES,
+    PAYMENT_ROW,
     PAYMENT_TOPIC,
     PREDICTIONS,
     RAW_ORDERS,
@@ -24,13 +29,31 @@ from millrace.sources.tables import (
     USER_TOPIC,
 )
 from millrace.streaming import changes, orders, predictions
-from millrace.streaming.landing import land_topics, read_landed
-from millrace.streaming.runner import await_all, replay_table, stream_table
+from millrace.streaming.landing import land_topics, parse_envelopes, read_landed
+from millrace.streaming.live_table import LiveTable
+from millrace.streaming.runner import replay_table, stream_table
 from millrace.streaming.validation import read_routed, split_topics
 
 BATCHES = 3
 
 
+def change_events(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    prefix: str = "cdc",
+    schemas: Sequence[str] = ("public",),
+    tables: Sequence[str] = ("payment",),
+    row: str = PAYMENT_ROW,
+) -> DataFrame:
+    """Stream the typed events of the included tables, which share a ``row`` type, to a folder of flat rows."""
+    included = F.col("topic").rlike(whole(broker.topic_pattern(prefix, schemas, tables)))
+    events = parse_envelopes(stream_table(spark, data_dir, TOPIC_MESSAGES).where(included), row)
+    fields = (image_field(name).alias(name) for name in StructType.fromDDL(row).names)
+    flat = events.select("topic", *RECORD_KEY, "record_value.op", "record_value.source.lsn", *fields)
+    return LiveTable.appending(flat, target_dir or run_folder(spark, "change-events")).catch_up()
+
+
 def stream_landing(
     spark: SparkSession, data_dir: str, topics: Sequence[str] = tuple(TOPIC_ROWS), target_dir: str | None = None
 ) -> DataFrame:
@@ -102,10 +125,8 @@ def stream_replay_removal(
     """Pass each payment change on once, however often and however late it is sent again."""
     target_dir = target_dir or run_folder(spark, "first-deliveries")
     log = replay_table(spark, data_dir, PAYMENT_CHANGES, batches, target_dir)
-    unique = changes.first_deliveries(log, {"id": "payment_id", "user_id": "user_id", "amount": "amount"})
-    folder = f"{target_dir}/first_deliveries"
-    await_all(changes.append_to_folder(unique, folder))
-    return spark.read.schema(unique.schema).parquet(folder)
+    fields = {"id": "payment_id", "user_id": "user_id", "amount": "amount"}
+    return changes.first_deliveries(log, f"{target_dir}/first_deliveries", fields).catch_up()
 
 
 def stream_latest_payments(

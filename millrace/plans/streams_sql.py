@@ -22,6 +22,16 @@ def json_integer(path: str, sql_type: str, document: str = "body") -> str:
     return f"CASE WHEN {is_integer} THEN try_cast({document} ->> '$.{path}' AS {sql_type}) END"
 
 
+PAYMENT_EVENTS = f"""
+SELECT topic, record_partition, record_offset, op, {json_integer("source.lsn", "BIGINT")} AS lsn,
+       {json_text("id", "image")} AS id, {json_text("user_id", "image")} AS user_id,
+       {json_integer("amount", "INT", "image")} AS amount
+FROM (
+    SELECT *, {json_text("op")} AS op, CASE WHEN op = 'd' THEN body -> 'before' ELSE body -> 'after' END AS image
+    FROM {CHANGE_MESSAGES} WHERE topic = 'cdc.public.payment'
+)
+"""
+
 LANDED_RECORDS = f"""
 SELECT topic, record_partition, record_offset, record_timestamp, body IS NOT NULL AS has_envelope,
        {json_text("op")} AS op, {json_integer("source.lsn", "BIGINT")} AS lsn,

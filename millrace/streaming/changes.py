@@ -9,7 +9,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.measures import total
@@ -25,9 +24,7 @@ from millrace.operators.changelog import (
 from millrace.operators.frames import stack, stack_named
 from millrace.session import run_concurrently
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import COMPRESSION
-from millrace.streaming.live_table import LiveTable
-from millrace.streaming.runner import start
+from millrace.streaming.live_table import LiveTable, first_sightings
 
 _TOTALS_SCHEMA = (
     "user_id string, user struct<lsn bigint, record_partition int, record_offset bigint, op string, name string>, "
@@ -45,19 +42,11 @@ def mirror(log: DataFrame, folder: str, key: str = "id") -> LiveTable:
     return LiveTable.merging(changes, folder, last_changes, present)
 
 
-def first_deliveries(log: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Each distinct change once: its ``lsn``, ``op`` and the row ``fields`` under their new names.
-
-    On a stream the changes seen are kept in the state store for good, since a copy can come at any time.
-    """
+def first_deliveries(log: DataFrame, folder: str, fields: Mapping[str, str]) -> LiveTable:
+    """Each distinct change once: its ``lsn``, ``op`` and the row ``fields`` under their new names."""
     row = [image_field(field).alias(name) for field, name in fields.items()]
-    return log.select("record_value.source.lsn", "record_value.op", *row).where("lsn IS NOT NULL").dropDuplicates()
-
-
-def append_to_folder(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder, exactly once across restarts."""
-    writer = stream.writeStream.format("parquet").options(path=folder, compression=COMPRESSION)
-    return start(stream.sparkSession, writer, folder, interval)
+    changes = log.select("record_value.source.lsn", "record_value.op", *row).where("lsn IS NOT NULL")
+    return LiveTable.appending(first_sightings(changes), folder)
 
 
 def latest_payments(payment_log: DataFrame, folder: str, count: int = PAYMENTS_KEPT) -> LiveTable:
@@ -97,7 +86,8 @@ def user_totals(user_log: DataFrame, payment_log: DataFrame, folder: str) -> Liv
     def read() -> DataFrame:
         return totals.read().where(~is_delete("user.op")).select("user_id", "user.name", "payments", "total_amount")
 
-    return LiveTable(stack_named({"user": user_changes, "payment": payment_changes}, "log"), folder, apply, read)
+    both = stack_named({"user": user_changes, "payment": payment_changes}, "log")
+    return LiveTable(both, folder, apply, lambda batch_id: payments.has(batch_id) and totals.has(batch_id), read)
 
 
 def _corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:

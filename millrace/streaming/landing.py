@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from millrace.functions.json_values import typed_value, with_json_object
+from millrace.functions.json_values import with_typed_object
 from millrace.sources.storage import table_path
 from millrace.sources.tables import Table, change_log_schema, envelope_fields
 from millrace.streaming.runner import await_all, start
@@ -27,8 +27,7 @@ def parse_envelopes(messages: DataFrame, row: str) -> DataFrame:
     Text that is not one JSON object gives null. Unknown fields are dropped, and a wrongly typed field is null.
     """
     envelope = StructType.fromDDL(envelope_fields(row))
-    parsed = with_json_object(messages, "record_value", "_json")
-    return parsed.withColumn("record_value", F.expr(typed_value("_json", envelope))).drop("_json")
+    return with_typed_object(messages, "record_value", envelope, "record_value", variant="_sent").drop("_sent")
 
 
 def land_topics(

@@ -16,4 +16,5 @@ def orders_mart(raw_orders: DataFrame, raw_payments: DataFrame, folder: str) ->
     def apply(batch: DataFrame, batch_id: int) -> None:
         mart.apply(batch.where("kind = 'order'"), batch.where("kind = 'payment'"), batch_id)
 
-    return LiveTable(stack_named({"order": raw_orders, "payment": raw_payments}, "kind"), folder, apply, mart.read)
+    both = stack_named({"order": raw_orders, "payment": raw_payments}, "kind")
+    return LiveTable(both, folder, apply, mart.has, mart.read)

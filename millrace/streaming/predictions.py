@@ -14,7 +14,7 @@ from millrace.functions.times import start_of_hour
 from millrace.monitoring.performance import label_reports
 from millrace.operators.frames import stack
 from millrace.sources.tables import NUMERIC_FEATURES, TEXT_FEATURES
-from millrace.streaming.live_table import LiveTable
+from millrace.streaming.live_table import LiveTable, first_sightings
 
 _HOURLY_SUMS = ("predictions", "incomplete", "bad_scores", "score_sum")
 
@@ -43,7 +43,7 @@ def hourly_quality(
 ) -> LiveTable:
     """Per model and hour: predictions, those with missing features or invalid scores, and the mean valid score.
 
-    The state store remembers prediction ids only; a late row revises the hour that it belongs to.
+    A redelivered row counts once, and a late row revises the hour that it belongs to.
     """
     valid_score = F.when(F.col("score").between(0, 1), F.col("score"))
     counted = predictions.select(
@@ -62,4 +62,4 @@ def hourly_quality(
     def present(stored: DataFrame) -> DataFrame:
         return stored.withColumn("mean_score", F.expr("try_divide(score_sum, predictions - bad_scores)")).drop("score_sum")
 
-    return LiveTable.merging(counted.dropDuplicates(["prediction_id"]).drop("prediction_id"), folder, add_up, present)
+    return LiveTable.merging(first_sightings(counted).drop("prediction_id"), folder, add_up, present)

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from millrace.functions.cells import VARCHAR_LENGTH
-from millrace.functions.json_values import (
-    declared_json_type,
-    is_absent,
-    is_object,
-    json_type,
-    typed_value,
-    with_json_object,
-)
-from millrace.functions.sql_text import literal
+from millrace.functions.json_values import declared_json_type, is_absent, json_type, with_clean_object, with_typed_object
+from millrace.functions.sql_text import literal, quote
 from millrace.operators.changelog import DELETE, OPERATIONS, RECORD_KEY
 from millrace.operators.frames import spread
 from millrace.sources.storage import COMPRESSION, table_path
@@ -34,35 +27,34 @@ def validate(messages: DataFrame, row: str, max_length: int = VARCHAR_LENGTH) ->
     A validated message has its typed envelope in ``record_value``. A dead letter instead has its
     ``original_text`` and, in ``reason``, the first rule that it broke.
     """
-    op = typed_value("_json", StringType(), ["op"])
-    image = F.expr(f"IF({op} = '{DELETE}', variant_get(_json, '$.before'), variant_get(_json, '$.after'))")
-    checked = (
-        with_json_object(messages, "record_value", "_json")
-        .withColumns({"_op": F.expr(op), "_image": image})
-        .withColumn("reason", _first_broken_rule(StructType.fromDDL(row), max_length))
-    )
+    envelope = StructType.fromDDL(envelope_fields(row))
+    parsed = with_typed_object(messages, "record_value", envelope, "_envelope", variant="_sent")
     valid = F.isnull("reason")
-    envelope = F.expr(typed_value("_json", StructType.fromDDL(envelope_fields(row))))
-    return checked.withColumns(
+    routed = parsed.withColumn("reason", _first_broken_rule(StructType.fromDDL(row), max_length)).withColumns(
         {
-            "record_value": F.when(valid, envelope),
+            "record_value": F.when(valid, F.col("_envelope")),
             "original_text": F.when(~valid, F.col("record_value")),
             "route": F.when(valid, VALIDATED).otherwise(DEAD_LETTER),
         }
-    ).select(*LOG_COLUMNS, "original_text", "reason", "route")
+    )
+    return routed.select(*LOG_COLUMNS, "original_text", "reason", "route")
 
 
 def _first_broken_rule(row: StructType, max_length: int) -> Column:
-    values = {field.name: typed_value("_image", field.dataType, [field.name]) for field in row}
-    texts = [values[field.name] for field in row if isinstance(field.dataType, StringType)]
+    def of_image(old: str, new: str) -> str:
+        return f"IF(_envelope.op = '{DELETE}', {old}, {new})"
+
+    image = of_image("_envelope.before", "_envelope.after")
+    values = {name: f"{image}.{quote(name)}" for name in row.names}
+    unsent = {name: of_image(*(is_absent("_sent", [side, name]) for side in ("before", "after"))) for name in row.names}
     rules = {
         "no_value": ["record_value IS NULL"],
-        "not_json": ["_json IS NULL"],
-        "bad_op": ["_op IS NULL", f"_op NOT IN ({', '.join(map(literal, OPERATIONS))})"],
-        "no_image": [f"NOT {is_object('_image', [])}"],
-        "missing_field": [is_absent("_image", [name]) for name in values],
+        "not_json": ["_envelope IS NULL"],
+        "bad_op": ["_envelope.op IS NULL", f"_envelope.op NOT IN ({', '.join(map(literal, OPERATIONS))})"],
+        "no_image": [f"{image} IS NULL"],
+        "missing_field": [f"({value} IS NULL AND {unsent[name]})" for name, value in values.items()],
         "bad_type": [f"{value} IS NULL" for value in values.values()],
-        "too_long": [f"length({text}) > {max_length}" for text in texts],
+        "too_long": [f"length({values[field.name]}) > {max_length}" for field in row if field.dataType == StringType()],
     }
     branches = (f"WHEN {' OR '.join(signs)} THEN '{reason}'" for reason, signs in rules.items() if signs)
     return F.expr(f"CASE {' '.join(branches)} END")
@@ -94,10 +86,9 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
     Replays are removed after each message has been reduced to its list of fields, so no text is shuffled.
     """
     wanted = spread(messages.where(F.col("topic").isin(*topic_rows)))
-    image = "try_variant_get(_json, '$.after', 'map<string, variant>')"
-    shape = F.expr(f"map_entries(transform_values({image}, (name, value) -> {json_type('value')}))")
+    shape = F.expr(f"map_entries(transform_values(envelope.after, (name, value) -> {json_type('value')}))")
     shapes = (
-        with_json_object(wanted, "record_value", "_json")
+        with_clean_object(wanted, "record_value", StructType.fromDDL("after map<string, variant>"), "envelope")
         .groupBy("topic", shape.alias("shape"))
         .agg(
             F.count_distinct(*RECORD_KEY).alias("messages"),
@@ -113,7 +104,7 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
     )
     # The outer form keeps Spark from deriving a filter on the shape, which would parse every message twice.
     return (
-        shapes.selectExpr("*", "inline_outer(shape) AS (field, json_type)")
+        shapes.selectExpr("*", "inline_outer(array_distinct(shape)) AS (field, json_type)")
         .where("field IS NOT NULL")
         .groupBy("topic", "field", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))

@@ -53,6 +53,7 @@ EXPECTED_SQL = {
     log_audits.sla_check: log_audits_sql.SLA_CHECK,
     log_audits.sla_gated_publish: log_audits_sql.SLA_GATED_PUBLISH,
     log_audits.volume_anomalies: log_audits_sql.VOLUME_ANOMALIES,
+    streams.change_events: streams_sql.PAYMENT_EVENTS,
     streams.stream_landing: streams_sql.LANDED_RECORDS,
     streams.contract_split: streams_sql.MESSAGE_ROUTES,
     streams.merged_payments: streams_sql.MERGED_PAYMENTS,

@@ -53,7 +53,11 @@ CELLS = [
     *(TIMESTAMPS + ZONED + NOT_TIMESTAMPS + TIMES + UUIDS + OTHER_CELLS),
 ]
 
-BROKEN_JSON = [None, "", "17", "[]", "null", '"x"', "{", '{"op":"c"} x', '{"op":"c"}{}', "{},{}", "{'op':'c'}", "{}"]
+BROKEN_JSON = [
+    *(None, "", "17", "[]", "[{}]", "null", '"x"', '""', "{", "{}", '{"op":"c"} x', '{"op":"c"}{}', '{"op":"c"}}'),
+    *("{},{}", '{},"seal":1}', '{},"more":1', "{'op':'c'}", '{"op":"c","x":"\\q"}', '{"op":"c","x":01}'),
+    *('{"op" : 5}', '{"\\u006fp":true}', '{"\\u006fp":"\\u0063"}', '{"op":"c","after":""}', '{"op":"c","after":[]}'),
+]
 JSON_ODDITIES = [None, "", "12", 12, 12.0, 1.5, 2**31, -(2**31), 2**70, True, [], {"a": 1}, "é" * 255, "x" * 256]
 
 UPLOADED_FILES = [
@@ -139,7 +143,7 @@ def _messages(draw: random.Random) -> list[tuple]:
         envelope = {"before": spoil(row(draw)), "after": spoil(filled), "source": spoil({"lsn": 2**60 + offset})}
         envelope = spoil({**envelope, "op": draw.choice("cccudrC")})
         text = draw.choice(["", " \n"]) + json.dumps(envelope, indent=draw.choice([None, 1]), ensure_ascii=offset % 2)
-        value = draw.choice(BROKEN_JSON) if draw.random() < 0.15 else text
+        value = BROKEN_JSON[offset % len(BROKEN_JSON)] if offset < 4 * len(BROKEN_JSON) else text
         messages.append((offset // 2, offset % 2, topic, JANUARY_MS + draw.randrange(9), None, value))
     return messages
 

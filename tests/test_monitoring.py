@@ -14,8 +14,8 @@ import pytest
 from millrace.features.store import FeatureStore
 from millrace.features.views import customer_features
 from millrace.monitoring import drift
-from millrace.monitoring.classifiers import period_probabilities
 from millrace.monitoring.delivery import ServiceLevel
+from millrace.monitoring.joint_drift import period_probabilities
 from millrace.plans import check_reports, features, log_audits, model_quality, streams_sql
 from millrace.plans import drift as drift_jobs
 from millrace.plans.commerce_sql import CUSTOMER_PAYMENTS

@@ -77,7 +77,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id * id AS place")
     with session_settings(spark, {skew.SLICE_ROWS_SETTING: "10000"}):
         hot = skew.find_hot_groups(rows, ["key"], ["place"])
-    sizes = [row[1] for row in hot.only(rows).groupBy(hot.slice_of(F.struct("place"))).count().collect()]
+    sizes = [row[1] for row in hot.with_slice(hot.only(rows), ["place"]).groupBy("_slice").count().collect()]
     assert sum(sizes) == 200_000 and max(sizes) < 30_000
     assert hot.share == pytest.approx(1 / 3, abs=0.08)
 

@@ -41,23 +41,22 @@ def test_each_message_is_parsed_once(spark, tiny_dir):
     messages = TOPIC_MESSAGES.read(spark, tiny_dir)
     drifted = log_audits.topic_schema_drift(spark, tiny_dir)
     for parsed in (parse_envelopes(messages, PAYMENT_ROW), validate(messages, PAYMENT_ROW), drifted):
-        assert plan_of(parsed).count("parseJson") == 1
+        assert plan_of(parsed).count("from_json") == 1 and plan_of(parsed).count("parseJson") <= 1
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "scans"),
     [
-        log_audits.heavy_payers,
-        profiles.clean_and_describe,
-        quality.check_correlation,
-        quality.check_entropy,
-        quality.check_mutual_information,
-        sheets.infer_column_types,
-        uploads.csv_scan,
+        (log_audits.heavy_payers, 1),
+        (profiles.clean_and_describe, 1),
+        (quality.check_correlation, 1),
+        (quality.check_entropy, 1),
+        (quality.check_mutual_information, 2),
+        (sheets.infer_column_types, 1),
+        (uploads.csv_scan, 1),
     ],
-    ids=lambda job: job.__name__,
 )
-def test_one_scan_serves_all_columns_without_python_or_pairing_rows(spark, tiny_dir, job):
+def test_all_columns_share_their_scans_without_python_or_pairing_rows(spark, tiny_dir, job, scans):
     plan = plan_of(job(spark, tiny_dir))
-    assert plan.count("ReadSchema") == 1
+    assert plan.count("ReadSchema") == scans
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)

@@ -20,8 +20,9 @@ from millrace.sources.tables import (
     TOPIC_MESSAGES,
     USER_CHANGES,
 )
-from millrace.streaming import changes
+from millrace.streaming import changes, live_table
 from millrace.streaming.landing import land_topics, read_landed
+from millrace.streaming.live_table import LiveTable
 from millrace.streaming.runner import await_all, replay_table, stream_table
 from millrace.streaming.validation import read_routed
 from tests.support import change, payment, rows_of, user
@@ -150,10 +151,29 @@ def test_a_late_row_revises_its_own_hour(spark, deliver, source, target):
     ]
 
 
+@pytest.mark.parametrize("job", [streams.stream_replay_removal, streams.stream_quality_metrics])
+def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, deliver, source, target, monkeypatch, job):
+    def publish_and_crash(*arguments):
+        publish(*arguments)
+        raise OSError("stopped")
+
+    def deliver_rows(*numbers):
+        deliver(PREDICTIONS, *map(prediction, numbers))
+        deliver(PAYMENT_CHANGES, *(change(lsn, "c", payment("p", "ann", 1)) for lsn in numbers))
+
+    deliver_rows(1, 1, 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        for module in (merge_table, live_table):
+            patch.setattr(module, "publish", publish_and_crash)
+        job(spark, source, target)
+    deliver_rows(2, 3)
+    assert sum(row.asDict().get("predictions", 1) for row in job(spark, source, target).collect()) == 3
+
+
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, tiny_dir, target):
     batches = []
     stream = replay_table(spark, tiny_dir, PAYMENT_CHANGES, 4, target)
-    await_all(changes.append_to_folder(stream, f"{target}/copy"), on_batch=batches.append)
+    await_all(LiveTable.appending(stream, f"{target}/copy").start(), on_batch=batches.append)
     assert len(batches) == 4
     assert sum(batch.numInputRows for batch in batches) == PAYMENT_CHANGES.read(spark, tiny_dir).count()
 
