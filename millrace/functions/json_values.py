@@ -27,7 +27,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def with_clean_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct ``name`` if the text is exactly one JSON object that ``from_json`` reads without error."""
     element = StructType(list(schema)).add(_SEAL, "boolean")
-    read = F.from_json(_sealed(text), StructType().add(_SEAL, ArrayType(element)).add("error", "string"), _STANDARD_JSON)
+    wrapper = StructType().add(_SEAL, ArrayType(element)).add("error", "string")
+    read = F.from_json(_sealed(text), wrapper, _STANDARD_JSON)
     clean = F.expr(f"IF(_read.error IS NULL AND get(_read.{_SEAL}, 1).{_SEAL}, _read.{_SEAL}[0], NULL)")
     sealed = rows.withColumn("_read", read).withColumn(name, clean)
     return sealed.withColumn(name, F.col(name).dropFields(_SEAL)).drop("_read")

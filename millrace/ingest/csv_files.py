@@ -15,6 +15,8 @@ from millrace.operators.sequences import Sequences, group_total, running_sum
 from millrace.sources.exchange import CSV_DIALECT
 from millrace.sources.storage import cut_lineage
 
+_FILE = ("upload_id", "file_name", "uploaded_at")
+
 
 def read_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """Read headed CSV with either line end as text columns; a row with another number of fields is an error.
@@ -35,7 +37,7 @@ def cut_into_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     """The files of a folder as the ``uploads`` and ``records`` that ``load_uploads`` takes.
 
     Files are split at any line end and read in parallel. A line continues a record if an odd number of quotes
-    precedes it. Upload ids rise with a file's modification time and stay the same from run to run.
+    precedes it. A file's ``uploaded_at`` is its modification time, and its id is a hash of that and its name.
     """
     lines = _numbered_lines(spark, folder)
     # With a stray quote, the count would fuse long stretches into one record. Such a file is refused anyway, so
@@ -44,38 +46,34 @@ def cut_into_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     broken = lines.where(f"unbalanced OR NOT {fits(closed, RECORD_PATTERN)}").selectExpr("upload_id", "true AS broken")
     lines = summary_join(lines, broken.distinct(), ["upload_id"])
     in_pieces = F.expr("broken IS NULL AND (continues OR stays_open)")
-
-    pieces = lines.where(in_pieces)
-    pieces = Sequences(pieces, ["upload_id"], ["line_no"]).annotate(pieces, record=running_sum(F.expr("int(NOT continues)")))
-    joined = pieces.groupBy("upload_id", "file_name", "record").agg(
-        F.min("line_no"), F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, chr(10))")
+    whole = lines.where(~in_pieces).selectExpr(*_FILE, "line_no AS record_pos", "text AS record_text")
+    records = cut_lineage(whole.unionByName(_join_pieces(lines.where(in_pieces))), "csv-records")
+    uploads = records.where("record_pos = 1").selectExpr(
+        *_FILE,
+        f"IF(file_name ILIKE '%.csv', '{CSV_CONTENT_TYPE}', 'application/octet-stream') AS content_type",
+        "record_text AS header_text",
     )
-    whole = lines.where(~in_pieces).selectExpr("upload_id", "file_name", "line_no AS record_pos", "text AS record_text")
-    records = cut_lineage(whole.union(joined.drop("record")), "csv-records")
-    content_type = f"IF(file_name ILIKE '%.csv', '{CSV_CONTENT_TYPE}', 'application/octet-stream') AS content_type"
-    uploads = records.where("record_pos = 1").selectExpr("upload_id", "file_name", content_type, "record_text header_text")
-    return uploads, records.where("record_pos > 1").drop("file_name")
+    return uploads, records.where("record_pos > 1").select("upload_id", "record_pos", "record_text")
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line with its number, whether it ``continues`` a quoted field, and whether one ``stays_open`` after it."""
-    # Milliseconds of the modification time, then 20 bits of the name's hash to tell equal times apart.
-    upload_id = "shiftleft(unix_millis(_metadata.file_modification_time), 20) + pmod(hash(_metadata.file_name), 1048576)"
     read = spark.read.text(folder, lineSep="\n").selectExpr(
-        f"{upload_id} AS upload_id",
-        "_metadata.file_name",
+        "shiftrightunsigned(xxhash64(_metadata.file_name, _metadata.file_modification_time), 1) AS upload_id",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_modification_time AS uploaded_at",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS text",
         """length(value) - length(replace(value, '"')) AS quotes""",
     )
+    # Storing the lines fixes their places, which depend on how the files happened to be split.
     lines = cut_lineage(read, "csv-lines")
-    counted = Sequences(lines, ["file_name"], ["split_start", "place"]).annotate(
+    counted = Sequences(lines, ["upload_id"], ["split_start", "place"]).annotate(
         lines, line_no=running_sum(F.lit(1)), quotes_so_far=running_sum("quotes"), all_quotes=group_total("quotes")
     )
     numbered = counted.selectExpr(
-        "upload_id",
-        "file_name",
+        *_FILE,
         "line_no",
         "(quotes_so_far - quotes) % 2 = 1 AS continues",
         "quotes_so_far % 2 = 1 AS stays_open",
@@ -83,3 +81,15 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         "IF(quotes_so_far % 2 = 0 AND endswith(text, chr(13)), left(text, length(text) - 1), text) AS text",
     )
     return cut_lineage(numbered, "csv-lines")
+
+
+def _join_pieces(lines: DataFrame) -> DataFrame:
+    """Put together the records that span several lines."""
+    in_order = Sequences(lines, ["upload_id"], ["line_no"])
+    text = "array_join(sort_array(collect_list(struct(line_no, text))).text, chr(10))"
+    return (
+        in_order.annotate(lines, record=running_sum(F.expr("int(NOT continues)")))
+        .groupBy(*_FILE, "record")
+        .agg(F.min("line_no").alias("record_pos"), F.expr(text).alias("record_text"))
+        .drop("record")
+    )

@@ -60,7 +60,7 @@ def stability_by_column(
 
 
 def drifted_share(scores: DataFrame, threshold: float = DATASET_THRESHOLD) -> DataFrame:
-    """From per-column ``psi`` and ``drifted``, each model's share of drifted columns and whether that is an ``alert``."""
+    """From each column's ``psi`` and ``drifted``, the share of a model's columns that drifted, and an ``alert``."""
     return (
         scores.groupBy("model_name")
         .agg(
@@ -113,7 +113,8 @@ def stability_history(
         )
     )
     as_of = hours_after(first.as_of, F.col("run") * step_hours).alias("as_of")
-    return _stability_index(per_run, ["model_name", "run"]).select("model_name", as_of, "reference_n", "current_n", "psi")
+    scores = _stability_index(per_run, ["model_name", "run"])
+    return scores.select("model_name", as_of, "reference_n", "current_n", "psi")
 
 
 def distribution_distances(predictions: DataFrame, periods: Periods, columns: Sequence[str]) -> DataFrame:

@@ -50,8 +50,9 @@ def _terms(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Data
     """
     centred = [f"_centred_{index}" for index in range(len(numeric))]
     if numeric:
-        scaled = rows.withColumns({alias: F.expr(log_scaled(name)) for alias, name in zip(centred, numeric, strict=True)})
-        centres = scaled.groupBy("model_name").agg(F.struct(*(F.avg(name).alias(name) for name in centred)).alias("_mean"))
+        scaled = rows.withColumns({centred[index]: F.expr(log_scaled(name)) for index, name in enumerate(numeric)})
+        means = F.struct(*(F.avg(name).alias(name) for name in centred))
+        centres = scaled.groupBy("model_name").agg(means.alias("_mean"))
         rows = summary_join(scaled, centres, ["model_name"]).withColumns(
             {name: F.expr(f"{name} - _mean.{name}") for name in centred}
         )

@@ -43,11 +43,14 @@ def daily_performance(predictions: DataFrame, ground_truth: DataFrame, threshold
             F.expr("count_if(prediction != 1 AND label != 1) AS tn"),
         )
     )
-    scores = counts.selectExpr("*", "(tp + tn) / (tp + fp + fn + tn) AS accuracy", "try_divide(2 * tp, 2 * tp + fp + fn) f1")
+    scores = counts.withColumns(
+        {"accuracy": F.expr("(tp + tn) / (tp + fp + fn + tn)"), "f1": F.expr("try_divide(2 * tp, 2 * tp + fp + fn)")}
+    )
     by_day = Window.partitionBy("model_name").orderBy("day")
     # Rounding keeps a drop of exactly the threshold from missing it by a floating-point error.
     drops = {f"{name}_drop": F.round(F.lag(name).over(by_day) - F.col(name), 9) for name in ("accuracy", "f1")}
-    return scores.withColumns(drops).withColumn("alert", reaches("accuracy_drop", threshold) | reaches("f1_drop", threshold))
+    alert = reaches("accuracy_drop", threshold) | reaches("f1_drop", threshold)
+    return scores.withColumns(drops).withColumn("alert", alert)
 
 
 def ranking_quality(rows: DataFrame, keys: Sequence[str], score: str, like: DataFrame | None = None) -> DataFrame:
@@ -92,7 +95,9 @@ def label_coverage(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame
         .select("model_name", F.col("ts").cast("date").alias("day"), delay.alias("value"), "conflicting")
     )
     counts = delays.groupBy(*keys, "value").agg(
-        F.count("*").alias("predictions"), F.count("value").alias("copies"), F.count_if("conflicting").alias("conflicting")
+        F.count("*").alias("predictions"),
+        F.count("value").alias("copies"),
+        F.count_if("conflicting").alias("conflicting"),
     )
     counts = reusable(counts, "label-delays")
     return (

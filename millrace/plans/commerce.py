@@ -119,5 +119,6 @@ def _build_mart(spark: SparkSession, data_dir: str, mart: Model, warehouse: Ware
 
 def _model_statuses(build: Build) -> list[tuple]:
     failed = Counter(outcome.model for outcome in build.report.failed)
-    built = [(name, FAIL if failed[name] else PASS, rows, failed[name]) for name, rows in build.report.row_counts.items()]
+    sizes = build.report.row_counts
+    built = [(name, FAIL if failed[name] else PASS, rows, failed[name]) for name, rows in sizes.items()]
     return built + [(name, SKIPPED, None, None) for name in build.skipped]

@@ -91,7 +91,8 @@ def drift_classifier(
     rows = Periods(as_of).select(PREDICTIONS.read(spark, data_dir), NUMERIC_FEATURES + TEXT_FEATURES).distinct()
     reports = _reports(spark, report_dir, as_of)
     scored = reports.store("drift_probabilities", period_probabilities(rows, NUMERIC_FEATURES, TEXT_FEATURES, folds))
-    quality = ranking_quality(scored.withColumn("label", F.col("is_current").cast("int")), ["model_name"], "probability")
+    labelled = scored.withColumn("label", F.col("is_current").cast("int"))
+    quality = ranking_quality(labelled, ["model_name"], "probability")
     for model in reports.store("classifier_drift", quality.select("model_name", "auc")).collect():
         log.info("drift score of %s: %s", model.model_name, model.auc)
     return scored

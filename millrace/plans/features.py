@@ -35,22 +35,16 @@ from millrace.streaming.validation import VALIDATED, read_routed, split_topics
 
 log = logging.getLogger(__name__)
 
+CUSTOMER_VIEW, PAYER_VIEW = "customer_orders", "user_payments"
+
 
 def feature_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Push features from the order mart and the validated payment topic to a store, and list the values served."""
     store = FeatureStore(spark, store_dir or run_folder(spark, "feature-store"))
-
-    def from_order_mart() -> DataFrame:
-        mart = commerce.orders_mart(stg_orders(spark, data_dir), stg_payments(spark, data_dir), methods=())
-        known = RAW_CUSTOMERS.read(spark, data_dir).selectExpr("id AS customer_id").distinct()
-        return customer_features(mart).join(known, "customer_id", "left_semi")
-
-    def from_payment_topic() -> DataFrame:
-        folder = f"{store.folder}/topics"
-        split_topics(stream_table(spark, data_dir, TOPIC_MESSAGES), {PAYMENT_TOPIC: PAYMENT_ROW}, folder)
-        return payer_features(read_routed(spark, folder, PAYMENT_TOPIC, PAYMENT_ROW).where(F.col("route") == VALIDATED))
-
-    views = {"customer_orders": from_order_mart, "user_payments": from_payment_topic}
+    views = {
+        CUSTOMER_VIEW: lambda: _customer_history(spark, data_dir),
+        PAYER_VIEW: lambda: _payer_history(spark, data_dir, f"{store.folder}/topics"),
+    }
 
     def push(view: str) -> DataFrame:
         served = store.push(view, views[view]())
@@ -62,6 +56,17 @@ def feature_store_load(spark: SparkSession, data_dir: str, store_dir: str | None
     return stack_named(dict(zip(views, run_concurrently(spark, push, views), strict=True)), "feature_view")
 
 
+def return_training_set(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Label each dated order with whether it was returned, beside its customer's features from the days before."""
+    store = FeatureStore(spark, store_dir or run_folder(spark, "feature-store"))
+    store.push(CUSTOMER_VIEW, _customer_history(spark, data_dir))
+    orders = stg_orders(spark, data_dir).where("order_date IS NOT NULL")
+    examples = orders.selectExpr(
+        "order_id", "customer_id", "CAST(order_date AS TIMESTAMP_NTZ) AS ordered_at", "status = 'returned' AS returned"
+    )
+    return store.training_set(CUSTOMER_VIEW, examples, "ordered_at")
+
+
 def model_retrain(
     spark: SparkSession,
     data_dir: str,
@@ -78,7 +83,8 @@ def model_retrain(
     earlier = with_labels(logged.where(F.col("ts") < moment(cutoff)).select(*columns), truth)
     later = with_labels(logged.where(F.col("ts") >= moment(cutoff)).select(*columns), truth, "left")
 
-    train_classifier(earlier, NUMERIC_FEATURES, TEXT_FEATURES, penalty).write().overwrite().save(f"{model_dir}/pipeline")
+    model = train_classifier(earlier, NUMERIC_FEATURES, TEXT_FEATURES, penalty)
+    model.write().overwrite().save(f"{model_dir}/pipeline")
     scored = with_probability(PipelineModel.load(f"{model_dir}/pipeline"), later)
     scores = write_table(scored.select("prediction_id", "label", "probability"), model_dir, "held_out_scores")
 
@@ -91,3 +97,16 @@ def model_retrain(
     write_text(spark, f"{model_dir}/training_run.json", json.dumps(record, indent=2))
     log.info("retrained %s: %s", model_name, record["held_out"])
     return scores
+
+
+def _customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the known customers, from the order mart."""
+    mart = commerce.orders_mart(stg_orders(spark, data_dir), stg_payments(spark, data_dir), methods=())
+    known = RAW_CUSTOMERS.read(spark, data_dir).selectExpr("id AS customer_id").distinct()
+    return customer_features(mart).join(known, "customer_id")
+
+
+def _payer_history(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The features of paying users, from the messages that pass validation on their way to ``folder``."""
+    split_topics(stream_table(spark, data_dir, TOPIC_MESSAGES), {PAYMENT_TOPIC: PAYMENT_ROW}, folder)
+    return payer_features(read_routed(spark, folder, PAYMENT_TOPIC, PAYMENT_ROW).where(F.col("route") == VALIDATED))

@@ -74,7 +74,8 @@ GROUP BY h.table_name, hour
 SLA_GATED_PUBLISH = f"""
 SELECT epoch_ms(commit_ms)::DATE AS day, count(*) AS records,
        count(*) FILTER (record_timestamp - commit_ms <= 300000) AS on_time,
-       max(record_timestamp - commit_ms) AS max_lag_ms, IF(on_time * 100 >= records * 95, 'published', 'held') AS status,
+       max(record_timestamp - commit_ms) AS max_lag_ms,
+       IF(on_time * 100 >= records * 95, 'published', 'held') AS status,
        IF(status = 'published', records, 0) AS warehouse_rows
 FROM (SELECT DISTINCT * FROM {_RECORDS})
 WHERE table_name = 'payment_changes' AND commit_ms IS NOT NULL GROUP BY day

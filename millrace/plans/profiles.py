@@ -65,7 +65,10 @@ def clean_and_describe(
 
 
 def describe_approx(
-    spark: SparkSession, data_dir: str, table: str = "predictions", columns: Sequence[str] = (*NUMERIC_FEATURES, "score")
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "predictions",
+    columns: Sequence[str] = (*NUMERIC_FEATURES, "score"),
 ) -> DataFrame:
     """Summarise numeric columns in one scan, with approximate quartiles."""
     return profile.describe_approximately(_read(spark, data_dir, table), columns)

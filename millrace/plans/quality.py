@@ -202,11 +202,12 @@ def expectation_sweep(
     pattern: str = LOWER_CASE_WORD,
 ) -> DataFrame:
     """Validate that every column exists, is filled, lies in range and matches a pattern; log each table's verdict."""
-    found = {name: sweeps.expectations(rows, low, high, pattern) for name, rows in _tables(spark, data_dir, tables).items()}
+    database = _tables(spark, data_dir, tables)
+    found = {name: sweeps.expectations(rows, low, high, pattern) for name, rows in database.items()}
     stored = write_table(stack_named(found, "table_name"), report_dir or run_folder(spark, "reports"), "expectations")
     for table in sweeps.table_verdicts(stored).collect():
         level = logging.WARNING if table.failed else logging.INFO
-        log.log(level, "%s: %s, %d of %d expectations unmet", table.table_name, table.status, table.failed, table.checks)
+        log.log(level, "%s: %s, %d of %d unmet", table.table_name, table.status, table.failed, table.checks)
     return stored
 
 

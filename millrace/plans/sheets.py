@@ -80,9 +80,10 @@ def typed_load(
     table: str = SHEET,
     types: Mapping[str, str] = MEMBER_TYPES,
 ) -> DataFrame:
-    """Convert columns to the given types, writing good lines to ``<table>_loaded`` and others to ``<table>_rejected``."""
+    """Convert columns to given types; good lines go to ``<table>_loaded``, the others to ``<table>_rejected``."""
     folder = target_dir or run_folder(spark, "typed")
     parts = zip(("loaded", "rejected"), conversion.split_by_fit(read_table(spark, data_dir, table), types), strict=True)
     loaded, rejected = run_concurrently(spark, lambda part: write_table(part[1], folder, f"{table}_{part[0]}"), parts)
-    lines = stack_named({"loaded": loaded.select(LINE, *types), "rejected": rejected.select(LINE, "bad_columns")}, "status")
+    outcomes = {"loaded": loaded.select(LINE, *types), "rejected": rejected.select(LINE, "bad_columns")}
+    lines = stack_named(outcomes, "status")
     return lines.select(LINE, "status", *types, "bad_columns")

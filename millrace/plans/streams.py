@@ -77,7 +77,8 @@ def registry_landing(
     else:
         framed = broker.as_messages(stream_table(spark, data_dir, BROKER_RECORDS))
     target_dir = target_dir or run_folder(spark, "landing")
-    land_topics(broker.unframe(framed, broker.registered_schemas(spark, registry), use_connector), TOPIC_ROWS, target_dir)
+    messages = broker.unframe(framed, broker.registered_schemas(spark, registry), use_connector)
+    land_topics(messages, TOPIC_ROWS, target_dir)
     return landed_records(spark, target_dir)
 
 

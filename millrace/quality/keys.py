@@ -76,7 +76,7 @@ def foreign_key_candidates(tables: Mapping[str, DataFrame], min_share: float = M
         raise ValueError("at least two tables must have an integer column")
     numbers = range(len(columns))
     cells = stack(
-        tables[table].selectExpr(f"{number} AS holder", f"bigint({identifier(name)}) AS value").where("value IS NOT NULL")
+        tables[table].selectExpr(f"{number} AS holder", f"bigint({identifier(name)}) AS value").dropna()
         for number, (table, name) in enumerate(columns)
     )
     per_value = cells.groupBy("value").agg(*(F.expr(f"count_if(holder = {n}) AS cells_{n}") for n in numbers))

@@ -77,7 +77,8 @@ def missing_counts(rows: DataFrame) -> DataFrame:
 
 def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row: ``row_count``, and ``duplicate_rows``, those that repeat another row in every column."""
-    return _distinct_rows(rows).agg(total("_copies").alias("row_count"), total(F.col("_copies") - 1).alias("duplicate_rows"))
+    copies = F.col("_copies")
+    return _distinct_rows(rows).agg(total(copies).alias("row_count"), total(copies - 1).alias("duplicate_rows"))
 
 
 def table_profile(rows: DataFrame) -> DataFrame:

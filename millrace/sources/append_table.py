@@ -48,4 +48,6 @@ class AppendTable:
         """All rows appended so far."""
         path = table_path(self.folder, self.name)
         schema = ", ".join(f"{quote(name)} {kind or 'string'}" for name, kind in self.columns.items())
-        return read_batches(self.spark, path, schema) if exists(self.spark, path) else local_frame(self.spark, [], schema)
+        if not exists(self.spark, path):
+            return local_frame(self.spark, [], schema)
+        return read_batches(self.spark, path, schema)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sources.storage import COMPRESSION, exists, qualified, read_text, write_text
+from millrace.sources.storage import COMPRESSION, check_replaceable, exists, qualified, read_text, write_text
 
 SCHEMA_FILE = "_schema.json"
 
@@ -43,6 +43,7 @@ class Dataset:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write rows in place of the previous ones and return them read back. Text formats get a schema file."""
         spark, options = rows.sparkSession, FORMAT_OPTIONS.get(self.format, {})
+        check_replaceable(spark, self.path)
         rows.write.format(self.format).options(**options).mode("overwrite").save(self.path)
         if self.format in ("json", "csv"):
             write_text(spark, f"{self.path}/{SCHEMA_FILE}", rows.schema.json())

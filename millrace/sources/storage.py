@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from millrace.session import run_folder
 
 COMPRESSION = "zstd"
+_SPARK_OUTPUT = re.compile(r"part-\d|\w+=")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -66,6 +68,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to go on unless ``path`` is free or holds the output, whole or not, of an earlier Spark write."""
+    if not exists(spark, path):
+        return
+    if not is_file(spark, path):
+        if exists(spark, f"{path}/_SUCCESS") or all(_SPARK_OUTPUT.match(name) for name in list_names(spark, path)):
+            return
+    raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced")
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -79,6 +91,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace ``<folder>/<name>.parquet`` and return it read back, with any partition column last."""
     path = table_path(folder, name)
+    check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, "overwrite", partition_by, COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

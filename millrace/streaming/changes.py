@@ -57,7 +57,8 @@ def latest_payments(payment_log: DataFrame, folder: str, count: int = PAYMENTS_K
         return newest_records(rows.distinct(), "user_id", count).drop("rn")
 
     def present(stored: DataFrame) -> DataFrame:
-        return newest_records(stored, "user_id", count).select("user_id", "rn", "payment_id", "amount", "record_timestamp")
+        ranked = newest_records(stored, "user_id", count)
+        return ranked.select("user_id", "rn", "payment_id", "amount", "record_timestamp")
 
     return LiveTable.merging(records, folder, keep_newest, present)
 

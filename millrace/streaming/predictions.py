@@ -33,7 +33,8 @@ def monitoring_table(predictions: DataFrame, ground_truth: DataFrame, folder: st
         )
 
     def present(stored: DataFrame) -> DataFrame:
-        return stored.where("details IS NOT NULL").select("prediction_id", "details.*", "report.label", "report.labeled_at")
+        known = stored.where("details IS NOT NULL")
+        return known.select("prediction_id", "details.*", "report.label", "report.labeled_at")
 
     return LiveTable.merging(events, folder, latest, present)
 
@@ -60,6 +61,7 @@ def hourly_quality(
         return rows.groupBy("model_name", "hour_start").agg(*(F.sum(name).alias(name) for name in _HOURLY_SUMS))
 
     def present(stored: DataFrame) -> DataFrame:
-        return stored.withColumn("mean_score", F.expr("try_divide(score_sum, predictions - bad_scores)")).drop("score_sum")
+        mean = F.expr("try_divide(score_sum, predictions - bad_scores)")
+        return stored.withColumn("mean_score", mean).drop("score_sum")
 
     return LiveTable.merging(first_sightings(counted).drop("prediction_id"), folder, add_up, present)

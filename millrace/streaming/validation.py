@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from millrace.functions.cells import VARCHAR_LENGTH
-from millrace.functions.json_values import declared_json_type, is_absent, json_type, with_clean_object, with_typed_object
+from millrace.functions.json_values import (
+    declared_json_type,
+    is_absent,
+    json_type,
+    with_clean_object,
+    with_typed_object,
+)
 from millrace.functions.sql_text import literal, quote
 from millrace.operators.changelog import DELETE, OPERATIONS, RECORD_KEY
 from millrace.operators.frames import spread
@@ -107,6 +113,8 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
         shapes.selectExpr("*", "inline_outer(array_distinct(shape)) AS (field, json_type)")
         .where("field IS NOT NULL")
         .groupBy("topic", "field", "json_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+        .agg(
+            F.sum("messages").alias("messages"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+        )
         .withColumn("declared", F.expr(declared))
     )

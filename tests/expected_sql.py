@@ -9,6 +9,8 @@ from millrace.plans import (
     commerce_sql,
     drift,
     drift_sql,
+    features,
+    features_sql,
     log_audits,
     log_audits_sql,
     model_quality,
@@ -128,6 +130,7 @@ EXPECTED_SQL = {
     model_quality.model_performance: model_quality_sql.MODEL_PERFORMANCE,
     model_quality.model_version_quality: model_quality_sql.MODEL_VERSION_QUALITY,
     model_quality.label_coverage: model_quality_sql.LABEL_COVERAGE,
+    features.return_training_set: features_sql.RETURN_TRAINING_SET,
 }
 
 # Columns of free text or JSON, which other tests look into.

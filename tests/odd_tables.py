@@ -25,9 +25,9 @@ AMOUNTS = [None, 0, 1, 50, 100, 101, -7, 1050, 2**31 - 1, -(2**31)]
 INTEGERS = ["0", "-0", "+12", "007", "2147483647", "-2147483648", "0" * 31 + "1"]
 BIG_INTEGERS = ["2147483648", "-2147483649", "9223372036854775807", "-9223372036854775808"]
 FLOATS = ["1.1", ".5", "7.", "-2.5E-2", "1e3", "9223372036854775808", "1" * 32, "1" * 15 + "e" + "0" * 16, "9" * 300]
-NOT_NUMBERS = [" 1", "1 ", "1\n", "1d", "0x1F", "1_000", "٤٢", ".", "+", "1e", "e3", "1.2.3", "NaN", "Infinity", "1e999"]
+NOT_NUMBERS = [" 1", "1 ", "1\n", *"1d 0x1F 1_000 ٤٢ . + 1e e3 1.2.3 NaN Infinity 1e999".split()]
 DATES = ["2024-02-29", "2006/01/02", "01/02/2006", "0001-01-02", "1582-10-10", "9999-12-31", "2000-02-29"]
-NOT_DATES = ["2023-02-29", "1900-02-29", "0001-01-01", "01/01/0001", "0000-06-01", "2006-13-02", "2021-3-7", "13/01/2020"]
+NOT_DATES = "2023-02-29 1900-02-29 0001-01-01 01/01/0001 0000-06-01 2006-13-02 2021-3-7 13/01/2020".split()
 TIMESTAMPS = ["2024-03-10 02:30:00", "2024-01-05T23:59:59.999999999", "2024/01/05 00:00:00.5", "1800-01-01 00:00:00"]
 ZONED = ["2024-01-05T01:02:03Z", "2024-01-01T00:00:00.1234567+18:00", "2024-12-31T23:30:00-00:45"]
 NOT_TIMESTAMPS = [
@@ -66,7 +66,7 @@ UPLOADED_FILES = [
     ("DATA_V1", "text/csv", "id,Order,a,A,a1,,1st", ["1,x,1,1,true,,2024-01-01"]),
     ("Größe ².csv", "text/csv", "when,zoned,at,ref", [f"{TIMESTAMPS[3]},1500-01-01T00:00:00Z,10:00,{UUID}"]),
     ("long.csv", "text/csv", "n" * 70 + "," + "n" * 64, ['"' + 'ab""' * 9000 + '",' + "9" * 400]),
-    ("stray.csv", "text/csv", "a,b", ["1,2", 'x"y,2', '"x"y,2', '"open,2', "1", "1,2,3", "1\n,2", "1,2\r", ",", ' "a",b']),
+    ("stray.csv", "text/csv", "a,b", '1,2|x"y,2|"x"y,2|"open,2|1|1,2,3|1\n,2|1,2\r|,| "a",b'.split("|")),
     ("stray.csv", "text/csv", "other", ['""', "7"]),
     ("header.csv", "text/csv", 'a"b', ["1"]),
     ("blank.csv", "text/csv", "", ["1"]),
@@ -120,7 +120,8 @@ def _change_log(draw: random.Random, size: int, row) -> list[tuple]:
     records, last_image = [], None
     for place in draw.sample(range(size * 2), size):
         sent = JANUARY_MS + draw.randrange(-3, 66) * 12 * HOUR_MS + draw.choice([0, 0, -1, HOUR_MS])
-        source = {"lsn": mostly(draw.randrange(40)), "ts_ms": mostly(sent - draw.choice([0] * 20 + [300_000, 300_001, -5]))}
+        lag = draw.choice([0] * 20 + [300_000, 300_001, -5])
+        source = {"lsn": mostly(draw.randrange(40)), "ts_ms": mostly(sent - lag)}
         before, last_image = draw.choice([None, last_image, row(draw)]), mostly(row(draw))
         op = draw.choice(["c", "c", "c", "u", "u", "u", "d", "d", "r", "t", "C", None])
         envelope = {"before": before, "after": last_image, "source": mostly(source), "op": op}
@@ -219,5 +220,6 @@ def _monitoring(draw: random.Random) -> dict[str, list[tuple]]:
         metric = number(0.1) if table == "flat" else number(draw.random(), draw.random(), 9 * draw.random())
         status = draw.choice(["pass", "pass", "fail", "error", "skipped", "FAIL"])
         results.append((identity, time(22, 31), table, column, "check", status, metric, *draw.choices(TEXTS, k=2)))
-    labels = [(draw.choice([7, *[draw.randrange(520)] * 4]), draw.choice([None, 0, 1, 2]), time(30, 31)) for _ in range(700)]
+    labelled = (7 if number % 5 == 0 else draw.randrange(520) for number in range(700))
+    labels = [(identity, draw.choice([None, 0, 1, 2]), time(30, 31)) for identity in labelled]
     return {"predictions": predictions, "ground_truth": labels, "check_results": results}

@@ -32,7 +32,8 @@ def test_latest_payments_rank_records_and_break_ties_by_offset(frame):
 
 def test_an_updated_user_doubles_the_pairs_but_not_the_current_payments(frame):
     users = frame([change(1, "c", user("ann", "Ann")), change(3, "u", user("ann", "Anna"))], USER_CHANGES.schema)
-    log = frame([change(2, "c", payment("p", "ann", 5)), change(4, "c", payment("q", "eve", 6))], PAYMENT_CHANGES.schema)
+    made = [change(2, "c", payment("p", "ann", 5)), change(4, "c", payment("q", "eve", 6))]
+    log = frame(made, PAYMENT_CHANGES.schema)
     assert rows_of(payments.user_payments(users, payments.latest_payments(log))) == [("Ann", 5), ("Anna", 5)]
     assert rows_of(payments.latest_live_payments(users, log)) == [("ann", "Anna", 1, "p", 5)]
     assert rows_of(payments.payments_with_payer(users, log), "payment_id", "name") == [("p", "Ann"), ("q", None)]

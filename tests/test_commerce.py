@@ -34,7 +34,13 @@ def test_marts_tell_null_from_zero(spark, shop):
     sources = shop(
         [(1, "Ann", "A."), (2, "Bob", "B.")],
         [(10, 1, FIRST, "returned"), (11, 1, LATER, "placed"), (12, 1, None, "placed"), (13, 9, LATER, "placed")],
-        [(1, 10, "coupon", 1050), (2, 10, "coupon", 1), (3, 10, "barter", 200), (4, 12, "coupon", None), (5, 99, "coupon", 7)],
+        [
+            (1, 10, "coupon", 1050),
+            (2, 10, "coupon", 1),
+            (3, 10, "barter", 200),
+            (4, 12, "coupon", None),
+            (5, 99, "coupon", 7),
+        ],
     )
     models = build_models(commerce.layers(), sources, Warehouse.at(spark, None, "shop")).models
     assert rows_of(models["customers"]) == [
@@ -116,6 +122,7 @@ def test_increments_in_any_order_survive_a_stop_and_a_repeat(spark, frame, tmp_p
         apply(number)
     orders, payments = ([row for increment in increments for row in increment[side]] for side in (0, 1))
     rebuilt = commerce.orders_mart(
-        commerce.staged_orders(frame(orders, RAW_ORDERS.schema)), commerce.staged_payments(frame(payments, RAW_PAYMENTS.schema))
+        commerce.staged_orders(frame(orders, RAW_ORDERS.schema)),
+        commerce.staged_payments(frame(payments, RAW_PAYMENTS.schema)),
     )
     assert rows_of(mart.read()) == rows_of(rebuilt)

@@ -84,13 +84,14 @@ def test_service_levels_are_set_per_table(spark, tiny_dir):
 
 
 def test_the_drift_classifier_does_as_well_as_the_best_single_feature(spark, large_dir, tmp_path):
-    logged = duck(large_dir).sql("SELECT DISTINCT * FROM predictions WHERE ts >= '2024-01-23' AND ts < '2024-01-31'").df()
+    both_periods = "SELECT DISTINCT * FROM predictions WHERE ts >= '2024-01-23' AND ts < '2024-01-31'"
+    logged = duck(large_dir).sql(both_periods).df()
     scored = drift_jobs.drift_classifier(spark, large_dir, str(tmp_path)).toPandas()
     assert sorted(scored.prediction_id) == sorted(logged.prediction_id) and scored.probability.between(0, 1).all()
     reported = dict(rows_of(spark.read.parquet(f"{tmp_path}/classifier_drift"), "model_name", "auc"))
     for model, rows in scored.merge(logged).groupby("model_name"):
-        known = (rows[np.isfinite(rows[name].astype(float))] for name in NUMERIC_FEATURES)
-        singles = [area_under_curve(part[name], part.is_current) for name, part in zip(NUMERIC_FEATURES, known, strict=True)]
+        known = {name: rows[np.isfinite(rows[name].astype(float))] for name in NUMERIC_FEATURES}
+        singles = [area_under_curve(part[name], part.is_current) for name, part in known.items()]
         area = area_under_curve(rows.probability, rows.is_current)
         assert area == pytest.approx(reported[model])
         assert area >= max(max(single, 1 - single) for single in singles) - 0.05
@@ -101,7 +102,8 @@ def test_the_drift_classifier_sees_a_changed_correlation_and_no_drift_where_ther
     for number in range(4000):
         model, is_current = ("steady", "coupled")[number % 2], number < 800
         x, y = draw.normal(size=2).tolist()
-        rows.append((number, model, is_current, x, x if model == "coupled" and is_current else y, str(draw.integers(9))))
+        y = x if model == "coupled" and is_current else y
+        rows.append((number, model, is_current, x, y, str(draw.integers(9))))
     rows += [(-1, "only current", True, None, math.nan, None), (-2, "steady", True, None, math.inf, "unseen")]
     table = frame(rows, "prediction_id int, model_name string, is_current boolean, x double, y double, kind string")
     scored = dict(list(period_probabilities(table, ["x", "y"], ["kind"], folds=3).toPandas().groupby("model_name")))
@@ -112,7 +114,8 @@ def test_the_drift_classifier_sees_a_changed_correlation_and_no_drift_where_ther
 
 
 def test_the_retrained_model_matches_the_logged_one_on_later_rows(spark, large_dir, tmp_path):
-    later = f"""SELECT DISTINCT prediction_id, label, score FROM predictions LEFT JOIN {LATEST_LABELS} USING (prediction_id)
+    later = f"""SELECT DISTINCT prediction_id, label, score
+                FROM predictions LEFT JOIN {LATEST_LABELS} USING (prediction_id)
                 WHERE model_name = 'fraud_detection_model' AND ts >= '2024-01-24'"""
     connection = duck(large_dir)
     scores = features.model_retrain(spark, large_dir, str(tmp_path))
@@ -139,7 +142,8 @@ def test_later_rows_and_logged_answers_do_not_influence_the_model(spark, odd_dir
 
 def test_training_rows_see_only_the_features_of_earlier_days(spark, frame, tmp_path):
     orders = [(1, date(2024, 1, 1), "placed", Decimal(5)), (1, date(2024, 1, 3), "returned", None), (1, None, "", None)]
-    history = customer_features(frame(orders, "customer_id bigint, order_date date, status string, amount decimal(18,2)"))
+    schema = "customer_id bigint, order_date date, status string, amount decimal(18,2)"
+    history = customer_features(frame(orders, schema))
     store = FeatureStore(spark, str(tmp_path))
     store.push("customers", history)
     assert rows_of(store.serving("customers")) == [(1, datetime(2024, 1, 4), 2, 1, 5)]
@@ -150,7 +154,8 @@ def test_training_rows_see_only_the_features_of_earlier_days(spark, frame, tmp_p
 def test_served_features_add_up_to_their_sources(spark, data_dir):
     connection = duck(data_dir)
     served = features.feature_store_load(spark, data_dir)
-    spent = f"""SELECT customer_id::VARCHAR, total_amount::DOUBLE FROM ({CUSTOMER_PAYMENTS.replace("raw_orders", "dated")})
+    spent = f"""SELECT customer_id::VARCHAR, total_amount::DOUBLE
+                FROM ({CUSTOMER_PAYMENTS.replace("raw_orders", "dated")})
                 WHERE customer_id IN (SELECT id FROM raw_customers) AND total_amount != 0"""
     expected = connection.sql(f"WITH dated AS (FROM raw_orders WHERE order_date IS NOT NULL) {spent}").fetchall()
     assert_same_rows(rows_of(served.where("feature = 'spent' AND value != 0"), "entity_id", "value"), expected)

@@ -119,7 +119,10 @@ def test_as_of_join_takes_the_last_version_not_after_the_event(frame, either_way
     versions = {(key, place // 20): value for key, place, value in lopsided_rows(5, size=25)}
     joined = as_of_join(
         frame(events, "key string, at int, event int"),
-        frame([(*place, value, place[1]) for place, value in versions.items()], "key string, at int, value int, since int"),
+        frame(
+            [(key, since, value, since) for (key, since), value in versions.items()],
+            "key string, at int, value int, since int",
+        ),
         ["key"],
         "at",
     )
@@ -141,7 +144,8 @@ def test_serial_ids_follow_the_positions_and_continue_a_series(frame, either_way
 def test_quantiles_equal_numpy(frame, either_way):
     rows = [(key, float(place % 37) if value else None) for key, place, value in lopsided_rows(7)]
     shares = [0, 0.1, 0.25, 0.5, 1]
-    found = cumulative_counts(frame(rows, "key string, value double"), ["key"]).groupBy("key").agg(*map(quantile, shares))
+    counts = cumulative_counts(frame(rows, "key string, value double"), ["key"])
+    found = counts.groupBy("key").agg(*map(quantile, shares))
     groups = defaultdict(list)
     for key, value in rows:
         if value is not None:

@@ -80,7 +80,8 @@ def test_a_sweep_finds_the_tables_survives_a_broken_one_and_keeps_earlier_runs(s
         ("good", "uniqueness", "pass"),
     ]
     history = ResultStore(spark, results_dir).read()
-    assert rows_of(incidents(history), "check_name", "bad_results") == [("completeness", 2), ("entropy", 2), ("read", 2)]
+    open_incidents = rows_of(incidents(history), "check_name", "bad_results")
+    assert open_incidents == [("completeness", 2), ("entropy", 2), ("read", 2)]
     assert all(isinstance(json.loads(row.attributes), dict) for row in history.collect())
 
 

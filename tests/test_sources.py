@@ -34,7 +34,8 @@ def failing_rows(spark):
 
 def test_working_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     shared = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert run_folder(shared, "job").startswith("hdfs:///shared/millrace/job-")
@@ -51,6 +52,17 @@ def test_a_published_batch_is_never_replaced(spark, tmp_path):
     assert [child.name for child in tmp_path.iterdir()] == ["first"]
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for folder, name in (("foreign", "notes.txt"), ("interrupted", "part-00000.parquet")):
+        (tmp_path / f"{folder}.parquet").mkdir()
+        (tmp_path / f"{folder}.parquet" / name).touch()
+    (tmp_path / "single.parquet").touch()
+    assert write_table(spark.range(3), str(tmp_path), "interrupted").count() == 3
+    for name in ("foreign", "single"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(3), str(tmp_path), name)
+
+
 def test_appends_are_all_or_nothing(spark, frame, tmp_path):
     table = AppendTable(spark, str(tmp_path), "notes", {"id": "bigint", "note": None})
     rows = frame([(1, 5), (1, 5), (None, None)], "id int, note int")
@@ -116,7 +128,8 @@ def test_exports_follow_the_patterns_and_a_disabled_run_writes_nothing(spark, tm
     assert open_database(spark, "catalog:sales_a").names() == ["daily_export", "dailyxexport"]
     folder = tmp_path / "exports"
     listed = ("sales_a", "daily_export", "daily_export.parquet")
-    assert rows_of(export_relations(spark, str(folder), "SALES%", "%_export", enabled=False)) == [(*listed, False, None)]
+    dry_run = export_relations(spark, str(folder), "SALES%", "%_export", enabled=False)
+    assert rows_of(dry_run) == [(*listed, False, None)]
     assert not folder.exists()
     for _ in range(2):
         assert rows_of(export_relations(spark, str(folder), "sales%", "%_export")) == [(*listed, True, 3)]
@@ -151,13 +164,15 @@ def test_a_failed_database_append_adds_nothing(spark, database):
 
 def test_topic_patterns_honour_the_include_lists():
     topics = ["cdc.public.user", "cdc.public.user_note", "cdc.audit.user", "cdcxpublic.user"]
-    assert [name for name in topics if re.fullmatch(broker.topic_pattern("cdc", ["public"], ["user"]), name)] == topics[:1]
+    only_users = broker.topic_pattern("cdc", ["public"], ["user"])
+    assert [name for name in topics if re.fullmatch(only_users, name)] == topics[:1]
     assert [name for name in topics if re.fullmatch(broker.topic_pattern("cdc"), name)] == topics[:3]
 
 
 def test_framed_avro_is_decoded_with_the_version_that_wrote_it(spark, frame, tmp_path):
     def schema(*fields):
-        row = {"type": "record", "name": "Row", "namespace": "shop", "fields": [{"name": n, "type": t} for n, t in fields]}
+        columns = [{"name": name, "type": kind} for name, kind in fields]
+        row = {"type": "record", "name": "Row", "namespace": "shop", "fields": columns}
         parts = [("before", ["null", row]), ("after", ["null", "shop.Row"]), ("op", {"type": "string"})]
         return json.dumps({"type": "record", "name": "Envelope", "fields": [{"name": n, "type": t} for n, t in parts]})
 

@@ -43,7 +43,11 @@ def target(tmp_path) -> str:
 @pytest.fixture
 def deliver(frame, source):
     """Adds a file of rows to a source table."""
-    return lambda table, *rows: frame(rows, table.schema).coalesce(1).write.parquet(table_path(source, table.name), "append")
+
+    def append(table, *rows):
+        frame(rows, table.schema).coalesce(1).write.parquet(table_path(source, table.name), "append")
+
+    return append
 
 
 def message(offset: int, value: dict | str | None) -> tuple:
@@ -64,7 +68,7 @@ def test_landing_resumes_without_losing_or_doubling(spark, deliver, source, targ
     deliver(TOPIC_MESSAGES, quoted_amount)
     assert land().total() == land().total() == 0
     landed = read_landed(spark, target, PAYMENT_TOPIC, PAYMENT_ROW)
-    assert rows_of(landed, "record_offset", "record_value.op", "record_value.after.id", "record_value.after.amount") == [
+    assert rows_of(landed.select("*", "record_value.*"), "record_offset", "op", "after.id", "after.amount") == [
         (1, "c", "p", None),
         (1, "c", "p", None),
         (2, None, None, None),
@@ -96,7 +100,8 @@ def test_a_copy_is_dropped_after_a_restart(spark, deliver, source, target):
     deliver(PAYMENT_CHANGES, first)
     streams.stream_replay_removal(spark, source, target)
     deliver(PAYMENT_CHANGES, (99, *first[1:]), change(1, "d", payment("q", "ann", 2)))
-    assert rows_of(streams.stream_replay_removal(spark, source, target)) == [(1, "d", "q", "ann", 2), (5, "c", "p", None, 1)]
+    passed_on = streams.stream_replay_removal(spark, source, target)
+    assert rows_of(passed_on) == [(1, "d", "q", "ann", 2), (5, "c", "p", None, 1)]
 
 
 def test_a_late_record_takes_its_rank_and_a_replay_takes_none(spark, deliver, source, target):
