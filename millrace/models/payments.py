@@ -93,18 +93,20 @@ def latest_live_payments(user_log: DataFrame, payment_log: DataFrame, count: int
 
 def payments_with_payer(user_log: DataFrame, payment_log: DataFrame) -> DataFrame:
     """Each created payment with its user's name and email as they stood at that point of the database's log."""
+    user_changes, payment_changes = row_changes(user_log), row_changes(payment_log)
     payments = (
-        distinct_changes(row_changes(payment_log))
+        distinct_changes(payment_changes)
         .where(F.col("op").isin(CREATE, SNAPSHOT))
         .selectExpr("id AS payment_id", "lsn", "after.user_id", "after.amount")
     )
-    users = distinct_changes(row_changes(user_log)).select(
+    users = distinct_changes(user_changes).select(
         F.col("id").alias("user_id"),
         "lsn",
         F.col("lsn").alias("user_lsn"),
         *(F.when(~is_delete(), F.col(f"after.{name}")).alias(name) for name in ("name", "email")),
     )
-    return as_of_join(payments, users, ["user_id"], "lsn")
+    with_repeats = payment_changes.select("after.user_id", "lsn", "id").union(user_changes.select("id", "lsn", "id"))
+    return as_of_join(payments, users, ["user_id"], "lsn", like=with_repeats)
 
 
 def orphan_payments(user_log: DataFrame, payment_log: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from millrace.functions.measures import ERROR, FAIL, PASS, is_bad
 from millrace.functions.times import during
 from millrace.monitoring.anomalies import HISTORY_LENGTH, MAX_DEVIATIONS, with_deviation
 from millrace.operators.ranking import top_per_group
-from millrace.operators.sequences import Sequences, running_sum
+from millrace.operators.sequences import Sequences, previous, running_sum
 from millrace.sources.exchange import MICROSECOND_LAYOUTS
 
 CHECK = ("table_name", "column_name", "check_name")
@@ -62,14 +62,17 @@ def incidents(results: DataFrame) -> DataFrame:
     """
     decided = results.where(F.col("status").isin(PASS, FAIL, ERROR)).withColumn("bad", is_bad())
     passed = F.expr("int(NOT bad)")
-    counted = Sequences(decided, CHECK, RUN_ORDER).annotate(_once(decided, "bad"), passes=running_sum(passed))
-    runs = counted.groupBy(*CHECK, (F.col("passes") - passed).alias("passes_before")).agg(
+    counted = Sequences(decided, CHECK, RUN_ORDER).annotate(
+        _once(decided, "bad"), passes=running_sum(passed), follows_bad=previous("bad")
+    )
+    involved = counted.where("bad OR follows_bad")
+    runs = involved.groupBy(*CHECK, (F.col("passes") - passed).alias("passes_before")).agg(
         F.min(F.struct(*RUN_ORDER)).alias("first"),
         F.expr("max(run_ts) FILTER (WHERE bad) AS last_bad_at"),
         F.expr("max(run_ts) FILTER (WHERE NOT bad) AS resolved_at"),
         F.count_if("bad").alias("bad_results"),
     )
-    return runs.where("bad_results > 0").selectExpr(
+    return runs.selectExpr(
         "first.result_id AS first_result_id",
         *CHECK,
         "first.run_ts AS started_at",

@@ -51,23 +51,23 @@ def summary_join(
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add to each event the other columns of its key's last version whose ``at`` is not after the event's.
 
     Versions must be unique by keys and ``at``. Null keys and null times match nothing. Both sides are merged
-    into one ordered sequence per key, so the cost is linear however many events and versions a key has.
+    into one ordered sequence per key, so the cost is linear however many events and versions a key has. If the
+    sides are costly to compute, pass a cheap frame ``like`` them both to be sampled for hot keys instead.
     """
-    carried = [name for name in versions.columns if name not in (*keys, at)]
+
     # A version sorts ahead of the events of its own instant; the hash lets a crowded instant be sliced.
-    event_turn = F.struct(F.lit(1).alias("side"), F.hash(*events.columns).alias("draw"))
-    version_turn = F.struct(F.lit(0).alias("side"), F.lit(0).alias("draw"))
-    timeline = stack(
-        [
-            events.withColumn("_turn", event_turn),
-            versions.dropna(subset=[*keys, at]).select(
-                *keys, at, version_turn.alias("_turn"), F.struct(*carried).alias("_version")
-            ),
-        ]
-    )
-    filled = Sequences(timeline, keys, [at, "_turn"]).annotate(timeline, _match=last_known("_version"))
-    return filled.where(F.col("_turn.side") == 1).select(*events.columns, "_match.*")
+    def as_events(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_turn", F.shiftrightunsigned(F.hash("*"), 1))
+
+    carried = F.struct(*(name for name in versions.columns if name not in (*keys, at)))
+    usable = versions.dropna(subset=[*keys, at]).select(*keys, at, F.lit(-1).alias("_turn"), carried.alias("_version"))
+    timeline = stack([as_events(events), usable])
+    in_order = Sequences(timeline if like is None else as_events(like), keys, [at, "_turn"])
+    filled = in_order.annotate(timeline, _match=last_known("_version"))
+    return filled.where("_turn >= 0").select(*events.columns, "_match.*")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from millrace.operators.frames import leaves_cores_idle
-from millrace.session import session_settings
+from millrace.session import is_local, session_settings
 from millrace.sources.storage import exists, is_file, publish, table_path
 from millrace.sources.tables import Table
 
@@ -32,7 +32,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     With an ``interval`` such as "1 minute" it runs until stopped; otherwise it ends when it has caught up.
     """
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with session_settings(spark, STATE_STORE_SETTINGS):
+    settings = dict(STATE_STORE_SETTINGS)
+    if is_local(spark):
+        # Each partition has its own state store, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 

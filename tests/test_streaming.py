@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -102,6 +103,7 @@ def test_a_copy_is_dropped_after_a_restart(spark, deliver, source, target):
     deliver(PAYMENT_CHANGES, (99, *first[1:]), change(1, "d", payment("q", "ann", 2)))
     passed_on = streams.stream_replay_removal(spark, source, target)
     assert rows_of(passed_on) == [(1, "d", "q", "ann", 2), (5, "c", "p", None, 1)]
+    assert list(Path(target).glob("*/_checkpoint/state/*/*/*.changelog")), "the state should be kept in RocksDB"
 
 
 def test_a_late_record_takes_its_rank_and_a_replay_takes_none(spark, deliver, source, target):
