@@ -87,7 +87,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(parameter.name, **settings)
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(flag, default=parameter.default, help=hint, **settings)
 
 
 def _mapping_parser(value_type: type) -> Callable[[str], dict]:

@@ -38,6 +38,7 @@ def cut_into_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
     Files are split at any line end and read in parallel. A line continues a record if an odd number of quotes
     precedes it. A file's ``uploaded_at`` is its modification time, and its id is a hash of that and its name.
+    Spark does not see files of zero bytes, or those whose name begins with a dot or an underscore.
     """
     lines = _numbered_lines(spark, folder)
     # With a stray quote, the count would fuse long stretches into one record. Such a file is refused anyway, so
@@ -60,7 +61,7 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line with its number, whether it ``continues`` a quoted field, and whether one ``stays_open`` after it."""
     read = spark.read.text(folder, lineSep="\n").selectExpr(
         "shiftrightunsigned(xxhash64(_metadata.file_name, _metadata.file_modification_time), 1) AS upload_id",
-        "_metadata.file_name AS file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_modification_time AS uploaded_at",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",

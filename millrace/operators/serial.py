@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.frames import local_frame
 from millrace.operators.sequences import Sequences, running_sum
 
 BLOCK_BITS = 16
+MAX_BROADCAST_BLOCKS = 100_000
 
 
 def with_serial_id(
@@ -18,14 +22,20 @@ def with_serial_id(
     Positions are cut into blocks of ``2 ** block_bits``, which bounds the rows that one window sorts. A row's
     id is its number in its block plus the size of all earlier blocks.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
-    blocks = blocked.select(F.lit(name).alias("series"), "_block")
-    sizes = blocks.groupBy("series", "_block").count()
-    starts = (
-        Sequences(blocks, ["series"], ["_block"])
-        .annotate(sizes, through=running_sum("count"))
-        .select("_block", (F.col("through") - F.col("count") + last_id).alias("_start"))
-    )
+    blocked = rows.withColumn("_block", F.shiftright(F.col(position).cast("bigint"), block_bits))
     numbered = blocked.withColumn("_number", F.row_number().over(Window.partitionBy("_block").orderBy(position)))
-    serial = (F.col("_start") + F.col("_number")).alias(name)
-    return numbered.join(starts, "_block").select(serial, "*").drop("_block", "_start", "_number")
+    serial = (F.col("_before") + F.col("_number") + last_id).alias(name)
+    return numbered.join(_rows_before(blocked), "_block").select(serial, "*").drop("_block", "_before", "_number")
+
+
+def _rows_before(blocked: DataFrame) -> DataFrame:
+    """For each block, the number of rows in all earlier ones; broadcast unless there are too many blocks."""
+    sizes = blocked.groupBy("_block").count()
+    few = sorted(sizes.limit(MAX_BROADCAST_BLOCKS + 1).collect())
+    if len(few) <= MAX_BROADCAST_BLOCKS:
+        before = accumulate((size for _, size in few), initial=0)
+        starts = [(block, start) for (block, _), start in zip(few, before, strict=False)]
+        return F.broadcast(local_frame(blocked.sparkSession, starts, "_block bigint, _before bigint"))
+    series = sizes.withColumn("series", F.lit("ids"))
+    summed = Sequences(series, ["series"], ["_block"]).annotate(series, through=running_sum("count"))
+    return summed.selectExpr("_block", "through - count AS _before")

@@ -78,46 +78,21 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     """Sample ``rows`` for groups of more than one slice, and for the ``order`` values that divide them evenly."""
     if _is_small(rows):
         return None
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    fraction = step / slice_rows
-    if 0 < (size := input_bytes(rows)) < UNKNOWN_BYTES:
-        fraction = min(fraction, MAX_CUTS * step * STORED_ROW_BYTES / size)
     names = _key_names(keys)
-    sample = (
-        rows.select(*keys, _position(order) if order else F.lit(0))
-        .toDF(*names, "position")
-        .where("position IS NOT NULL")
-        .sample(fraction=fraction, seed=1)
-        .withColumn("draw", F.rand(seed=1 << 32))
-        .orderBy("draw")
-        .limit(MAX_CUTS * step)
-    )
-    summary = (
-        sample.withColumn("weight", F.expr(f"{step}D / count(*) OVER ()"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*names).orderBy("position")))
-        .where(F.col("rank") % step == 0)
-        .groupBy(*names)
-        .agg(
-            F.expr("int(count(*)) AS _cuts"),
-            F.expr("to_json(sort_array(collect_list(position))) AS listed"),
-            F.expr("sum(weight) AS share"),
-        )
-    )
+    positions = rows.select(*keys, _position(order) if order else F.lit(0)).toDF(*names, "position")
+    summary = _choose_cuts(*_sample(positions.where("position IS NOT NULL")), names)
     found = summary.toArrow()
     if not found.num_rows:
         return None
     counts = found["_cuts"].to_pylist()
-    first_cuts = pa.array(accumulate(counts[:-1], initial=0))
-    groups = found.select([*names, "_cuts"]).append_column("_hot", first_cuts)
+    groups = found.select([*names, "_cuts"]).append_column("_hot", pa.array(accumulate(counts[:-1], initial=0)))
     all_cuts = "[" + ",".join(listed[1:-1] for listed in found["listed"].to_pylist()) + "]"
     return HotGroups(
         keys,
-        spark.createDataFrame(groups, summary.selectExpr(*names, "_cuts", "0 AS _hot").schema),
-        F.from_json(F.lit(all_cuts), ArrayType(sample.schema["position"].dataType)),
-        max(counts),
-        sum(found["share"].to_pylist()),
+        groups=rows.sparkSession.createDataFrame(groups, summary.selectExpr(*names, "_cuts", "0 AS _hot").schema),
+        cuts=F.from_json(F.lit(all_cuts), ArrayType(positions.schema["position"].dataType)),
+        most_cuts=max(counts),
+        share=sum(found["share"].to_pylist()),
     )
 
 
@@ -126,6 +101,34 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if _is_small(rows) else cut_lineage(rows, label)
 
 
+def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A uniform sample of bounded size, and how many of its rows stand for one slice."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    step = min(SAMPLES_PER_SLICE, slice_rows)
+    fraction = step / slice_rows
+    if 0 < (size := input_bytes(rows)) < UNKNOWN_BYTES:
+        fraction = min(fraction, MAX_CUTS * step * STORED_ROW_BYTES / size)
+    drawn = rows.sample(fraction=fraction, seed=1).withColumn("draw", F.rand(seed=1 << 32))
+    return drawn.orderBy("draw").limit(MAX_CUTS * step), step
+
+
+def _choose_cuts(sample: DataFrame, step: int, keys: Sequence[str]) -> DataFrame:
+    """Cut each group at every ``step``-th sampled position. One row per group with cuts, which it lists as JSON."""
+    is_cut = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) % step == 0
+    groups = (
+        sample.withColumn("cut", F.when(is_cut, F.col("position")))
+        .groupBy(*keys)
+        .agg(
+            F.expr("int(count(cut)) AS _cuts"),
+            F.expr("to_json(sort_array(collect_list(cut))) AS listed"),
+            F.expr("count(*) AS sampled"),
+        )
+    )
+    hot = F.collect_list(F.when(F.col("_cuts") > 0, F.struct("*")))
+    listed = groups.agg(hot.alias("hot"), F.sum("sampled").alias("in_all")).selectExpr("inline(hot)", "in_all")
+    return listed.withColumn("share", F.col("sampled") / F.col("in_all"))
+
+
 def _position(order: Sequence[str]) -> Column:
     """One value that sorts as the ``order`` columns do."""
     return F.struct(*order) if len(order) > 1 else F.col(order[0])

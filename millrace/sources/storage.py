@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from millrace.session import run_folder
 
 COMPRESSION = "zstd"
+# No cleaned header has two underscores in a row, so this cannot clash with a loaded column.
+BATCH_COLUMN = "batch__id"
 _SPARK_OUTPUT = re.compile(r"part-\d|\w+=")
 
 
@@ -111,6 +113,11 @@ def cut_lineage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, run_folder(rows.sparkSession, label), "rows")
 
 
+def batch_name(label: int | str) -> str:
+    """A batch's folder, named like a partition so that any Parquet reader can open the table."""
+    return f"{BATCH_COLUMN}={label}"
+
+
 def publish(rows: DataFrame, folder: str, name: str | None = None, **options: str | int) -> str:
     """Add ``rows`` to a folder as one batch, wholly or not at all, and return the batch's path.
 
@@ -119,7 +126,7 @@ def publish(rows: DataFrame, folder: str, name: str | None = None, **options: st
     """
     spark = rows.sparkSession
     token = uuid.uuid4().hex[:12]
-    path = f"{folder}/{name or f'batch-{time.time_ns()}-{token}'}"
+    path = f"{folder}/{name or batch_name(f'{time.time_ns()}-{token}')}"
     system, target = _locate(spark, path)
     _, staging = _locate(spark, f"{folder}/_staging-{token}")
     try:
@@ -135,6 +142,6 @@ def publish(rows: DataFrame, folder: str, name: str | None = None, **options: st
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read every batch that ``publish`` has committed to a folder."""
+    """Read every batch that ``publish`` has committed to a folder, without the batch column."""
     reader = spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(folder)

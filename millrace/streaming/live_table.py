@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import exists, publish, read_batches
+from millrace.sources.storage import batch_name, exists, publish, read_batches
 from millrace.streaming.runner import await_all, start
 
 
@@ -53,12 +53,11 @@ class LiveTable:
     @classmethod
     def appending(cls, stream: DataFrame, folder: str) -> LiveTable:
         """Add each batch to ``folder`` as a subfolder of Parquet files."""
-        name = "batch-{:09d}".format
         return cls(
             stream,
             folder,
-            apply=lambda batch, batch_id: publish(batch, folder, name(batch_id)),
-            has=lambda batch_id: exists(stream.sparkSession, f"{folder}/{name(batch_id)}"),
+            apply=lambda batch, batch_id: publish(batch, folder, batch_name(batch_id)),
+            has=lambda batch_id: exists(stream.sparkSession, f"{folder}/{batch_name(batch_id)}"),
             read=lambda: read_batches(stream.sparkSession, folder, stream.schema),
         )
 

@@ -20,7 +20,8 @@ from millrace.plans import profiles, sheets
 from millrace.plans import uploads as jobs
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import session_settings
-from millrace.sources.storage import publish, read_table
+from millrace.sources.databases import open_database
+from millrace.sources.storage import batch_name, publish, read_table
 from tests.odd_tables import UUID
 from tests.support import rows_of
 
@@ -121,7 +122,7 @@ def test_strict_scanning_names_the_malformed_files(spark, odd_dir):
 
 def test_a_stopped_load_leaves_whole_files_and_a_repeat_completes_it(spark, odd_dir, tmp_path, monkeypatch):
     def fail_on_the_second_file(rows, folder, name):
-        publish(rows.where("raise_error('stopped') IS NULL") if name == "upload-3" else rows, folder, name)
+        publish(rows.where("raise_error('stopped') IS NULL") if name == batch_name(3) else rows, folder, name)
 
     with monkeypatch.context() as patch, pytest.raises(SPARK_ERRORS):
         patch.setattr(uploads, "publish", fail_on_the_second_file)
@@ -154,7 +155,7 @@ def test_files_are_cut_into_records_across_splits(spark, tmp_path, split_hot_key
 def test_a_folder_of_files_is_loaded_in_upload_order(spark, tmp_path):
     contents = {
         "People.csv": "Name,Age\nAnn,1\n\n",
-        "people!.csv": 'name,age\r\n"Bob\nB.",2',
+        "peo ple+%.csv": 'name,age\r\n"Bob\nB.",2',
         "stray.csv": 'a,b\n1,x"y\n2,x"y\n',
         "unclosed.csv": 'a\n"x\ny\n',
         "people.txt": "name,age\nEve,3\n",
@@ -166,7 +167,7 @@ def test_a_folder_of_files_is_loaded_in_upload_order(spark, tmp_path):
         os.utime(inbox / name, (second, second))
     report = jobs.csv_ingest(spark, str(inbox), f"{tmp_path}/tables", from_files=True)
     assert sorted(row[2] for row in rows_of(report)) == ["loaded", "loaded", "malformed", "malformed", "wrong_type"]
-    assert rows_of(uploads.read_loaded(spark, f"{tmp_path}/tables", "people")) == [(1, "Ann", 1), (2, "Bob\nB.", 2)]
+    assert rows_of(open_database(spark, f"{tmp_path}/tables").read("people")) == [(1, "Ann", 1), (2, "Bob\nB.", 2)]
 
 
 def test_seeds_keep_their_text_and_a_reload_replaces_them(spark, tmp_path):

@@ -9,13 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import skew
+from millrace.operators import serial, skew
 from millrace.operators.components import clusters_by_shared_value, component_roots
 from millrace.operators.joins import as_of_join, lookup_join, summary_join
 from millrace.operators.quantiles import cumulative_counts, quantile
 from millrace.operators.ranking import first_rows
 from millrace.operators.sequences import Sequences, following, group_total, last_known, previous, running_sum
-from millrace.operators.serial import with_serial_id
 from millrace.session import session_settings
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -134,10 +133,12 @@ def test_as_of_join_takes_the_last_version_not_after_the_event(frame, either_way
     assert_same_rows(joined.collect(), expected)
 
 
-def test_serial_ids_follow_the_positions_and_continue_a_series(frame, either_way):
+@pytest.mark.parametrize("max_blocks", [1000, 5])
+def test_serial_ids_follow_the_positions_and_continue_a_series(frame, split_hot_keys, monkeypatch, max_blocks):
+    monkeypatch.setattr(serial, "MAX_BROADCAST_BLOCKS", max_blocks)
     positions = random.Random(6).sample(range(-300, 300), 120) + [2**62]
     rows = frame([(position, "same") for position in positions], "position bigint, text string").repartition(7)
-    numbered = with_serial_id(rows, "position", last_id=2**31, block_bits=4)
+    numbered = serial.with_serial_id(rows, "position", last_id=2**31, block_bits=4)
     assert rows_of(numbered) == [(2**31 + n, position, "same") for n, position in enumerate(sorted(positions), start=1)]
 
 
