@@ -50,7 +50,7 @@ class IncrementalOrdersMart:
 
         new_orders = commerce.staged_orders(raw_orders)
         paid_ids = payments.select("order_id")
-        repaid = self._mart.lookup(paid_ids, before=increment, unique=False).drop(*self._amounts)
+        repaid = self._mart.lookup(paid_ids, before=increment).drop(*self._amounts)
         amounts = self._paid.lookup(paid_ids.union(new_orders.select("order_id")), before=increment + 1)
         touched = reusable(stack([new_orders, repaid]), "touched-orders")
         # Rows are numbered in the stage that writes them, so a retried task cannot reuse another's number.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.measures import total, verdict
 from millrace.functions.times import EPOCH, HOUR_MS, day_of_epoch_ms, epoch_hour, hours_after
 from millrace.monitoring.anomalies import HISTORY_LENGTH, MAX_DEVIATIONS, with_deviation
-from millrace.operators.changelog import RECORD_KEY
+from millrace.operators.changelog import RECORD_KEY, count_records
 from millrace.operators.frames import stack, stack_named
 
 PUBLISHED, HELD = "published", "held"
@@ -105,14 +105,14 @@ def lag_quantiles(logs: Logs, accuracy: int = 10_000) -> DataFrame:
 
 def punctuality(log: DataFrame, max_lag_ms: int, min_percent: float) -> DataFrame:
     """Per commit day: distinct records, those on time, the worst lag, and whether the day may be published."""
+    lags = _lags(log).withColumn("is_on_time", F.col("lag_ms") <= max_lag_ms)
     days = (
-        _lags(log)
-        .distinct()
+        count_records(lags, ["day", "is_on_time"], worst=(F.max, "lag_ms"))
         .groupBy("day")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col("lag_ms") <= max_lag_ms).alias("on_time"),
-            F.max("lag_ms").alias("max_lag_ms"),
+            F.sum("records").alias("records"),
+            F.expr("sum(IF(is_on_time, records, 0)) AS on_time"),
+            F.max("worst").alias("max_lag_ms"),
         )
     )
     met = F.col("on_time") * 100 >= F.col("records") * min_percent
@@ -125,15 +125,15 @@ def _lags(log: DataFrame) -> DataFrame:
 
 def _hourly_counts(logs: Logs, first_hour: int, last_hour: int) -> DataFrame:
     """For every log and epoch hour of a range: its distinct ``records``, 0 if none, and the ``newest`` time."""
-    records = record_times(logs)
-    counted = (
-        records.where(F.col("record_timestamp").between(first_hour * HOUR_MS, (last_hour + 1) * HOUR_MS - 1))
-        .distinct()
-        .selectExpr("*", f"floor(record_timestamp / {HOUR_MS}) AS hour", "1 AS records")
+    records = (
+        record_times(logs)
+        .where(F.col("record_timestamp").between(first_hour * HOUR_MS, (last_hour + 1) * HOUR_MS - 1))
+        .withColumn("hour", F.floor(F.col("record_timestamp") / HOUR_MS))
     )
+    counted = count_records(records, ["table_name", "hour"], newest=(F.max, "record_timestamp"))
     hours = records.sparkSession.range(first_hour, last_hour + 1, 1, 1).toDF("hour")
     return (
         stack([counted, hours.withColumn("table_name", F.explode(F.lit(list(logs))))])
         .groupBy("table_name", "hour")
-        .agg(total("records").alias("records"), F.max("record_timestamp").alias("newest"))
+        .agg(total("records").alias("records"), F.max("newest").alias("newest"))
     )

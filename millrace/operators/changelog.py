@@ -7,7 +7,7 @@ Changes are ordered by the database's own log position ``lsn``, never by arrival
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,23 @@ def newest_records(log: DataFrame, key: str, count: int) -> DataFrame:
     return top_per_group(log, [key], [F.desc(name) for name in RECORD_ORDER], count)
 
 
+def count_records(log: DataFrame, keys: Sequence[str], **extremes: tuple[Callable, str]) -> DataFrame:
+    """Count each group's ``records`` without replays; each of ``extremes`` names ``F.min`` or ``F.max`` and a column.
+
+    Every 64 consecutive offsets share one bit set, so the count is exact and shuffles a fraction of the records.
+    """
+    offset_bit = F.expr("bit_or(shiftleft(1L, int(record_offset & 63))) AS offsets")
+    return (
+        log.groupBy(*keys, "record_partition", F.shiftright("record_offset", 6))
+        .agg(offset_bit, *(pick(column).alias(name) for name, (pick, column) in extremes.items()))
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.bit_count("offsets")).alias("records"),
+            *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
+        )
+    )
+
+
 def is_delete(op: str = "op") -> Column:
     """Whether a change removes its row."""
     return F.col(op) == DELETE

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.operators.frames import stack
 from millrace.operators.sequences import Sequences, last_known
-from millrace.operators.skew import find_hot_groups
+from millrace.operators.skew import find_hot_groups, is_small
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,6 +52,14 @@ def summary_join(
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows of a large table that match any of ``keys``. Up to ``max_keys``, the table is not shuffled."""
+    wanted = keys.distinct()
+    if not is_small(rows) and keys.count() <= max_keys:
+        return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
+    return lookup_join(rows, wanted, keys.columns, "left_semi")
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, like: DataFrame | None = None
 ) -> DataFrame:

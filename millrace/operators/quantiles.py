@@ -1,34 +1,80 @@
-"""Exact summary statistics of numbers, without holding a group's values in one task."""
+"""Exact summary statistics of numbers, without sorting a large group or holding it in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.sequences import Sequences, group_total, running_sum
+from millrace.operators.frames import stack
+from millrace.operators.joins import summary_join
+from millrace.operators.skew import HotGroups, find_hot_groups
+from millrace.sources.storage import cut_lineage
 
 
-def cumulative_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distribution of the column ``value`` in each group, nulls left out.
+def cumulative_counts(values: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """The distribution of the non-null ``value`` in each group, exact around the quantiles at ``shares``.
 
     One row per distinct value: ``copies`` counts it, ``through`` counts the values up to and including it, and
-    ``size`` and ``sum`` are those of the whole group.
+    ``size`` and ``sum`` are those of the whole group. In a large group, a slice of values that holds none of the
+    quantiles is never shuffled; one row with its mean and its sum of squared deviations, ``squares``, stands for it.
     """
     known = values.where(F.col("value").isNotNull())
-    counts = known.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    return Sequences(known, keys, ["value"]).annotate(
-        counts,
-        through=running_sum("copies"),
-        size=group_total("copies"),
-        sum=group_total(F.col("copies") * F.col("value")),
-    )
+    stand_ins = []
+    if hot := find_hot_groups(known, keys, ["value"]):
+        unwanted = _slices_without_quantile(known, hot, shares)
+        sliced = hot.with_slice(hot.mark(known), ["value"])
+        known = summary_join(sliced, unwanted.select("_hot", "_slice"), ["_hot", "_slice"], "left_anti")
+        stand_ins = [unwanted.select(*keys, "value", "copies", "squares")]
+    counts = known.groupBy(*keys, "value").agg(F.count("*").alias("copies"), F.lit(0.0).alias("squares"))
+    return _with_running_counts(stack([counts, *stand_ins]), keys, "value")
 
 
 def quantile(share: float) -> Column:
     """Aggregate ``cumulative_counts`` to the value at rank ``share * (size - 1)``, interpolated linearly."""
-    rank = f"{float(share)}D * (size - 1)"
+    rank = _rank(share)
     below = f"min(IF(through > floor({rank}), value, NULL))"
     above = f"min(IF(through > ceil({rank}), value, NULL))"
     return F.expr(f"IF({below} = {above}, {below}, {below} + max({rank} % 1) * ({above} - {below}))")
+
+
+def mean() -> Column:
+    """Aggregate ``cumulative_counts`` to the mean."""
+    return F.expr("max(sum / size)")
+
+
+def sample_deviation() -> Column:
+    """Aggregate ``cumulative_counts`` to the sample standard deviation, which is null for a single value."""
+    return F.expr("sqrt(try_divide(sum(squares + copies * pow(value - sum / size, 2)), sum(copies) - 1))")
+
+
+def _rank(share: float) -> str:
+    return f"{float(share)}D * (size - 1)"
+
+
+def _with_running_counts(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {
+            "through": F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "size": F.sum("copies").over(whole),
+            "sum": F.sum(F.col("copies") * F.col("value")).over(whole),
+        }
+    )
+
+
+def _slices_without_quantile(values: DataFrame, hot: HotGroups, shares: Iterable[float]) -> DataFrame:
+    slices = (
+        hot.with_slice(hot.only(values), ["value"])
+        .groupBy(*hot.keys, "_hot", "_slice")
+        .agg(
+            # Rounding must not carry the mean past the slice's ends, or it would sort among other slices' values.
+            F.expr("least(greatest(avg(value), min(value)), max(value)) AS value"),
+            F.expr("count(*) AS copies"),
+            F.expr("var_pop(value) * count(*) AS squares"),
+        )
+    )
+    holds = (f"(through > floor({_rank(share)}) AND through - copies <= ceil({_rank(share)}))" for share in shares)
+    return cut_lineage(_with_running_counts(slices, ["_hot"], "_slice").where(f"NOT ({' OR '.join(holds)})"), "slices")

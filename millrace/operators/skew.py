@@ -76,7 +76,7 @@ class HotGroups:
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups | None:
     """Sample ``rows`` for groups of more than one slice, and for the ``order`` values that divide them evenly."""
-    if _is_small(rows):
+    if is_small(rows):
         return None
     names = _key_names(keys)
     positions = rows.select(*keys, _position(order) if order else F.lit(0)).toDF(*names, "position")
@@ -98,7 +98,12 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """Store a costly frame that is about to be sampled, so that sampling does not compute it a second time."""
-    return rows if _is_small(rows) else cut_lineage(rows, label)
+    return rows if is_small(rows) else cut_lineage(rows, label)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame reads so little that one task could handle all of it."""
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
 
 
 def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -134,9 +139,5 @@ def _position(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) < int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES)))
-
-
 def _key_names(keys: Sequence[str]) -> list[str]:
     return [f"_key_{index}" for index in range(len(keys))]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +75,11 @@ def model_retrain(
     cutoff: datetime = datetime(2024, 1, 24),
     penalty: float = 0.005,
 ) -> DataFrame:
-    """Retrain a model on the labelled predictions before ``cutoff``, save it, and score the later ones with it."""
-    model_dir = model_dir or run_folder(spark, "model")
+    """Retrain a model on the labelled predictions before ``cutoff``, save it, and score the later ones with it.
+
+    Each run adds a folder to ``model_dir`` with the pipeline, its parameters and its held-out metrics.
+    """
+    run_dir = f"{model_dir or run_folder(spark, 'model')}/run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     logged = PREDICTIONS.read(spark, data_dir).where(F.col("model_name") == model_name)
     truth = GROUND_TRUTH.read(spark, data_dir)
     columns = ("prediction_id", *NUMERIC_FEATURES, *TEXT_FEATURES)
@@ -84,9 +87,9 @@ def model_retrain(
     later = with_labels(logged.where(F.col("ts") >= moment(cutoff)).select(*columns), truth, "left")
 
     model = train_classifier(earlier, NUMERIC_FEATURES, TEXT_FEATURES, penalty)
-    model.write().overwrite().save(f"{model_dir}/pipeline")
-    scored = with_probability(PipelineModel.load(f"{model_dir}/pipeline"), later)
-    scores = write_table(scored.select("prediction_id", "label", "probability"), model_dir, "held_out_scores")
+    model.save(f"{run_dir}/pipeline")
+    scored = with_probability(PipelineModel.load(f"{run_dir}/pipeline"), later)
+    scores = write_table(scored.select("prediction_id", "label", "probability"), run_dir, "held_out_scores")
 
     quality = ranking_quality(scores.withColumn("model_name", F.lit(model_name)), ["model_name"], "probability")
     record = {
@@ -94,7 +97,7 @@ def model_retrain(
         "parameters": {"cutoff": cutoff.isoformat(), "penalty": penalty, "features": columns[1:]},
         "held_out": next((row.asDict() for row in quality.drop("model_name").collect()), None),
     }
-    write_text(spark, f"{model_dir}/training_run.json", json.dumps(record, indent=2))
+    write_text(spark, f"{run_dir}/training_run.json", json.dumps(record, indent=2))
     log.info("retrained %s: %s", model_name, record["held_out"])
     return scores
 

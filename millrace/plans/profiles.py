@@ -18,11 +18,10 @@ from millrace.quality.daily_summaries import metrics_to_date, summarise_days
 from millrace.session import run_folder
 from millrace.sources.databases import open_database, read_tables
 from millrace.sources.storage import read_table, replace_partitions, table_path, write_table
-from millrace.sources.tables import NUMERIC_FEATURES, PREDICTIONS, SHOP_TABLES
+from millrace.sources.tables import NUMERIC_FEATURES, PREDICTIONS, SHOP_NAMES
 
 log = logging.getLogger(__name__)
 
-SHOP = tuple(table.name for table in SHOP_TABLES)
 PREVIEW_ROWS = 5
 
 
@@ -88,7 +87,7 @@ def catalog_profile(
     spark: SparkSession,
     data_dir: str,
     report_dir: str | None = None,
-    tables: Sequence[str] = ("user_changes", "payment_changes", *SHOP, "predictions", "ground_truth"),
+    tables: Sequence[str] = ("user_changes", "payment_changes", *SHOP_NAMES, "predictions", "ground_truth"),
 ) -> DataFrame:
     """Report the columns, types, missing values and duplicate rows of the tables, or with none named, of all."""
     found = read_tables(open_database(spark, data_dir), tables)
@@ -130,7 +129,7 @@ def candidate_keys(
 
 
 def foreign_key_discovery(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = SHOP, min_share: float = keys.MIN_SHARE
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = SHOP_NAMES, min_share: float = keys.MIN_SHARE
 ) -> DataFrame:
     """Measure which integer columns could refer to a key of another table."""
     return keys.foreign_key_candidates(read_tables(open_database(spark, data_dir), tables), min_share)

@@ -30,6 +30,7 @@ from millrace.sources.tables import (
     PAYMENT_CHANGES,
     RAW_ORDERS,
     RAW_PAYMENTS,
+    SHOP_NAMES,
     SHOP_TABLES,
     TEXT_FEATURES,
     USER_CHANGES,
@@ -37,7 +38,8 @@ from millrace.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-SHOP = tuple(table.name for table in SHOP_TABLES)
+# The extracts that the shop should deliver. One that has not come shows as an error among the results.
+EXPECTED_EXTRACTS = ("raw_refunds", *SHOP_NAMES)
 
 
 def null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named(found, "table_name")
 
 
-def empty_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = SHOP) -> DataFrame:
+def empty_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = SHOP_NAMES) -> DataFrame:
     """Test that each table has rows, and give its row count."""
     counts = {
         name: rows.agg(F.count("*").alias("records"), verdict(NotEmpty().failure_count() == 0).alias("status"))
@@ -184,7 +186,7 @@ def check_correlation(
 
 
 def check_all_tables(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, tables: Sequence[str] = ("raw_refunds", *SHOP)
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, tables: Sequence[str] = EXPECTED_EXTRACTS
 ) -> DataFrame:
     """Run the standard suite on each table, go on past any that cannot be read, and add the results to the history."""
     found = sweeps.check_tables(open_database(spark, data_dir), tables)
@@ -196,7 +198,7 @@ def expectation_sweep(
     spark: SparkSession,
     data_dir: str,
     report_dir: str | None = None,
-    tables: Sequence[str] = (*SHOP, "predictions"),
+    tables: Sequence[str] = (*SHOP_NAMES, "predictions"),
     low: float = VALUE_RANGE[0],
     high: float = VALUE_RANGE[1],
     pattern: str = LOWER_CASE_WORD,
@@ -215,7 +217,7 @@ def completeness_sweep(
     spark: SparkSession,
     data_dir: str,
     results_dir: str | None = None,
-    tables: Sequence[str] = (*SHOP, "member_sheet", "predictions", "ground_truth"),
+    tables: Sequence[str] = (*SHOP_NAMES, "member_sheet", "predictions", "ground_truth"),
 ) -> DataFrame:
     """Require every column to be free of nulls, and append one JSON document per table in a single commit."""
     found = {name: sweeps.completeness_summary(rows) for name, rows in _tables(spark, data_dir, tables).items()}

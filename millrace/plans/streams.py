@@ -15,9 +15,10 @@ from millrace.operators.frames import stack_named
 from millrace.session import run_folder
 from millrace.sources import broker
 from millrace.sources.tables import (
+    BRIEF_PAYMENT_CHANGES,
+    BRIEF_USER_CHANGES,
     BROKER_RECORDS,
     GROUND_TRUTH,
-    PAYMENT_CHANGES,
     PAYMENT_ROW,
     PAYMENT_TOPIC,
     PREDICTIONS,
@@ -25,7 +26,6 @@ from millrace.sources.tables import (
     RAW_PAYMENTS,
     TOPIC_MESSAGES,
     TOPIC_ROWS,
-    USER_CHANGES,
     USER_TOPIC,
 )
 from millrace.streaming import changes, orders, predictions
@@ -116,7 +116,7 @@ def merged_payments(
 ) -> DataFrame:
     """Keep a copy of the payment table current by merging inserts, updates and deletes into it."""
     target_dir = target_dir or run_folder(spark, "payment-mirror")
-    log = replay_table(spark, data_dir, PAYMENT_CHANGES, batches, target_dir)
+    log = replay_table(spark, data_dir, BRIEF_PAYMENT_CHANGES, batches, target_dir)
     return changes.mirror(log, f"{target_dir}/payments").catch_up()
 
 
@@ -125,7 +125,7 @@ def stream_replay_removal(
 ) -> DataFrame:
     """Pass each payment change on once, however often and however late it is sent again."""
     target_dir = target_dir or run_folder(spark, "first-deliveries")
-    log = replay_table(spark, data_dir, PAYMENT_CHANGES, batches, target_dir)
+    log = replay_table(spark, data_dir, BRIEF_PAYMENT_CHANGES, batches, target_dir)
     fields = {"id": "payment_id", "user_id": "user_id", "amount": "amount"}
     return changes.first_deliveries(log, f"{target_dir}/first_deliveries", fields).catch_up()
 
@@ -135,7 +135,7 @@ def stream_latest_payments(
 ) -> DataFrame:
     """Keep each user's three newest payment records current without rereading the log."""
     target_dir = target_dir or run_folder(spark, "latest-payments")
-    log = replay_table(spark, data_dir, PAYMENT_CHANGES, batches, target_dir)
+    log = replay_table(spark, data_dir, BRIEF_PAYMENT_CHANGES, batches, target_dir)
     return changes.latest_payments(log, f"{target_dir}/latest_payments").catch_up()
 
 
@@ -144,7 +144,8 @@ def stream_user_totals(
 ) -> DataFrame:
     """Keep each user's name, payment count and total current from both change streams."""
     target_dir = target_dir or run_folder(spark, "user-totals")
-    logs = (replay_table(spark, data_dir, table, batches, target_dir) for table in (USER_CHANGES, PAYMENT_CHANGES))
+    tables = (BRIEF_USER_CHANGES, BRIEF_PAYMENT_CHANGES)
+    logs = (replay_table(spark, data_dir, table, batches, target_dir) for table in tables)
     return changes.user_totals(*logs, f"{target_dir}/user_totals").catch_up()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 from millrace.functions.measures import finite, is_missing, total
 from millrace.functions.sql_text import identifier, quote
 from millrace.operators.frames import aggregate_rows, melt, with_every_column
-from millrace.operators.quantiles import cumulative_counts, quantile
+from millrace.operators.quantiles import cumulative_counts, mean, quantile, sample_deviation
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -36,14 +36,14 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column, nulls and NaN left out."""
     values = melt(rows, [], {name: F.expr(f"nanvl(double({identifier(name)}), NULL)") for name in columns})
-    counts = cumulative_counts(values, ["column_name"])
+    counts = cumulative_counts(values, ["column_name"], [0, *QUARTILES.values(), 1])
     return (
         with_every_column(counts, columns)
         .groupBy("column_name")
         .agg(
             total("copies").alias("n"),
-            F.expr("max(sum / size) AS mean"),
-            F.expr("sqrt(try_divide(sum(copies * pow(value - sum / size, 2)), sum(copies) - 1)) AS std"),
+            mean().alias("mean"),
+            sample_deviation().alias("std"),
             F.min("value").alias("min_value"),
             *(quantile(share).alias(name) for name, share in QUARTILES.items()),
             F.max("value").alias("max_value"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.sql_text import literal, quote
 from millrace.operators.frames import local_frame
 from millrace.session import run_concurrently, run_folder
-from millrace.sources.storage import COMPRESSION, qualified, table_path, write_table
+from millrace.sources.storage import COMPRESSION, check_replaceable, qualified, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,7 @@ class Warehouse:
             table = f"{quote(self.database)}.{quote(name)}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION {literal(self.folder)}")
             path = table_path(self.folder, name)
+            check_replaceable(self.spark, path)
             rows.write.saveAsTable(table, "parquet", "overwrite", path=path, compression=COMPRESSION)
             return self.spark.table(table)
         if kind == EXTERNAL:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.operators.frames import local_frame
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import rows_with_keys
 from millrace.sources.storage import list_names, publish
 
 
@@ -69,15 +69,9 @@ class MergeTable:
         parts = self._live_parts()
         return self.combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def lookup(self, keys: DataFrame, before: int, unique: bool = True) -> DataFrame:
-        """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried.
-
-        Pass ``unique=False`` if one of the keys can match many rows, so that it is salted.
-        """
-        stored = self._scan(self._live_parts(before))
-        if unique:
-            return self.combine(stored.join(keys.distinct(), keys.columns, "left_semi"))
-        return self.combine(lookup_join(stored, keys.distinct(), keys.columns, "left_semi"))
+    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried."""
+        return self.combine(rows_with_keys(self._scan(self._live_parts(before)), keys))
 
     def compact(self, since: int = 0) -> None:
         """Fold the parts from batch ``since`` on into one. The table's rows stay the same."""

@@ -25,19 +25,20 @@ PAYMENT_TOPIC = "cdc.public.payment"
 TOPIC_ROWS = {USER_TOPIC: USER_ROW, PAYMENT_TOPIC: PAYMENT_ROW}
 
 
-def envelope_fields(row: str) -> str:
-    """The fields of the change envelope around one row type."""
-    return (
-        f"before struct<{row}>, after struct<{row}>, source struct<{SOURCE_FIELDS}>, "
-        f"op string, ts_ms bigint, transaction struct<{TRANSACTION_FIELDS}>"
-    )
+def envelope_fields(row: str, brief: bool = False) -> str:
+    """The fields of the change envelope around one row type; if ``brief``, only those needed to apply a change."""
+    images = f"before struct<{row}>, after struct<{row}>"
+    if brief:
+        return f"{images}, source struct<lsn bigint, ts_ms bigint>, op string"
+    details = f"op string, ts_ms bigint, transaction struct<{TRANSACTION_FIELDS}>"
+    return f"{images}, source struct<{SOURCE_FIELDS}>, {details}"
 
 
-def change_log_schema(row: str) -> str:
+def change_log_schema(row: str, brief: bool = False) -> str:
     """The columns of a landed change log."""
     return (
         "record_offset bigint, record_partition int, record_timestamp bigint, record_key string, "
-        f"record_value struct<{envelope_fields(row)}>"
+        f"record_value struct<{envelope_fields(row, brief)}>"
     )
 
 
@@ -55,6 +56,8 @@ class Table:
 
 USER_CHANGES = Table("user_changes", change_log_schema(USER_ROW))
 PAYMENT_CHANGES = Table("payment_changes", change_log_schema(PAYMENT_ROW))
+BRIEF_USER_CHANGES = Table(USER_CHANGES.name, change_log_schema(USER_ROW, brief=True))
+BRIEF_PAYMENT_CHANGES = Table(PAYMENT_CHANGES.name, change_log_schema(PAYMENT_ROW, brief=True))
 TOPIC_MESSAGES = Table(
     "topic_messages",
     "record_offset bigint, record_partition int, topic string, record_timestamp bigint, "
@@ -69,6 +72,7 @@ RAW_CUSTOMERS = Table("raw_customers", "id bigint, first_name string, last_name
 RAW_ORDERS = Table("raw_orders", "id bigint, user_id bigint, order_date date, status string")
 RAW_PAYMENTS = Table("raw_payments", "id bigint, order_id bigint, payment_method string, amount int")
 SHOP_TABLES = (RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS)
+SHOP_NAMES = tuple(table.name for table in SHOP_TABLES)
 
 UPLOADS = Table(
     "uploads",

@@ -17,7 +17,7 @@ from millrace.functions.json_values import (
     with_typed_object,
 )
 from millrace.functions.sql_text import literal, quote
-from millrace.operators.changelog import DELETE, OPERATIONS, RECORD_KEY
+from millrace.operators.changelog import DELETE, OPERATIONS, count_records
 from millrace.operators.frames import spread
 from millrace.sources.storage import COMPRESSION, table_path
 from millrace.sources.tables import Table, change_log_schema, envelope_fields
@@ -93,14 +93,12 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
     """
     wanted = spread(messages.where(F.col("topic").isin(*topic_rows)))
     shape = F.expr(f"map_entries(transform_values(envelope.after, (name, value) -> {json_type('value')}))")
-    shapes = (
-        with_clean_object(wanted, "record_value", StructType.fromDDL("after map<string, variant>"), "envelope")
-        .groupBy("topic", shape.alias("shape"))
-        .agg(
-            F.count_distinct(*RECORD_KEY).alias("messages"),
-            F.min("record_timestamp").alias("first_ms"),
-            F.max("record_timestamp").alias("last_ms"),
-        )
+    parsed = with_clean_object(wanted, "record_value", StructType.fromDDL("after map<string, variant>"), "envelope")
+    shapes = count_records(
+        parsed.withColumn("shape", shape),
+        ["topic", "shape"],
+        first_ms=(F.min, "record_timestamp"),
+        last_ms=(F.max, "record_timestamp"),
     )
     declared = " OR ".join(
         f"(topic = {literal(topic)} AND field = {literal(field.name)} "
@@ -114,7 +112,7 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
         .where("field IS NOT NULL")
         .groupBy("topic", "field", "json_type")
         .agg(
-            F.sum("messages").alias("messages"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+            F.sum("records").alias("messages"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
         )
         .withColumn("declared", F.expr(declared))
     )

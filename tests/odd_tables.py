@@ -18,8 +18,8 @@ NAN, INF = float("nan"), float("inf")
 JANUARY, JANUARY_MS, HOUR_MS = datetime(2024, 1, 1), 1_704_067_200_000, 3_600_000
 UUID = "0f8fad5b-d9cb-469f-a165-70867728950e"
 
-TEXTS = [None, "", " ", "ann", "Ann", "ann ", "ann\n", 'a,"b"', "back\\slash", "NULL", "ゾヌ", "\U0001f600", "￮"]
-USER_IDS = ["hot", "hot", "hot", "hot", None, "", "a", "A", "a ", "\U0001f600", "￮", "b", "c", "d"]
+TEXTS = [None, "", " ", "ann", "Ann", "ann ", "ann\n", 'a,"b"', "back\\slash", "NULL", "ゾヌ", "\U0001f600", "\uffee"]
+USER_IDS = ["hot", "hot", "hot", "hot", None, "", "a", "A", "a ", "\U0001f600", "\uffee", "b", "c", "d"]
 AMOUNTS = [None, 0, 1, 50, 100, 101, -7, 1050, 2**31 - 1, -(2**31)]
 
 INTEGERS = ["0", "-0", "+12", "007", "2147483647", "-2147483648", "0" * 31 + "1"]

@@ -121,7 +121,7 @@ def test_the_retrained_model_matches_the_logged_one_on_later_rows(spark, large_d
     scores = features.model_retrain(spark, large_dir, str(tmp_path))
     assert_same_rows(rows_of(scores, "prediction_id", "label"), (row[:2] for row in connection.sql(later).fetchall()))
     rows = connection.sql(later).df().merge(scores.drop("label").toPandas()).dropna(subset="label")
-    recorded = json.loads((tmp_path / "training_run.json").read_text())
+    recorded = json.loads(next(tmp_path.glob("run-*/training_run.json")).read_text())
     assert recorded["held_out"]["auc"] == pytest.approx(area_under_curve(rows.probability, rows.label == 1))
     rows = rows[np.isfinite(rows.score)]
     assert area_under_curve(rows.probability, rows.label == 1) >= area_under_curve(rows.score, rows.label == 1) - 0.05

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators import serial, skew
 from millrace.operators.components import clusters_by_shared_value, component_roots
-from millrace.operators.joins import as_of_join, lookup_join, summary_join
-from millrace.operators.quantiles import cumulative_counts, quantile
+from millrace.operators.joins import as_of_join, lookup_join, rows_with_keys, summary_join
+from millrace.operators.quantiles import cumulative_counts, mean, quantile, sample_deviation
 from millrace.operators.ranking import first_rows
 from millrace.operators.sequences import Sequences, following, group_total, last_known, previous, running_sum
 from millrace.session import session_settings
@@ -113,6 +113,14 @@ def test_a_summary_is_broadcast_only_if_it_is_small(spark, max_rows, broadcast):
         assert rows_of(joined) == sorted((number % 10, number, 90 + number % 10) for number in range(100))
 
 
+@pytest.mark.parametrize(("max_keys", "broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_if_they_are_few(spark, frame, max_keys, broadcast):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.MIN_BYTES_SETTING: "0"}):
+        found = rows_with_keys(spark.range(100), frame([(7,), (7,), (None,)], "id bigint"), max_keys)
+        assert ("BroadcastHashJoin" in plan_of(found)) == broadcast
+        assert rows_of(found) == [(7,)]
+
+
 def test_as_of_join_takes_the_last_version_not_after_the_event(frame, either_way):
     events = [(key, place // 20, place) for key, place, _ in lopsided_rows(4)] + [("hot", None, -1)]
     versions = {(key, place // 20): value for key, place, value in lopsided_rows(5, size=25)}
@@ -142,16 +150,24 @@ def test_serial_ids_follow_the_positions_and_continue_a_series(frame, split_hot_
     assert rows_of(numbered) == [(2**31 + n, position, "same") for n, position in enumerate(sorted(positions), start=1)]
 
 
-def test_quantiles_equal_numpy(frame, either_way):
-    rows = [(key, float(place % 37) if value else None) for key, place, value in lopsided_rows(7)]
+def test_quantiles_and_moments_equal_numpy(frame, either_way):
+    rows = [(key, float(place % 97) if value else None) for key, place, value in lopsided_rows(7, size=600)]
     shares = [0, 0.1, 0.25, 0.5, 1]
-    counts = cumulative_counts(frame(rows, "key string, value double"), ["key"])
-    found = counts.groupBy("key").agg(*map(quantile, shares))
+    counts = cumulative_counts(frame(rows, "key string, value double"), ["key"], shares)
+    found = counts.groupBy("key").agg(mean(), sample_deviation(), *map(quantile, shares))
     groups = defaultdict(list)
     for key, value in rows:
         if value is not None:
             groups[key].append(value)
-    assert_same_rows(found.collect(), [(key, *np.quantile(values, shares).tolist()) for key, values in groups.items()])
+    expected = [(key, np.mean(x), np.std(x, ddof=1), *np.quantile(x, shares)) for key, x in groups.items()]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_median_shuffles_only_the_values_near_it(spark):
+    values = spark.range(1_000_000).selectExpr("id % 2 AS key", "double(id) AS value")
+    counts = cumulative_counts(values, ["key"], [0.5])
+    assert rows_of(counts.groupBy("key").agg(quantile(0.5))) == [(0, 499_999), (1, 500_000)]
+    assert counts.count() < 200_000
 
 
 def test_first_rows_put_nulls_last_and_keep_repeats(frame):

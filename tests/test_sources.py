@@ -103,7 +103,7 @@ def test_a_copy_keeps_every_value(spark, frame, tmp_path, exchange):
     time = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [
         ("", 0.1 + 0.2, time, time.replace(tzinfo=UTC), date(1900, 1, 1), Decimal("-0.01")),
-        ('{"a": "b\\n"}\r\n ゾ\U0001f600\0', float("inf"), time.replace(microsecond=0), None, None, None),
+        ('{"a": "b\\n"}\r\n\u2028ゾ\U0001f600\0', float("inf"), time.replace(microsecond=0), None, None, None),
         ("NaN", 5e-324, None, None, None, None),
         *[(None,) * 6] * 2,
     ]
