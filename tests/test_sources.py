@@ -12,7 +12,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import streams
+from millrace.plans import streams, transfers
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import run_folder
 from millrace.sources import broker
@@ -147,7 +147,7 @@ def database(spark, tmp_path) -> JdbcDatabase:
 def test_a_divided_database_read_returns_every_row_once(spark, odd_dir, database):
     orders = RAW_ORDERS.read(spark, odd_dir)
     database.append(orders, "order")
-    assert database.names() == ["order"]
+    assert rows_of(transfers.database_scan(spark, database.url)) == [("order",)]
     assert database.read("order").rdd.getNumPartitions() == database.connections
     assert rows_of(database.read("order", split_by="user_id")) == rows_of(orders)
     assert rows_of(database.query('SELECT * FROM "order" WHERE "id" IS NULL')) == rows_of(orders.where("id IS NULL"))
