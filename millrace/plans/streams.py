@@ -1,4 +1,7 @@
-"""Streaming jobs. Each catches up with its input and returns its output; run again, it resumes."""
+"""Streaming jobs. Each catches up with its input and returns its output; run again, it resumes.
+
+The jobs that read topics also take ``kafka://<servers>`` as ``data_dir``.
+"""
 
 from __future__ import annotations
 
@@ -35,6 +38,8 @@ from millrace.streaming.runner import replay_table, stream_table
 from millrace.streaming.validation import read_routed, split_topics
 
 BATCHES = 3
+BROKER_SCHEME = "kafka://"
+CHANGE_TOPICS = "|".join(map(re.escape, TOPIC_ROWS))
 
 
 def change_events(
@@ -47,8 +52,8 @@ def change_events(
     row: str = PAYMENT_ROW,
 ) -> DataFrame:
     """Stream the typed events of the included tables, which share a ``row`` type, to a folder of flat rows."""
-    included = F.col("topic").rlike(whole(broker.topic_pattern(prefix, schemas, tables)))
-    events = parse_envelopes(stream_table(spark, data_dir, TOPIC_MESSAGES).where(included), row)
+    pattern = broker.topic_pattern(prefix, schemas, tables)
+    events = parse_envelopes(_messages(spark, data_dir, pattern), row)
     fields = (image_field(name).alias(name) for name in StructType.fromDDL(row).names)
     flat = events.select("topic", *RECORD_KEY, "record_value.op", "record_value.source.lsn", *fields)
     return LiveTable.appending(flat, target_dir or run_folder(spark, "change-events")).catch_up()
@@ -60,7 +65,7 @@ def stream_landing(
     """Land change topics as typed Parquet logs, and list what has landed."""
     target_dir = target_dir or run_folder(spark, "landing")
     topic_rows = {topic: TOPIC_ROWS[topic] for topic in topics}
-    land_topics(stream_table(spark, data_dir, TOPIC_MESSAGES), topic_rows, target_dir)
+    land_topics(_messages(spark, data_dir), topic_rows, target_dir)
     return landed_records(spark, target_dir, topics)
 
 
@@ -72,8 +77,8 @@ def registry_landing(
     use_connector: bool = False,
 ) -> DataFrame:
     """Land Avro change topics from ``kafka://<servers>`` or a folder with a dump, using a registry's schemas."""
-    if data_dir.startswith("kafka://"):
-        framed = broker.read_topics(spark, data_dir.removeprefix("kafka://"), "|".join(map(re.escape, TOPIC_ROWS)))
+    if data_dir.startswith(BROKER_SCHEME):
+        framed = broker.read_topics(spark, data_dir.removeprefix(BROKER_SCHEME), CHANGE_TOPICS)
     else:
         framed = broker.as_messages(stream_table(spark, data_dir, BROKER_RECORDS))
     target_dir = target_dir or run_folder(spark, "landing")
@@ -105,7 +110,7 @@ def landed_records(spark: SparkSession, data_dir: str, topics: Sequence[str] = t
 def contract_split(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Send each change message to the validated or the dead-letter output, and list where it went and why."""
     target_dir = target_dir or run_folder(spark, "routed")
-    split_topics(stream_table(spark, data_dir, TOPIC_MESSAGES), TOPIC_ROWS, target_dir)
+    split_topics(_messages(spark, data_dir), TOPIC_ROWS, target_dir)
     columns = ("record_partition", "record_offset", "route", "reason")
     routed = {topic: read_routed(spark, target_dir, topic, row).select(*columns) for topic, row in TOPIC_ROWS.items()}
     return stack_named(routed, "topic")
@@ -175,3 +180,11 @@ def stream_quality_metrics(
     target_dir = target_dir or run_folder(spark, "hourly-quality")
     stream = replay_table(spark, data_dir, PREDICTIONS, batches, target_dir)
     return predictions.hourly_quality(stream, f"{target_dir}/hourly_quality").catch_up()
+
+
+def _messages(spark: SparkSession, source: str, pattern: str = CHANGE_TOPICS) -> DataFrame:
+    """The text messages of the matching topics, from a broker or from a folder's ``topic_messages``."""
+    if source.startswith(BROKER_SCHEME):
+        records = broker.read_topics(spark, source.removeprefix(BROKER_SCHEME), pattern)
+        return records.withColumn("record_value", F.expr("make_valid_utf8(string(record_value))"))
+    return stream_table(spark, source, TOPIC_MESSAGES).where(F.col("topic").rlike(whole(pattern)))

@@ -16,6 +16,7 @@ from millrace.functions import avro_values
 from millrace.sources.storage import read_text
 
 REGISTRY_TIMEOUT_SECONDS = 30
+MAX_RECORDS_PER_BATCH = 500_000_000
 
 # The decoder travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(avro_values)
@@ -29,7 +30,12 @@ def topic_pattern(prefix: str, schemas: Sequence[str] = (), tables: Sequence[str
 
 def read_topics(spark: SparkSession, servers: str, pattern: str, **options: str) -> DataFrame:
     """Stream the matching topics from their start, with binary values. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribePattern": pattern, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribePattern": pattern,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": MAX_RECORDS_PER_BATCH,
+    }
     return as_messages(spark.readStream.format("kafka").options(**{**settings, **options}).load())
 
 

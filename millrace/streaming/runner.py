@@ -15,6 +15,7 @@ from millrace.sources.storage import exists, is_file, publish, table_path
 from millrace.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 10_000
+MIN_PIECE_ROWS = 25_000
 POLL_SECONDS = 5
 
 # State that is never expired must live on disk, and checkpoint only what each batch changed.
@@ -77,11 +78,18 @@ def replay_table(spark: SparkSession, folder: str, table: Table, batches: int, w
         path = f"{work_dir}/pieces/{table.name}"
         if not exists(spark, path):
             rows = table.read(spark, folder)
-            publish(rows, f"{work_dir}/pieces", table.name, maxRecordsPerFile=math.ceil(rows.count() / batches))
+            publish(rows, f"{work_dir}/pieces", table.name, maxRecordsPerFile=_piece_rows(rows, batches))
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return _file_stream(spark, path, table.schema, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
 
 
+def _piece_rows(rows: DataFrame, batches: int) -> int:
+    """Rows per piece such that a batch of any size worth dividing has a piece for each core."""
+    per_batch = rows.count() / batches
+    pieces = min(max(per_batch // MIN_PIECE_ROWS, 1), rows.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil(per_batch / pieces)
+
+
 def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     if is_file(spark, path):
         # The file source refuses the path of a single file, but accepts a glob that matches only that file.

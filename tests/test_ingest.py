@@ -18,12 +18,13 @@ from millrace.ingest.csv_files import cut_into_records, read_seed
 from millrace.operators.frames import local_frame
 from millrace.plans import profiles, sheets
 from millrace.plans import uploads as jobs
+from millrace.plans.uploads_sql import LOAD_REPORT
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import session_settings
 from millrace.sources.databases import open_database
 from millrace.sources.storage import batch_name, publish, read_table
 from tests.odd_tables import UUID
-from tests.support import rows_of
+from tests.support import duck, rows_of
 
 
 def as_csv(rows, line_end="\r\n") -> str:
@@ -128,7 +129,9 @@ def test_a_stopped_load_leaves_whole_files_and_a_repeat_completes_it(spark, odd_
         patch.setattr(uploads, "publish", fail_on_the_second_file)
         jobs.csv_ingest(spark, odd_dir, str(tmp_path))
     assert uploads.read_loaded(spark, str(tmp_path), "datav1").count() == 2
+    monkeypatch.setattr(uploads, "FILES_PER_PASS", 5)
     report = rows_of(jobs.csv_ingest(spark, odd_dir, str(tmp_path)))
+    assert report == sorted(duck(odd_dir).sql(LOAD_REPORT).fetchall())
     assert report[:3] == [
         (0, "datav1", "loaded", 2, 1, 2),
         (3, "datav1", "loaded", 3, 3, 5),

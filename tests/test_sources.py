@@ -24,6 +24,7 @@ from millrace.sources.jdbc import JdbcDatabase
 from millrace.sources.merge_table import MergeTable
 from millrace.sources.storage import publish, write_table, write_text
 from millrace.sources.tables import BROKER_RECORDS, PAYMENT_TOPIC, RAW_ORDERS
+from millrace.streaming.runner import stream_table
 from tests.support import rows_of
 
 
@@ -169,6 +170,17 @@ def test_topic_patterns_honour_the_include_lists():
     assert [name for name in topics if re.fullmatch(broker.topic_pattern("cdc"), name)] == topics[:3]
 
 
+def test_json_topics_can_come_from_a_broker(spark, frame, tmp_path, monkeypatch):
+    # Values made up for the test: an event, bytes that are not UTF-8, and a tombstone.
+    values = [b'{"op": "c"}', b"\xff\xfe", None]
+    records = [(None, value, PAYMENT_TOPIC, 0, offset, datetime.now(UTC)) for offset, value in enumerate(values)]
+    write_table(frame(records, BROKER_RECORDS.schema), str(tmp_path), BROKER_RECORDS.name)
+    dump = broker.as_messages(stream_table(spark, str(tmp_path), BROKER_RECORDS))
+    monkeypatch.setattr(broker, "read_topics", lambda spark, servers, pattern: dump)
+    landed = streams.stream_landing(spark, "kafka://broker.example:9092", [PAYMENT_TOPIC])
+    assert rows_of(landed, "record_offset", "op") == [(0, "c"), (1, None), (2, None)]
+
+
 def test_framed_avro_is_decoded_with_the_version_that_wrote_it(spark, frame, tmp_path):
     def schema(*fields):
         columns = [{"name": name, "type": kind} for name, kind in fields]
