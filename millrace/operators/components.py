@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
+from millrace.operators.skew import reusable
 from millrace.sources.storage import cut_lineage
 
 
@@ -13,19 +14,20 @@ def clusters_by_shared_value(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Cluster the distinct ``id`` values of ``ids``: two belong together if a chain of links joins them.
 
     ``links`` has ``id`` and further columns; ids that agree in all the further columns are linked. The result
-    has ``id``, ``cluster_id`` (the cluster's least id) and ``cluster_size``. A value held by n ids gives n - 1
-    edges to the least of them, never all their pairs.
+    has ``id``, ``cluster_id`` (the cluster's least id) and ``cluster_size``.
+
+    The ids that share a value are tied to the least of them, its hub, never to each other. Only the links between
+    hubs are followed further, so the holders of a very common value take no part in the iteration.
     """
     value = [name for name in links.columns if name != "id"]
-    shared = (
-        links.groupBy(*value)
-        .agg(F.min("id").alias("parent"), F.max("id").alias("greatest"))
-        .where(F.col("parent") != F.col("greatest"))
-    )
-    edges = lookup_join(links, shared, value, "inner").select(F.col("id").alias("child"), "parent")
-    roots = component_roots(edges).toDF("id", "cluster_id")
-    sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = lookup_join(roots, sizes, ["cluster_id"]).unionByName(sizes.withColumn("id", F.col("cluster_id")))
+    shared = links.groupBy(*value).agg(F.min("id").alias("hub"), F.max("id").alias("greatest")).where("hub != greatest")
+    ties = cut_lineage(lookup_join(links, shared, value, "inner").select("id", "hub").distinct(), "ties")
+    anchors = ties.groupBy("id").agg(F.min("hub").alias("anchor"))
+    bridges = lookup_join(ties, anchors, ["id"]).selectExpr("hub AS child", "anchor AS parent")
+    rooted = lookup_join(anchors, component_roots(bridges).toDF("anchor", "root"), ["anchor"])
+    members = reusable(rooted.selectExpr("id", "coalesce(root, anchor) AS cluster_id"), "members")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    linked = lookup_join(members, sizes, ["cluster_id"])
     return (
         ids.select("id")
         .distinct()
