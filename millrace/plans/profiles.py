@@ -114,7 +114,7 @@ def incremental_column_metrics(
         rows = rows.where(F.col("ts") <= moment(datetime.combine(until, time.max)))
     summaries = summarise_days(rows.selectExpr("prediction_id", "date(ts) AS day", *columns).distinct(), columns)
     path = table_path(summary_dir or run_folder(spark, "summaries"), "daily_summaries")
-    return metrics_to_date(replace_partitions(summaries, path, "day"))
+    return metrics_to_date(replace_partitions(summaries.hint("rebalance", "day"), path, "day"))
 
 
 def candidate_keys(

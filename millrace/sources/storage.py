@@ -6,6 +6,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,11 +14,24 @@ from pyspark.sql.types import StructType
 from millrace.session import run_folder
 
 COMPRESSION = "zstd"
-# No cleaned header has two underscores in a row, so this cannot clash with a loaded column.
-BATCH_COLUMN = "batch__id"
+# No cleaned header has two underscores in a row, so these cannot clash with a loaded column.
+BATCH_COLUMN, UPLOAD_COLUMN = "batch__id", "upload__id"
+_COMMIT_MARK = ".committed"
 _SPARK_OUTPUT = re.compile(r"part-\d|\w+=")
 
 
+class Entry(NamedTuple):
+    """A file or subfolder in a listing."""
+
+    path: str
+    is_file: bool
+    modified_ms: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -50,12 +64,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_entries(spark: SparkSession, path: str) -> list[Entry]:
+    """Everything directly in a folder, hidden and empty files included; for a file, that file."""
+    system, location = _locate(spark, path)
+    return sorted(
+        Entry(found.getPath().toString(), found.isFile(), found.getModificationTime())
+        for found in system.listStatus(location)
+    )
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to a new path, which may be on another file system."""
+    arguments = *_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*arguments)
+
+
+def set_aside(spark: SparkSession, path: str, folder: str) -> None:
+    """Take a file or folder out of its readers' sight by moving it into ``folder``, where it is kept."""
+    system, location = _locate(spark, path)
+    system.mkdirs(_locate(spark, folder)[1])
+    if not system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"could not move {path} to {folder}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file, such as a schema."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -101,9 +143,9 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | Non
 def replace_partitions(rows: DataFrame, path: str, by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace the partitions that occur in ``rows``, keep the others, and return the table read back.
 
-    Rebalancing gives each partition few files, yet splits a large partition among many tasks.
+    Each task writes a file for every partition that it has rows of, so ``rows`` should be clustered by ``by``.
     """
-    writer = rows.hint("rebalance", by).sortWithinPartitions(by, *sort_by).write
+    writer = rows.sortWithinPartitions(by, *sort_by).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", by, COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -118,7 +160,9 @@ def batch_name(label: int | str) -> str:
     return f"{BATCH_COLUMN}={label}"
 
 
-def publish(rows: DataFrame, folder: str, name: str | None = None, **options: str | int) -> str:
+def publish(
+    rows: DataFrame, folder: str, name: str | None = None, partition_by: str | None = None, **options: str | int
+) -> str:
     """Add ``rows`` to a folder as one batch, wholly or not at all, and return the batch's path.
 
     The batch is written under a hidden name and then renamed, so the file system must rename folders
@@ -130,7 +174,7 @@ def publish(rows: DataFrame, folder: str, name: str | None = None, **options: st
     system, target = _locate(spark, path)
     _, staging = _locate(spark, f"{folder}/_staging-{token}")
     try:
-        rows.write.options(**options).parquet(staging.toString(), compression=COMPRESSION)
+        rows.write.options(**options).parquet(staging.toString(), partitionBy=partition_by, compression=COMPRESSION)
         if system.exists(target):
             raise FileExistsError(path)
         if not system.rename(staging, target):
@@ -145,3 +189,34 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str | No
     """Read every batch that ``publish`` has committed to a folder, without the batch column."""
     reader = spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(folder)
+
+
+class Commits:
+    """Named sets of rows in a folder, each of which appears wholly or not at all, also on an object store.
+
+    Rows go to a subfolder of their own, which counts only once an empty marker file lies beside it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self.folder, self._made = spark, folder, set()
+
+    def add(self, rows: DataFrame, name: str, **options: str | int) -> str:
+        """Commit rows under a new name, and return their path."""
+        path = f"{self.folder}/{name}.{uuid.uuid4().hex[:12]}"
+        rows.write.options(**options).parquet(path, compression=COMPRESSION)
+        write_text(self._spark, path + _COMMIT_MARK, "")
+        self._made.add(path)
+        return path
+
+    def paths(self) -> dict[str, str]:
+        """The path of every committed name."""
+        marks = (name for name in list_names(self._spark, self.folder) if name.endswith(_COMMIT_MARK))
+        return {mark.partition(".")[0]: f"{self.folder}/{mark.removesuffix(_COMMIT_MARK)}" for mark in marks}
+
+    def discard_own(self, paths: Sequence[str]) -> None:
+        """Delete those of ``paths`` that this very object committed. What an earlier run wrote is never deleted."""
+        for path in self._made.intersection(paths):
+            for made in (path + _COMMIT_MARK, path):
+                system, location = _locate(self._spark, made)
+                system.delete(location, True)
+            self._made.remove(path)
