@@ -1,80 +1,122 @@
-"""Reading CSV files: as seeds through Spark's reader, or cut into records for strict loading."""
+"""Reading CSV files in parallel and unchanged, by cutting them into records at the line ends outside quotes."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.csv_records import RECORD_PATTERN
+from millrace.functions.csv_records import RECORD_PATTERN, csv_fields
 from millrace.functions.sql_text import fits
 from millrace.ingest.conversion import with_types
 from millrace.ingest.inference import infer_types
-from millrace.ingest.uploads import CSV_CONTENT_TYPE
+from millrace.ingest.uploads import CSV_CONTENT_TYPE, MalformedCsv
+from millrace.operators.frames import local_frame
 from millrace.operators.joins import summary_join
 from millrace.operators.sequences import Sequences, group_total, running_sum
-from millrace.sources.exchange import CSV_DIALECT
-from millrace.sources.storage import cut_lineage
+from millrace.session import run_concurrently, run_folder
+from millrace.sources.storage import Entry, copy_file, cut_lineage, is_file, list_entries
 
-_FILE = ("upload_id", "file_name", "uploaded_at")
+# The file names that Spark's readers pass over without a word.
+_HIDDEN = re.compile(r"\A[._]|\._COPYING_\Z")
 
 
-def read_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read headed CSV with either line end as text columns; a row with another number of fields is an error.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV file, or a folder of its parts, as text columns. A malformed record is an error.
 
-    A file that may have line breaks inside quotes is read by one task. Say so if it has none, or use
-    ``cut_into_records``, which divides any file.
+    An empty or repeated header gets its position appended.
     """
-    return spark.read.options(**CSV_DIALECT, multiLine=quoted_line_breaks, mode="FAILFAST").csv(path)
+    single = is_file(spark, path)
+    parts = [entry for entry in list_entries(spark, path) if single or not _HIDDEN.search(entry.name)]
+    records = _records(spark, parts).withColumn("fields", csv_fields("record_text"))
+    headers = [row.fields for row in records.where("record_pos = 1").select("fields").distinct().take(2)]
+    if len(headers) != 1 or not headers[0]:
+        raise MalformedCsv(f"{path} does not have one well-formed header")
+    header, folded = headers[0], [name.lower() for name in headers[0]]
+    columns = [name if name and folded.count(name.lower()) == 1 else f"{name}_{at}" for at, name in enumerate(header)]
+    body = records.where("record_pos > 1 AND record_text != ''")
+    if bad := body.where(f"NOT array_size(fields) <=> {len(columns)}").orderBy("file_name", "record_pos").first():
+        raise MalformedCsv(f"line {bad.record_pos} of {bad.file_name} does not begin a record that fits the header")
+    return body.selectExpr(*(f"nullif(get(fields, {at}), '')" for at in range(len(columns)))).toDF(*columns)
+
+
+def read_seed(spark: SparkSession, path: str) -> DataFrame:
+    """``read_csv`` with types inferred from all rows. Only empty text becomes null, and no number loses a digit."""
+    sheet = read_csv(spark, path)
+    return with_types(sheet, infer_types(sheet, keep_digits=True))
+
 
+def cut_into_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every file of a folder, whatever its name or size, as the ``uploads`` and ``records`` of ``load_uploads``.
 
-def read_seed(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """``read_csv`` with types inferred from all rows. Only empty text becomes null."""
-    sheet = read_csv(spark, path, quoted_line_breaks)
-    return with_types(sheet, infer_types(sheet))
+    A file's ``uploaded_at`` is its modification time. Its id is a hash of its name and its records, so a file that
+    is only touched keeps its id.
+    """
+    files = [entry for entry in list_entries(spark, folder) if entry.is_file]
+    records = _records(spark, files)
+    contents = records.groupBy("file_name").agg(F.expr("bit_xor(xxhash64(record_pos, record_text)) AS content"))
+    headers = records.where("record_pos = 1").select("file_name", "record_text")
+    listed = local_frame(spark, [(entry.name, entry.modified_ms) for entry in files], "file_name string, ms bigint")
+    uploads = listed.join(contents.join(headers, "file_name"), "file_name", "left").selectExpr(
+        "shiftrightunsigned(xxhash64(file_name, content), 1) AS upload_id",
+        "file_name",
+        "timestamp_millis(ms) AS uploaded_at",
+        f"IF(file_name RLIKE '(?i)[.]csv$', '{CSV_CONTENT_TYPE}', 'application/octet-stream') AS content_type",
+        "coalesce(record_text, '') AS header_text",
+    )
+    uploads = cut_lineage(uploads, "csv-files")
+    body = summary_join(records.where("record_pos > 1"), uploads.select("file_name", "upload_id"), ["file_name"])
+    return uploads, body.select("upload_id", "record_pos", "record_text")
 
 
-def cut_into_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The files of a folder as the ``uploads`` and ``records`` that ``load_uploads`` takes.
+def _records(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """``file_name``, ``record_text`` and ``record_pos``, the number of the record's first line.
 
     Files are split at any line end and read in parallel. A line continues a record if an odd number of quotes
-    precedes it. A file's ``uploaded_at`` is its modification time, and its id is a hash of that and its name.
-    Spark does not see files of zero bytes, or those whose name begins with a dot or an underscore.
+    precedes it.
     """
-    lines = _numbered_lines(spark, folder)
+    lines = _numbered_lines(spark, files)
     # With a stray quote, the count would fuse long stretches into one record. Such a file is refused anyway, so
     # it is left in lines, at least one of which is then a malformed record.
     closed = """IF(continues, '"', '') || IF(stays_open, text || '"', text)"""
-    broken = lines.where(f"unbalanced OR NOT {fits(closed, RECORD_PATTERN)}").selectExpr("upload_id", "true AS broken")
-    lines = summary_join(lines, broken.distinct(), ["upload_id"])
+    broken = lines.where(f"unbalanced OR NOT {fits(closed, RECORD_PATTERN)}").selectExpr("file_name", "true AS broken")
+    lines = summary_join(lines, broken.distinct(), ["file_name"])
     in_pieces = F.expr("broken IS NULL AND (continues OR stays_open)")
-    whole = lines.where(~in_pieces).selectExpr(*_FILE, "line_no AS record_pos", "text AS record_text")
-    records = cut_lineage(whole.unionByName(_join_pieces(lines.where(in_pieces))), "csv-records")
-    uploads = records.where("record_pos = 1").selectExpr(
-        *_FILE,
-        f"IF(file_name ILIKE '%.csv', '{CSV_CONTENT_TYPE}', 'application/octet-stream') AS content_type",
-        "record_text AS header_text",
-    )
-    return uploads, records.where("record_pos > 1").select("upload_id", "record_pos", "record_text")
+    whole = lines.where(~in_pieces).selectExpr("file_name", "line_no AS record_pos", "text AS record_text")
+    return whole.unionByName(cut_lineage(_join_pieces(lines.where(in_pieces)), "csv-records"))
+
+
+def _lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """The lines of all files. Those that Spark would pass over are read from copies with a letter at either end."""
 
+    def read(paths: list[str], name: str) -> DataFrame:
+        unglobbed = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return spark.read.text(unglobbed, lineSep="\n").selectExpr(
+            f"{name} AS file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+            "value AS text",
+            """length(value) - length(replace(value, '"')) AS quotes""",
+        )
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    name, staging = "url_decode(replace(_metadata.file_name, '+', '%2B'))", run_folder(spark, "csv-copies")
+    copies = {entry.path: f"{staging}/x{entry.name}x" for entry in files if _HIDDEN.search(entry.name)}
+    run_concurrently(spark, lambda source: copy_file(spark, source, copies[source]), copies)
+    lines = read([entry.path for entry in files if entry.path not in copies], name)
+    return lines.union(read(list(copies.values()), f"substr({name}, 2, length({name}) - 2)")) if copies else lines
+
+
+def _numbered_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     """Each line with its number, whether it ``continues`` a quoted field, and whether one ``stays_open`` after it."""
-    read = spark.read.text(folder, lineSep="\n").selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_name, _metadata.file_modification_time), 1) AS upload_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS uploaded_at",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "value AS text",
-        """length(value) - length(replace(value, '"')) AS quotes""",
-    )
     # Storing the lines fixes their places, which depend on how the files happened to be split.
-    lines = cut_lineage(read, "csv-lines")
-    counted = Sequences(lines, ["upload_id"], ["split_start", "place"]).annotate(
+    lines = cut_lineage(_lines(spark, files), "csv-lines")
+    counted = Sequences(lines, ["file_name"], ["split_start", "place"]).annotate(
         lines, line_no=running_sum(F.lit(1)), quotes_so_far=running_sum("quotes"), all_quotes=group_total("quotes")
     )
     numbered = counted.selectExpr(
-        *_FILE,
+        "file_name",
         "line_no",
         "(quotes_so_far - quotes) % 2 = 1 AS continues",
         "quotes_so_far % 2 = 1 AS stays_open",
@@ -86,11 +128,11 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _join_pieces(lines: DataFrame) -> DataFrame:
     """Put together the records that span several lines."""
-    in_order = Sequences(lines, ["upload_id"], ["line_no"])
+    in_order = Sequences(lines, ["file_name"], ["line_no"])
     text = "array_join(sort_array(collect_list(struct(line_no, text))).text, chr(10))"
     return (
         in_order.annotate(lines, record=running_sum(F.expr("int(NOT continues)")))
-        .groupBy(*_FILE, "record")
+        .groupBy("file_name", "record")
         .agg(F.min("line_no").alias("record_pos"), F.expr(text).alias("record_text"))
         .drop("record")
     )

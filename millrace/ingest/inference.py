@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -86,15 +86,21 @@ def column_types(sheet: DataFrame, thresholds: Sequence[int] = (100,)) -> DataFr
     return choose_types(counts, ["column_name"], thresholds).drop("cells")
 
 
-def infer_types(sheet: DataFrame, threshold: int = 100, prefer_decimal: bool = False) -> dict[str, str]:
+def infer_types(
+    sheet: DataFrame, threshold: int = 100, prefer_decimal: bool = False, keep_digits: bool = False
+) -> dict[str, str]:
     """Each text column's type, in column order.
 
     With ``prefer_decimal``, a fractional column gets the smallest decimal that holds it exactly, if there is one.
+    With ``keep_digits``, a column in which a double would lose digits gets that decimal, or else stays text.
     """
     chosen = {row.column_name: row.column_type for row in column_types(sheet, [threshold]).collect()}
     fractional = [name for name, column_type in chosen.items() if column_type == FLOAT]
-    if prefer_decimal and fractional:
-        chosen |= _decimal_types(sheet, fractional)
+    for name, plain, digits, scale, lossy in _sizes(sheet, fractional) if prefer_decimal or keep_digits else ():
+        if plain and digits + scale <= MAX_DECIMAL_DIGITS and (prefer_decimal or lossy):
+            chosen[name] = f"DECIMAL({digits + scale},{scale})"
+        elif keep_digits and lossy:
+            chosen[name] = cells.TEXT
     return {name: chosen[name] for name in text_columns(sheet)}
 
 
@@ -102,16 +108,24 @@ def _sheet_classes(sheet: DataFrame) -> DataFrame:
     return count_classes(melt(spread(sheet), [], text_columns(sheet)), ["column_name"])
 
 
-def _decimal_types(sheet: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    sizes = (
+def _sizes(sheet: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """Per column: whether no number has an exponent, its digits around the point, and whether a double loses any."""
+
+    def significant(number: str) -> str:
+        return f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"
+
+    if not columns:
+        return []
+    printed = "format_string('%.14e', double(value))", "string(double(value))"
+    return (
         melt(sheet, [], columns)
         .where(fits("value", cells.FLOAT_PATTERN))
         .groupBy("column_name")
         .agg(
-            F.expr(f"bool_and({fits('value', cells.DECIMAL_PATTERN)}) AS plain"),
-            F.expr("greatest(max(length(regexp_extract(value, '^[+-]?0*([0-9]*)'))), 1) AS digits"),
-            F.expr("max(length(regexp_extract(value, '[.]([0-9]*)'))) AS scale"),
+            F.expr(f"bool_and({fits('value', cells.DECIMAL_PATTERN)})"),
+            F.expr("greatest(max(length(regexp_extract(value, '^[+-]?0*([0-9]*)'))), 1)"),
+            F.expr("max(length(regexp_extract(value, '[.]([0-9]*)')))"),
+            F.expr(f"bool_or({significant('value')} NOT IN ({', '.join(map(significant, printed))}))"),
         )
-        .where(f"plain AND digits + scale <= {MAX_DECIMAL_DIGITS}")
+        .collect()
     )
-    return {row.column_name: f"DECIMAL({row.digits + row.scale},{row.scale})" for row in sizes.collect()}

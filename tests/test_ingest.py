@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.functions.csv_records import csv_fields
-from millrace.ingest import conversion, inference, names, uploads
+from millrace.ingest import conversion, csv_files, inference, names, uploads
 from millrace.ingest.csv_files import cut_into_records, read_seed
 from millrace.operators.frames import local_frame
 from millrace.plans import profiles, sheets
@@ -22,7 +22,8 @@ from millrace.plans.uploads_sql import LOAD_REPORT
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import session_settings
 from millrace.sources.databases import open_database
-from millrace.sources.storage import batch_name, publish, read_table
+from millrace.sources.storage import list_entries, publish, read_table
+from millrace.sources.tables import UPLOAD_RECORDS, UPLOADS
 from tests.odd_tables import UUID
 from tests.support import duck, rows_of
 
@@ -49,8 +50,8 @@ def test_column_names(frame, headers, expected):
 @pytest.mark.parametrize(
     ("file_name", "expected"), [("My File_1.csv", "myfile1"), ("a.b.CSV", "ab"), ("Größe", "größe"), ("../.csv", "")]
 )
-def test_table_names(file_name, expected):
-    assert names.table_name(file_name) == expected
+def test_table_names(frame, file_name, expected):
+    assert frame([(file_name,)], "name string").select(names.table_name("name")).first()[0] == expected
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -122,14 +123,16 @@ def test_strict_scanning_names_the_malformed_files(spark, odd_dir):
 
 
 def test_a_stopped_load_leaves_whole_files_and_a_repeat_completes_it(spark, odd_dir, tmp_path, monkeypatch):
-    def fail_on_the_second_file(rows, folder, name):
-        publish(rows.where("raise_error('stopped') IS NULL") if name == batch_name(3) else rows, folder, name)
+    def fail_on_the_second_file(rows, folder, **options):
+        publish(rows.where("IF(upload__id = 3, raise_error('stopped'), true)"), folder, **options)
 
+    target = uploads.FolderTarget(spark, str(tmp_path))
+    first_file = read_table(spark, odd_dir, "uploads").where("upload_id = 0")
+    uploads.load_uploads(first_file, read_table(spark, odd_dir, "upload_records"), target)
     with monkeypatch.context() as patch, pytest.raises(SPARK_ERRORS):
         patch.setattr(uploads, "publish", fail_on_the_second_file)
         jobs.csv_ingest(spark, odd_dir, str(tmp_path))
-    assert uploads.read_loaded(spark, str(tmp_path), "datav1").count() == 2
-    monkeypatch.setattr(uploads, "FILES_PER_PASS", 5)
+    assert target.read("datav1").count() == 2
     report = rows_of(jobs.csv_ingest(spark, odd_dir, str(tmp_path)))
     assert report == sorted(duck(odd_dir).sql(LOAD_REPORT).fetchall())
     assert report[:3] == [
@@ -137,13 +140,13 @@ def test_a_stopped_load_leaves_whole_files_and_a_repeat_completes_it(spark, odd_
         (3, "datav1", "loaded", 3, 3, 5),
         (6, "datav1", "mismatch", 0, None, None),
     ]
-    table = uploads.read_loaded(spark, str(tmp_path), "datav1")
+    table = target.read("datav1")
     assert table.columns == ["id", "id1", "_order", "a", "a1", "a11", "col6", "_1st"]
     assert rows_of(table)[1:3] == [
         (2, 1, "x", 1, 2.0, None, None, date(2024, 1, 2)),
         (3, 2, 'a,"b"\r\nc', -3, 4.0, False, None, date(1, 1, 2)),
     ]
-    assert uploads.read_loaded(spark, str(tmp_path), "größe²").count() == 1
+    assert target.read("größe²").count() == 1
 
 
 def test_files_are_cut_into_records_across_splits(spark, tmp_path, split_hot_keys):
@@ -188,5 +191,48 @@ def test_seeds_keep_their_text_and_a_reload_replaces_them(spark, tmp_path):
 
 def test_a_short_row_fails_a_seed(spark, tmp_path):
     (tmp_path / "short.csv").write_text("a,b\n1,2\n3\n")
-    with pytest.raises(SPARK_ERRORS):
+    with pytest.raises(uploads.MalformedCsv, match="line 3 of short.csv"):
         read_seed(spark, f"{tmp_path}/short.csv")
+
+
+def test_every_file_is_reported_whatever_its_name_or_size_and_a_touched_one_is_not_loaded_again(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a[1].csv", "_sales.csv", ".csv"):
+        (inbox / name).write_text("n\n1\n")
+    (inbox / "zero.csv").touch()
+    for second in (1, 2):
+        os.utime(inbox / "_sales.csv", (second, second))
+        report = jobs.csv_ingest(spark, str(inbox), f"{tmp_path}/tables", from_files=True)
+        assert rows_of(report, "table_name", "status", "last_id") == [
+            ("", "bad_name", None),
+            ("a1", "loaded", 1),
+            ("sales", "loaded", 1),
+            ("zero", "malformed", None),
+        ]
+
+
+def test_many_files_of_a_table_need_no_more_jobs_than_two(spark, frame, tmp_path):
+    def jobs_for(count):
+        files = frame([(number, "t.csv", "text/csv", None, "n") for number in range(count)], UPLOADS.schema)
+        records = frame([(at, at * count // 400, str(at)) for at in range(400)], UPLOAD_RECORDS.schema)
+        target = uploads.FolderTarget(spark, f"{tmp_path}/{count}")
+        spark.sparkContext.setJobGroup(f"load {count}", "")
+        uploads.load_uploads(files, records, target)
+        started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load {count}"))
+        assert rows_of(target.read("t")) == [(at + 1, at) for at in range(400)]
+        return started
+
+    # Spark itself lists more than 32 folders by a job, and adaptive plans start a number that depends on timing.
+    steady = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, steady):
+        assert 0 < jobs_for(200) <= jobs_for(2)
+
+
+def test_a_seed_is_read_by_several_tasks_and_keeps_its_line_ends_and_digits(spark, tmp_path):
+    rows = [(Decimal(10**22 + number), "a\r\nb", "1" * 45, 0.1) for number in range(50)]
+    (tmp_path / "_long.csv").write_bytes(as_csv([("id", "note", "huge", "share"), *rows]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert csv_files._lines(spark, list_entries(spark, str(tmp_path))).rdd.getNumPartitions() > 3
+        jobs.load_seeds(spark, str(tmp_path), f"{tmp_path}/tables", "test_long_seeds")
+    assert rows_of(spark.table("test_long_seeds.long")) == rows
