@@ -134,3 +134,9 @@ def test_a_reloaded_day_replaces_only_its_own_summary(spark, tiny_dir, tmp_path)
     current = profiles.incremental_column_metrics(spark, tiny_dir, str(tmp_path), since=date(2024, 1, 20))
     assert earlier and earlier == set(tmp_path.glob("*/day=2024-01-0*/*.parquet"))
     assert_matches_sql(current, profiles_sql.METRICS_TO_DATE, tiny_dir)
+
+
+def test_a_bad_pattern_is_the_only_error_of_its_suite_and_an_empty_suite_runs_nothing(spark, tiny_dir):
+    suite = [checks.completeness("after.id"), checks.matches("after.id", "["), checks.in_range("after.amount", 0, 9)]
+    assert rows_of(quality.check_suite(spark, tiny_dir, suite).where("status = 'error'"), "check_name") == [("regex",)]
+    assert quality.check_suite(spark, tiny_dir, []).isEmpty()
