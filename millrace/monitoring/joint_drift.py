@@ -2,6 +2,8 @@
 
 The classifier is that of Tibshirani et al., "Diagnosis of multiple cancer types by shrunken centroids of gene
 expression" (2002). It needs only sums, so one aggregation trains it for every model and every fold at once.
+Numbers enter as their ranks among a model's quantiles, so outliers cannot swamp a shift. The difference between the
+periods' mean ranks is a feature's own area under the ROC curve, less one half.
 """
 
 from __future__ import annotations
@@ -12,13 +14,15 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import log_scaled
+from millrace.functions.measures import finite
 from millrace.functions.sql_text import identifier
 from millrace.operators.joins import summary_join
 from millrace.sources.storage import cut_lineage
 
-# A term counts only by as much as its means in the two periods differ beyond this many standard errors.
+# A term counts only by as much as its means in the two periods differ beyond this many standard errors. The
+# plain ranks are few and carry the weak shifts, so they alone count in full.
 SHRINKAGE = 2.5
+QUANTILES = 32
 
 _ROW = ("prediction_id", "model_name", "is_current")
 _TERM = ("model_name", "fold", "term", "category")
@@ -36,7 +40,7 @@ def period_probabilities(rows: DataFrame, numeric: Sequence[str], text: Sequence
     dealt = cut_lineage(rows.withColumn("fold", F.expr(f"int(pmod(xxhash64(prediction_id), {folds}))")), "drift-rows")
     terms = _terms(dealt, numeric, text)
     return (
-        summary_join(terms, _weights(terms, folds), _TERM)
+        summary_join(terms, _weights(terms, folds, len(numeric)), _TERM)
         .groupBy(*_ROW)
         .agg(F.expr("1 / (1 + exp(-coalesce(sum(weight * x), 0))) AS probability"))
     )
@@ -45,16 +49,18 @@ def period_probabilities(rows: DataFrame, numeric: Sequence[str], text: Sequence
 def _terms(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
     """Each row's non-zero terms ``x``, by ``term`` number and ``category``.
 
-    These are a constant, the centred numbers, their squares and products, which reveal changes of spread and of
-    correlation, a flag for each missing number, and a flag for each category.
+    These are a constant, the numbers' centred ranks, their squares and products, which reveal changes of spread and of
+    correlation, a flag for each missing number, and a flag for each category. The quantiles are those of both
+    periods together, so they tell nothing of the period that a row is from.
     """
     centred = [f"_centred_{index}" for index in range(len(numeric))]
     if numeric:
-        scaled = rows.withColumns({centred[index]: F.expr(log_scaled(name)) for index, name in enumerate(numeric)})
-        means = F.struct(*(F.avg(name).alias(name) for name in centred))
-        centres = scaled.groupBy("model_name").agg(means.alias("_mean"))
-        rows = summary_join(scaled, centres, ["model_name"]).withColumns(
-            {name: F.expr(f"{name} - _mean.{name}") for name in centred}
+        values = rows.withColumns({name: finite(column) for name, column in zip(centred, numeric, strict=True)})
+        shares = [(step + 0.5) / QUANTILES for step in range(QUANTILES)]
+        quantiles = F.struct(*(F.percentile_approx(name, shares).alias(name) for name in centred)).alias("_quantiles")
+        rank = "aggregate(_quantiles.{0}, 0D, (total, quantile) -> total + sign({0} - quantile)) / {1}"
+        rows = summary_join(values, values.groupBy("model_name").agg(quantiles), ["model_name"]).withColumns(
+            {name: F.expr(rank.format(name, QUANTILES)) for name in centred}
         )
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(centred, 2)]
     missing = [f"double({name} IS NULL)" for name in centred]
@@ -64,7 +70,7 @@ def _terms(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Data
     return rows.selectExpr(*_ROW, "fold", f"stack({len(terms)}, {listed}) AS (term, category, x)").where("x != 0")
 
 
-def _weights(terms: DataFrame, folds: int) -> DataFrame:
+def _weights(terms: DataFrame, folds: int, ranks: int) -> DataFrame:
     """The non-zero ``weight`` of each term for each fold, from the rows of the other folds."""
     sums = (
         terms.groupBy(*_TERM, "is_current")
@@ -88,8 +94,9 @@ def _weights(terms: DataFrame, folds: int) -> DataFrame:
         "squares / n - pow((current + reference) / n, 2) AS variance",
         "1 / current_n + 1 / reference_n AS noise",
     )
+    shrinkage = f"IF(term <= {ranks}, 0, {SHRINKAGE})"
     moved = (
-        moments.withColumn("excess", F.expr(f"abs(shift) - {SHRINKAGE} * sqrt(variance * noise)"))
+        moments.withColumn("excess", F.expr(f"abs(shift) - {shrinkage} * sqrt(variance * noise)"))
         .where("variance > 1e-18 AND excess > 0")
         .withColumn("weight", F.expr("sign(shift) * excess / variance"))
     )
