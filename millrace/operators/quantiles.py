@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.frames import stack
 from millrace.operators.joins import summary_join
+from millrace.operators.sequences import Sequences, group_total, running_sum
 from millrace.operators.skew import HotGroups, find_hot_groups
 from millrace.sources.storage import cut_lineage
 
@@ -28,7 +29,13 @@ def cumulative_counts(values: DataFrame, keys: Sequence[str], shares: Iterable[f
         known = summary_join(sliced, unwanted.select("_hot", "_slice"), ["_hot", "_slice"], "left_anti")
         stand_ins = [unwanted.select(*keys, "value", "copies", "squares")]
     counts = known.groupBy(*keys, "value").agg(F.count("*").alias("copies"), F.lit(0.0).alias("squares"))
-    return _with_running_counts(stack([counts, *stand_ins]), keys, "value")
+    if not hot:
+        return _with_running_counts(counts, keys, "value")
+    # Slices grow with a huge input, so those that are left are sliced again instead of meeting in one window.
+    left = cut_lineage(stack([counts, *stand_ins]), "values")
+    return Sequences(left, keys, ["value"]).annotate(
+        left, through=running_sum("copies"), size=group_total("copies"), sum=group_total(F.expr("copies * value"))
+    )
 
 
 def quantile(share: float) -> Column:

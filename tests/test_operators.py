@@ -170,6 +170,17 @@ def test_a_median_shuffles_only_the_values_near_it(spark):
     assert counts.count() < 200_000
 
 
+def test_the_values_near_a_median_are_split_again_when_the_first_slices_are_too_large(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_CUTS", 20)
+    values = spark.range(400_000).selectExpr("'all' AS key", "double(id) AS value")
+    settings = {skew.SLICE_ROWS_SETTING: "500", skew.MIN_BYTES_SETTING: "0"}
+    with session_settings(spark, {**settings, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counts = cumulative_counts(values, ["key"], [0.5])
+        per_task = [size for _, size in rows_of(counts.groupBy(F.spark_partition_id()).count())]
+        assert rows_of(counts.agg(quantile(0.5))) == [(199_999.5,)]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_first_rows_put_nulls_last_and_keep_repeats(frame):
     rows = frame([(None, "a"), (2, None), (2, "b"), (2, "b")], "id int, `odd.name` string")
     assert rows_of(first_rows(rows, 3)) == [(1, 2, "b"), (2, 2, "b"), (3, 2, None)]
