@@ -13,8 +13,8 @@ from millrace.models import commerce
 from millrace.operators.frames import stack
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_group
-from millrace.operators.skew import reusable
 from millrace.sources.merge_table import MergeTable
+from millrace.sources.storage import cut_lineage
 
 _ORDER_FIELDS = "order_id bigint, customer_id bigint, order_date date, status string"
 # Order ids may repeat or be null, so a row is known by the increment that brought it and its number there.
@@ -25,7 +25,7 @@ class IncrementalOrdersMart:
     """An order mart in ``folder``, with the amounts paid per order id beside it.
 
     The amounts also hold payments whose order has not come yet. An increment writes only the rows of new orders
-    and of orders that it pays for.
+    and of orders that it pays for, and reads only the stored files whose range of order ids it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, methods: Sequence[str] = commerce.PAYMENT_METHODS) -> None:
@@ -37,8 +37,9 @@ class IncrementalOrdersMart:
             f"{_ORDER_FIELDS}, {amount_fields}, arrived_in bigint, arrival_no bigint, updated_in bigint"
         )
         newest = partial(newest_per_group, keys=_ROW_KEY, order=["updated_in"])
-        self._paid = MergeTable(spark, f"{folder}/order_amounts", paid_schema, commerce.sum_per_order)
-        self._mart = MergeTable(spark, f"{folder}/orders", mart_schema, newest)
+        by_order = partial(MergeTable, spark, key="order_id", expire=True)
+        self._paid = by_order(f"{folder}/order_amounts", paid_schema, commerce.sum_per_order)
+        self._mart = by_order(f"{folder}/orders", mart_schema, newest)
 
     def apply(self, raw_orders: DataFrame, raw_payments: DataFrame, increment: int) -> None:
         """Merge an increment. Numbers must rise; repeating one only completes what a stop left undone."""
@@ -52,15 +53,15 @@ class IncrementalOrdersMart:
         paid_ids = payments.select("order_id")
         repaid = self._mart.lookup(paid_ids, before=increment).drop(*self._amounts)
         amounts = self._paid.lookup(paid_ids.union(new_orders.select("order_id")), before=increment + 1)
-        touched = reusable(stack([new_orders, repaid]), "touched-orders")
-        # Rows are numbered in the stage that writes them, so a retried task cannot reuse another's number.
-        rows = lookup_join(touched, amounts, ["order_id"]).withColumns(
+        touched = stack([new_orders, repaid]).withColumns(
             {
                 "arrived_in": F.coalesce("arrived_in", number),
                 "arrival_no": F.coalesce("arrival_no", F.monotonically_increasing_id()),
                 "updated_in": number,
             }
         )
+        # Rows are stored in the stage that numbers them, so a retried task cannot reuse another's number.
+        rows = lookup_join(cut_lineage(touched, "touched-orders"), amounts, ["order_id"])
         self._mart.merge(rows, increment, combined=True)
 
     def has(self, increment: int) -> bool:

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.frames import local_frame
-from millrace.operators.joins import rows_with_keys
-from millrace.sources.storage import list_names, publish
+from millrace.operators.frames import local_frame, stack_named
+from millrace.operators.joins import as_of_join, rows_with_keys
+from millrace.operators.skew import is_small
+from millrace.sources.storage import Commits
+
+ROWS_PER_FILE = 250_000
 
 
 class _Part(NamedTuple):
@@ -26,6 +31,10 @@ class _Part(NamedTuple):
     def name(self) -> str:
         return f"batches-{self.first:09d}-{self.last:09d}"
 
+    @property
+    def ranges_name(self) -> str:
+        return f"ranges-of-{self.name}"
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -38,6 +47,10 @@ class MergeTable:
     combines the parts. Every ``fan_in``-th merge also folds the recent parts into one, tier by tier, so both the
     number of parts to read and the number of times a row is rewritten grow logarithmically.
     There must be one writer, with rising batch ids.
+
+    With a ``key``, each file of a part holds one range of it, and ``lookup`` opens only the files that it needs.
+    With ``expire``, parts that this object wrote and has since replaced are deleted when it next folds, which gives
+    readers ``fan_in`` batches to finish.
     """
 
     spark: SparkSession
@@ -45,6 +58,8 @@ class MergeTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     fan_in: int = 8
+    key: str | None = None
+    expire: bool = False
 
     def merge(self, rows: DataFrame, batch_id: int, combined: bool = False) -> None:
         """Commit a batch atomically, creating the table if needed. A batch already merged is ignored.
@@ -53,11 +68,12 @@ class MergeTable:
         """
         if self.has(batch_id):
             return
-        publish(rows if combined else self.combine(rows), self.folder, _Part(batch_id, batch_id).name)
+        self._add(rows if combined else self.combine(rows), _Part(batch_id, batch_id))
         span = 1
         while (batch_id + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         if span > 1:
+            self._commits.discard_own(self.superseded() if self.expire else [])
             self.compact(since=batch_id + 1 - span)
 
     def has(self, batch_id: int) -> bool:
@@ -66,39 +82,67 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._live_parts()
-        return self.combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        paths = self._live_parts().values()
+        return self.combine(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried."""
-        return self.combine(rows_with_keys(self._scan(self._live_parts(before)), keys))
+        parts = self._live_parts(before)
+        stored = self._scan(parts.values())
+        if self.key and parts and not is_small(stored):
+            stored = self._scan(self._files_with(keys, parts))
+        return self.combine(rows_with_keys(stored, keys))
 
     def compact(self, since: int = 0) -> None:
         """Fold the parts from batch ``since`` on into one. The table's rows stay the same."""
-        parts = [part for part in self._live_parts() if part.first >= since]
+        parts = {part: path for part, path in self._live_parts().items() if part.first >= since}
         if len(parts) > 1:
-            publish(self.combine(self._scan(parts)), self.folder, _Part(parts[-1].first, parts[0].last).name)
+            self._add(self.combine(self._scan(parts.values())), _Part(min(parts).first, max(parts).last))
 
     def superseded(self) -> list[str]:
         """Paths that neither readers nor a retry of the last batch need, for a retention policy to expire."""
         needed = self._live_parts()
-        needed += self._live_parts(before=needed[0].last) if needed else []
-        return [f"{self.folder}/{part.name}" for part in self._parts() if part not in needed]
-
-    def _parts(self) -> list[_Part]:
-        found = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in list_names(self.spark, self.folder))
-        return [_Part(int(match[1]), int(match[2])) for match in found if match]
-
-    def _live_parts(self, before: float = math.inf) -> list[_Part]:
-        """The fewest parts that hold each batch before ``before`` exactly once, newest first."""
-        live = []
-        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
+        needed |= self._live_parts(before=max(needed).last) if needed else {}
+        names = {name for part in needed for name in (part.name, part.ranges_name)}
+        return [path for name, path in self._commits.paths().items() if name not in names]
+
+    @cached_property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.folder)
+
+    def _add(self, rows: DataFrame, part: _Part) -> None:
+        if self.key:
+            # The hash lets the rows of one key fill several ranges.
+            rows = rows.repartitionByRange(self.key, F.xxhash64(*rows.columns)).sortWithinPartitions(self.key)
+        self._commits.add(rows, part.name, maxRecordsPerFile=ROWS_PER_FILE if self.key else 0)
+
+    def _files_with(self, keys: DataFrame, parts: dict[_Part, str]) -> list[str]:
+        """The files for which the last of the keys at or below their greatest key is not below their least."""
+        ranges = stack_named({path: self._ranges(part, path) for part, path in parts.items()}, "folder")
+        wanted = keys.selectExpr("0 AS line", f"{self.key} AS high", f"{self.key} AS wanted").distinct()
+        met = as_of_join(ranges.withColumn("line", F.lit(0)), wanted, ["line"], "high").where("wanted >= low")
+        return [f"{folder}/{file}" for folder, file in met.select("folder", "file").collect()]
+
+    def _ranges(self, part: _Part, path: str) -> DataFrame:
+        """The least and greatest key in each file of a part, which are stored when they are first needed."""
+        files = self._scan([path]).groupBy(F.col("_metadata.file_name").alias("file"))
+        ranges = files.agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
+        stored = self._commits.paths().get(part.ranges_name) or self._commits.add(ranges, part.ranges_name)
+        return self.spark.read.schema(ranges.schema).parquet(stored)
+
+    def _parts(self) -> dict[_Part, str]:
+        found = ((re.fullmatch(r"batches-(\d+)-(\d+)", name), path) for name, path in self._commits.paths().items())
+        return {_Part(int(match[1]), int(match[2])): path for match, path in found if match}
+
+    def _live_parts(self, before: float = math.inf) -> dict[_Part, str]:
+        """The fewest parts that hold each batch before ``before`` exactly once, with their paths."""
+        parts, live = self._parts(), {}
+        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
             if part.last < before:
-                live.append(part)
-                before = part.first
+                live[part], before = parts[part], part.first
         return live
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{part.name}" for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*paths)

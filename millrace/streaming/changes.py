@@ -72,8 +72,8 @@ def user_totals(user_log: DataFrame, payment_log: DataFrame, folder: str) -> Liv
     spark = payment_log.sparkSession
     user_changes = row_changes(user_log).select("id", *CHANGE_ORDER, "op", "after.name")
     payment_changes = row_changes(payment_log).select("id", *CHANGE_ORDER, "op", "after.user_id", "after.amount")
-    payments = MergeTable(spark, f"{folder}/payments", payment_changes.schema, last_changes)
-    totals = MergeTable(spark, f"{folder}/totals", StructType.fromDDL(_TOTALS_SCHEMA), _add_up_totals)
+    payments = MergeTable(spark, f"{folder}/payments", payment_changes.schema, last_changes, key="id", expire=True)
+    totals = MergeTable(spark, f"{folder}/totals", StructType.fromDDL(_TOTALS_SCHEMA), _add_up_totals, expire=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("log = 'payment'").select(*payments.schema.names)

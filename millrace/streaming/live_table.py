@@ -47,7 +47,7 @@ class LiveTable:
         present: Callable[[DataFrame], DataFrame],
     ) -> LiveTable:
         """Merge each batch into a ``MergeTable``; ``present`` turns its stored rows into what readers see."""
-        table = MergeTable(stream.sparkSession, folder, stream.schema, combine)
+        table = MergeTable(stream.sparkSession, folder, stream.schema, combine, expire=True)
         return cls(stream, folder, table.merge, table.has, lambda: present(table.read()))
 
     @classmethod
@@ -66,9 +66,9 @@ class LiveTable:
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply_once)
         return start(self.stream.sparkSession, writer, self.folder, interval)
 
-    def catch_up(self) -> DataFrame:
-        """Apply all that has arrived, and return the table."""
-        await_all(self.start())
+    def catch_up(self, interval: str | None = None) -> DataFrame:
+        """Apply all that has arrived or, with an ``interval``, all that arrives until stopped; return the table."""
+        await_all(self.start(interval))
         return self.read()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

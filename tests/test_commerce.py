@@ -12,9 +12,8 @@ from millrace.models.build import build_models
 from millrace.models.incremental_orders import IncrementalOrdersMart
 from millrace.plans import commerce as jobs
 from millrace.quality.data_tests import DataTestsFailed
-from millrace.sources import merge_table
 from millrace.sources.catalog import Warehouse
-from millrace.sources.storage import publish, read_table
+from millrace.sources.storage import Commits, read_table
 from millrace.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS
 from tests.support import rows_of
 
@@ -109,14 +108,14 @@ def test_increments_in_any_order_survive_a_stop_and_a_repeat(spark, frame, tmp_p
         orders, payments = increments[number]
         mart.apply(frame(orders, RAW_ORDERS.schema), frame(payments, RAW_PAYMENTS.schema), number)
 
-    def stop_before_the_mart(rows, folder, name):
-        if folder.endswith("/orders"):
+    def stop_before_the_mart(commits, rows, name, add=Commits.add, **options):
+        if commits.folder.endswith("/orders"):
             raise OSError("stopped")
-        publish(rows, folder, name)
+        add(commits, rows, name, **options)
 
     apply(0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(merge_table, "publish", stop_before_the_mart)
+        patch.setattr(Commits, "add", stop_before_the_mart)
         apply(1)
     for number in (1, 1, 2, 0):
         apply(number)
