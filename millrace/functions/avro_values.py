@@ -1,80 +1,54 @@
-"""Decoding single Avro datums to JSON, for clusters without Spark's Avro connector.
+"""Decoding framed Avro values inside the JVM, with the Apache Avro library that every Spark installation has.
 
-Covers what change envelopes are made of: records, unions, enums and the primitive types.
+``from_avro`` needs a connector that is installed separately, takes one schema, and accepts spare bytes after a
+datum. ``FramedAvro.java`` is a small adapter instead. Spark's own Java compiler builds it when it is first used.
 """
 
-import json
-import struct
-from collections.abc import Callable
-from io import BytesIO
-
-import pandas as pd
-
-Reader = Callable[[BytesIO], object]
-
-
-def _long(data: BytesIO) -> int:
-    value = 0
-    for shift in range(0, 70, 7):
-        (byte,) = data.read(1)
-        value |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            return (value >> 1) ^ -(value & 1)
-    raise ValueError("a number runs on for more than ten bytes")
-
-
-def _bytes(data: BytesIO) -> bytes:
-    size = _long(data)
-    content = data.read(size)
-    if len(content) != size:
-        raise ValueError("the datum ends inside a value")
-    return content
-
-
-_PRIMITIVES: dict[str, Reader] = {
-    "null": lambda data: None,
-    "boolean": lambda data: struct.unpack("?", data.read(1))[0],
-    "int": _long,
-    "long": _long,
-    "float": lambda data: struct.unpack("<f", data.read(4))[0],
-    "double": lambda data: struct.unpack("<d", data.read(8))[0],
-    "bytes": lambda data: _bytes(data).hex(),
-    "string": lambda data: _bytes(data).decode(),
-}
-
-
-def _reader(schema: str | list | dict, known: dict[str, Reader]) -> Reader:
-    if isinstance(schema, str):
-        return known[schema.rpartition(".")[2]]
-    if isinstance(schema, list):
-        branches = dict(enumerate(_reader(branch, known) for branch in schema))
-        return lambda data: branches[_long(data)](data)
-    if schema["type"] == "record":
-        fields = [(field["name"], _reader(field["type"], known)) for field in schema["fields"]]
-        known[schema["name"].rpartition(".")[2]] = lambda data: {name: read(data) for name, read in fields}
-    elif schema["type"] == "enum":
-        symbols = dict(enumerate(schema["symbols"]))
-        known[schema["name"].rpartition(".")[2]] = lambda data: symbols[_long(data)]
-    else:
-        return _reader(schema["type"], known)
-    return _reader(schema["name"], known)
-
-
-def batch_decoder(schemas: dict[int, str]) -> Callable[[pd.Series, pd.Series], pd.Series]:
-    """A function from schema ids and datums to JSON text, which is null where a datum cannot be decoded."""
-
-    def decode(schema_ids: pd.Series, datums: pd.Series) -> pd.Series:
-        used = schemas.keys() & set(schema_ids.dropna())
-        readers = {number: _reader(json.loads(schemas[number]), dict(_PRIMITIVES)) for number in used}
-
-        def to_json(schema_id: int, datum: bytes | None) -> str | None:
-            data = BytesIO(datum)
-            try:
-                value = readers[schema_id](data)
-            except (KeyError, ValueError, OverflowError, struct.error):
-                return None
-            return None if data.read(1) else json.dumps(value)
-
-        return pd.Series(map(to_json, schema_ids, datums), dtype=object)
-
-    return decode
+from __future__ import annotations
+
+import io
+import uuid
+import zipfile
+from collections.abc import Mapping
+from functools import cache
+from importlib import resources
+
+from py4j.java_gateway import JavaObject, JVMView
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.session import run_folder
+from millrace.sources.storage import qualified, write_bytes
+
+_ADAPTERS: dict[str, JavaObject] = {}
+
+
+def framed_avro_as_json(spark: SparkSession, value: Column, schemas: Mapping[int, str]) -> Column:
+    """A zero byte, a four-byte schema id and one datum of that schema, as JSON text; null for anything else."""
+    application = spark.sparkContext.applicationId
+    if application not in _ADAPTERS:
+        _ADAPTERS[application] = _install_adapter(spark)
+    decoder, name = _ADAPTERS[application].newInstance(), f"framed_avro_{uuid.uuid4().hex[:12]}"
+    for schema_id, schema in schemas.items():
+        decoder.addSchema(schema_id, schema)
+    spark._jsparkSession.udf().register(name, decoder, spark._jvm.org.apache.spark.sql.types.DataTypes.StringType)
+    return F.call_function(name, value)
+
+
+@cache
+def _compiled(jvm: JVMView) -> JavaObject:
+    compiler = jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(resources.files(__package__).joinpath("FramedAvro.java").read_text())
+    return compiler
+
+
+def _install_adapter(spark: SparkSession) -> JavaObject:
+    """Hand the adapter to the executors as a jar in the shared folder, and return its class."""
+    compiler = _compiled(spark._jvm)
+    jar, path = io.BytesIO(), f"{run_folder(spark, 'avro')}/framed-avro-{uuid.uuid4().hex[:12]}.jar"
+    with zipfile.ZipFile(jar, "w") as archive:
+        for name, code in compiler.getBytecodes().items():
+            archive.writestr(f"{name.replace('.', '/')}.class", code)
+    write_bytes(spark, path, jar.getvalue())
+    spark._jsc.addJar(qualified(spark, path))
+    return compiler.getClassLoader().loadClass("millrace.FramedAvro")

@@ -7,20 +7,15 @@ import re
 from collections.abc import Mapping, Sequence
 from urllib.request import urlopen
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro
 
-from millrace.functions import avro_values
-from millrace.sources.storage import read_text
+from millrace.functions.avro_values import framed_avro_as_json
+from millrace.sources.tables import REGISTRY_SCHEMAS
 
 REGISTRY_TIMEOUT_SECONDS = 30
 MAX_RECORDS_PER_BATCH = 500_000_000
 
-# The decoder travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro_values)
-
 
 def topic_pattern(prefix: str, schemas: Sequence[str] = (), tables: Sequence[str] = ()) -> str:
     """A pattern for the topics ``<prefix>.<schema>.<table>``. An empty include list admits any name."""
@@ -52,41 +47,20 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def registered_schemas(spark: SparkSession, registry: str) -> dict[int, str]:
-    """The schemas by id, from the ``schemas`` listing at a registry's URL or from a folder with a copy of it."""
-    listing = f"{registry.rstrip('/')}/schemas"
-    if registry.startswith(("http://", "https://")):
-        with urlopen(listing, timeout=REGISTRY_TIMEOUT_SECONDS) as response:
-            entries = json.load(response)
-    else:
-        entries = json.loads(read_text(spark, listing))
+    """The schemas by id, from a registry's URL or from a folder with its listing as ``registry_schemas``."""
+    if not registry.startswith(("http://", "https://")):
+        return dict(REGISTRY_SCHEMAS.read(spark, registry).select("schema_id", "schema_text").collect())
+    with urlopen(f"{registry.rstrip('/')}/schemas", timeout=REGISTRY_TIMEOUT_SECONDS) as response:
+        entries = json.load(response)
     return {entry["id"]: entry["schema"] for entry in entries if entry.get("schemaType", "AVRO") == "AVRO"}
 
 
-def unframe(messages: DataFrame, schemas: Mapping[int, str], use_connector: bool = False) -> DataFrame:
+def unframe(messages: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
     """Turn framed Avro values into JSON text, each decoded with the schema version that wrote it.
 
-    A frame is a zero byte, a four-byte schema id and the datum. A tombstone stays null; a value that cannot be
-    decoded becomes empty text, which landing counts as unreadable and validation sends to the dead letters.
-    With ``use_connector`` Spark's Avro connector, which must be installed, decodes inside the JVM.
+    From there on they are treated like any JSON topic, so versions may add, drop and reorder fields. A tombstone
+    stays null; a value that cannot be decoded becomes empty text, which landing counts as unreadable and validation
+    sends to the dead letters.
     """
-    schema_id = F.expr(
-        "IF(length(record_value) >= 5 AND substr(record_value, 1, 1) = X'00', "
-        "bigint(conv(hex(substr(record_value, 2, 4)), 16, 10)), NULL)"
-    )
-    datum = F.expr("substr(record_value, 6)")
-    decode = _decode_in_jvm if use_connector else _decode_in_python
-    text = F.coalesce(decode(schema_id, datum, schemas), F.lit(""))
+    text = F.coalesce(framed_avro_as_json(messages.sparkSession, F.col("record_value"), schemas), F.lit(""))
     return messages.withColumn("record_value", F.when(F.isnotnull("record_value"), text))
-
-
-def _decode_in_jvm(schema_id: Column, datum: Column, schemas: Mapping[int, str]) -> Column:
-    versions = (
-        F.when(schema_id == number, F.to_json(from_avro(datum, schema, {"mode": "PERMISSIVE"})))
-        for number, schema in schemas.items()
-    )
-    # The connector gives a record of nulls for a datum that it cannot read.
-    return F.nullif(F.coalesce(*versions), F.lit("{}"))
-
-
-def _decode_in_python(schema_id: Column, datum: Column, schemas: Mapping[int, str]) -> Column:
-    return F.pandas_udf(avro_values.batch_decoder(dict(schemas)), "string")(schema_id, datum)
