@@ -2,6 +2,7 @@
 
 ``from_json`` is fast, but turns the number 5 into the string "5" and ignores text after the closing brace. A
 variant remembers each value's own type, but costs ten times as much. So only doubtful texts become variants.
+Of repeated keys the last counts, with either parser.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _ESCAPE = "\\u00"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def with_clean_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+def _with_clean_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct ``name`` if the text is exactly one JSON object that ``from_json`` reads without error."""
     element = StructType(list(schema)).add(_SEAL, "boolean")
     wrapper = StructType().add(_SEAL, ArrayType(element)).add("error", "string")
@@ -40,21 +41,27 @@ def with_typed_object(rows: DataFrame, text: str, schema: StructType, name: str,
     Also adds the column ``variant``, which holds the object as it was sent whenever a field may be of a wrong type.
     """
     doubtful = F.expr(f"_clean IS NULL OR {_may_be_coerced(identifier(text), schema)}")
-    intact = (
-        f"try_variant_get(_exact, '$.{_SEAL}[1].{_SEAL}', 'boolean') "
-        f"AND try_variant_get(_exact, '$.{_SEAL}[0]', '{_ANY_OBJECT}') IS NOT NULL"
-    )
     # A lambda is interpreted, which keeps this long, rarely taken branch from making the generated code too big to
     # be compiled.
     exact = f"transform(array({variant}), sent -> {_typed_value('sent', schema)})[0]"
-    return (
-        with_clean_object(rows, text, schema, "_clean")
-        .withColumn("_doubtful", doubtful)
-        .withColumn("_exact", F.when(F.col("_doubtful"), F.try_parse_json(_sealed(text))))
-        .withColumn(variant, F.expr(f"IF({intact}, variant_get(_exact, '$.{_SEAL}[0]'), NULL)"))
-        .withColumn(name, F.expr(f"IF(_doubtful, {exact}, _clean)"))
-        .drop("_clean", "_doubtful", "_exact")
+    screened = _with_clean_object(rows, text, schema, "_clean").withColumn("_doubtful", doubtful)
+    checked = _with_exact_object(screened, text, variant, where=F.col("_doubtful"))
+    return checked.withColumn(name, F.expr(f"IF(_doubtful, {exact}, _clean)")).drop("_clean", "_doubtful")
+
+
+def _with_exact_object(rows: DataFrame, text: str, name: str, where: Column) -> DataFrame:
+    """Add the variant ``name``, null unless ``where`` holds and the text is exactly one JSON object.
+
+    This lets variants of the rows' session have repeated keys from now on, since Spark looks that setting up only
+    when a plan runs. Streams inherit it.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    intact = (
+        f"try_variant_get(_exact, '$.{_SEAL}[1].{_SEAL}', 'boolean') "
+        f"AND try_variant_get(_exact, '$.{_SEAL}[0]', '{_ANY_OBJECT}') IS NOT NULL"
     )
+    sealed = rows.withColumn("_exact", F.when(where, F.try_parse_json(_sealed(text))))
+    return sealed.withColumn(name, F.expr(f"IF({intact}, variant_get(_exact, '$.{_SEAL}[0]'), NULL)")).drop("_exact")
 
 
 def is_absent(variant: str, path: Sequence[str]) -> str:

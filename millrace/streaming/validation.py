@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,20 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from millrace.functions.cells import VARCHAR_LENGTH
-from millrace.functions.json_values import (
-    declared_json_type,
-    is_absent,
-    json_type,
-    with_clean_object,
-    with_typed_object,
-)
+from millrace.functions.json_values import declared_json_type, is_absent, json_type, with_typed_object
 from millrace.functions.sql_text import literal, quote
 from millrace.operators.changelog import DELETE, OPERATIONS, count_records
 from millrace.operators.frames import spread
 from millrace.sources.storage import COMPRESSION, table_path
 from millrace.sources.tables import Table, change_log_schema, envelope_fields
 from millrace.streaming.landing import LOG_COLUMNS
-from millrace.streaming.runner import await_all, start
+from millrace.streaming.runner import Subscribe, await_all, start
 
 VALIDATED, DEAD_LETTER = "validated", "dead_letter"
 
@@ -66,15 +61,15 @@ def _first_broken_rule(row: StructType, max_length: int) -> Column:
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def split_topics(messages: DataFrame, topic_rows: Mapping[str, str], folder: str, interval: str | None = None) -> None:
+def split_topics(source: Subscribe, topic_rows: Mapping[str, str], folder: str, interval: str | None = None) -> None:
     """Route each topic's messages to ``route=validated`` or ``route=dead_letter`` in ``<folder>/<topic>.parquet``.
 
     Both outputs are committed together, so a message reaches exactly one of them, also across restarts.
     """
     queries = []
     for topic, row in topic_rows.items():
-        path = table_path(folder, topic)
-        writer = validate(messages.where(F.col("topic") == topic), row).writeStream.format("parquet")
+        messages, path = source(re.escape(topic)), table_path(folder, topic)
+        writer = validate(messages, row).writeStream.format("parquet")
         writer = writer.partitionBy("route").options(path=path, compression=COMPRESSION)
         queries.append(start(messages.sparkSession, writer, path, interval))
     await_all(*queries)
@@ -93,7 +88,8 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
     """
     wanted = spread(messages.where(F.col("topic").isin(*topic_rows)))
     shape = F.expr(f"map_entries(transform_values(envelope.after, (name, value) -> {json_type('value')}))")
-    parsed = with_clean_object(wanted, "record_value", StructType.fromDDL("after map<string, variant>"), "envelope")
+    image = StructType.fromDDL("after map<string, variant>")
+    parsed = with_typed_object(wanted, "record_value", image, "envelope", variant="_sent")
     shapes = count_records(
         parsed.withColumn("shape", shape),
         ["topic", "shape"],
@@ -106,9 +102,10 @@ def observed_fields(messages: DataFrame, topic_rows: Mapping[str, str]) -> DataF
         for topic, row in topic_rows.items()
         for field in StructType.fromDDL(row)
     )
+    last_of_each = "filter(shape, (entry, at) -> NOT array_contains(slice(shape.key, at + 2, size(shape)), entry.key))"
     # The outer form keeps Spark from deriving a filter on the shape, which would parse every message twice.
     return (
-        shapes.selectExpr("*", "inline_outer(array_distinct(shape)) AS (field, json_type)")
+        shapes.selectExpr("*", f"inline_outer({last_of_each}) AS (field, json_type)")
         .where("field IS NOT NULL")
         .groupBy("topic", "field", "json_type")
         .agg(
