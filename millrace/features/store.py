@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import as_of_join
-from millrace.operators.ranking import newest_per_group
+from millrace.operators.ranking import top_per_group
 from millrace.sources.storage import read_table, write_table
 
 VALID_FROM = "valid_from"
@@ -22,9 +22,10 @@ class FeatureStore:
     folder: str
 
     def push(self, view: str, history: DataFrame) -> DataFrame:
-        """Replace a view, given one row per entity and time, and return what is now served."""
+        """Replace a view, given one row per entity and time, and return what is now served. A null time is last."""
         stored = write_table(history, f"{self.folder}/history", view)
-        return write_table(newest_per_group(stored, stored.columns[:1], [VALID_FROM]), f"{self.folder}/serving", view)
+        latest = top_per_group(stored, stored.columns[:1], [F.desc_nulls_first(VALID_FROM)], 1, rank="_newest")
+        return write_table(latest.drop("_newest"), f"{self.folder}/serving", view)
 
     def serving(self, view: str) -> DataFrame:
         """Each entity's latest features."""

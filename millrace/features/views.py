@@ -1,4 +1,7 @@
-"""Feature views. Each has a row per entity and active day, which is valid from the end of that day."""
+"""Feature views. Each has a row per entity and active day, which is valid from the end of that day.
+
+Undated events come last, in a row without ``valid_from``: they count in what is served, but no training row sees them.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,9 @@ from millrace.functions.measures import total
 from millrace.functions.times import day_of_epoch_ms
 from millrace.operators.changelog import CREATE, SNAPSHOT, distinct_changes, row_changes
 
+# An order's status says nothing of when it was returned, so this feature would leak later returns into training.
+SERVING_ONLY = ("returned_orders",)
+
 
 def customer_features(orders_mart: DataFrame) -> DataFrame:
     """Each customer's orders, returned orders and spending so far."""
@@ -31,8 +37,8 @@ def payer_features(payment_log: DataFrame) -> DataFrame:
 
 def _so_far(events: DataFrame, entity: str, **daily: Column) -> DataFrame:
     """Running totals of daily figures. The window sees at most one row per day of an entity, however busy it is."""
-    days = events.dropna(subset=[entity, "day"]).groupBy(entity, "day")
-    by_day = Window.partitionBy(entity).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = events.dropna(subset=[entity]).groupBy(entity, "day")
+    by_day = Window.partitionBy(entity).orderBy(F.asc_nulls_last("day")).rowsBetween(Window.unboundedPreceding, 0)
     return days.agg(*(figure.alias(name) for name, figure in daily.items())).select(
         entity,
         F.date_add("day", 1).cast("timestamp_ntz").alias(VALID_FROM),

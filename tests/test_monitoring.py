@@ -18,7 +18,7 @@ from millrace.monitoring.delivery import ServiceLevel
 from millrace.monitoring.joint_drift import period_probabilities
 from millrace.plans import check_reports, features, log_audits, model_quality, streams_sql
 from millrace.plans import drift as drift_jobs
-from millrace.plans.commerce_sql import CUSTOMER_PAYMENTS
+from millrace.plans.commerce_sql import CUSTOMERS_MART
 from millrace.plans.model_quality_sql import LATEST_LABELS
 from millrace.sources.storage import read_table, write_table
 from millrace.sources.tables import NUMERIC_FEATURES
@@ -113,6 +113,27 @@ def test_the_drift_classifier_sees_a_changed_correlation_and_no_drift_where_ther
     assert list(scored["only current"].probability) == [0.5]
 
 
+def test_the_drift_classifier_keeps_up_with_the_best_feature_despite_outliers_ties_and_few_rows(frame):
+    draw, rows = np.random.default_rng(0), []
+    cases = {
+        "outliers": ((3000, 1000), lambda shift: draw.normal(100 + 4 * shift, 3) * (draw.random() > 0.03)),
+        "ties": ((2000, 500), lambda shift: draw.random() < 0.1 + 0.2 * shift),
+        **{f"weak {number}": ((300, 300), lambda shift: draw.normal(0.3 * shift)) for number in range(10)},
+        **{f"steady {number}": ((300, 300), lambda shift: draw.normal()) for number in range(10)},
+    }
+    for model, (sizes, value) in cases.items():
+        for shift in np.repeat([0, 1], sizes).tolist():
+            rows.append((len(rows), model, bool(shift), float(value(shift)), draw.normal(), str(draw.integers(4))))
+    table = frame(rows, "prediction_id int, model_name string, is_current boolean, x double, y double, kind string")
+    scored = period_probabilities(table, ["x", "y"], ["kind"], folds=5).toPandas().merge(table.toPandas())
+    for model, part in scored.groupby("model_name"):
+        area, *singles = (area_under_curve(part[name], part.is_current) for name in ("probability", "x", "y"))
+        if model.startswith("steady"):
+            assert abs(area - 0.5) <= 0.1, model
+        else:
+            assert area >= max(max(single, 1 - single) for single in singles) - 0.05, model
+
+
 def test_the_retrained_model_matches_the_logged_one_on_later_rows(spark, large_dir, tmp_path):
     later = f"""SELECT DISTINCT prediction_id, label, score
                 FROM predictions LEFT JOIN {LATEST_LABELS} USING (prediction_id)
@@ -146,7 +167,7 @@ def test_training_rows_see_only_the_features_of_earlier_days(spark, frame, tmp_p
     history = customer_features(frame(orders, schema))
     store = FeatureStore(spark, str(tmp_path))
     store.push("customers", history)
-    assert rows_of(store.serving("customers")) == [(1, datetime(2024, 1, 4), 2, 1, 5)]
+    assert rows_of(store.serving("customers")) == [(1, None, 3, 1, 5)]
     events = frame([(1, datetime(2024, 1, day, 12)) for day in (1, 2, 3, 4)], "customer_id bigint, ts timestamp_ntz")
     assert [row[1] for row in rows_of(store.training_set("customers", events, "ts"), "ts", "orders")] == [None, 1, 1, 2]
 
@@ -154,11 +175,9 @@ def test_training_rows_see_only_the_features_of_earlier_days(spark, frame, tmp_p
 def test_served_features_add_up_to_their_sources(spark, data_dir):
     connection = duck(data_dir)
     served = features.feature_store_load(spark, data_dir)
-    spent = f"""SELECT customer_id::VARCHAR, total_amount::DOUBLE
-                FROM ({CUSTOMER_PAYMENTS.replace("raw_orders", "dated")})
-                WHERE customer_id IN (SELECT id FROM raw_customers) AND total_amount != 0"""
-    expected = connection.sql(f"WITH dated AS (FROM raw_orders WHERE order_date IS NOT NULL) {spent}").fetchall()
-    assert_same_rows(rows_of(served.where("feature = 'spent' AND value != 0"), "entity_id", "value"), expected)
+    spent = f"""SELECT DISTINCT customer_id::VARCHAR, coalesce(customer_lifetime_value, 0)::DOUBLE
+                FROM ({CUSTOMERS_MART}) WHERE number_of_orders IS NOT NULL"""
+    assert_same_rows(rows_of(served.where("feature = 'spent'"), "entity_id", "value"), connection.sql(spent).fetchall())
     created = f"""SELECT count(DISTINCT (after_id, lsn)) FROM ({streams_sql.LANDED_RECORDS})
                   JOIN ({streams_sql.MESSAGE_ROUTES}) USING (topic, record_partition, record_offset)
                   WHERE topic = 'cdc.public.payment' AND route = 'validated' AND op IN ('c', 'r')"""
