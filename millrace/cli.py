@@ -10,7 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,22 +22,29 @@ from millrace.session import build_session
 
 log = logging.getLogger("millrace")
 
+Job = Callable[..., DataFrame]
+
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
+def jobs() -> dict[str, Job]:
+    """The jobs of all modules in ``millrace.plans``, by name."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if not listed.name.endswith("_sql"):
-            functions = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
-            found |= {name: job for name, job in functions if job.__module__ == listed.name and name[0] != "_"}
+            found |= jobs_in(importlib.import_module(listed.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a strict job finds bad data."""
-    options = vars(_parser().parse_args(arguments))
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and name[0] != "_"}
+
+
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the ``offered`` jobs, by default of ``jobs()``. The exit status is 1 if a job finds bad data."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, shown, output = (options.pop(name) for name in ("job", "show", "output"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -53,10 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Run a Millrace job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)

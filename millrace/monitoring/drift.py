@@ -47,16 +47,19 @@ def stability_by_column(
     Each text value is a bin. Numbers fall into ten equal bins of the reference range, or below or above it.
     """
     rows = periods.select(predictions, [*numeric, *text]).withColumns({name: finite(name) for name in numeric})
-    bins = {name: F.col(quote(name)) for name in text}
-    unique = rows.distinct()
-    if numeric:
-        ends = []
-        for index, name in enumerate(numeric):
-            ends += [F.expr(f"{end}({identifier(name)}) AS _{end}_{index}") for end in ("min", "max")]
-            bins[name] = _bin(identifier(name), f"_min_{index}", f"_max_{index}")
-        unique = summary_join(unique, rows.where("NOT is_current").groupBy("model_name").agg(*ends), ["model_name"])
-    keys = ["model_name", "column_name"]
-    return _stability_index(_count_per_period(melt(unique, ["model_name", "is_current"], bins), keys), keys)
+    return _binned_stability(rows.distinct(), rows.where("NOT is_current"), ["model_name"], numeric, text)
+
+
+def daily_stability(predictions: DataFrame, numeric: Sequence[str], text: Sequence[str] = ()) -> DataFrame:
+    """``stability_by_column`` for every ``day`` against the week before it. Predictions must not repeat.
+
+    A row is binned once for each day that it bears on, but only the counts of the bins are shuffled.
+    """
+    values = predictions.withColumns({name: finite(name) for name in numeric})
+    rows = values.withColumn("_ahead", F.explode(F.lit(list(range(REFERENCE_DAYS + 1))))).withColumns(
+        {"day": F.date_add(F.col("ts").cast("date"), "_ahead"), "is_current": F.col("_ahead") == 0}
+    )
+    return _binned_stability(rows, rows.where("NOT is_current"), ["model_name", "day"], numeric, text)
 
 
 def drifted_share(scores: DataFrame, threshold: float = DATASET_THRESHOLD) -> DataFrame:
@@ -139,6 +142,20 @@ def distribution_distances(predictions: DataFrame, periods: Periods, columns: Se
     )
 
 
+def _binned_stability(
+    rows: DataFrame, reference: DataFrame, groups: Sequence[str], numeric: Sequence[str], text: Sequence[str]
+) -> DataFrame:
+    """The index per group and column of ``rows``, with each number's bins taken from the range in ``reference``."""
+    bins, ends = {name: F.col(quote(name)) for name in text}, []
+    for index, name in enumerate(numeric):
+        ends += [F.expr(f"{end}({identifier(name)}) AS _{end}_{index}") for end in ("min", "max")]
+        bins[name] = _bin(identifier(name), f"_min_{index}", f"_max_{index}")
+    if numeric:
+        rows = summary_join(rows, reference.groupBy(*groups).agg(*ends), groups)
+    keys = [*groups, "column_name"]
+    return _stability_index(_count_per_period(melt(rows, [*groups, "is_current"], bins), keys), keys)
+
+
 def _bin(value: str, low: str, high: str) -> Column:
     """A number's bin, as text. Against a constant reference every value is a bin of its own."""
     return F.expr(f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import quote
+from millrace.operators.joins import summary_join
 from millrace.operators.ranking import newest_per_group, top_per_group
 from millrace.operators.sequences import Sequences, following, previous, running_sum
 
@@ -71,6 +72,12 @@ def count_records(log: DataFrame, keys: Sequence[str], **extremes: tuple[Callabl
     )
 
 
+def without_replays(log: DataFrame, by: str) -> DataFrame:
+    """Each record once, clustered by the column ``by`` and by blocks of offsets, in a single shuffle."""
+    blocked = log.withColumn("_block", F.shiftright("record_offset", OFFSET_BLOCK_BITS))
+    return blocked.repartition(by, "record_partition", "_block").distinct().drop("_block")
+
+
 def is_delete(op: str = "op") -> Column:
     """Whether a change removes its row."""
     return F.col(op) == DELETE
@@ -100,6 +107,18 @@ def row_changes(log: DataFrame, key: str = "id") -> DataFrame:
     return changes.where(F.col("op").isin(*OPERATIONS)).where("id IS NOT NULL AND lsn IS NOT NULL")
 
 
+def erase_fields(log: DataFrame, ids: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Null the ``fields`` of each image whose ``key`` is among the distinct ``ids``; mark such records ``erased``."""
+    envelope, marked = F.col("record_value"), log
+    for image in ("before", "after"):
+        listed = ids.toDF("_key").withColumn(f"_{image}", F.lit(True))
+        marked = summary_join(marked.withColumn("_key", F.col(f"record_value.{image}.{key}")), listed, ["_key"])
+        for path in (f"{image}.{name}" for name in fields):
+            envelope = envelope.withField(path, F.when(F.isnull(f"_{image}"), F.col(f"record_value.{path}")))
+    erased = F.coalesce("_before", "_after", F.lit(False)).alias("erased")
+    return marked.withColumn("record_value", envelope).select(*map(quote, log.columns), erased)
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """Each change once. Of those sent again, the one with the greatest partition and offset counts."""
     return newest_per_group(changes, ["id", "lsn"], RECORD_KEY)

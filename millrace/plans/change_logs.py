@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import day_of_epoch_ms
 from millrace.models.users import user_clusters
 from millrace.operators import changelog
+from millrace.operators.frames import stack_named
 from millrace.session import run_folder
-from millrace.sources.storage import read_table, replace_partitions, table_path, write_table
-from millrace.sources.tables import PAYMENT_CHANGES, USER_CHANGES
+from millrace.sources.storage import qualified, replace_partitions, table_path, write_table
+from millrace.sources.tables import PAYMENT_CHANGES, USER_CHANGES, read_whole
+
+logger = logging.getLogger(__name__)
+
+# Per log: the image field that names a user, and the fields that are personal data.
+PERSONAL_FIELDS = {USER_CHANGES: ("id", ("name", "email", "address")), PAYMENT_CHANGES: ("user_id", ("user_id",))}
+_LISTED_FIELDS = ("id", "name", "email", "address", "user_id", "amount")
 
 
 def flat_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +29,7 @@ def flat_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_payment_changes(spark: SparkSession, data_dir: str, table: str = PAYMENT_CHANGES.name) -> DataFrame:
     """Flatten the payment log or an export of it, with or without the wrapping column, for reports."""
-    rows = read_table(spark, data_dir, table)
+    rows = read_whole(spark, data_dir, table)
     return changelog.flatten_envelope(rows, root="record_value" if "record_value" in rows.columns else None)
 
 
@@ -56,11 +65,31 @@ def landing_compaction(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, table: str = PAYMENT_CHANGES.name
 ) -> DataFrame:
     """Rewrite the payment log as ``<table>_by_day`` without replays, and count each day before and after."""
-    log = read_table(spark, data_dir, table).withColumn("day", day_of_epoch_ms(F.col("record_timestamp")))
+    log = read_whole(spark, data_dir, table).withColumn("day", day_of_epoch_ms(F.col("record_timestamp")))
     path = table_path(target_dir or run_folder(spark, "compacted"), f"{table}_by_day")
-    compacted = replace_partitions(log.distinct(), path, "day", sort_by=changelog.RECORD_KEY)
+    compacted = replace_partitions(changelog.without_replays(log, "day"), path, "day", sort_by=changelog.RECORD_KEY)
     before = log.groupBy("day").agg(F.count("*").alias("input_rows"))
     after = compacted.groupBy("day").agg(
         F.count("*").alias("output_rows"), F.sum("record_value.after.amount").alias("total_amount")
     )
     return before.join(after, "day", "left")
+
+
+def deleted_user_erasure(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Rewrite both logs without the personal data of the users whose last change is a delete, and list all records."""
+    target_dir = target_dir or run_folder(spark, "erased")
+    if qualified(spark, target_dir) == qualified(spark, data_dir):
+        raise ValueError("the logs cannot be rewritten into the folder that they are read from")
+    last = changelog.last_changes(changelog.row_changes(USER_CHANGES.read(spark, data_dir)))
+    erased = write_table(last.where(changelog.is_delete()).select("id"), target_dir, "erased_users")
+    listings, users = {}, erased.count()
+    for table, (key, fields) in PERSONAL_FIELDS.items():
+        affected = Observation()
+        cleaned = changelog.erase_fields(read_whole(spark, data_dir, table.name), erased, key, fields)
+        counted = cleaned.observe(affected, F.count_if("erased").alias("records"))
+        stored = write_table(counted.drop("erased"), target_dir, table.name)
+        logger.info("erased %d users from %d records of %s", users, affected.get["records"], table.name)
+        envelopes = stored.select(*changelog.RECORD_KEY, "record_value.op", "record_value.before", "record_value.after")
+        listings[table.name] = changelog.flatten_envelope(envelopes, root=None)
+    images = (f"{image}_{name}" for image in ("before", "after") for name in _LISTED_FIELDS)
+    return stack_named(listings, "table_name").select("table_name", *changelog.RECORD_KEY, "op", *images)

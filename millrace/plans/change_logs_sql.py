@@ -96,3 +96,29 @@ FROM (
 )
 GROUP BY day
 """
+
+
+def _erased_user(image: str) -> str:
+    fields = (f"{image}.{name}" for name in ("name", "email", "address"))
+    kept = (f"IF({image}.id IN (FROM erased), NULL, {field}) AS {field.replace('.', '_')}" for field in fields)
+    return f"{image}.id AS {image}_id, {', '.join(kept)}, NULL::VARCHAR AS {image}_user_id, NULL::INT AS {image}_amount"
+
+
+def _erased_payment(image: str) -> str:
+    return f"{image}.id, NULL, NULL, NULL, IF({image}.user_id IN (FROM erased), NULL, {image}.user_id), {image}.amount"
+
+
+ERASED_LOGS = f"""
+WITH users AS (SELECT record_partition, record_offset, record_value.* FROM user_changes),
+payments AS (SELECT record_partition, record_offset, record_value.* FROM payment_changes),
+erased AS (
+    SELECT IF(op = 'd', before.id, after.id) AS user_id FROM users
+    WHERE op IN ('c', 'u', 'd', 'r') AND source.lsn IS NOT NULL AND user_id IS NOT NULL
+    GROUP BY user_id HAVING arg_max(op, (source.lsn, record_partition, record_offset)) = 'd'
+)
+SELECT 'user_changes' AS table_name, record_partition, record_offset, op,
+       {_erased_user("before")}, {_erased_user("after")} FROM users
+UNION ALL
+SELECT 'payment_changes', record_partition, record_offset, op,
+       {_erased_payment("before")}, {_erased_payment("after")} FROM payments
+"""

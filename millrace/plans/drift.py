@@ -16,7 +16,8 @@ from millrace.monitoring.joint_drift import period_probabilities
 from millrace.monitoring.performance import ranking_quality
 from millrace.monitoring.reports import ReportStore
 from millrace.session import run_folder
-from millrace.sources.tables import NUMERIC_FEATURES, PREDICTIONS, TEXT_FEATURES
+from millrace.sources.tables import NUMERIC_FEATURES, TEXT_FEATURES
+from millrace.streaming.predictions import read_predictions
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def prediction_drift(
     threshold: float = drift.PREDICTION_THRESHOLD,
 ) -> DataFrame:
     """Alert on each model whose scores of the last day have drifted from the week before."""
-    scores = drift.stability_by_column(PREDICTIONS.read(spark, data_dir), Periods(as_of), ["score"])
+    scores = drift.stability_by_column(read_predictions(spark, data_dir), Periods(as_of), ["score"])
     judged = scores.drop("column_name").withColumn("alert", reaches("psi", threshold))
     return _reports(spark, report_dir, as_of).store_with_alerts("prediction_drift", judged)
 
@@ -72,7 +73,7 @@ def drift_history(
     threshold: float = drift.PREDICTION_THRESHOLD,
 ) -> DataFrame:
     """Backfill every scheduled run of the prediction drift check in one job."""
-    predictions = PREDICTIONS.read(spark, data_dir)
+    predictions = read_predictions(spark, data_dir)
     scores = drift.stability_history(predictions, "score", Periods(first_as_of), last_as_of, step_hours)
     return scores.withColumn("alert", reaches("psi", threshold))
 
@@ -81,14 +82,14 @@ def numeric_drift_distance(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, columns: Sequence[str] = (*NUMERIC_FEATURES, "score")
 ) -> DataFrame:
     """Measure the drift of numeric columns by two exact distances, which need no bins."""
-    return drift.distribution_distances(PREDICTIONS.read(spark, data_dir), Periods(as_of), columns)
+    return drift.distribution_distances(read_predictions(spark, data_dir), Periods(as_of), columns)
 
 
 def drift_classifier(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, as_of: datetime = AS_OF, folds: int = 5
 ) -> DataFrame:
     """Learn to tell the last day's rows from the week's; the area under the ROC curve is each model's drift score."""
-    rows = Periods(as_of).select(PREDICTIONS.read(spark, data_dir), NUMERIC_FEATURES + TEXT_FEATURES).distinct()
+    rows = Periods(as_of).select(read_predictions(spark, data_dir), NUMERIC_FEATURES + TEXT_FEATURES).distinct()
     reports = _reports(spark, report_dir, as_of)
     scored = reports.store("drift_probabilities", period_probabilities(rows, NUMERIC_FEATURES, TEXT_FEATURES, folds))
     labelled = scored.withColumn("label", F.col("is_current").cast("int"))
@@ -99,7 +100,7 @@ def drift_classifier(
 
 
 def _feature_scores(spark: SparkSession, data_dir: str, periods: Periods, threshold: float) -> DataFrame:
-    scores = drift.stability_by_column(PREDICTIONS.read(spark, data_dir), periods, NUMERIC_FEATURES, TEXT_FEATURES)
+    scores = drift.stability_by_column(read_predictions(spark, data_dir), periods, NUMERIC_FEATURES, TEXT_FEATURES)
     return scores.withColumn("drifted", reaches("psi", threshold))
 
 

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.features.recent_activity import RecentActivity
 from millrace.features.store import VALID_FROM, FeatureStore
 from millrace.features.training import train_classifier, with_probability
-from millrace.features.views import customer_features, payer_features
+from millrace.features.views import SERVING_ONLY, customer_features, payer_features
 from millrace.functions.times import moment
 from millrace.models import commerce
 from millrace.monitoring.performance import ranking_quality, with_labels
+from millrace.operators.changelog import CREATE, RECORD_KEY, SNAPSHOT
 from millrace.operators.frames import melt, stack_named
 from millrace.plans.commerce import stg_orders, stg_payments
+from millrace.plans.streams import BATCHES
 from millrace.session import run_concurrently, run_folder
-from millrace.sources.storage import write_table, write_text
+from millrace.sources.storage import cut_lineage, write_table, write_text
 from millrace.sources.tables import (
     GROUND_TRUTH,
     NUMERIC_FEATURES,
@@ -28,10 +32,10 @@ from millrace.sources.tables import (
     PREDICTIONS,
     RAW_CUSTOMERS,
     TEXT_FEATURES,
-    TOPIC_MESSAGES,
 )
-from millrace.streaming.runner import stream_table
-from millrace.streaming.validation import VALIDATED, read_routed, split_topics
+from millrace.streaming.live_table import LiveTable
+from millrace.streaming.runner import replayed_topics, topic_source
+from millrace.streaming.validation import VALIDATED, read_routed, split_topics, validate
 
 log = logging.getLogger(__name__)
 
@@ -56,15 +60,41 @@ def feature_store_load(spark: SparkSession, data_dir: str, store_dir: str | None
     return stack_named(dict(zip(views, run_concurrently(spark, push, views), strict=True)), "feature_view")
 
 
+def live_payment_features(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    short_hours: int = 1,
+    long_hours: int = 24,
+    batches: int = BATCHES,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep, for every payment of the validated stream, its payer's activity in the hour and the day before it."""
+    store_dir = store_dir or run_folder(spark, "feature-store")
+    messages = replayed_topics(spark, data_dir, batches, store_dir)(re.escape(PAYMENT_TOPIC))
+    folder = f"{store_dir}/live/recent_activity"
+    activity = RecentActivity(spark, folder, short_hours, long_hours)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Only a validated message has an envelope.
+        fields = "record_value.op", "record_value.after.*", "record_timestamp AS paid_ms", *RECORD_KEY
+        made = cut_lineage(batch.selectExpr(*fields), "validated").where(F.col("op").isin(CREATE, SNAPSHOT))
+        activity.apply(made.drop("op").withColumnRenamed("id", "payment_id"), batch_id)
+
+    return LiveTable(validate(messages, PAYMENT_ROW), folder, apply, activity.has, activity.read).catch_up(interval)
+
+
 def return_training_set(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Label each dated order with whether it was returned, beside its customer's features from the days before."""
+    """Label each order with whether it was returned, beside its customer's features from the days before.
+
+    An order without a date has null features.
+    """
     store = FeatureStore(spark, store_dir or run_folder(spark, "feature-store"))
     store.push(CUSTOMER_VIEW, _customer_history(spark, data_dir))
-    orders = stg_orders(spark, data_dir).where("order_date IS NOT NULL")
-    examples = orders.selectExpr(
+    examples = stg_orders(spark, data_dir).selectExpr(
         "order_id", "customer_id", "CAST(order_date AS TIMESTAMP_NTZ) AS ordered_at", "status = 'returned' AS returned"
     )
-    return store.training_set(CUSTOMER_VIEW, examples, "ordered_at")
+    return store.training_set(CUSTOMER_VIEW, examples, "ordered_at").drop(*SERVING_ONLY)
 
 
 def model_retrain(
@@ -111,5 +141,5 @@ def _customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payer_history(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The features of paying users, from the messages that pass validation on their way to ``folder``."""
-    split_topics(stream_table(spark, data_dir, TOPIC_MESSAGES), {PAYMENT_TOPIC: PAYMENT_ROW}, folder)
+    split_topics(topic_source(spark, data_dir), {PAYMENT_TOPIC: PAYMENT_ROW}, folder)
     return payer_features(read_routed(spark, folder, PAYMENT_TOPIC, PAYMENT_ROW).where(F.col("route") == VALIDATED))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -14,8 +15,8 @@ from millrace.monitoring import delivery
 from millrace.monitoring.delivery import ServiceLevel
 from millrace.operators import changelog, sketches
 from millrace.session import run_folder
-from millrace.sources.storage import read_table, replace_partitions, table_path, write_table
-from millrace.sources.tables import PAYMENT_CHANGES, TOPIC_MESSAGES, TOPIC_ROWS, USER_CHANGES
+from millrace.sources.storage import list_names, replace_partitions, set_aside, table_path, write_table
+from millrace.sources.tables import PAYMENT_CHANGES, TOPIC_MESSAGES, TOPIC_ROWS, USER_CHANGES, read_whole
 from millrace.streaming.validation import observed_fields
 
 log = logging.getLogger(__name__)
@@ -59,18 +60,19 @@ def sla_gated_publish(
 ) -> DataFrame:
     """Publish the days of the payment log that were delivered on time, and report those that are held.
 
-    A held day stays in the landing area, and whatever an earlier run published for it stays in the warehouse.
+    A held day stays in the landing area. If an earlier run published it, those rows leave the warehouse table and
+    are kept in ``withdrawn_payments`` beside it.
     """
     warehouse_dir = warehouse_dir or run_folder(spark, "warehouse")
-    landed = read_table(spark, data_dir, PAYMENT_CHANGES.name)
+    landed, path = read_whole(spark, data_dir, PAYMENT_CHANGES.name), table_path(warehouse_dir, "published_payments")
     verdicts = write_table(delivery.punctuality(landed, max_lag_ms, min_percent), warehouse_dir, "delivery_verdicts")
-    statuses = dict(verdicts.select("day", "status").collect())
-    if held := sorted(str(day) for day, status in statuses.items() if status == delivery.HELD):
-        log.warning("held back for late delivery: %s", ", ".join(held))
-    passed = [day for day, status in statuses.items() if status == delivery.PUBLISHED]
-    records = delivery.with_commit_day(landed).where(F.col("day").isin(passed)).distinct()
-    path = table_path(warehouse_dir, "published_payments")
-    stored = replace_partitions(records, path, "day", sort_by=changelog.RECORD_KEY)
+    held = sorted(day for (day,) in verdicts.where(F.col("status") == delivery.HELD).select("day").collect())
+    if held:
+        log.warning("held back for late delivery: %s", ", ".join(map(str, held)))
+    for partition in {f"day={day}" for day in held}.intersection(list_names(spark, path)):
+        set_aside(spark, f"{path}/{partition}", f"{warehouse_dir}/withdrawn_payments/withdrawn_ns={time.time_ns()}")
+    passed = delivery.with_commit_day(landed).where(~F.col("day").isin(held))
+    stored = replace_partitions(changelog.without_replays(passed, "day"), path, "day", sort_by=changelog.RECORD_KEY)
     counts = stored.groupBy("day").agg(F.count("*").alias("warehouse_rows"))
     return verdicts.join(counts, "day", "left").fillna(0, ["warehouse_rows"])
 

@@ -8,13 +8,14 @@ from millrace.monitoring import performance
 from millrace.monitoring.reports import ReportStore
 from millrace.session import run_folder
 from millrace.sources.tables import GROUND_TRUTH, PREDICTIONS
+from millrace.streaming.predictions import read_monitored
 
 
 def model_performance(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, threshold: float = performance.DROP_THRESHOLD
 ) -> DataFrame:
     """Store each model's daily accuracy and F1, and alert on the days when either drops."""
-    predictions, truth = PREDICTIONS.read(spark, data_dir), GROUND_TRUTH.read(spark, data_dir)
+    predictions, truth = read_monitored(spark, data_dir)
     days = performance.daily_performance(predictions, truth, threshold)
     return ReportStore(report_dir or run_folder(spark, "reports")).store_with_alerts("model_performance", days)
 
@@ -22,8 +23,9 @@ def model_performance(
 def model_version_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare model versions by how well their scores rank the outcomes and how close they come to them."""
     version = ["model_name", "model_version"]
-    scores = PREDICTIONS.read(spark, data_dir).select("prediction_id", *version, "score")
-    labelled = performance.with_labels(scores, GROUND_TRUTH.read(spark, data_dir))
+    predictions, truth = read_monitored(spark, data_dir)
+    scores = predictions.select("prediction_id", *version, "score")
+    labelled = performance.with_labels(scores, truth)
     return performance.ranking_quality(labelled, version, "score", like=scores)
 
 

@@ -9,24 +9,16 @@ from millrace.models.build import Build, build_models
 from millrace.models.payments import LATEST_PAYMENTS, USER_PAYMENTS
 from millrace.session import run_folder
 from millrace.sources.catalog import Warehouse
-from millrace.sources.storage import read_table
-from millrace.sources.tables import (
-    PAYMENT_CHANGES,
-    PAYMENT_TOPIC,
-    TOPIC_MESSAGES,
-    TOPIC_ROWS,
-    USER_CHANGES,
-    USER_TOPIC,
-)
-from millrace.streaming.landing import land_topics, read_landed
-from millrace.streaming.runner import stream_table
+from millrace.sources.tables import PAYMENT_CHANGES, TOPIC_ROWS, USER_CHANGES, read_whole
+from millrace.streaming.landing import land_topics
+from millrace.streaming.runner import topic_source
 
 
 def latest_payments_per_user(
     spark: SparkSession, data_dir: str, export_dir: str | None = None, log_name: str = PAYMENT_CHANGES.name
 ) -> DataFrame:
     """Export each user's three newest payment records, with all their columns. ``log_name`` may be a glob."""
-    sources = {"payment_log": read_table(spark, data_dir, log_name)}
+    sources = {"payment_log": read_whole(spark, data_dir, log_name)}
     build = build_models([[LATEST_PAYMENTS]], sources, Warehouse.at(spark, export_dir, "exports"))
     return build.models[LATEST_PAYMENTS.name].selectExpr(
         payments.PAYER,
@@ -57,9 +49,9 @@ def topic_to_customer_report(spark: SparkSession, data_dir: str, target_dir: str
     """Land both topics, build, test and export the payment models, and total the export per customer name."""
     target_dir = target_dir or run_folder(spark, "customer-report")
     landing_dir = f"{target_dir}/landing"
-    land_topics(stream_table(spark, data_dir, TOPIC_MESSAGES), TOPIC_ROWS, landing_dir)
-    logs = {topic: read_landed(spark, landing_dir, topic, row) for topic, row in TOPIC_ROWS.items()}
-    build = _build(spark, logs[USER_TOPIC], logs[PAYMENT_TOPIC], f"{target_dir}/export")
+    land_topics(topic_source(spark, data_dir), TOPIC_ROWS, landing_dir)
+    logs = (table.read(spark, landing_dir) for table in (USER_CHANGES, PAYMENT_CHANGES))
+    build = _build(spark, *logs, f"{target_dir}/export")
     return payments.customer_totals(build.models[USER_PAYMENTS.name])
 
 
@@ -90,7 +82,7 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_from_logs(spark: SparkSession, data_dir: str, export_dir: str | None) -> Build:
-    payment_log = read_table(spark, data_dir, PAYMENT_CHANGES.name)
+    payment_log = read_whole(spark, data_dir, PAYMENT_CHANGES.name)
     return _build(spark, USER_CHANGES.read(spark, data_dir), payment_log, export_dir)
 
 

@@ -1,13 +1,13 @@
 """Jobs that test and check tables.
 
 The sweeps take a folder, ``catalog:<database>`` or a JDBC URL as ``data_dir``; with an empty list of tables they
-check all that they find there.
+check all that they find there. A database's user and password go into ``properties``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import combinations
 
@@ -34,6 +34,7 @@ from millrace.sources.tables import (
     SHOP_TABLES,
     TEXT_FEATURES,
     USER_CHANGES,
+    read_whole,
 )
 
 log = logging.getLogger(__name__)
@@ -99,7 +100,7 @@ def empty_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = SHO
 
 def check_suite(spark: SparkSession, data_dir: str, suite: Sequence[Check] | None = None) -> DataFrame:
     """Run a suite of checks, by default those below, on the envelopes of payments that have a new image."""
-    suite = suite or [
+    standard = [
         checks.exists("after.amount", name="amount_exists"),
         checks.exists("after.currency", name="currency_exists"),
         checks.completeness("after.user_id", name="user_complete"),
@@ -107,8 +108,8 @@ def check_suite(spark: SparkSession, data_dir: str, suite: Sequence[Check] | Non
         checks.matches("after.id", "[0-9a-f]{32}", name="id_pattern"),
         checks.custom("amount_mean", F.avg("after.amount"), *VALUE_RANGE),
     ]
-    envelopes = read_table(spark, data_dir, PAYMENT_CHANGES.name).select("record_value.*").where("after IS NOT NULL")
-    return checks.run_checks(envelopes, suite).select("check_name", "metric", "status")
+    envelopes = read_whole(spark, data_dir, PAYMENT_CHANGES.name).select("record_value.*").where("after IS NOT NULL")
+    return checks.run_checks(envelopes, standard if suite is None else suite).select("check_name", "metric", "status")
 
 
 def check_completeness(spark: SparkSession, data_dir: str, table: str = "predictions") -> DataFrame:
@@ -186,10 +187,14 @@ def check_correlation(
 
 
 def check_all_tables(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, tables: Sequence[str] = EXPECTED_EXTRACTS
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    tables: Sequence[str] = EXPECTED_EXTRACTS,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the standard suite on each table, go on past any that cannot be read, and add the results to the history."""
-    found = sweeps.check_tables(open_database(spark, data_dir), tables)
+    found = sweeps.check_tables(open_database(spark, data_dir, properties), tables)
     stored = _store(spark, results_dir).append(results.PER_CHECK, results.stamped(found).coalesce(1))
     return stored.select("table_name", "column_name", "check_name", "metric", "status", "message")
 
@@ -202,9 +207,10 @@ def expectation_sweep(
     low: float = VALUE_RANGE[0],
     high: float = VALUE_RANGE[1],
     pattern: str = LOWER_CASE_WORD,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Validate that every column exists, is filled, lies in range and matches a pattern; log each table's verdict."""
-    database = _tables(spark, data_dir, tables)
+    database = _tables(spark, data_dir, tables, properties)
     found = {name: sweeps.expectations(rows, low, high, pattern) for name, rows in database.items()}
     stored = write_table(stack_named(found, "table_name"), report_dir or run_folder(spark, "reports"), "expectations")
     for table in sweeps.table_verdicts(stored).collect():
@@ -218,9 +224,11 @@ def completeness_sweep(
     data_dir: str,
     results_dir: str | None = None,
     tables: Sequence[str] = (*SHOP_NAMES, "member_sheet", "predictions", "ground_truth"),
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Require every column to be free of nulls, and append one JSON document per table in a single commit."""
-    found = {name: sweeps.completeness_summary(rows) for name, rows in _tables(spark, data_dir, tables).items()}
+    database = _tables(spark, data_dir, tables, properties)
+    found = {name: sweeps.completeness_summary(rows) for name, rows in database.items()}
     run = stack_named(found, "table_name").withColumn("run_ts", moment(datetime.now(UTC)))
     return _store(spark, results_dir).append(results.COMPLETENESS, run).drop("run_ts")
 
@@ -229,8 +237,10 @@ def _check_columns(rows: DataFrame, check: Callable[[str], Check]) -> DataFrame:
     return checks.run_checks(rows, [check(name) for name in rows.columns]).select("column_name", "metric", "status")
 
 
-def _tables(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    return read_tables(open_database(spark, location), names)
+def _tables(
+    spark: SparkSession, location: str, names: Sequence[str], properties: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    return read_tables(open_database(spark, location, properties), names)
 
 
 def _store(spark: SparkSession, results_dir: str | None) -> results.ResultStore:

@@ -1,18 +1,17 @@
 """Streaming jobs. Each catches up with its input and returns its output; run again, it resumes.
 
-The jobs that read topics also take ``kafka://<servers>`` as ``data_dir``.
+Given an ``interval`` such as "1 minute", a job instead keeps running until it is stopped. The jobs that read topics
+also take ``kafka://<servers>`` as ``data_dir``, and ``topics`` maps each topic to the columns of its rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql_text import whole
 from millrace.operators.changelog import RECORD_KEY, image_field
 from millrace.operators.frames import stack_named
 from millrace.session import run_folder
@@ -23,23 +22,19 @@ from millrace.sources.tables import (
     BROKER_RECORDS,
     GROUND_TRUTH,
     PAYMENT_ROW,
-    PAYMENT_TOPIC,
     PREDICTIONS,
     RAW_ORDERS,
     RAW_PAYMENTS,
-    TOPIC_MESSAGES,
     TOPIC_ROWS,
-    USER_TOPIC,
 )
 from millrace.streaming import changes, orders, predictions
 from millrace.streaming.landing import land_topics, parse_envelopes, read_landed
 from millrace.streaming.live_table import LiveTable
-from millrace.streaming.runner import replay_table, stream_table
+from millrace.streaming.runner import replay_table, replayed_topics, topic_source
+from millrace.streaming.schema_mirror import SchemaMirror
 from millrace.streaming.validation import read_routed, split_topics
 
 BATCHES = 3
-BROKER_SCHEME = "kafka://"
-CHANGE_TOPICS = "|".join(map(re.escape, TOPIC_ROWS))
 
 
 def change_events(
@@ -50,141 +45,191 @@ def change_events(
     schemas: Sequence[str] = ("public",),
     tables: Sequence[str] = ("payment",),
     row: str = PAYMENT_ROW,
+    interval: str | None = None,
 ) -> DataFrame:
     """Stream the typed events of the included tables, which share a ``row`` type, to a folder of flat rows."""
-    pattern = broker.topic_pattern(prefix, schemas, tables)
-    events = parse_envelopes(_messages(spark, data_dir, pattern), row)
+    events = parse_envelopes(topic_source(spark, data_dir)(broker.topic_pattern(prefix, schemas, tables)), row)
     fields = (image_field(name).alias(name) for name in StructType.fromDDL(row).names)
     flat = events.select("topic", *RECORD_KEY, "record_value.op", "record_value.source.lsn", *fields)
-    return LiveTable.appending(flat, target_dir or run_folder(spark, "change-events")).catch_up()
+    return LiveTable.appending(flat, target_dir or run_folder(spark, "change-events")).catch_up(interval)
 
 
 def stream_landing(
-    spark: SparkSession, data_dir: str, topics: Sequence[str] = tuple(TOPIC_ROWS), target_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topics: Mapping[str, str] = TOPIC_ROWS,
+    target_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Land change topics as typed Parquet logs, and list what has landed."""
+    """Land change topics as typed Parquet logs, which the batch jobs read, and list what has landed."""
     target_dir = target_dir or run_folder(spark, "landing")
-    topic_rows = {topic: TOPIC_ROWS[topic] for topic in topics}
-    land_topics(_messages(spark, data_dir), topic_rows, target_dir)
+    land_topics(topic_source(spark, data_dir), topics, target_dir, interval)
     return landed_records(spark, target_dir, topics)
 
 
 def registry_landing(
     spark: SparkSession,
     data_dir: str,
-    registry: str,
+    registry: str | None = None,
+    topics: Mapping[str, str] = TOPIC_ROWS,
     target_dir: str | None = None,
-    use_connector: bool = False,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Land Avro change topics from ``kafka://<servers>`` or a folder with a dump, using a registry's schemas."""
-    if data_dir.startswith(BROKER_SCHEME):
-        framed = broker.read_topics(spark, data_dir.removeprefix(BROKER_SCHEME), CHANGE_TOPICS)
-    else:
-        framed = broker.as_messages(stream_table(spark, data_dir, BROKER_RECORDS))
+    """Land Avro change topics, decoding each message with the schema version that a registry holds for it.
+
+    ``registry`` is its URL or a folder with ``registry_schemas``, by default ``data_dir``. It is read once, so a
+    running job must be restarted before producers use a new version.
+    """
     target_dir = target_dir or run_folder(spark, "landing")
-    messages = broker.unframe(framed, broker.registered_schemas(spark, registry), use_connector)
-    land_topics(messages, TOPIC_ROWS, target_dir)
-    return landed_records(spark, target_dir)
+    framed = topic_source(spark, data_dir, BROKER_RECORDS)
+    schemas = broker.registered_schemas(spark, registry or data_dir)
+    land_topics(lambda pattern: broker.unframe(framed(pattern), schemas), topics, target_dir, interval)
+    return landed_records(spark, target_dir, topics)
+
 
+def landed_records(spark: SparkSession, data_dir: str, topics: Mapping[str, str] = TOPIC_ROWS) -> DataFrame:
+    """List the main fields of every record in a landing folder; one that a topic's rows lack is null."""
 
-def landed_records(spark: SparkSession, data_dir: str, topics: Sequence[str] = tuple(TOPIC_ROWS)) -> DataFrame:
-    """List the main fields of every record in a landing folder."""
-    listings = {
-        topic: read_landed(spark, data_dir, topic, TOPIC_ROWS[topic]).selectExpr(
-            "record_partition",
-            "record_offset",
+    def listing(topic: str, row: str) -> DataFrame:
+        def field(image: str, name: str, kind: str) -> str:
+            value = f"record_value.{image}.{name}" if name in StructType.fromDDL(row).names else "NULL"
+            return f"try_cast({value} AS {kind})"
+
+        return read_landed(spark, data_dir, topic, row).selectExpr(
+            *RECORD_KEY,
             "record_timestamp",
             "record_value IS NOT NULL AS has_envelope",
             "record_value.op",
             "record_value.source.lsn",
-            "record_value.before.id AS before_id",
-            "record_value.after.id AS after_id",
-            "record_value.after.name" if topic == USER_TOPIC else "string(NULL) AS name",
-            "record_value.after.amount" if topic == PAYMENT_TOPIC else "int(NULL) AS amount",
+            f"{field('before', 'id', 'string')} AS before_id",
+            f"{field('after', 'id', 'string')} AS after_id",
+            f"{field('after', 'name', 'string')} AS name",
+            f"{field('after', 'amount', 'int')} AS amount",
         )
-        for topic in topics
-    }
-    return stack_named(listings, "topic")
+
+    return stack_named({topic: listing(topic, row) for topic, row in topics.items()}, "topic")
 
 
-def contract_split(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def contract_split(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    topics: Mapping[str, str] = TOPIC_ROWS,
+    interval: str | None = None,
+) -> DataFrame:
     """Send each change message to the validated or the dead-letter output, and list where it went and why."""
     target_dir = target_dir or run_folder(spark, "routed")
-    split_topics(_messages(spark, data_dir), TOPIC_ROWS, target_dir)
+    split_topics(topic_source(spark, data_dir), topics, target_dir, interval)
     columns = ("record_partition", "record_offset", "route", "reason")
-    routed = {topic: read_routed(spark, target_dir, topic, row).select(*columns) for topic, row in TOPIC_ROWS.items()}
+    routed = {topic: read_routed(spark, target_dir, topic, row).select(*columns) for topic, row in topics.items()}
     return stack_named(routed, "topic")
 
 
+def schema_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = "public",
+    target_dir: str | None = None,
+    prefix: str = "cdc",
+    batches: int = BATCHES,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a copy of every table of a database schema, adding tables and columns as they appear; list all cells."""
+    target_dir, start = target_dir or run_folder(spark, "schema-mirror"), f"{prefix}.{schema}."
+    messages = replayed_topics(spark, data_dir, batches, target_dir)(f"(?s){re.escape(start)}.*")
+    return SchemaMirror(spark, f"{target_dir}/tables").follow(messages, start).catch_up(interval)
+
+
 def merged_payments(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a copy of the payment table current by merging inserts, updates and deletes into it."""
     target_dir = target_dir or run_folder(spark, "payment-mirror")
     log = replay_table(spark, data_dir, BRIEF_PAYMENT_CHANGES, batches, target_dir)
-    return changes.mirror(log, f"{target_dir}/payments").catch_up()
+    return changes.mirror(log, f"{target_dir}/payments").catch_up(interval)
 
 
 def stream_replay_removal(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Pass each payment change on once, however often and however late it is sent again."""
     target_dir = target_dir or run_folder(spark, "first-deliveries")
     log = replay_table(spark, data_dir, BRIEF_PAYMENT_CHANGES, batches, target_dir)
     fields = {"id": "payment_id", "user_id": "user_id", "amount": "amount"}
-    return changes.first_deliveries(log, f"{target_dir}/first_deliveries", fields).catch_up()
+    return changes.first_deliveries(log, f"{target_dir}/first_deliveries", fields).catch_up(interval)
 
 
 def stream_latest_payments(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's three newest payment records current without rereading the log."""
     target_dir = target_dir or run_folder(spark, "latest-payments")
     log = replay_table(spark, data_dir, BRIEF_PAYMENT_CHANGES, batches, target_dir)
-    return changes.latest_payments(log, f"{target_dir}/latest_payments").catch_up()
+    return changes.latest_payments(log, f"{target_dir}/latest_payments").catch_up(interval)
 
 
 def stream_user_totals(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's name, payment count and total current from both change streams."""
     target_dir = target_dir or run_folder(spark, "user-totals")
     tables = (BRIEF_USER_CHANGES, BRIEF_PAYMENT_CHANGES)
     logs = (replay_table(spark, data_dir, table, batches, target_dir) for table in tables)
-    return changes.user_totals(*logs, f"{target_dir}/user_totals").catch_up()
+    return changes.user_totals(*logs, f"{target_dir}/user_totals").catch_up(interval)
 
 
 def orders_mart_incremental(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the order mart current from new orders and from payments that come early or late."""
     target_dir = target_dir or run_folder(spark, "orders-mart")
     streams = (replay_table(spark, data_dir, table, batches, target_dir) for table in (RAW_ORDERS, RAW_PAYMENTS))
-    return orders.orders_mart(*streams, f"{target_dir}/orders_mart").catch_up()
+    return orders.orders_mart(*streams, f"{target_dir}/orders_mart").catch_up(interval)
 
 
 def prediction_collect(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Collect predictions and their late or corrected labels in one monitoring table."""
     target_dir = target_dir or run_folder(spark, "monitoring")
     streams = (replay_table(spark, data_dir, table, batches, target_dir) for table in (PREDICTIONS, GROUND_TRUTH))
-    collected = predictions.monitoring_table(*streams, f"{target_dir}/labelled_predictions").catch_up()
+    table = predictions.monitoring_table(*streams, f"{target_dir}/{predictions.MONITORING_TABLE}")
+    collected = table.catch_up(interval)
     return collected.select("prediction_id", "model_name", "ts", "score", "prediction", "label", "labeled_at")
 
 
 def stream_quality_metrics(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Count missing features and invalid scores in the prediction stream, per model and hour."""
     target_dir = target_dir or run_folder(spark, "hourly-quality")
     stream = replay_table(spark, data_dir, PREDICTIONS, batches, target_dir)
-    return predictions.hourly_quality(stream, f"{target_dir}/hourly_quality").catch_up()
-
-
-def _messages(spark: SparkSession, source: str, pattern: str = CHANGE_TOPICS) -> DataFrame:
-    """The text messages of the matching topics, from a broker or from a folder's ``topic_messages``."""
-    if source.startswith(BROKER_SCHEME):
-        records = broker.read_topics(spark, source.removeprefix(BROKER_SCHEME), pattern)
-        return records.withColumn("record_value", F.expr("make_valid_utf8(string(record_value))"))
-    return stream_table(spark, source, TOPIC_MESSAGES).where(F.col("topic").rlike(whole(pattern)))
+    return predictions.hourly_quality(stream, f"{target_dir}/hourly_quality").catch_up(interval)

@@ -111,3 +111,18 @@ SELECT model_name, date_trunc('hour', ts) AS hour_start, count(*) AS predictions
 FROM (SELECT DISTINCT * FROM predictions)
 GROUP BY ALL
 """
+
+MIRRORED_CELLS = f"""
+WITH changes AS (
+    SELECT *, topic[12:] AS table_name, {json_text("op")} AS op, {json_integer("source.lsn", "BIGINT")} AS lsn,
+           IF(op = 'd', {json_text("before.id")}, {json_text("after.id")}) AS row_id
+    FROM (SELECT *, CASE WHEN json_valid(record_value) THEN record_value::JSON END AS body FROM topic_messages)
+    WHERE starts_with(topic, 'cdc.public.')
+), winners AS (
+    FROM changes WHERE op IN ('c', 'u', 'd', 'r') AND row_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, row_id ORDER BY lsn DESC NULLS LAST, record_partition DESC, record_offset DESC) = 1
+)
+SELECT table_name, row_id, entry.key AS column_name, entry.value ->> '$' AS cell
+FROM winners, json_each(body, '$.after') entry WHERE op != 'd' AND entry.type != 'NULL'
+"""

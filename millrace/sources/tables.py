@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.storage import table_path
+from millrace.sources.storage import BATCH_COLUMN, exists, table_path
 
 # The rows of the two captured database tables, and the origin of a change as the connector reports it.
 USER_ROW = "id string, name string, email string, address string"
@@ -23,6 +23,21 @@ TRANSACTION_FIELDS = "id string, total_order bigint, data_collection_order bigin
 USER_TOPIC = "cdc.public.user"
 PAYMENT_TOPIC = "cdc.public.payment"
 TOPIC_ROWS = {USER_TOPIC: USER_ROW, PAYMENT_TOPIC: PAYMENT_ROW}
+STORED_CHECK_RESULTS = "quality_check_results"
+
+# The names under which earlier jobs write the standard tables.
+WRITTEN_AS = {"user_changes": USER_TOPIC, "payment_changes": PAYMENT_TOPIC, "check_results": STORED_CHECK_RESULTS}
+
+
+def locate(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table: under its own name or, failing that, under the one that the job making it uses."""
+    own, written = table_path(folder, name), table_path(folder, WRITTEN_AS.get(name, name))
+    return written if written != own and exists(spark, written) and not exists(spark, own) else own
+
+
+def read_whole(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the table that ``locate`` finds with all the columns in its files. ``name`` may be a glob."""
+    return spark.read.parquet(locate(spark, folder, name))
 
 
 def envelope_fields(row: str, brief: bool = False) -> str:
@@ -49,9 +64,13 @@ class Table:
     name: str
     schema: str
 
+    def path(self, spark: SparkSession, folder: str) -> str:
+        """Where the table lies."""
+        return locate(spark, folder, self.name)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table with its declared schema."""
-        return spark.read.schema(self.schema).parquet(table_path(folder, self.name))
+        return spark.read.schema(self.schema).parquet(self.path(spark, folder)).drop(BATCH_COLUMN)
 
 
 USER_CHANGES = Table("user_changes", change_log_schema(USER_ROW))
@@ -63,10 +82,9 @@ TOPIC_MESSAGES = Table(
     "record_offset bigint, record_partition int, topic string, record_timestamp bigint, "
     "record_key string, record_value string",
 )
-# A dump of a broker's records, in the layout of Spark's Kafka source.
-BROKER_RECORDS = Table(
-    "broker_records", "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-)
+# Messages in their binary wire format, and the listing of the schema registry that goes with them.
+BROKER_RECORDS = Table("broker_records", TOPIC_MESSAGES.schema.replace("record_value string", "record_value binary"))
+REGISTRY_SCHEMAS = Table("registry_schemas", "schema_id bigint, subject string, version int, schema_text string")
 
 RAW_CUSTOMERS = Table("raw_customers", "id bigint, first_name string, last_name string")
 RAW_ORDERS = Table("raw_orders", "id bigint, user_id bigint, order_date date, status string")

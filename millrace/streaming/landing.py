@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Mapping
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.json_values import with_typed_object
 from millrace.sources.storage import table_path
 from millrace.sources.tables import Table, change_log_schema, envelope_fields
-from millrace.streaming.runner import await_all, start
+from millrace.streaming.runner import Subscribe, await_all, start
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def parse_envelopes(messages: DataFrame, row: str) -> DataFrame:
 
 
 def land_topics(
-    messages: DataFrame, topic_rows: Mapping[str, str], folder: str, interval: str | None = None
+    source: Subscribe, topic_rows: Mapping[str, str], folder: str, interval: str | None = None
 ) -> Counter[str]:
     """Append every message of each topic to ``<folder>/<topic>.parquet``, exactly once across restarts.
 
@@ -48,13 +49,13 @@ def land_topics(
 
     queries = []
     for topic, row in topic_rows.items():
-        sent = messages.where(F.col("topic") == topic).withColumn("_had_value", F.isnotnull("record_value"))
+        sent = source(re.escape(topic)).withColumn("_had_value", F.isnotnull("record_value"))
         records = parse_envelopes(sent, row).observe(
             topic, F.expr("count(*) AS landed"), F.expr("count_if(_had_value AND record_value IS NULL) AS unreadable")
         )
         path = table_path(folder, topic)
         writer = records.select(*LOG_COLUMNS).writeStream.format("parquet").options(path=path, compression="none")
-        queries.append(start(messages.sparkSession, writer, path, interval))
+        queries.append(start(sent.sparkSession, writer, path, interval))
     await_all(*queries, on_batch=tally)
     return unreadable
 

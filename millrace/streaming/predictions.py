@@ -6,16 +6,18 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import is_missing
 from millrace.functions.times import start_of_hour
 from millrace.monitoring.performance import label_reports
-from millrace.operators.frames import stack
-from millrace.sources.tables import NUMERIC_FEATURES, TEXT_FEATURES
+from millrace.operators.frames import local_frame, stack
+from millrace.sources.storage import exists
+from millrace.sources.tables import GROUND_TRUTH, NUMERIC_FEATURES, PREDICTIONS, TEXT_FEATURES
 from millrace.streaming.live_table import LiveTable, first_sightings
 
+MONITORING_TABLE = "labelled_predictions"
 _HOURLY_SUMS = ("predictions", "incomplete", "bad_scores", "score_sum")
 
 
@@ -24,19 +26,38 @@ def monitoring_table(predictions: DataFrame, ground_truth: DataFrame, folder: st
 
     A label is kept even before its prediction has come, and shows once that has.
     """
+    return LiveTable.merging(_events(predictions, ground_truth), folder, _latest, _labelled)
+
+
+def read_monitored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's predictions and ground truth: from its monitoring table if it has one, else from the plain tables."""
+    if not exists(spark, f"{folder}/{MONITORING_TABLE}"):
+        return PREDICTIONS.read(spark, folder), GROUND_TRUTH.read(spark, folder)
+    rows = read_predictions(spark, folder)
+    return rows.drop("label", "labeled_at"), rows.select("prediction_id", "label", "labeled_at")
+
+
+def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's monitoring table if it has one, else its plain table of predictions."""
+    if not exists(spark, f"{folder}/{MONITORING_TABLE}"):
+        return PREDICTIONS.read(spark, folder)
+    nothing_new = (local_frame(spark, [], table.schema) for table in (PREDICTIONS, GROUND_TRUTH))
+    return monitoring_table(*nothing_new, f"{folder}/{MONITORING_TABLE}").read()
+
+
+def _events(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame:
     details = F.struct(*(name for name in predictions.columns if name != "prediction_id"))
-    events = stack([predictions.select("prediction_id", details.alias("details")), label_reports(ground_truth)])
+    return stack([predictions.select("prediction_id", details.alias("details")), label_reports(ground_truth)])
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("prediction_id").agg(
-            F.first("details", ignorenulls=True).alias("details"), F.max("report").alias("report")
-        )
 
-    def present(stored: DataFrame) -> DataFrame:
-        known = stored.where("details IS NOT NULL")
-        return known.select("prediction_id", "details.*", "report.label", "report.labeled_at")
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("prediction_id").agg(
+        F.first("details", ignorenulls=True).alias("details"), F.max("report").alias("report")
+    )
+
 
-    return LiveTable.merging(events, folder, latest, present)
+def _labelled(stored: DataFrame) -> DataFrame:
+    return stored.where("details IS NOT NULL").select("prediction_id", "details.*", "report.label", "report.labeled_at")
 
 
 def hourly_quality(

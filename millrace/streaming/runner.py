@@ -6,14 +6,21 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from millrace.functions.sql_text import whole
 from millrace.operators.frames import leaves_cores_idle
 from millrace.session import is_local, session_settings
-from millrace.sources.storage import exists, is_file, publish, table_path
-from millrace.sources.tables import Table
+from millrace.sources import broker
+from millrace.sources.storage import exists, is_file, publish
+from millrace.sources.tables import TOPIC_MESSAGES, Table
 
+# Gives the stream of the messages whose topic matches a pattern.
+Subscribe = Callable[[str], DataFrame]
+
+BROKER_SCHEME = "kafka://"
 MAX_FILES_PER_BATCH = 10_000
 MIN_PIECE_ROWS = 25_000
 POLL_SECONDS = 5
@@ -59,9 +66,30 @@ def await_all(*queries: StreamingQuery, on_batch: Callable[[StreamingQueryProgre
             query.stop()
 
 
+def topic_source(spark: SparkSession, location: str, table: Table = TOPIC_MESSAGES) -> Subscribe:
+    """The topics of ``kafka://<servers>``, or of a folder's ``table`` of messages, in that table's columns."""
+
+    def subscribe(pattern: str) -> DataFrame:
+        if not location.startswith(BROKER_SCHEME):
+            return stream_table(spark, location, table).where(F.col("topic").rlike(whole(pattern)))
+        records = broker.read_topics(spark, location.removeprefix(BROKER_SCHEME), pattern)
+        as_text = records.withColumn("record_value", F.expr("make_valid_utf8(string(record_value))"))
+        return as_text if table is TOPIC_MESSAGES else records
+
+    return subscribe
+
+
+def replayed_topics(spark: SparkSession, location: str, batches: int, work_dir: str) -> Subscribe:
+    """``topic_source``, except that a folder's messages come in several batches, as from ``replay_table``."""
+    if location.startswith(BROKER_SCHEME):
+        return topic_source(spark, location)
+    messages = replay_table(spark, location, TOPIC_MESSAGES, batches, work_dir)
+    return lambda pattern: messages.where(F.col("topic").rlike(whole(pattern)))
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Stream a stored table where it lies, dealt out to all cores if it is small. Added files are picked up."""
-    stream = _file_stream(spark, table_path(folder, table.name), table.schema, MAX_FILES_PER_BATCH)
+    stream = _file_stream(spark, table.path(spark, folder), table.schema, MAX_FILES_PER_BATCH)
     if leaves_cores_idle(table.read(spark, folder)):
         return stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
@@ -73,7 +101,7 @@ def replay_table(spark: SparkSession, folder: str, table: Table, batches: int, w
     A folder of files is read where it lies. A batch cannot be less than a file, so a single file is first cut into
     pieces under ``work_dir``, which a restart finds and reuses.
     """
-    path = table_path(folder, table.name)
+    path = table.path(spark, folder)
     if batches > 1 and is_file(spark, path):
         path = f"{work_dir}/pieces/{table.name}"
         if not exists(spark, path):

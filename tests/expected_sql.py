@@ -130,6 +130,9 @@ EXPECTED_SQL = {
     model_quality.model_performance: model_quality_sql.MODEL_PERFORMANCE,
     model_quality.model_version_quality: model_quality_sql.MODEL_VERSION_QUALITY,
     model_quality.label_coverage: model_quality_sql.LABEL_COVERAGE,
+    change_logs.deleted_user_erasure: change_logs_sql.ERASED_LOGS,
+    streams.schema_mirror: streams_sql.MIRRORED_CELLS,
+    features.live_payment_features: features_sql.RECENT_ACTIVITY,
     features.return_training_set: features_sql.RETURN_TRAINING_SET,
 }
 

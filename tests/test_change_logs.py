@@ -102,3 +102,13 @@ def test_a_held_day_is_published_once_the_service_level_allows(spark, tiny_dir,
     assert {(day.status, day.warehouse_rows) for day in run(max_lag_ms=-(10**12))} == {("held", 0)}
     for _ in range(2):
         assert all(day.status == "published" and day.warehouse_rows == day.records for day in run(min_percent=0))
+
+
+def test_a_published_day_that_turns_held_leaves_the_warehouse(spark, frame, tmp_path):
+    punctual = change(1, "c", payment("p", "ann", 1))
+    late = (2, 0, 10**6, *punctual[3:])
+    for log, expected in (([punctual], ("published", 1, 1)), ([punctual, late], ("held", 2, 0))):
+        write_table(frame(log, PAYMENT_CHANGES.schema), str(tmp_path), PAYMENT_CHANGES.name)
+        days = log_audits.sla_gated_publish(spark, str(tmp_path), f"{tmp_path}/warehouse")
+        assert rows_of(days, "status", "records", "warehouse_rows") == [expected]
+    assert spark.read.parquet(f"{tmp_path}/warehouse/withdrawn_payments").count() == 1

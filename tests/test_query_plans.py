@@ -6,8 +6,9 @@ import re
 
 import pytest
 
+from millrace.operators.changelog import without_replays
 from millrace.plans import change_logs, drift, log_audits, payments, profiles, quality, sheets, uploads
-from millrace.sources.tables import PAYMENT_ROW, TOPIC_MESSAGES
+from millrace.sources.tables import PAYMENT_CHANGES, PAYMENT_ROW, TOPIC_MESSAGES
 from millrace.streaming.landing import parse_envelopes
 from millrace.streaming.validation import validate
 from tests.support import plan_of
@@ -60,3 +61,8 @@ def test_all_columns_share_their_scans_without_python_or_pairing_rows(spark, tin
     plan = plan_of(job(spark, tiny_dir))
     assert plan.count("ReadSchema") == scans
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
+
+
+def test_replays_are_dropped_in_the_one_shuffle_that_clusters_the_days(spark, tiny_dir):
+    log = PAYMENT_CHANGES.read(spark, tiny_dir).selectExpr("*", "record_timestamp div 86400000 AS day")
+    assert shuffles(plan_of(without_replays(log, "day").sortWithinPartitions("day"))) == 1

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from millrace.plans import streams, transfers
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import run_folder
-from millrace.sources import broker
+from millrace.sources import broker, merge_table
 from millrace.sources.append_table import AppendError, AppendTable
 from millrace.sources.catalog import TABLE, Warehouse, export_relations
 from millrace.sources.databases import open_database
 from millrace.sources.exchange import Dataset, copy_table
 from millrace.sources.jdbc import JdbcDatabase
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import publish, write_table, write_text
-from millrace.sources.tables import BROKER_RECORDS, PAYMENT_TOPIC, RAW_ORDERS
+from millrace.sources.storage import publish, write_table
+from millrace.sources.tables import BROKER_RECORDS, PAYMENT_ROW, PAYMENT_TOPIC, RAW_ORDERS, REGISTRY_SCHEMAS, Table
 from millrace.streaming.runner import stream_table
-from tests.support import rows_of
+from tests.support import duck, rows_of
 
 
 def failing_rows(spark):
@@ -174,10 +174,11 @@ def test_json_topics_can_come_from_a_broker(spark, frame, tmp_path, monkeypatch)
     # Values made up for the test: an event, bytes that are not UTF-8, and a tombstone.
     values = [b'{"op": "c"}', b"\xff\xfe", None]
     records = [(None, value, PAYMENT_TOPIC, 0, offset, datetime.now(UTC)) for offset, value in enumerate(values)]
-    write_table(frame(records, BROKER_RECORDS.schema), str(tmp_path), BROKER_RECORDS.name)
-    dump = broker.as_messages(stream_table(spark, str(tmp_path), BROKER_RECORDS))
-    monkeypatch.setattr(broker, "read_topics", lambda spark, servers, pattern: dump)
-    landed = streams.stream_landing(spark, "kafka://broker.example:9092", [PAYMENT_TOPIC])
+    table = Table("dump", "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    write_table(frame(records, table.schema), str(tmp_path), table.name)
+    dump = {re.escape(PAYMENT_TOPIC): broker.as_messages(stream_table(spark, str(tmp_path), table))}
+    monkeypatch.setattr(broker, "read_topics", lambda spark, servers, pattern: dump[pattern])
+    landed = streams.stream_landing(spark, "kafka://broker.example:9092", {PAYMENT_TOPIC: PAYMENT_ROW})
     assert rows_of(landed, "record_offset", "op") == [(0, "c"), (1, None), (2, None)]
 
 
@@ -188,20 +189,70 @@ def test_framed_avro_is_decoded_with_the_version_that_wrote_it(spark, frame, tmp
         parts = [("before", ["null", row]), ("after", ["null", "shop.Row"]), ("op", {"type": "string"})]
         return json.dumps({"type": "record", "name": "Envelope", "fields": [{"name": n, "type": t} for n, t in parts]})
 
+    tags, token = {"type": "array", "items": "string"}, {"type": "fixed", "name": "Token", "size": 1}
+    added = ("refund", "boolean"), ("tags", tags), ("more", {"type": "map", "values": "int"}), ("token", token)
     registry = [
-        {"id": 1, "schema": schema(("id", "string"), ("amount", "int"))},
-        {"id": 258, "schema": schema(("amount", "int"), ("refund", "boolean"), ("id", "string"))},
+        (1, "payment", 1, schema(("id", "string"), ("amount", "int"))),
+        (258, "payment", 2, schema(("amount", "long"), *added, ("id", "string"))),
     ]
     # Frames made up for the test: two good ones, then cut short, overlong, of an unknown id, with a wrong first byte.
     good = b"\0\0\0\0\x01" + b"\x00\x02\x02p\xd8\x04\x02c"
-    frames = [good, b"\0\0\0\x01\x02" + b"\x00\x02\x03\x01\x02q\x02u", good[:-1], good + b"x"]
+    newer = b"\0\0\0\x01\x02" + b"\x00\x02\x03\x01" + b"\x02\x02t\x00" + b"\x02\x02k\x02\x00" + b"\xff\x02q\x02u"
+    frames = [good, newer, good[:-1], good + b"x"]
     frames += [b"\0\0\0\0\x07" + good[5:], b"\x01" + good[1:], b"", None]
-    records = [(None, value, PAYMENT_TOPIC, 0, offset, datetime.now(UTC)) for offset, value in enumerate(frames)]
+    records = [(offset, 0, PAYMENT_TOPIC, 0, None, value) for offset, value in enumerate(frames)]
     write_table(frame(records, BROKER_RECORDS.schema), str(tmp_path), BROKER_RECORDS.name)
-    write_text(spark, f"{tmp_path}/registry/schemas", json.dumps(registry))
-    landed = streams.registry_landing(spark, str(tmp_path), f"{tmp_path}/registry")
+    write_table(frame(registry, REGISTRY_SCHEMAS.schema), str(tmp_path), REGISTRY_SCHEMAS.name)
+    landed = streams.registry_landing(spark, str(tmp_path))
     assert rows_of(landed, "record_offset", "has_envelope", "op", "after_id", "amount") == [
         (0, True, "c", "p", 300),
         (1, True, "u", "q", -2),
         *((offset, False, None, None, None) for offset in range(2, 8)),
     ]
+
+
+def test_the_sample_broker_records_land_in_every_version(spark, data_dir):
+    landed = streams.registry_landing(spark.newSession(), data_dir).toArrow()
+    with duck(data_dir) as connection:
+        connection.register("landed", landed)
+        sent = connection.sql("FROM broker_records WHERE topic IN ('cdc.public.user', 'cdc.public.payment')")
+        versions = connection.sql("""
+            SELECT schema_id, avg((has_envelope AND lsn IS NOT NULL)::INT)
+            FROM landed JOIN broker_records USING (topic, record_partition, record_offset)
+            LEFT JOIN registry_schemas ON left(hex(record_value), 10) = printf('%010X', schema_id) GROUP BY ALL""")
+        assert len(landed) == len(sent)
+        readable = dict(versions.fetchall())
+    assert readable.pop(None) == 0 and len(readable) >= 6 and min(readable.values()) > 0.8
+
+
+def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, frame, tmp_path, monkeypatch, split_hot_keys):
+    monkeypatch.setattr(merge_table, "ROWS_PER_FILE", 100)
+    table = MergeTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct(), key="id")
+    for number in range(2):
+        table.merge(spark.range(number, 4000, 2), number)
+    found = table.lookup(frame([(0,), (1999,), (5000,), (None,)], "id bigint"), before=2)
+    assert rows_of(found) == [(0,), (1999,)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 40)
+
+
+def test_a_merge_table_expires_only_the_replaced_parts_that_it_wrote_itself(spark, tmp_path):
+    for numbers in (range(2), range(2, 8)):
+        table = MergeTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows, fan_in=2, expire=True)
+        for number in numbers:
+            table.merge(spark.range(number, number + 1), number)
+    spark.range(99).write.parquet(f"{tmp_path}/batches-000000008-000000008.uncommitted")
+    assert rows_of(table.read()) == [(number,) for number in range(8)]
+    left = {tuple(map(int, re.findall(r"\d+", path.stem))) for path in tmp_path.iterdir() if path.is_dir()}
+    assert {(0, 0), (1, 1), (0, 1)} < left and left.isdisjoint({(2, 2), (3, 3), (4, 4), (5, 5)})
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["concat('it\\'s', md5(string(id)))", "date_from_unix_date(int(id))", "timestamp_seconds(id * 999)", "id / 3"],
+)
+def test_a_table_without_integers_is_read_in_several_parts(spark, database, value):
+    rows = spark.range(100).selectExpr(f"IF(id < 3, NULL, {value}) AS cell")
+    database.append(rows, "cells")
+    read = database.read("cells")
+    assert rows_of(read) == rows_of(rows)
+    assert read.groupBy(F.spark_partition_id()).count().where("count < 30").count() == database.connections

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.plans import streams
-from millrace.sources import merge_table
-from millrace.sources.storage import publish, table_path
+from millrace.plans import features, log_audits, streams
+from millrace.sources.storage import Commits, publish, table_path
 from millrace.sources.tables import (
     GROUND_TRUTH,
     PAYMENT_CHANGES,
@@ -24,7 +25,7 @@ from millrace.sources.tables import (
 from millrace.streaming import changes, live_table
 from millrace.streaming.landing import land_topics, read_landed
 from millrace.streaming.live_table import LiveTable
-from millrace.streaming.runner import await_all, replay_table, stream_table
+from millrace.streaming.runner import await_all, replay_table, stream_table, topic_source
 from millrace.streaming.validation import read_routed
 from tests.support import change, payment, rows_of, user
 
@@ -61,7 +62,7 @@ def prediction(identity: int, ts: datetime = NOON, score: float | None = 0.5) ->
 
 def test_landing_resumes_without_losing_or_doubling(spark, deliver, source, target):
     def land():
-        return land_topics(stream_table(spark, source, TOPIC_MESSAGES), {PAYMENT_TOPIC: PAYMENT_ROW}, target)
+        return land_topics(topic_source(spark, source), {PAYMENT_TOPIC: PAYMENT_ROW}, target)
 
     quoted_amount = message(1, {"op": "c", "after": {"id": "p", "amount": "12", "new": 1}, "source": 5})
     deliver(TOPIC_MESSAGES, quoted_amount, message(2, '{"op": "c"} and more'), message(3, None))
@@ -118,10 +119,10 @@ def test_a_late_record_takes_its_rank_and_a_replay_takes_none(spark, deliver, so
 def test_totals_take_back_changed_payments_even_if_a_batch_dies_half_way(
     spark, deliver, source, target, monkeypatch, failing_table
 ):
-    def publish_or_fail(rows, folder, name):
-        if folder.endswith(f"/{failing_table}"):
+    def add_or_fail(commits, rows, name, add=Commits.add, **options):
+        if commits.folder.endswith(f"/{failing_table}"):
             raise OSError("stopped")
-        publish(rows, folder, name)
+        add(commits, rows, name, **options)
 
     deliver(USER_CHANGES, change(1, "c", user("ann", "Ann")))
     deliver(PAYMENT_CHANGES, *(change(lsn, "c", payment(f"p{lsn}", "ann", 10**lsn)) for lsn in (2, 3, 4)))
@@ -129,7 +130,7 @@ def test_totals_take_back_changed_payments_even_if_a_batch_dies_half_way(
     deliver(USER_CHANGES, change(9, "c", user("bob", "Bob")), change(10, "c", user("eve", "Eve")))
     deliver(PAYMENT_CHANGES, change(5, "u", payment("p2", "bob", 7)), change(6, "d", payment("p3", "ann", 0)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(merge_table, "publish", publish_or_fail)
+        patch.setattr(Commits, "add", add_or_fail)
         streams.stream_user_totals(spark, source, target)
     assert rows_of(streams.stream_user_totals(spark, source, target)) == [
         ("ann", "Ann", 1, 10000),
@@ -160,9 +161,12 @@ def test_a_late_row_revises_its_own_hour(spark, deliver, source, target):
 
 @pytest.mark.parametrize("job", [streams.stream_replay_removal, streams.stream_quality_metrics])
 def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, deliver, source, target, monkeypatch, job):
-    def publish_and_crash(*arguments):
-        publish(*arguments)
-        raise OSError("stopped")
+    def crashing_after(store):
+        def store_and_crash(*arguments, **options):
+            store(*arguments, **options)
+            raise OSError("stopped")
+
+        return store_and_crash
 
     def deliver_rows(*numbers):
         deliver(PREDICTIONS, *map(prediction, numbers))
@@ -170,8 +174,8 @@ def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, deliver,
 
     deliver_rows(1, 1, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        for module in (merge_table, live_table):
-            patch.setattr(module, "publish", publish_and_crash)
+        patch.setattr(Commits, "add", crashing_after(Commits.add))
+        patch.setattr(live_table, "publish", crashing_after(publish))
         job(spark, source, target)
     deliver_rows(2, 3)
     assert sum(row.asDict().get("predictions", 1) for row in job(spark, source, target).collect()) == 3
@@ -196,3 +200,86 @@ def test_a_table_can_be_read_while_its_stream_runs(spark, deliver, source, targe
         assert rows_of(users.read(), "id", "name") == [("ann", "Anna")]
     finally:
         query.stop()
+
+
+def test_of_repeated_keys_the_last_counts_however_the_message_is_spaced(spark, deliver, source):
+    image = '{"id":"p","user_id":"u","amount":"x","amount":5,"meta":{"a":1,"a":2}}'
+    texts = [f'{{"op":"c","x":1,"x":1,"after":{image}}}', f'{{"op":"d","after":7,"op":"c","after":{image}}}']
+    texts += [text.replace('"amount":"x",', "") for text in texts]
+    texts += [text.replace('":', '" :') for text in texts]
+    deliver(TOPIC_MESSAGES, *(message(*numbered) for numbered in enumerate(texts)))
+    assert rows_of(streams.stream_landing(spark.newSession(), source), "op", "amount") == [("c", 5)] * 8
+    assert rows_of(streams.contract_split(spark.newSession(), source), "route") == [("validated",)] * 8
+    fields = rows_of(log_audits.topic_schema_drift(spark.newSession(), source), "field", "json_type", "messages")
+    assert fields == [("amount", "number", 8), ("id", "string", 8), ("meta", "object", 8), ("user_id", "string", 8)]
+
+
+def test_a_job_with_an_interval_keeps_landing_a_topic_of_its_own_until_stopped(spark, deliver, source, target):
+    topics = {"cdc.shop.note": "body string"}
+
+    def send_and_wait(offset):
+        deliver(TOPIC_MESSAGES, (offset, 0, "cdc.shop.note", 0, None, '{"op": "c", "after": {"body": "hello"}}'))
+        spark.streams.active[0].processAllAvailable()
+
+    deliver(TOPIC_MESSAGES, message(0, None))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_landing, spark, source, topics, target, "100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        try:
+            for offset in (1, 2):
+                send_and_wait(offset)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result(), "record_offset", "op") == [(1, "c"), (2, "c")]
+    assert rows_of(streams.contract_split(spark, source, topics=topics), "route") == [("validated",)] * 2
+
+
+def test_a_mirror_adds_tables_and_columns_as_they_appear(spark, deliver, source, target):
+    def sent(offset, table, text):
+        return offset, 0, f"cdc.public.{table}", 0, None, text
+
+    deliver(
+        TOPIC_MESSAGES,
+        sent(0, "a", '{"op":"c","after":{"id":"1","n":1},"source":{"lsn":5}}'),
+        sent(1, "a", '{"op":"d","before":{"id":"2"},"source":{"lsn":5}}'),
+        sent(2, "junk", "not JSON"),
+    )
+    cells = streams.schema_mirror(spark, source, target_dir=target)
+    assert rows_of(cells) == [("a", "1", "id", "1"), ("a", "1", "n", "1")]
+    deliver(
+        TOPIC_MESSAGES,
+        sent(3, "a", '{"op":"u","after":{"id":"2","n":2},"source":{"lsn":"9"}}'),
+        sent(4, "a", '{"op":"c","after":{"id":"3","n":0,"n":"x","N":{"b" : [1.0, true]},"":1,"_id":null}}'),
+        sent(5, "B.é", '{"op":"r","after":{"id":"1"}}'),
+    )
+    cells = streams.schema_mirror(spark, source, target_dir=target)
+    assert rows_of(cells.where("column_name != 'id' OR row_id != '3'")) == [
+        ("B.é", "1", "id", "1"),
+        ("a", "1", "id", "1"),
+        ("a", "1", "n", "1"),
+        ("a", "3", "", "1"),
+        ("a", "3", "N", '{"b":[1.0,true]}'),
+        ("a", "3", "n", "x"),
+    ]
+
+
+def test_a_late_payment_revises_the_features_after_it_and_an_earlier_delivery_moves_it(spark, deliver, source, target):
+    def paid(identity, payer, hour):
+        text = json.dumps({"op": "c", "after": payment(identity, payer, 10)})
+        return hour, 0, PAYMENT_TOPIC, hour * 3_600_000, None, text
+
+    def served():
+        rows = features.live_payment_features(spark, source, target)
+        return rows_of(rows.selectExpr("payment_id", "user_id", "payments_1h", "spent_24h", "gap_ms / 3600000"))
+
+    deliver(TOPIC_MESSAGES, paid("a", "ann", 0), paid("b", "ann", 100), paid("c", "ann", 101), paid("d", "bob", 123))
+    assert served()[1:] == [("b", "ann", 0, 0, 100), ("c", "ann", 1, 10, 1), ("d", "bob", 0, 0, None)]
+    deliver(TOPIC_MESSAGES, paid("b", "bob", 99), paid("a", "eve", 1))
+    assert served() == [
+        ("a", "ann", 0, 0, None),
+        ("b", "bob", 0, 0, None),
+        ("c", "ann", 0, 0, 101),
+        ("d", "bob", 0, 10, 24),
+    ]
