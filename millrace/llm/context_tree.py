@@ -30,7 +30,10 @@ def byte_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     # A node is its context with the tree's number above it, so dropping the lowest byte gives its parent.
     byte, context = f"(key >> {8 * depth})", f"(key & {(1 << 8 * depth) - 1}L)"
     decisions = grams.selectExpr("key", "count", "explode(sequence(0, 7)) AS place").selectExpr(
-        "key", "count", f"((({byte} | 256) >> (place + 1)) << {8 * depth}) | {context} AS node", f"({byte} >> place) & 1 AS bit"
+        "key",
+        "count",
+        f"((({byte} | 256) >> (place + 1)) << {8 * depth}) | {context} AS node",
+        f"({byte} >> place) & 1 AS bit",
     )
     nodes = decisions.groupBy("node").agg(F.expr("sum(count * (1 - bit)) AS zeros"), F.expr("sum(count * bit) AS ones"))
     levels = [cut_lineage(nodes, "leaves").withColumn("weighted", _log_estimate())]

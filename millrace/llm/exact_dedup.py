@@ -26,6 +26,8 @@ from millrace.sources import storage
 
 DIGESTS_PER_FILTER = 500_000
 
+_FILTERS = "bucket int, seed int, segment int, cells binary"
+
 
 class Snapshot:
     """A batch of documents that no longer changes, with the index that ``freeze`` wrote for it to ``folder``."""
@@ -55,7 +57,7 @@ class Snapshot:
         members = storage.write_table(members, folder, "members")
         groups = storage.write_table(members.groupBy("digest").agg(F.min("doc_key").alias("holder")), folder, "groups")
         buckets = 1 << max(groups.count() // DIGESTS_PER_FILTER, 4 * spark.sparkContext.defaultParallelism).bit_length()
-        filters = _by_bucket(groups, buckets).applyInArrow(_filter_row, "bucket int, seed int, segment int, cells binary")
+        filters = _by_bucket(groups, buckets).applyInArrow(_filter_row, _FILTERS)
         storage.write_table(filters, folder, "filters")
         storage.write_text(spark, f"{folder}/layout.json", json.dumps({"buckets": buckets}))
         return cls(docs, folder)
@@ -109,7 +111,8 @@ def _first_holders(batch: Snapshot, earlier: Sequence[Snapshot]) -> DataFrame:
     found = [snapshot.groups.join(snapshot.screen(batch), "digest") for snapshot in earlier]
     holders = stack(groups.withColumn("arrival", F.lit(at)) for at, groups in enumerate([*found, batch.groups]))
     if earlier:
-        holders = storage.cut_lineage(holders.groupBy("digest").agg(F.expr("min_by(holder, arrival) holder")), "holders")
+        firsts = holders.groupBy("digest").agg(F.min_by("holder", "arrival").alias("holder"))
+        holders = storage.cut_lineage(firsts, "holders")
     return lookup_join(batch.members, holders.select("digest", "holder"), ["digest"]).drop("digest")
 
 

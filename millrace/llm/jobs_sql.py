@@ -2,7 +2,8 @@
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH bodies AS (
-    SELECT doc_id, length(coalesce(text, '')) AS size, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS body
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS body
     FROM documents
 ), judged AS (
     SELECT doc_id, body, first(doc_id) OVER (PARTITION BY body ORDER BY size DESC, doc_id) AS keep_id,
@@ -20,7 +21,8 @@ WITH texts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM placed
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1

@@ -103,7 +103,8 @@ def _count_words_and_grams(texts: DataFrame, depth: int) -> DataFrame:
                 tokens = _tokens(chunk["text"].filter(pc.equal(chunk["held_out"], held_out)))
                 for kind, keys in (("word", tokens.flatten()), ("gram", _byte_grams(tokens, depth)[0])):
                     distinct, seen = pc.value_counts(keys).flatten()
-                    pending[kind].append(pa.table({kind: distinct, "count": pc.multiply(seen, 1 - held_out), "seen": seen}))
+                    trained = pc.multiply(seen, 0 if held_out else 1)
+                    pending[kind].append(pa.table({kind: distinct, "count": trained, "seen": seen}))
             for kind, tables in pending.items():
                 if sum(map(len, tables)) > _MAX_PENDING_COUNTS:
                     yield from _merged(tables, kind)

@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.expressions import bind, fields_of, or_empty, running
+from millrace.llm.expressions import bind, or_empty, running
 from millrace.llm.label_model import Evidence, LabelModel, SpanClassifier
 from millrace.llm.personal_data_kinds import BASE_KINDS, COUNTER_CUES, KINDS, SCREENS, Kind
 from millrace.operators.frames import spread

@@ -127,7 +127,7 @@ def _shard_members(distinct: DataFrame, radius: int, max_size: int) -> DataFrame
     while masks:
         steps = [(mask, longer) for mask in masks for longer in _longer_masks(mask, radius, agreeing)]
         longer = F.broadcast(local_frame(distinct.sparkSession, steps, "mask bigint, longer bigint"))
-        placed = crowded.join(longer, "mask").selectExpr("fingerprint", "longer AS mask", "fingerprint & longer AS bits")
+        placed = crowded.join(longer, "mask").selectExpr("fingerprint", "longer mask", "fingerprint & longer AS bits")
         if settled:
             placed = placed.distinct()
         sizes = placed.groupBy("mask", "bits").count().where("count > 1")

@@ -106,7 +106,7 @@ def _log_ratios(grams: DataFrame, context_chars: int) -> DataFrame:
     """For every gram that occurs, in training or not, the log ratio of its last character's two probabilities."""
     trains = {verdict: f"sum(IF(ruled = '{verdict}' AND NOT calibrates, copies, 0))" for verdict in VERDICTS}
     counts = cut_lineage(grams.groupBy("gram").agg(*(F.expr(sql).alias(name) for name, sql in trains.items())), "grams")
-    suffixes = counts.selectExpr(f"explode(transform(sequence(1, length(gram)), n -> right(gram, n))) gram", *VERDICTS)
+    suffixes = counts.selectExpr("explode(transform(sequence(1, length(gram)), n -> right(gram, n))) gram", *VERDICTS)
     context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
 
     def shares(verdict: str) -> Column:

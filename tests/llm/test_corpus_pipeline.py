@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, tmp_path):
     write_table(frame([(*doc, "en", None, 0) for doc in texts.items()], DOCUMENTS.schema), str(tmp_path), "documents")
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     stages = [read_table(spark, f"{tmp_path}/out", name) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [[row[0] for row in rows_of(docs)] for docs in stages] == [[1, 2, 3, 4, 5], [2, 3, 4, 5], [2, 3, 5], [2, 3, 5]]
+    survivors = [[row[0] for row in rows_of(docs)] for docs in stages]
+    assert survivors == [[1, 2, 3, 4, 5], [2, 3, 4, 5], [2, 3, 5], [2, 3, 5]]
     final = {2: prose(1) + " ", 3: texts[3], 5: prose(5) + " Write to [EMAIL]."}
     assert rows_of(stages[-1]) == [(doc_id, text, "en", None, len(text)) for doc_id, text in final.items()]
     assert {doc_id for (doc_id,) in rows_of(packed, "doc_id")} == set(final)

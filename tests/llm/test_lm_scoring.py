@@ -79,7 +79,8 @@ def test_odd_rows(corpus, depth, max_broadcast_entries):
 
 
 def test_sample_corpus(spark, data_dir):
-    docs, scored = rows_of(DOCUMENTS.read(spark, data_dir), "doc_id", "text"), jobs.language_model_scores(spark, data_dir)
+    docs = rows_of(DOCUMENTS.read(spark, data_dir), "doc_id", "text")
+    scored = jobs.language_model_scores(spark, data_dir)
     assert_same_rows(rows_of(scored, *BY_WORD), word_scores(docs, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 5 != 1))
     assert scored.where("held_out").agg(F.median("bits_per_byte")).first()[0] < 3
 

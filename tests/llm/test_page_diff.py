@@ -67,9 +67,9 @@ def test_markup_of_pages_without_a_partner(corpus):
         "": "",
         "plain &amp;lt; t<b>ex</b>t&#x21; \n\t &eacute;😀<br>next": "plain &lt; text! é😀 next",
         "<title>T</title><script>a='</p>'</script><style>p{}</style><!-- c --><![odd[ x ]]><p>Seen": "Seen",
-        "<header><h1>Site</h1></header><div><a href=/>Home</a></div><p>Body <a>link</a></p><form>Find</form>": "Body link",
+        "<header><h1>Site</h1></header><div><a>Home</a></div><p>Body <a>link</a></p><form>Find</form>": "Body link",
         "<p class=cookie-notice>Accept<p>Body</div><aside>More</aside><div id=comments><article>Nice</article>": "Body",
-        "<div class=sidebar-layout><main><header><h1>Title</h1></header><p>A long body.</main>Stray": "Title A long body.",
+        "<div class=sidebar-layout><main><header><h1>Title</h1></header><p>A body.</main>Stray": "Title A body.",
         "<p>" + prose(2, 40_000).replace("\n", "<b><p>"): prose(2, 40_000).replace("\n", " "),
     }
     pages = corpus([(number, None, page) for number, page in enumerate(cases)], PAGES.schema)

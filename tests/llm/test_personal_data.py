@@ -70,7 +70,7 @@ def test_the_classifier_adds_spans_and_redaction_leaves_the_rest_alone(corpus):
         "Call +1 (212) 555-0147 or a10.0.0.1@mail.test": "Call [PHONE] or [EMAIL]",
         "é😀 10.0.0.1\n" * 3000: "é😀 [IP]\n" * 3000,
     }
-    clean = ["The General Public License, 2024-01-02.", "Order 212-555-0147 of build 0123abcd4567", "Blue Sky Blue Blue"]
+    clean = ["The General Public License, 2024-01-02.", "Order 212-555-0147 of build 0123abcd4567", "Red Sky Red Red"]
     docs = corpus([(1, text) for text in [*changed, *clean]] + ODD_DOCS + UNRULY_DOCS)
     redacted = redact_documents(docs, train_span_classifier(docs))
     assert redacted.columns == docs.columns

@@ -45,7 +45,8 @@ def clustered_fingerprints():
     chain = [draw.getrandbits(64)]
     for _ in range(40):
         chain.append(flipped(chain[-1], 3))
-    values = chain + [flipped(2**63 + 5, draw.randint(0, 5)) for _ in range(500)] + [draw.getrandbits(64) for _ in range(99)]
+    cloud = [flipped(2**63 + 5, draw.randint(0, 5)) for _ in range(500)]
+    values = chain + cloud + [draw.getrandbits(64) for _ in range(99)]
     return np.unique(np.array(values, np.uint64).view(np.int64))
 
 

@@ -68,7 +68,7 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(corpus, max_broad
     unruled = rows_of(judged.where("rule IS NULL"), "verdict", "path", "log_ratio")
     assert [row[:2] for row in unruled] == [(ALLOW, "/story/7"), (BLOCK, "/casino/7")]
     for url, (_, _, ratio) in zip(urls[-2:], unruled, strict=True):
-        good, bad = (mean_log_probability(url, [seen for seen in training if site in seen]) for site in ("news", "bets"))
+        good, bad = (mean_log_probability(url, [one for one in training if site in one]) for site in ("news", "bets"))
         assert ratio == pytest.approx(good - bad, abs=1e-5)
 
 
