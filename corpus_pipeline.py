@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Run all stages on the folder's ``documents``. Each leaves ``<target_dir>/<stage>.parquet``; the last is returned."""
+    """Run all stages on a folder's ``documents``, each into ``<target_dir>/<stage>.parquet``, and return the last."""
     docs, target_dir = DOCUMENTS.read(spark, sf_dir), target_dir or run_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), target_dir, name)
