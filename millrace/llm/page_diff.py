@@ -178,5 +178,5 @@ def _main_text(page: _Page, neighbours: Sequence[_Page]) -> dict:
 def _outside_furniture(lines: Sequence[tuple[str, int]]) -> list[str]:
     """Drop marked furniture; and all that is outside a marked article, unless that is so small as to be a teaser."""
     inside, outside = (sum(len(line) for line, role in lines if role == part) for part in (Role.ARTICLE, Role.UNMARKED))
-    least = Role.ARTICLE if 3 * inside >= outside else Role.UNMARKED
+    least = Role.HEADLINE if 3 * inside >= outside else Role.UNMARKED
     return [line for line, role in lines if role >= least]

@@ -23,9 +23,9 @@ FURNITURE_NAMES = {
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "masthead", "banner", "footer",
     "contentinfo", "sidebar", "complementary", "widget", "related", "share", "social", "cookie", "cookies", "consent",
     "notice", "popup", "modal", "newsletter", "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo",
-    "comment", "comments", "replies",
+    "header", "topbar", "subscribe", "adverts", "advertising", "comment", "comments", "reply", "replies",
 }
-_NOT_A_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_NOT_A_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|(?:entry|post|article)[-_]+header")
 _WHITE_SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
 
 
@@ -35,10 +35,10 @@ class Role(IntEnum):
     FURNITURE = 0
     """In a menu, header, footer, sidebar, notice, advert, form or comment, or a bare link outside the article."""
     UNMARKED = 1
-    ARTICLE = 2
+    HEADLINE = 2
+    """A first-level heading that is not marked otherwise."""
+    ARTICLE = 3
     """Inside ``article`` or ``main``."""
-    HEADLINE = 3
-    """A first-level heading."""
 
 
 def page_lines(html: str) -> list[tuple[str, Role]]:
@@ -85,11 +85,12 @@ class _LineReader(HTMLParser):
             # What wraps the article itself is a layout, whatever it is called.
             for element in self._open:
                 element.suspect = False
+        names = set() if tag in ("html", "body", "main") else _names(given) - ({"header"} if outer.article else set())
         opened = _Element(
             tag,
             unseen=outer.unseen or tag in UNSEEN or "hidden" in given,
             furniture=outer.furniture or (tag in FURNITURE and not (tag == "header" and outer.article)),
-            suspect=outer.suspect or tag == "form" or (tag not in ("html", "body", "main") and _named_furniture(given)),
+            suspect=outer.suspect or tag == "form" or not FURNITURE_NAMES.isdisjoint(names),
             article=outer.article or is_main or tag == "article",
             link=tag == "a" or (outer.link and tag not in HEADINGS),
             headline=tag == "h1" or (outer.headline and tag not in BLOCKS),
@@ -124,12 +125,12 @@ class _LineReader(HTMLParser):
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _named_furniture(attributes: dict[str, str | None]) -> bool:
+def _names(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower()
-    return bool(names) and not FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", _NOT_A_PART.sub("", names)))
+    return set(re.findall("[a-z]+", _NOT_A_PART.sub("", names))) if names else set()
 
 
 def _role(element: _Element) -> Role:
     if element.furniture or element.suspect or (element.link and not (element.article or element.headline)):
         return Role.FURNITURE
-    return Role.HEADLINE if element.headline else Role.ARTICLE if element.article else Role.UNMARKED
+    return Role.ARTICLE if element.article else Role.HEADLINE if element.headline else Role.UNMARKED

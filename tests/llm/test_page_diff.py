@@ -77,7 +77,7 @@ def test_markup_of_pages_without_a_partner(corpus):
 
 
 def test_copies_do_not_erase_each_other_and_hosts_do_not_mix(corpus):
-    first = (1, "http://a.test/1", "<p>Menu</p><p>One</p>")
+    first = (1, "http://a.test/1", "<h1>Menu</h1><p>One</p>")
     rows = [first, first, (None, "http://A.test/2", "<p>Menu</p><p>Two</p>"), (3, "http://b.test/1", "<p>Menu<p>Three")]
     found = rows_of(extract_main_text(corpus(rows, PAGES.schema)), "page_id", "text")
     assert found == [(1, "One"), (1, "One"), (3, "Menu Three"), (None, "Two")]
