@@ -123,8 +123,12 @@ def _merged(tables: list[pa.Table], kind: str) -> list[pa.RecordBatch]:
 
 
 def _most_frequent(table: DataFrame, limit: int) -> Broadcast[pa.Table]:
-    """Broadcast the entries above the lowest power of two in frequency that at most ``limit`` of them reach."""
-    sizes = table.groupBy(F.length(F.bin("seen")).alias("bits")).count().collect()
+    """Broadcast the entries above the lowest power of two in frequency that at most ``limit`` of them reach.
+
+    A long word counts as one entry for every 32 bytes, so the limit also bounds the size.
+    """
+    entries = F.expr("sum(1 + octet_length(string(key)) div 32)")
+    sizes = table.groupBy(F.length(F.bin("seen")).alias("bits")).agg(entries).collect()
     least = next(bits for bits in range(1, 65) if sum(size for of, size in sizes if of >= bits) <= limit)
     common = table.where(F.length(F.bin("seen")) >= least).selectExpr("key", "count > 0 AS known", "log10_p")
     return table.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
