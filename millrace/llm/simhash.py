@@ -123,19 +123,19 @@ def _shard_members(distinct: DataFrame, radius: int, max_size: int) -> DataFrame
     count, agreeing = distinct.count(), 2
     while count > _CHANCE_MEMBERS * 2 ** (64 * agreeing // (agreeing + radius)):
         agreeing += 1
-    crowded, masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
-    while masks:
-        steps = [(mask, longer) for mask in masks for longer in _longer_masks(mask, radius, agreeing)]
-        longer = F.broadcast(local_frame(distinct.sparkSession, steps, "mask bigint, longer bigint"))
-        placed = crowded.join(longer, "mask").selectExpr("fingerprint", "longer mask", "fingerprint & longer AS bits")
-        if settled:
-            placed = placed.distinct()
+    first_masks = F.lit(_longer_masks(0, radius, agreeing)).cast("array<bigint>")
+    masked, settled = distinct.withColumn("mask", F.explode(first_masks)), []
+    while True:
+        placed = masked.withColumn("bits", F.expr("fingerprint & mask"))
         sizes = placed.groupBy("mask", "bits").count().where("count > 1")
         sized = cut_lineage(lookup_join(placed, sizes, ["mask", "bits"], "inner"), "shards")
         settled.append(sized.where(F.col("count") <= max_size))
-        crowded, agreeing = sized.where(F.col("count") > max_size), 1
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    return stack(settled).select(F.xxhash64("mask", "bits").alias("shard"), "fingerprint")
+        crowded = sized.where(F.col("count") > max_size)
+        steps = [(mask, _longer_masks(mask, radius, 1)) for (mask,) in crowded.select("mask").distinct().collect()]
+        if not steps:
+            return stack(settled).select(F.xxhash64("mask", "bits").alias("shard"), "fingerprint")
+        longer = F.broadcast(local_frame(distinct.sparkSession, steps, "mask bigint, longer array<bigint>"))
+        masked = crowded.join(longer, "mask").selectExpr("fingerprint", "explode(longer) AS mask").distinct()
 
 
 def _longer_masks(mask: int, radius: int, agreeing: int) -> list[int]:
