@@ -68,11 +68,11 @@ class ByteBpe:
     def __getstate__(self) -> dict:
         return {"model": self.model, "pattern": self.pattern}
 
-    def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[list[int]]:
+    def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> pa.ListArray:
         spelled = [_spell(pre_token) for pre_token in pre_tokens]
         merged, whole = self._processor.encode(spelled, num_threads=1), self._piece_ids
         # A pre-token that is itself a token stays whole, even where no order of merges would reach it.
-        return [[whole[word]] if word in whole else ids for word, ids in zip(spelled, merged, strict=True)]
+        return pa.array([[whole[word]] if word in whole else ids for word, ids in zip(spelled, merged, strict=True)])
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:

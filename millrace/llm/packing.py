@@ -11,7 +11,9 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import as_bytes, as_lists, map_texts, share
+from millrace.llm.batches import as_bytes, as_lists, boundaries, map_texts, share
+from millrace.llm.expressions import WHITE_SPACE
 from millrace.llm.packing_plan import Layout, plan_layouts
 from millrace.llm.vocabulary import CHUNK_BYTES, SpanMemo, vocabulary_file
 from millrace.operators.frames import local_frame
@@ -30,14 +33,17 @@ SEQUENCE_TOKENS = 4096
 
 # Pieces of one length are ranked in at least this many lanes, and in more if a lane would be longer than this.
 _MIN_LANES, _MAX_LANE_PIECES = 64, 1_000_000
+_TO_SPACES = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
+_PUNCTUATION = b".,;:!?#$%&*)"
+_TO_KINDS = bytes.maketrans(ascii_letters.encode() + _PUNCTUATION, b"a" * len(ascii_letters) + b"." * len(_PUNCTUATION))
 _PLACES = "length bigint, first_rank bigint, end_rank bigint, each bigint, first_sequence bigint, first_offset bigint"
 
 
 class DocumentEncoder:
     """Turns texts into the ids of a ``tokenizers`` file, without its template's special tokens, then ``end_id``.
 
-    Set ``by_word`` only for a tokenizer that drops white space and encodes each word by itself. Each distinct word
-    is then encoded once, which gives the same ids many times faster.
+    Set ``by_word`` only for a BPE with word ends that drops white space and encodes each run of letters by itself.
+    Each distinct word is then encoded once, which gives the same ids many times faster.
     """
 
     def __init__(self, path: str | Path, end_id: int, by_word: bool = False) -> None:
@@ -47,14 +53,30 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Bytes that are not UTF-8 are read as U+FFFD."""
         if self.by_word:
-            encoded = self._memo.encode(pc.ascii_split_whitespace(texts), self._ids)
+            encoded = self._memo.encode(_words(texts), self._word_ids)
         else:
-            encoded = (self._ids([text])[0] for text in as_bytes(texts))
-        return [np.append(np.asarray(ids, np.int32), np.int32(self.end_id)) for ids in encoded]
+            encoded = (self._ids([text.decode(errors="replace")]).values for text in as_bytes(texts))
+        return [np.append(ids, np.int32(self.end_id)) for ids in encoded]
+
+    def _ids(self, texts: list[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([found.ids for found in encoded], pa.list_(pa.int32()))
+
+    def _word_ids(self, spans: Sequence[bytes]) -> pa.ListArray:
+        """A call costs as much as a word, so plain words are encoded as one text and parted at their word ends."""
+        words = [span.decode(errors="replace").lstrip(" ") for span in spans]
+        plain = np.fromiter(map(str.isalpha, words), bool)
+        together = self._ids([" ".join(compress(words, plain))]).values.to_numpy()
+        sizes = np.diff(np.flatnonzero(self._ends_word[together]), prepend=-1)
+        if len(sizes) != plain.sum():
+            return self._ids(words)
+        plain_first = pa.concat_arrays([as_lists(together, sizes), self._ids(list(compress(words, ~plain)))])
+        return plain_first.take(np.argsort(np.argsort(~plain, stable=True)))
 
-    def _ids(self, texts: Sequence[bytes]) -> list[list[int]]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.char.endswith(list(tokens), self._tokenizer.model.end_of_word_suffix)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -121,6 +143,17 @@ def cut_into_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int, wi
     return numbered.selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", "found.*")
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before all ASCII white space, and between an ASCII letter and punctuation."""
+    joined = b" ".join([b"", *as_bytes(texts), b""]).translate(_TO_SPACES)
+    kinds = np.frombuffer(joined.translate(_TO_KINDS), np.uint8)
+    cuts = kinds == ord(" ")
+    cuts[1:] |= (kinds[:-1] == ord("a")) & (kinds[1:] == ord("."))
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    return as_lists(words, np.diff(np.searchsorted(offsets, boundaries(pc.binary_length(texts).to_numpy() + 1))))
+
+
 def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:
     """Add ``rank``, from 0 among the pieces of one length. A common length is ranked in many lanes side by side."""
     dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(lanes)))

@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+from millrace.llm.batches import as_lists, boundaries
+
+CHUNK_BYTES = 8 << 20
 MAX_MEMO_BYTES = 48 << 20
 
 _SPANS_AT_ONCE = 1000
-_IDS = pa.list_(pa.int32())
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -33,19 +34,28 @@ class SpanMemo:
     """
 
     def __init__(self) -> None:
-        self._known = pa.table({"span": pa.array([], pa.binary()), "ids": pa.array([], _IDS)})
+        # Ids are kept as their raw bytes, which Arrow gathers far faster than lists.
+        self._known = pa.table(dict.fromkeys(("span", "ids"), pa.array([], pa.binary())))
 
-    def encode(self, texts: pa.ListArray, encode_spans: Callable[[list[bytes]], list[list[int]]]) -> list[np.ndarray]:
+    def encode(self, texts: pa.ListArray, encode_spans: Callable[[list[bytes]], pa.ListArray]) -> list[np.ndarray]:
         """The ids of each text, which is given as the list of its spans."""
         spans = texts.flatten().cast(pa.binary()).dictionary_encode()
         while self._known.nbytes > MAX_MEMO_BYTES:
             self._known = self._known.take(np.arange(len(self._known) // 2))
-        found = self._known.filter(pc.is_in(self._known["span"], spans.dictionary))
-        missing = spans.dictionary.filter(pc.invert(pc.is_in(spans.dictionary, found["span"])))
-        parts = (missing[first : first + _SPANS_AT_ONCE] for first in range(0, len(missing), _SPANS_AT_ONCE))
-        new_ids = pa.chunked_array([pa.array(encode_spans(part.to_pylist()), _IDS) for part in parts], _IDS)
-        new = pa.table({"span": missing, "ids": new_ids.combine_chunks()})
-        self._known, found = pa.concat_tables([self._known, new]), pa.concat_tables([found, new])
-        ids = found["ids"].combine_chunks().take(pc.index_in(spans.dictionary, found["span"])).take(spans.indices)
-        ends = ids.offsets.to_numpy()[np.cumsum(texts.value_lengths())]
-        return np.split(ids.flatten().to_numpy(), ends[:-1])
+        places = pc.index_in(self._known["span"], spans.dictionary)
+        found, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(spans.dictionary)), found)
+        new_spans = spans.dictionary.take(missing)
+        parts = (new_spans[first : first + _SPANS_AT_ONCE] for first in range(0, len(missing), _SPANS_AT_ONCE))
+        new_ids = pa.chunked_array([_raw(encode_spans(part.to_pylist())) for part in parts], pa.binary())
+        self._known = pa.concat_tables([self._known, pa.table({"span": new_spans, "ids": new_ids.combine_chunks()})])
+        rows = np.argsort(np.concatenate([found, missing]))[spans.indices.to_numpy()]
+        ids = pa.concat_arrays([known_ids.combine_chunks(), new_ids.combine_chunks()]).take(rows)
+        joined = pc.binary_join(as_lists(ids, texts.value_lengths().to_numpy()), b"")
+        return [np.frombuffer(raw, np.int32) for raw in joined.to_pylist()]
+
+
+def _raw(ids: pa.ListArray) -> pa.Array:
+    offsets = (4 * boundaries(ids.value_lengths().to_numpy())).astype(np.int32)
+    data = ids.flatten().cast(pa.int32()).to_numpy().tobytes()
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

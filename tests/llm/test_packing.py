@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +65,14 @@ def test_patterns_fill_sequences_that_greedy_packing_would_not():
     assert sum(layout.repeats for layout in layouts) == 10**9
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
+    draw = random.Random(1)
+    parts = [*"aZJ.,!)' \n\t1é\u0301\u030c\xa0İΣ😀\x1c\x85_", "'s", "'ll", "<|endoftext|>", "word"]
+    texts = pa.array(["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)] + ["\u0958a b"])
+    whole = DocumentEncoder(vocabulary_file("word_bpe_49k.json"), 1).encode(texts)
+    assert list(map(list, word_encoder().encode(texts))) == list(map(list, whole))
+
+
 def test_sample_corpus(spark, data_dir):
     docs = rows_of(DOCUMENTS.read(spark, data_dir), "doc_id", "text")
     assert_tightly_packed(jobs.packed_pieces(spark, data_dir), docs, 4096)
