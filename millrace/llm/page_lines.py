@@ -11,12 +11,11 @@ from html.parser import HTMLParser
 # Element names of the HTML standard, by how they affect text.
 UNSEEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "button", "select", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 FURNITURE = {"nav", "menu", "header", "footer", "aside", "dialog"}
-BLOCKS = HEADINGS | FURNITURE | {
+BLOCKS = FURNITURE | {
     "html", "body", "main", "article", "section", "div", "center", "p", "br", "hr", "pre", "blockquote", "address",
     "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th", "td", "figure", "figcaption", "details",
-    "summary", "form", "fieldset",
+    "summary", "form", "fieldset", "h1", "h2", "h3", "h4", "h5", "h6",
 }
 # Words in a class, id or role by which sites name the parts around an article.
 FURNITURE_NAMES = {
@@ -81,10 +80,10 @@ class _LineReader(HTMLParser):
             self._close(tag)
         outer, given = self._open[-1], dict(attrs)
         is_main = tag == "main" or given.get("role") == "main"
-        if outer.suspect and (is_main or (tag == "h1" and outer.article)):
-            # What wraps the article itself is a layout, whatever it is called.
+        if (outer.suspect or outer.furniture) and (is_main or (tag == "h1" and outer.article)):
+            # What wraps the article is a layout, whatever it is called; furniture around ``main`` was left unclosed.
             for element in self._open:
-                element.suspect = False
+                element.suspect, element.furniture = False, element.furniture and not is_main
         names = set() if tag in ("html", "body", "main") else _names(given) - ({"header"} if outer.article else set())
         opened = _Element(
             tag,
@@ -92,7 +91,7 @@ class _LineReader(HTMLParser):
             furniture=outer.furniture or (tag in FURNITURE and not (tag == "header" and outer.article)),
             suspect=outer.suspect or tag == "form" or not FURNITURE_NAMES.isdisjoint(names),
             article=outer.article or is_main or tag == "article",
-            link=tag == "a" or (outer.link and tag not in HEADINGS),
+            link=tag == "a" or (outer.link and tag not in BLOCKS),
             headline=tag == "h1" or (outer.headline and tag not in BLOCKS),
         )
         self._open.append(opened)

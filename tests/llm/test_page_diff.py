@@ -70,6 +70,8 @@ def test_markup_of_pages_without_a_partner(corpus):
         "<header><h1>Site</h1></header><div><a>Home</a></div><p>Body <a>link</a></p><form>Find</form>": "Body link",
         "<p class=cookie-notice>Accept<p>Body</div><aside>More</aside><div id=comments><article>Nice</article>": "Body",
         "<div class=sidebar-layout><main><header><h1>Title</h1></header><p>A body.</main>Stray": "Title A body.",
+        "<a name=top><p>After an open anchor": "After an open anchor",
+        "<nav>Menu<main>After an open menu": "After an open menu",
         "<p>" + prose(2, 40_000).replace("\n", "<b><p>"): prose(2, 40_000).replace("\n", " "),
     }
     pages = corpus([(number, None, page) for number, page in enumerate(cases)], PAGES.schema)
