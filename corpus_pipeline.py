@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is written to
 the shared folder and read again, so a lost executor costs part of one stage at most.
+
+Every stage reads texts whole, takes a null text as empty, passes nulls in other columns through, drops columns that
+``documents`` does not have, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
