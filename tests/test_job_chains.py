@@ -84,8 +84,10 @@ def test_a_database_gets_the_same_tables_as_a_folder_and_keeps_every_runs_outcom
     database, folder = JdbcDatabase(spark, embedded_url(spark)), FolderTarget(spark, str(tmp_path))
     first, second = (rows_of(uploads.load_and_check_database(spark, odd_dir, database.url)) for _ in range(2))
     expected = []
-    loaded = uploads.csv_ingest(spark, odd_dir, str(tmp_path)).where("rows_loaded > 0")
-    for (name,) in set(rows_of(loaded, "table_name")):
+    report, outcome = uploads.csv_ingest(spark, odd_dir, str(tmp_path)), ("upload_id", "status")
+    refused = rows_of(report.where("rows_loaded = 0"), *outcome)
+    assert rows_of(database.read(uploads.REFUSALS), *outcome) == sorted(2 * refused)
+    for (name,) in set(rows_of(report.where("rows_loaded > 0"), "table_name")):
         rows = folder.read(name)
         suite = [*map(checks.completeness, rows.columns), *(checks.in_range(column, 0, 100) for column in rows.columns)]
         size = rows.count()
