@@ -212,21 +212,23 @@ def test_every_file_is_reported_whatever_its_name_or_size_and_a_touched_one_is_n
         ]
 
 
-def test_many_files_of_a_table_need_no_more_jobs_than_two(spark, frame, tmp_path):
+def test_many_files_of_a_table_need_no_more_jobs_than_two(spark, tmp_path):
+    # Spark itself lists more than 32 folders by a job, and adaptive plans start a number that depends on timing.
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
     def jobs_for(count):
-        files = frame([(number, "t.csv", "text/csv", None, "n") for number in range(count)], UPLOADS.schema)
-        records = frame([(at, at * count // 400, str(at)) for at in range(400)], UPLOAD_RECORDS.schema)
-        target = uploads.FolderTarget(spark, f"{tmp_path}/{count}")
+        files = local_frame(session, [(at, "t.csv", "text/csv", None, "n") for at in range(count)], UPLOADS.schema)
+        records = local_frame(session, [(at, at * count // 400, str(at)) for at in range(400)], UPLOAD_RECORDS.schema)
+        target = uploads.FolderTarget(session, f"{tmp_path}/{count}")
         spark.sparkContext.setJobGroup(f"load {count}", "")
         uploads.load_uploads(files, records, target)
         started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load {count}"))
         assert rows_of(target.read("t")) == [(at + 1, at) for at in range(400)]
         return started
 
-    # Spark itself lists more than 32 folders by a job, and adaptive plans start a number that depends on timing.
-    steady = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, steady):
-        assert 0 < jobs_for(200) <= jobs_for(2)
+    assert 0 < jobs_for(200) <= jobs_for(2)
 
 
 def test_a_seed_is_read_by_several_tasks_and_keeps_its_line_ends_and_digits(spark, tmp_path):
