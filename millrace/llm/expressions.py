@@ -30,6 +30,17 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
+def words_of(text: Column) -> Column:
+    """The matches of ``WORD``, found faster by splitting at one plain character."""
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def has_word(text: Column) -> Column:
+    """Whether a text is more than ASCII white space."""
+    return F.when(text >= "!", True).otherwise(text.rlike(WORD))
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, lower-cased; empty without ``://``."""
     return ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.expressions import WORD, bind, fields_of, or_empty, without_white_space
+from millrace.llm.expressions import bind, fields_of, has_word, or_empty, words_of
 from millrace.operators.frames import spread
 
 SYMBOL = "[#*$%&|<>]"
@@ -21,6 +21,8 @@ REPEAT_WINDOW = 5
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?![0-9A-Z])|:\s*\z|[。！？؟।]"""
 _NOISE = r"[#*$%&|<>{}~^]+|[!?]{2,}"
 _MENU_SEPARATOR = r" [|»›>·•/] "
+# Lines of nothing but these characters have neither noise nor separators, which one quick pass can tell.
+_PLAIN_PROSE = r"""\A[a-z\x20A-Z,.0-9'"()\-:;À-ӿ]*+\z"""
 # Whole lines that only lead elsewhere, and phrases of notices that sites put on every page.
 MENU_ENTRIES = (
     "home", "menu", "search", "log in", "sign in", "sign up", "read more", "next", "next page", "previous",
@@ -58,11 +60,12 @@ def broken_rule(line: Column, limits: Limits = Limits()) -> Column:
     notice = short & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b")
     noise = size - F.length(F.regexp_replace(line, _NOISE, ""))
     noisy = noise > F.greatest(F.lit(2), size * limits.max_noise_share)
-    return (
-        F.when(~line.rlike(WORD), F.lit(None).cast("string"))
-        .when(link | menu, "navigation")
+    return bind(
+        ~line.rlike(_PLAIN_PROSE),
+        lambda odd: F.when(~has_word(line), F.lit(None).cast("string"))
+        .when(link | (odd & menu), "navigation")
         .when(notice, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | noisy, "punctuation")
+        .when(~line.rlike(_SENTENCE_END) | (odd & noisy), "punctuation"),
     )
 
 
@@ -72,10 +75,10 @@ def assess(text: Column, limits: Limits = Limits()) -> Column:
     def verdict(found: Column) -> Column:
         words, repeats, cleaned = found["counts"]["words"], found["counts"]["repeats"], found["lines"]["cleaned"]
         failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
-        lost = F.coalesce(1 - F.try_divide(F.length(cleaned), F.length(text)), F.lit(0.0))
+        lost = F.when(found["lines"]["removed"] > 0, 1 - F.length(cleaned) / F.length(text)).otherwise(0.0)
         return F.struct(
             words.alias("n_words"),
-            F.length(without_white_space(text)).cast("bigint").alias("word_chars"),
+            found["counts"]["characters"].alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
             found["lines"]["repeated"].alias("n_dup_lines"),
             repeats.alias("n_repeat_words"),
@@ -86,7 +89,7 @@ def assess(text: Column, limits: Limits = Limits()) -> Column:
             cleaned.alias("clean_text"),
         )
 
-    counts = bind(F.regexp_extract_all(text, F.lit(WORD), 0), _word_counts)
+    counts = bind(words_of(text), _word_counts)
     lines = bind(F.split(text, "\n"), lambda lines: _cleaned_lines(lines, limits))
     return bind(F.struct(counts.alias("counts"), lines.alias("lines")), verdict)
 
@@ -110,7 +113,7 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def _cleaned_lines(lines: Column, limits: Limits) -> Column:
-    worded = F.filter(lines, lambda line: line.rlike(WORD))
+    worded = F.filter(lines, has_word)
     repeated = bind(worded, lambda found: F.size(found) - F.size(F.array_distinct(found)))
     return bind(
         F.filter(lines, lambda line: broken_rule(line, limits).isNull()),
@@ -126,19 +129,21 @@ def _word_counts(words: Column) -> Column:
     """Count the words, and those in repeated windows. Hashes pick the suspects cheaply; their words decide."""
 
     def window(at: Column) -> list[Column]:
-        return [words[at + step] for step in range(REPEAT_WINDOW)]
-
-    # The upper half of a long holds the window's hash and the lower half its position, so plain longs are sorted.
-    low_half = (1 << 32) - 1
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashed = F.transform(starts, lambda at: F.xxhash64(*window(at)).bitwiseAND(~low_half) + at)
-    suspects = F.transform(
-        _with_twin(hashed, lambda entry: F.shiftright(entry, 32)), lambda entry: entry.bitwiseAND(low_half).cast("int")
-    )
-    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))
-    repeated = F.sort_array(_with_twin(spelled, lambda entry: entry["words"])["at"])
-    repeats = F.when(F.size(words) > REPEAT_WINDOW, bind(repeated, _covered_words)).otherwise(0)
-    return F.struct(F.size(words).cast("bigint").alias("words"), repeats.cast("bigint").alias("repeats"))
+        return [F.get(words, at + step if step else at) for step in range(REPEAT_WINDOW)]
+
+    def repeated_words(hashes: Column) -> Column:
+        # The upper half of a long holds the window's hash and the lower half its position, so plain longs are sorted.
+        placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 32) + at)
+        twins = _with_twin(placed, lambda entry: F.shiftright(entry, 32))
+        suspects = F.transform(twins, lambda entry: entry.bitwiseAND((1 << 32) - 1).cast("int"))
+        spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("key"), at.alias("at")))
+        covered = bind(F.sort_array(_with_twin(spelled, lambda entry: entry["key"])["at"]), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
+
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), lambda at: F.xxhash64(*window(at)))
+    repeats = F.when(F.size(words) > REPEAT_WINDOW, bind(hashed, repeated_words)).otherwise(0)
+    counts = {"words": F.size(words), "characters": F.length(F.array_join(words, "")), "repeats": repeats}
+    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
 def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
