@@ -6,28 +6,29 @@ datum. ``FramedAvro.java`` is a small adapter instead. Spark's own Java compiler
 
 from __future__ import annotations
 
-import io
 import uuid
 import zipfile
 from collections.abc import Mapping
 from functools import cache
 from importlib import resources
+from pathlib import Path
+from threading import Lock
 
 from py4j.java_gateway import JavaObject, JVMView
+from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import run_folder
-from millrace.sources.storage import qualified, write_bytes
-
 _ADAPTERS: dict[str, JavaObject] = {}
+_INSTALLING = Lock()
 
 
 def framed_avro_as_json(spark: SparkSession, value: Column, schemas: Mapping[int, str]) -> Column:
     """A zero byte, a four-byte schema id and one datum of that schema, as JSON text; null for anything else."""
     application = spark.sparkContext.applicationId
-    if application not in _ADAPTERS:
-        _ADAPTERS[application] = _install_adapter(spark)
+    with _INSTALLING:
+        if application not in _ADAPTERS:
+            _ADAPTERS[application] = _install_adapter(spark)
     decoder, name = _ADAPTERS[application].newInstance(), f"framed_avro_{uuid.uuid4().hex[:12]}"
     for schema_id, schema in schemas.items():
         decoder.addSchema(schema_id, schema)
@@ -43,12 +44,15 @@ def _compiled(jvm: JVMView) -> JavaObject:
 
 
 def _install_adapter(spark: SparkSession) -> JavaObject:
-    """Hand the adapter to the executors as a jar in the shared folder, and return its class."""
-    compiler = _compiled(spark._jvm)
-    jar, path = io.BytesIO(), f"{run_folder(spark, 'avro')}/framed-avro-{uuid.uuid4().hex[:12]}.jar"
+    """Hand the adapter to the executors as a jar, and return its class.
+
+    Spark serves the jar from its own folder of dependencies. An executor may ask for it at any time, so it must not
+    lie where a retention rule could remove it.
+    """
+    compiler, jar = _compiled(spark._jvm), Path(SparkFiles.getRootDirectory(), "millrace", "framed-avro.jar")
+    jar.parent.mkdir(exist_ok=True)
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in compiler.getBytecodes().items():
             archive.writestr(f"{name.replace('.', '/')}.class", code)
-    write_bytes(spark, path, jar.getvalue())
-    spark._jsc.addJar(qualified(spark, path))
+    spark._jsc.addJar(jar.absolute().as_uri())
     return compiler.getClassLoader().loadClass("millrace.FramedAvro")
