@@ -2,7 +2,8 @@
 
 The URLs that the rules allow and block each train a variable-order Markov model, smoothed by Witten-Bell
 interpolation. Any other URL is judged by the difference of its log likelihoods per character, calibrated on ruled
-URLs that the models did not see. All of it is DataFrame functions.
+URLs that the models did not see. Each distinct URL is scored once, and a salted join hands the result to its pages.
+All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import ascii_lower, bind, fields_of, or_empty, url_host, url_path
+from millrace.operators.joins import lookup_join
 from millrace.sources.storage import cut_lineage
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
@@ -62,9 +64,9 @@ def filter_urls(
     """
     if unknown := {rule.verdict for rule in rules} - set(VERDICTS):
         raise ValueError(f"a rule's verdict must be one of {VERDICTS}, not {unknown}")
-    url = or_empty("url")
+    addresses, url = pages.select("page_id", or_empty("url")), F.col("url")
     place = F.struct(url_host(url).alias("host"), url_path(url).alias("path"))
-    counted = pages.groupBy("page_id", "url").agg(F.count("*").alias("copies"))
+    counted = addresses.groupBy("url").agg(F.count("*").alias("copies"))
     calibrates = (F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("calibrates")
     ruled = cut_lineage(counted.select("*", calibrates, fields_of(bind(place, lambda at: _ruling(at, rules)))), "urls")
     grams = ruled.withColumn("gram", F.explode(_grams(url, context_chars)))
@@ -72,14 +74,14 @@ def filter_urls(
     if ratios.count() <= max_broadcast_grams:
         weighed = grams.join(F.broadcast(ratios), "gram")
     else:
-        salted = grams.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(_SALTS)))
+        salted = grams.withColumn("salt", F.pmod(F.hash("url"), F.lit(_SALTS)))
         weighed = salted.join(ratios.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt"), ["gram", "salt"])
     log_ratio = (F.sum("units") / F.count("*") / _UNITS_PER_NAT).alias("log_ratio")
     scored = cut_lineage(weighed.groupBy(*ruled.columns).agg(log_ratio), "scored")
-    repeated = scored.withColumn("p_allow", _calibrated(scored)).selectExpr("*", "explode(sequence(1, copies))")
+    by_page = lookup_join(addresses, scored.withColumn("p_allow", _calibrated(scored)), ["url"])
     judged = F.when(F.col("p_allow") >= min_probability, ALLOW).otherwise(BLOCK)
     verdict = F.coalesce("ruled", judged).alias("verdict")
-    return repeated.select("page_id", "host", "path", "rule", verdict, "log_ratio", "p_allow")
+    return by_page.select("page_id", "host", "path", "rule", verdict, "log_ratio", "p_allow")
 
 
 def _ruling(place: Column, rules: Sequence[Rule]) -> Column:

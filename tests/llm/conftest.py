@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import session_settings
 from tests.llm.samples import CLASHING, DOCS
 
 
@@ -19,3 +20,15 @@ def corpus(frame: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return frame(rows, schema).withColumns({name: F.lit("extra") for name in CLASHING})
 
     return build
+
+
+@pytest.fixture
+def rows_per_task(split_hot_keys: None) -> Callable[[DataFrame], list[int]]:
+    """Counts the rows that each task of a frame's last stage makes, with hot keys split and no tasks merged."""
+
+    def count(rows: DataFrame) -> list[int]:
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        return tasks.value_counts().field("counts").to_pylist()
+
+    return count

@@ -72,6 +72,14 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(corpus, max_broad
         assert ratio == pytest.approx(good - bad, abs=1e-5)
 
 
+def test_identical_rows_are_not_gathered_in_one_task(spark, rows_per_task):
+    pages = spark.range(0, 800, numPartitions=8).selectExpr(
+        "IF(id < 8, id, NULL) AS page_id", "concat('http://news.test/', least(id, 8)) AS url"
+    )
+    per_task = rows_per_task(filter_urls(pages, [Rule(ALLOW, "news.test")]))
+    assert sum(per_task) == 800 and max(per_task) <= 400
+
+
 def test_no_rules_and_an_empty_table(corpus):
     assert rows_of(filter_urls(corpus([(1, "http://a.test/")], URLS), []), "verdict", "p_allow") == [(ALLOW, 0.5)]
     assert filter_urls(corpus([], URLS), [Rule(BLOCK, "test")]).isEmpty()
