@@ -18,7 +18,7 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -27,12 +27,11 @@ from millrace.llm.expressions import WHITE_SPACE
 from millrace.llm.packing_plan import Layout, plan_layouts
 from millrace.llm.vocabulary import CHUNK_BYTES, SpanMemo, vocabulary_file
 from millrace.operators.frames import local_frame
+from millrace.operators.sequences import Sequences, running_sum
 from millrace.sources.storage import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 
-# Pieces of one length are ranked in at least this many lanes, and in more if a lane would be longer than this.
-_MIN_LANES, _MAX_LANE_PIECES = 64, 1_000_000
 _TO_SPACES = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
 _PUNCTUATION = b".,;:!?#$%&*)"
 _TO_KINDS = bytes.maketrans(ascii_letters.encode() + _PUNCTUATION, b"a" * len(ascii_letters) + b"." * len(_PUNCTUATION))
@@ -103,16 +102,16 @@ def pack_documents(
     ``assemble_sequences`` needs.
 
     A null or empty text is one piece that holds the end id. Rows with a null id and repeated rows are packed like
-    any other; ties are broken by id, piece and checksum. Other columns are ignored, and an empty table gives an
-    empty result.
+    any other; ties are broken by a hash of id, piece and checksum. Other columns are ignored, and an empty table
+    gives an empty result.
     """
-    pieces = cut_lineage(cut_into_pieces(docs, encoder, capacity, with_ids), "pieces")
+    cut = cut_into_pieces(docs, encoder, capacity, with_ids)
+    pieces = cut_lineage(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     places = local_frame(docs.sparkSession, list(_places(plan_layouts(histogram, capacity))), _PLACES)
-    lanes = max(_MIN_LANES, max(histogram.values(), default=0) // _MAX_LANE_PIECES)
-    placed = _ranked(pieces, lanes).join(F.broadcast(places), "length").where("rank >= first_rank AND rank < end_rank")
+    placed = _ranked(pieces).join(F.broadcast(places), "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
-        *pieces.columns,
+        *cut.columns,
         "first_sequence + (rank - first_rank) div each AS sequence_id",
         "first_offset + (rank - first_rank) % each * length AS offset",
     )
@@ -154,13 +153,14 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return as_lists(words, np.diff(np.searchsorted(offsets, boundaries(pc.binary_length(texts).to_numpy() + 1))))
 
 
-def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:
-    """Add ``rank``, from 0 among the pieces of one length. A common length is ranked in many lanes side by side."""
-    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(lanes)))
-    through = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    starts = dealt.groupBy("length", "lane").count().withColumn("before", through - F.col("count"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "ids_crc32"))
-    return dealt.join(starts, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Add ``rank``, from 0 among the pieces of one length. A common length is ranked in slices side by side.
+
+    The stored ``row`` number orders only identical pieces, so it lets them be sliced without affecting the result.
+    """
+    mixed = pieces.withColumn("mix", F.xxhash64("doc_id", "piece", "ids_crc32"))
+    counted = Sequences(mixed, ["length"], ["mix", "row"]).annotate(mixed, through=running_sum(F.lit(1)))
+    return counted.withColumn("rank", F.col("through") - 1)
 
 
 def _places(layouts: Iterable[Layout]) -> Iterator[tuple[int, ...]]:

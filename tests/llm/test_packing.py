@@ -88,5 +88,12 @@ def test_odd_rows_and_one_common_length(corpus, by_word):
     assert all(sequences[row.sequence_id][row.offset :][: row.length] == row.ids for row in packed.collect())
 
 
+def test_identical_pieces_are_not_ranked_in_one_task(spark, rows_per_task):
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("IF(id < 8, id, NULL) AS doc_id", "'a b c' AS text")
+    packed = pack_documents(docs, word_encoder(), 64)
+    assert_tightly_packed(packed, rows_of(docs), 64)
+    assert max(rows_per_task(packed)) <= 400
+
+
 def test_empty_table(corpus):
     assert pack_documents(corpus([]), word_encoder()).isEmpty()
