@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from millrace.quality.data_tests import DataTest, Report, run_tests
-from millrace.session import run_concurrently
 from millrace.sources.catalog import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,23 +37,23 @@ class Build:
 def build_models(
     layers: Sequence[Sequence[Model]], sources: Mapping[str, DataFrame], warehouse: Warehouse, gated: bool = False
 ) -> Build:
-    """Store each layer's models side by side, and test what was stored.
+    """Store the models in order, and test what was stored.
 
-    A model reads sources and the stored models of earlier layers. Failed tests are only reported, unless the
-    build is ``gated``: then each layer is tested at once, and any model or test that needs a failed model is skipped.
+    A model reads sources and the stored models before it. Failed tests are only reported, unless the build is
+    ``gated``: then each layer is tested once it is whole, and later models that need a failed one are skipped.
     """
     tables = dict(sources)
     report, untested, skipped = Report((), {}), {}, []
-
-    def store(model: Model) -> DataFrame:
-        return warehouse.store(model.select(*(tables[name] for name in model.inputs)), model.name, model.kind)
-
     for layer in layers:
-        blocked = {outcome.model for outcome in report.failed}.union(skipped)
-        ready = [model for model in layer if blocked.isdisjoint(model.inputs)]
-        skipped += [model.name for model in layer if model not in ready]
-        for model, stored in zip(ready, run_concurrently(warehouse.spark, store, ready), strict=True):
-            tables[model.name] = stored
+        failed, ready = {outcome.model for outcome in report.failed}, []
+        for model in layer:
+            if failed.union(skipped).isdisjoint(model.inputs):
+                ready.append(model)
+            else:
+                skipped.append(model.name)
+        for model in ready:
+            rows = model.select(*(tables[name] for name in model.inputs))
+            tables[model.name] = warehouse.store(rows, model.name, model.kind)
             untested[model.name] = [test for test in model.tests if set(test.refers_to).isdisjoint(skipped)]
         if gated:
             report, untested = report + run_tests(tables, untested), {}

@@ -76,12 +76,14 @@ def orders_mart(orders: DataFrame, payments: DataFrame, methods: Sequence[str] =
 
 
 def customers_mart(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every customer row with its order history and lifetime value, which are all null if it has no orders.
+    """Every customer row with its order history and lifetime value, which are all null if it has no orders."""
+    return customers_from_orders_mart(customers, orders_mart(orders, payments, ()))
 
-    Payments are summed per order first, so history and value come from one aggregation of the orders.
-    """
+
+def customers_from_orders_mart(customers: DataFrame, paid_orders: DataFrame) -> DataFrame:
+    """The customer mart from one aggregation of orders that already carry their ``amount``."""
     value = F.sum("amount").cast(MONEY).alias("customer_lifetime_value")
-    return lookup_join(customers, order_history(orders_mart(orders, payments, ()), value), ["customer_id"])
+    return lookup_join(customers, order_history(paid_orders, value), ["customer_id"])
 
 
 def customer_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -151,10 +153,14 @@ def orders_model(methods: Sequence[str] = PAYMENT_METHODS) -> Model:
 
 
 def layers(methods: Sequence[str] = PAYMENT_METHODS) -> tuple[Sequence[Model], ...]:
-    """The staging views, then both marts, with all their tests."""
+    """The staging views, then both marts, with all their tests.
+
+    The customer mart reads the stored order mart, so payments are summed and joined to their orders only once.
+    """
     orders = orders_model(methods)
+    customers = replace(CUSTOMERS, select=customers_from_orders_mart, inputs=[STG_CUSTOMERS.name, orders.name])
     known_customer = Relationship("customer_id", CUSTOMERS.name, "customer_id")
-    return STAGING, (CUSTOMERS, replace(orders, tests=[*orders.tests, known_customer]))
+    return STAGING, (replace(orders, tests=[*orders.tests, known_customer]), customers)
 
 
 def screen_sources(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -68,6 +68,29 @@ def test_a_gate_skips_only_what_depends_on_the_failed_model(spark, shop, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["orders.parquet"]
 
 
+def test_bad_payments_stop_both_marts_but_an_unpaid_order_stops_neither(spark, shop):
+    def build(payments):
+        sources = shop([(1, "Ann", "A.")], [(10, 1, FIRST, "placed")], payments)
+        built = build_models(commerce.layers(), sources, Warehouse.at(spark, None, "shop"), gated=True)
+        return {outcome.model for outcome in built.report.failed}, set(built.skipped)
+
+    assert build([(1, 10, "barter", 100)]) == ({"stg_payments"}, {"orders", "customers"})
+    assert build([]) == ({"orders"}, set())
+
+
+def test_only_one_mart_of_a_build_reads_the_payments(spark, tiny_dir, monkeypatch):
+    readers = []
+
+    def store(warehouse, rows, name, kind, store=Warehouse.store):
+        if any(RAW_PAYMENTS.name in path for path in rows.inputFiles()):
+            readers.append(name)
+        return store(warehouse, rows, name, kind)
+
+    monkeypatch.setattr(Warehouse, "store", store)
+    jobs.commerce_build(spark, tiny_dir)
+    assert readers == ["stg_payments", "orders"]
+
+
 def test_rows_set_aside_are_kept_with_their_tests(spark, odd_dir, tmp_path):
     jobs.commerce_gated_build(spark, odd_dir, str(tmp_path), "screened_shop")
     screened = read_table(spark, f"{tmp_path}/screened", "raw_orders")
