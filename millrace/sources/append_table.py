@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import quote
-from millrace.operators.frames import local_frame
-from millrace.sources.storage import exists, list_names, publish, read_batches, table_path
+from millrace.sources.storage import batch_paths, publish, read_batches, table_path
 
 
 class AppendError(Exception):
@@ -37,8 +36,8 @@ class AppendTable:
             batch = rows.select(*(F.col(quote(name)).cast(kind or "string") for name, kind in self.columns.items()))
             if batch.isEmpty():
                 raise AppendError(f"the batch for {self.name} has no rows")
-            earlier = list_names(self.spark, path)
-            if earlier and self.spark.read.parquet(f"{path}/{earlier[0]}").dtypes != batch.dtypes:
+            earlier = batch_paths(self.spark, path)
+            if earlier and self.spark.read.parquet(earlier[0]).dtypes != batch.dtypes:
                 raise AppendError(f"{self.name} was created with other columns")
             publish(batch, path)
         except (PySparkException, Py4JJavaError, OSError) as error:
@@ -46,8 +45,5 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        path = table_path(self.folder, self.name)
         schema = ", ".join(f"{quote(name)} {kind or 'string'}" for name, kind in self.columns.items())
-        if not exists(self.spark, path):
-            return local_frame(self.spark, [], schema)
-        return read_batches(self.spark, path, schema)
+        return read_batches(self.spark, table_path(self.folder, self.name), schema)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.frames import local_frame, stack_named
-from millrace.operators.joins import as_of_join, rows_with_keys
+from millrace.operators.frames import local_frame, stack, stack_named
+from millrace.operators.joins import MAX_BROADCAST_KEYS, as_of_join, rows_with_keys
 from millrace.operators.skew import is_small
 from millrace.sources.storage import Commits
 
@@ -48,7 +48,8 @@ class MergeTable:
     number of parts to read and the number of times a row is rewritten grow logarithmically.
     There must be one writer, with rising batch ids.
 
-    With a ``key``, each file of a part holds one range of it, and ``lookup`` opens only the files that it needs.
+    ``key`` names a column within whose values ``combine`` works. Each file of a part then holds one range of it, so
+    that ``lookup`` opens only the files that it needs; a table that is only ever read whole can turn ``in_ranges`` off.
     With ``expire``, parts that this object wrote and has since replaced are deleted when it next folds, which gives
     readers ``fan_in`` batches to finish.
     """
@@ -59,6 +60,7 @@ class MergeTable:
     combine: Callable[[DataFrame], DataFrame]
     fan_in: int = 8
     key: str | None = None
+    in_ranges: bool = True
     expire: bool = False
 
     def merge(self, rows: DataFrame, batch_id: int, combined: bool = False) -> None:
@@ -81,15 +83,27 @@ class MergeTable:
         return any(part.last >= batch_id for part in self._parts())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        paths = self._live_parts().values()
-        return self.combine(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
+        """The current rows.
+
+        While the changes since the oldest part are few enough to broadcast their keys' hashes, only they and the
+        rows that they change are combined. The rest of the table is not shuffled.
+        """
+        paths = list(self._live_parts().values())
+        if len(paths) <= 1:
+            return self._scan(paths)
+        changes, oldest = self._scan(paths[:-1]), self._scan(paths[-1:])
+        if not self.key or is_small(oldest) or changes.count() > MAX_BROADCAST_KEYS:
+            return self.combine(self._scan(paths))
+        changed = F.broadcast(changes.select(F.xxhash64(self.key).alias("_changed")))
+        is_changed = F.xxhash64(self.key) == F.col("_changed")
+        revised = self.combine(stack([oldest.join(changed, is_changed, "left_semi"), changes]))
+        return stack([oldest.join(changed, is_changed, "left_anti"), revised])
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried."""
         parts = self._live_parts(before)
         stored = self._scan(parts.values())
-        if self.key and parts and not is_small(stored):
+        if self.key and self.in_ranges and parts and not is_small(stored):
             stored = self._scan(self._files_with(keys, parts))
         return self.combine(rows_with_keys(stored, keys))
 
@@ -111,7 +125,7 @@ class MergeTable:
         return Commits(self.spark, self.folder)
 
     def _add(self, rows: DataFrame, part: _Part) -> None:
-        if self.key:
+        if self.key and self.in_ranges:
             # The hash lets the rows of one key fill several ranges.
             rows = rows.repartitionByRange(self.key, F.xxhash64(*rows.columns)).sortWithinPartitions(self.key)
         self._commits.add(rows, part.name, maxRecordsPerFile=ROWS_PER_FILE if self.key else 0)
@@ -135,7 +149,7 @@ class MergeTable:
         return {_Part(int(match[1]), int(match[2])): path for match, path in found if match}
 
     def _live_parts(self, before: float = math.inf) -> dict[_Part, str]:
-        """The fewest parts that hold each batch before ``before`` exactly once, with their paths."""
+        """The fewest parts that hold each batch before ``before`` exactly once, newest first, with their paths."""
         parts, live = self._parts(), {}
         for part in sorted(parts, key=lambda part: (-part.last, part.first)):
             if part.last < before:

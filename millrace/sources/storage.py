@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.session import run_folder
@@ -17,6 +17,8 @@ COMPRESSION = "zstd"
 # No cleaned header has two underscores in a row, so these cannot clash with a loaded column.
 BATCH_COLUMN, UPLOAD_COLUMN = "batch__id", "upload__id"
 _COMMIT_MARK = ".committed"
+_UNFINISHED_MARK = ".unfinished-"
+_RETRY_SUFFIX = "-again"
 _SPARK_OUTPUT = re.compile(r"part-\d|\w+=")
 
 
@@ -160,19 +162,22 @@ def publish(
 ) -> str:
     """Add ``rows`` to a folder as one batch, wholly or not at all, and return the batch's path.
 
-    The batch is written under a hidden name and then renamed, so the file system must rename folders
-    atomically. Without ``name`` it gets a new one that sorts by time. An existing batch is never replaced.
+    The batch is written under a hidden name and then renamed. An object store renames file by file, so meanwhile a
+    marker tells ``batch_paths`` to pass over the batch, and it stays if the writer stops halfway.
+    Without ``name`` the batch gets a new one that sorts by time. An existing batch is never replaced.
     """
     spark = rows.sparkSession
     token = uuid.uuid4().hex[:12]
-    path = f"{folder}/{name or batch_name(f'{time.time_ns()}-{token}')}"
+    name = _current_attempt(spark, folder, name) if name else batch_name(f"{time.time_ns()}-{token}")
+    path, marker = f"{folder}/{name}", f"{folder}/{_UNFINISHED_MARK}{name}"
     system, target = _locate(spark, path)
     _, staging = _locate(spark, f"{folder}/_staging-{token}")
     try:
         rows.write.options(**options).parquet(staging.toString(), partitionBy=partition_by, compression=COMPRESSION)
         if system.exists(target):
             raise FileExistsError(path)
-        if not system.rename(staging, target):
+        write_text(spark, marker, "")
+        if not system.rename(staging, target) or not system.delete(_locate(spark, marker)[1], False):
             raise OSError(f"could not commit {path}")
     except BaseException:
         system.delete(staging, True)
@@ -180,10 +185,45 @@ def publish(
     return path
 
 
+def is_published(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``publish`` has committed a batch under this name."""
+    return exists(spark, f"{folder}/{_current_attempt(spark, folder, name)}")
+
+
+def batch_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the whole batches in a folder, of those that are named by ``batch_name``."""
+    batches = _matching_names(spark, f"{folder}/{batch_name('*')}")
+    # A marker comes before its batch's first file and goes after the last, so markers are listed second.
+    markers = set(_matching_names(spark, f"{folder}/{_UNFINISHED_MARK}*"))
+    return [f"{folder}/{name}" for name in batches if _UNFINISHED_MARK + name not in markers]
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """Read every batch that ``publish`` has committed to a folder, without the batch column."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    return (reader.schema(schema) if schema else reader).parquet(folder)
+    return _reader(spark, schema).parquet(*batch_paths(spark, folder), recursiveFileLookup=True)
+
+
+def read_committed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read any Parquet table; of one that grows by batches, only the whole batches."""
+    if _matching_names(spark, f"{path}/{batch_name('*')}"):
+        return read_batches(spark, path, schema)
+    return _reader(spark, schema).parquet(path)
+
+
+def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
+    return spark.read.schema(schema) if schema else spark.read
+
+
+def _matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _locate(spark, pattern)
+    return sorted(found.getPath().getName() for found in system.globStatus(location) or ())
+
+
+def _current_attempt(spark: SparkSession, folder: str, name: str) -> str:
+    """The first form of a batch's name that no stopped writer has left unfinished."""
+    while exists(spark, f"{folder}/{_UNFINISHED_MARK}{name}"):
+        name += _RETRY_SUFFIX
+    return name
 
 
 class Commits:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.storage import BATCH_COLUMN, exists, table_path
+from millrace.sources.storage import exists, read_committed, table_path
 
 # The rows of the two captured database tables, and the origin of a change as the connector reports it.
 USER_ROW = "id string, name string, email string, address string"
@@ -70,7 +70,7 @@ class Table:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table with its declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(spark, folder)).drop(BATCH_COLUMN)
+        return read_committed(spark, self.path(spark, folder), self.schema)
 
 
 USER_CHANGES = Table("user_changes", change_log_schema(USER_ROW))

@@ -6,6 +6,7 @@ None of them uses a watermark: a record that is days late still counts.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from millrace.session import run_concurrently
 from millrace.sources.merge_table import MergeTable
 from millrace.streaming.live_table import LiveTable, first_sightings
 
-_TOTALS_SCHEMA = (
+_TOTALS = (
     "user_id string, user struct<lsn bigint, record_partition int, record_offset bigint, op string, name string>, "
     "payments bigint, total_amount bigint"
 )
@@ -39,7 +40,7 @@ def mirror(log: DataFrame, folder: str, key: str = "id") -> LiveTable:
     def present(stored: DataFrame) -> DataFrame:
         return stored.where(~is_delete()).selectExpr("after.*", "lsn AS last_lsn")
 
-    return LiveTable.merging(changes, folder, last_changes, present)
+    return LiveTable.merging(changes, folder, last_changes, present, key="id")
 
 
 def first_deliveries(log: DataFrame, folder: str, fields: Mapping[str, str]) -> LiveTable:
@@ -60,7 +61,7 @@ def latest_payments(payment_log: DataFrame, folder: str, count: int = PAYMENTS_K
         ranked = newest_records(stored, "user_id", count)
         return ranked.select("user_id", "rn", "payment_id", "amount", "record_timestamp")
 
-    return LiveTable.merging(records, folder, keep_newest, present)
+    return LiveTable.merging(records, folder, keep_newest, present, key="user_id")
 
 
 def user_totals(user_log: DataFrame, payment_log: DataFrame, folder: str) -> LiveTable:
@@ -72,8 +73,9 @@ def user_totals(user_log: DataFrame, payment_log: DataFrame, folder: str) -> Liv
     spark = payment_log.sparkSession
     user_changes = row_changes(user_log).select("id", *CHANGE_ORDER, "op", "after.name")
     payment_changes = row_changes(payment_log).select("id", *CHANGE_ORDER, "op", "after.user_id", "after.amount")
-    payments = MergeTable(spark, f"{folder}/payments", payment_changes.schema, last_changes, key="id", expire=True)
-    totals = MergeTable(spark, f"{folder}/totals", StructType.fromDDL(_TOTALS_SCHEMA), _add_up_totals, expire=True)
+    table = partial(MergeTable, spark, expire=True)
+    payments = table(f"{folder}/payments", payment_changes.schema, last_changes, key="id")
+    totals = table(f"{folder}/totals", StructType.fromDDL(_TOTALS), _add_up_totals, key="user_id", in_ranges=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("log = 'payment'").select(*payments.schema.names)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import batch_name, exists, publish, read_batches
+from millrace.sources.storage import batch_name, is_published, publish, read_batches
 from millrace.streaming.runner import await_all, start
 
 
@@ -45,9 +45,10 @@ class LiveTable:
         folder: str,
         combine: Callable[[DataFrame], DataFrame],
         present: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
     ) -> LiveTable:
         """Merge each batch into a ``MergeTable``; ``present`` turns its stored rows into what readers see."""
-        table = MergeTable(stream.sparkSession, folder, stream.schema, combine, expire=True)
+        table = MergeTable(stream.sparkSession, folder, stream.schema, combine, key=key, in_ranges=False, expire=True)
         return cls(stream, folder, table.merge, table.has, lambda: present(table.read()))
 
     @classmethod
@@ -57,7 +58,7 @@ class LiveTable:
             stream,
             folder,
             apply=lambda batch, batch_id: publish(batch, folder, batch_name(batch_id)),
-            has=lambda batch_id: exists(stream.sparkSession, f"{folder}/{batch_name(batch_id)}"),
+            has=lambda batch_id: is_published(stream.sparkSession, folder, batch_name(batch_id)),
             read=lambda: read_batches(stream.sparkSession, folder, stream.schema),
         )
 

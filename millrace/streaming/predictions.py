@@ -26,7 +26,7 @@ def monitoring_table(predictions: DataFrame, ground_truth: DataFrame, folder: st
 
     A label is kept even before its prediction has come, and shows once that has.
     """
-    return LiveTable.merging(_events(predictions, ground_truth), folder, _latest, _labelled)
+    return LiveTable.merging(_events(predictions, ground_truth), folder, _latest, _labelled, key="prediction_id")
 
 
 def read_monitored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

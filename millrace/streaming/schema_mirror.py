@@ -81,7 +81,7 @@ class SchemaMirror:
         known = self._spark.read.parquet(*parts, mergeSchema=True).columns if parts else []
         for name in sorted({*known, *map(_stored, new_fields)} - set(schema.names)):
             schema.add(name, "string")
-        return MergeTable(self._spark, folder, schema, _last_changes)
+        return MergeTable(self._spark, folder, schema, _last_changes, key="_id", in_ranges=False)
 
 
 def _changes(messages: DataFrame, prefix: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.plans import streams, transfers
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import run_folder
-from millrace.sources import broker, merge_table
+from millrace.sources import broker, merge_table, storage
 from millrace.sources.append_table import AppendError, AppendTable
 from millrace.sources.catalog import TABLE, Warehouse, export_relations
 from millrace.sources.databases import open_database
@@ -24,8 +25,9 @@ from millrace.sources.jdbc import JdbcDatabase
 from millrace.sources.merge_table import MergeTable
 from millrace.sources.storage import publish, write_table
 from millrace.sources.tables import BROKER_RECORDS, PAYMENT_ROW, PAYMENT_TOPIC, RAW_ORDERS, REGISTRY_SCHEMAS, Table
+from millrace.streaming.live_table import LiveTable
 from millrace.streaming.runner import stream_table
-from tests.support import duck, rows_of
+from tests.support import assert_same_rows, duck, rows_of
 
 
 def failing_rows(spark):
@@ -33,6 +35,32 @@ def failing_rows(spark):
     return spark.range(0, 40, numPartitions=4).selectExpr("id", "IF(id = 39, raise_error('no'), 'fine') AS note")
 
 
+@contextmanager
+def stopping_halfway_through_renames():
+    """Stands in for an object store, which moves a folder file by file, and a writer that stops after the first."""
+
+    class Store:
+        def __init__(self, system):
+            self.system = system
+
+        def __getattr__(self, name):
+            return getattr(self.system, name)
+
+        def rename(self, source, target):
+            first = self.system.globStatus(source.suffix("/part-*"))[0].getPath()
+            self.system.mkdirs(target)
+            self.system.rename(first, target)
+            raise OSError("stopped")
+
+    def locate(spark, path, locate=storage._locate):
+        system, location = locate(spark, path)
+        return Store(system), location
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "_locate", locate)
+        yield
+
+
 def test_working_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -82,6 +110,31 @@ def test_appends_are_all_or_nothing(spark, frame, tmp_path):
     assert rows_of(table.read()) == [(1, "5"), (1, "5"), (None, None)]
 
 
+def test_no_reader_sees_an_append_that_was_moved_in_part(spark, tmp_path):
+    folder, rows = str(tmp_path), spark.range(0, 8, numPartitions=4)
+    table = AppendTable(spark, folder, "ids", {"id": "bigint"})
+    for whole_appends in range(2):
+        with stopping_halfway_through_renames(), pytest.raises(AppendError):
+            table.append(rows)
+        assert table.read().count() == Table("ids", "id bigint").read(spark, folder).count() == 8 * whole_appends
+        table.append(rows)
+    assert rows_of(open_database(spark, folder).read("ids")) == rows_of(rows.union(rows))
+    assert storage.read_table(spark, folder, "ids").count() == 16 + 2 * 2
+
+
+def test_a_stream_batch_that_was_moved_in_part_is_written_again_and_counts_once(spark, tmp_path):
+    rows = spark.range(0, 8, numPartitions=4)
+    table = LiveTable.appending(rows, str(tmp_path))
+    for _ in range(2):
+        with stopping_halfway_through_renames(), pytest.raises(OSError):
+            table.apply(rows, 0)
+        assert not table.has(0) and table.read().isEmpty()
+    table.apply(rows, 0)
+    assert table.has(0) and rows_of(table.read()) == rows_of(rows)
+    with pytest.raises(FileExistsError):
+        table.apply(rows, 0)
+
+
 def test_a_merge_table_folds_its_parts_without_changing_its_rows(spark, frame, tmp_path):
     def batch(number):
         return frame([("all", 2**number), (f"own {number}", 1)], "key string, total bigint")
@@ -235,6 +288,23 @@ def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, frame, tmp_
     assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 40)
 
 
+@pytest.mark.parametrize("max_keys", [0, 10])
+def test_reading_combines_only_changed_keys_while_they_are_few(frame, tmp_path, monkeypatch, split_hot_keys, max_keys):
+    monkeypatch.setattr(merge_table, "MAX_BROADCAST_KEYS", max_keys)
+    batches = [[(key, 1) for key in (None, *range(100))], [(None, 2), (5, 2)], [(5, 4), (100, 4)]]
+    frames, combined = [frame(rows, "key bigint, total bigint") for rows in batches], []
+
+    def add_up(rows):
+        combined.append(rows.count())
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    table = MergeTable(frames[0].sparkSession, str(tmp_path), frames[0].schema, add_up, key="key", in_ranges=False)
+    for number, rows in enumerate(frames):
+        table.merge(rows, number)
+    assert_same_rows(table.read().collect(), (dict(batches[0]) | {None: 3, 5: 7, 100: 4}).items())
+    assert combined[-1] == (6 if max_keys else 105)
+
+
 def test_a_merge_table_expires_only_the_replaced_parts_that_it_wrote_itself(spark, tmp_path):
     for numbers in (range(2), range(2, 8)):
         table = MergeTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows, fan_in=2, expire=True)
