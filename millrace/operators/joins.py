@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import stack
@@ -12,8 +13,12 @@ from millrace.operators.sequences import Sequences, last_known
 from millrace.operators.skew import find_hot_groups, is_small
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+SPARSE_JOINS = ("inner", "left_semi", "left_anti")
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
+# A screen has this many 64-bit words at most. With the most keys that it is used for, it still stops half the others.
+SCREEN_WORDS = 1 << 20
+MAX_SCREENED_KEYS = 32 * SCREEN_WORDS
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,12 +57,48 @@ def summary_join(
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
 
 
+def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those that may match one of ``keys`` and those that surely do not.
+
+    The keys are broadcast as a blocked Bloom filter (Putze et al., 2007), which has ``SCREEN_WORDS`` rows at most
+    however many they are. Rows with equal keys stay together, and null counts as a key.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(digest, F.lit(SCREEN_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    # A hash depends on the type as well as the value.
+    alike = keys.select(*(F.col(name).try_cast(rows.schema.toNullable()[name].dataType) for name in keys.columns))
+    words = F.broadcast(alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def sparse_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Join many wide ``rows`` to a narrow ``table`` that matches only some of them, and shuffle as few as possible.
+
+    A table of up to ``max_keys`` rows is broadcast. A larger one first screens the rows, so that only the likely
+    matches are shuffled. Only one too large for a screen shuffles them all.
+    """
+    if how not in SPARSE_JOINS:
+        raise ValueError(f"how must be one of {SPARSE_JOINS}, not {how!r}")
+    size = table.count()
+    if size <= max_keys:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if size > MAX_SCREENED_KEYS:
+        return lookup_join(rows, table, keys, how)
+    likely, unmatched = screen(rows, table.select(*keys))
+    joined = lookup_join(likely, table, keys, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The rows of a large table that match any of ``keys``. Up to ``max_keys``, the table is not shuffled."""
-    wanted = keys.distinct()
-    if not is_small(rows) and keys.count() <= max_keys:
-        return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
-    return lookup_join(rows, wanted, keys.columns, "left_semi")
+    """The rows of a table that match any of ``keys``. A large table is joined by ``sparse_join``."""
+    if is_small(rows):
+        return rows.join(keys.distinct(), keys.columns, "left_semi")
+    return sparse_join(rows, keys.distinct(), keys.columns, "left_semi", max_keys)
 
 
 def as_of_join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.frames import local_frame, stack, stack_named
-from millrace.operators.joins import MAX_BROADCAST_KEYS, as_of_join, rows_with_keys
+from millrace.operators.joins import MAX_SCREENED_KEYS, as_of_join, rows_with_keys, screen
 from millrace.operators.skew import is_small
 from millrace.sources.storage import Commits
 
@@ -85,19 +85,17 @@ class MergeTable:
     def read(self) -> DataFrame:
         """The current rows.
 
-        While the changes since the oldest part are few enough to broadcast their keys' hashes, only they and the
-        rows that they change are combined. The rest of the table is not shuffled.
+        While the changes since the oldest part are few enough for a screen, only they and the rows that they may
+        change are combined. The rest of the table is not shuffled.
         """
         paths = list(self._live_parts().values())
         if len(paths) <= 1:
             return self._scan(paths)
         changes, oldest = self._scan(paths[:-1]), self._scan(paths[-1:])
-        if not self.key or is_small(oldest) or changes.count() > MAX_BROADCAST_KEYS:
+        if not self.key or is_small(oldest) or changes.count() > MAX_SCREENED_KEYS:
             return self.combine(self._scan(paths))
-        changed = F.broadcast(changes.select(F.xxhash64(self.key).alias("_changed")))
-        is_changed = F.xxhash64(self.key) == F.col("_changed")
-        revised = self.combine(stack([oldest.join(changed, is_changed, "left_semi"), changes]))
-        return stack([oldest.join(changed, is_changed, "left_anti"), revised])
+        touched, untouched = screen(oldest, changes.select(self.key))
+        return stack([untouched, self.combine(stack([touched, changes]))])
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried."""

@@ -290,7 +290,7 @@ def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, frame, tmp_
 
 @pytest.mark.parametrize("max_keys", [0, 10])
 def test_reading_combines_only_changed_keys_while_they_are_few(frame, tmp_path, monkeypatch, split_hot_keys, max_keys):
-    monkeypatch.setattr(merge_table, "MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(merge_table, "MAX_SCREENED_KEYS", max_keys)
     batches = [[(key, 1) for key in (None, *range(100))], [(None, 2), (5, 2)], [(5, 4), (100, 4)]]
     frames, combined = [frame(rows, "key bigint, total bigint") for rows in batches], []
 
