@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
-from millrace.operators.joins import lookup_join
+from millrace.operators.joins import sparse_join
 from millrace.sources.storage import cut_lineage
 from millrace.sources.tables import Table
 
@@ -24,10 +24,8 @@ def document_key() -> Column:
 
 
 def join_by_key(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Join wide ``rows`` to a stored narrow table by ``doc_key``; they are shuffled only if that table is large."""
-    if stored.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(stored), "doc_key", how)
-    return lookup_join(rows, stored, ["doc_key"], how)
+    """Join wide ``rows`` to a stored narrow table by ``doc_key``, shuffling as few texts as its size allows."""
+    return sparse_join(rows, stored, ["doc_key"], how, MAX_BROADCAST_KEYS)
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from millrace.llm import jobs, jobs_sql
+from millrace.llm import documents, jobs, jobs_sql
 from millrace.llm.documents import only_kept
 from millrace.llm.exact_dedup import Snapshot, duplicates_across, exact_duplicates
 from millrace.llm.fuse_filter import FuseFilter
@@ -53,7 +53,9 @@ def test_a_stored_snapshot_screens_a_later_batch_and_is_never_rewritten(corpus,
         Snapshot.freeze(new, str(tmp_path))
 
 
-def test_null_and_repeated_ids(corpus):
+@pytest.mark.parametrize("max_broadcast_keys", [0, documents.MAX_BROADCAST_KEYS])
+def test_null_and_repeated_ids(corpus, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     docs = corpus(UNRULY_DOCS)
     verdicts = exact_duplicates(docs, batches=1)
     expected = [(50, 50, 2), (51, 51, 2), (51, 51, 2), (52, 52, 1), (52, 52, 1), (None, 50, 2)]
