@@ -75,16 +75,22 @@ def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sparse_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, max_keys: int = MAX_BROADCAST_KEYS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    max_keys: int = MAX_BROADCAST_KEYS,
+    size: int | None = None,
 ) -> DataFrame:
     """Join many wide ``rows`` to a narrow ``table`` that matches only some of them, and shuffle as few as possible.
 
     A table of up to ``max_keys`` rows is broadcast. A larger one first screens the rows, so that only the likely
-    matches are shuffled. Only one too large for a screen shuffles them all.
+    matches are shuffled. Only one too large for a screen shuffles them all. The table is counted unless ``size``
+    gives an upper bound of its rows.
     """
     if how not in SPARSE_JOINS:
         raise ValueError(f"how must be one of {SPARSE_JOINS}, not {how!r}")
-    size = table.count()
+    size = table.count() if size is None else size
     if size <= max_keys:
         return rows.join(F.broadcast(table), list(keys), how)
     if size > MAX_SCREENED_KEYS:
@@ -98,7 +104,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCA
     """The rows of a table that match any of ``keys``. A large table is joined by ``sparse_join``."""
     if is_small(rows):
         return rows.join(keys.distinct(), keys.columns, "left_semi")
-    return sparse_join(rows, keys.distinct(), keys.columns, "left_semi", max_keys)
+    return sparse_join(rows, keys.distinct(), keys.columns, "left_semi", max_keys, size=keys.count())
 
 
 def as_of_join(

@@ -117,7 +117,10 @@ def test_a_summary_is_broadcast_only_if_it_is_small(spark, max_rows, broadcast):
 def test_keys_are_broadcast_only_if_they_are_few(spark, frame, max_keys, broadcast):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.MIN_BYTES_SETTING: "0"}):
         found = rows_with_keys(spark.range(100), frame([(7,), (7,), (None,)], "id bigint"), max_keys)
-        assert ("BroadcastHashJoin" in plan_of(found)) == broadcast
+        plan = plan_of(found)
+        # Beyond the bound the keys are shuffled, and the only broadcast is their screen of fixed size.
+        assert plan.count(") BroadcastExchange") == 1
+        assert ("SortMergeJoin" in plan) == ("bit_or" in plan) == (not broadcast)
         assert rows_of(found) == [(7,)]
 
 
