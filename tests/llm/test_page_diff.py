@@ -84,3 +84,41 @@ def test_copies_do_not_erase_each_other_and_hosts_do_not_mix(corpus):
     found = rows_of(extract_main_text(corpus(rows, PAGES.schema)), "page_id", "text")
     assert found == [(1, "One"), (1, "One"), (3, "Menu Three"), (None, "Two")]
     assert extract_main_text(corpus([], PAGES.schema)).isEmpty()
+
+
+def test_a_long_run_of_copies_loses_its_template_however_the_host_is_cut(corpus):
+    def page(number, host, layout):
+        story = "Hot story." if 3 <= number % 100 < 43 else f"Story {number}."
+        body = f"<nav>Advert {number}</nav>" + layout.format(f"<p>Menu</p><p>{story}</p><p>Follow us!</p>")
+        return (number, f"http://{host}/{number:03}", body), story
+
+    made = [page(number, "plain.test", "{}") for number in range(46)]
+    made += [page(number, "marked.test", "<article>{}</article>") for number in range(100, 146)]
+    made += [made[20]] * 20
+    pages = corpus([row for row, _ in made], PAGES.schema)
+    whole = rows_of(extract_main_text(pages, 10**6))
+    assert sorted((row[0], row[2]) for row in whole) == sorted((row[0], story) for row, story in made)
+    assert all(row[-1] for row in whole)
+    for slice_pages in (2, 20):
+        assert rows_of(extract_main_text(pages, slice_pages)) == whole
+
+
+def test_alternating_copies_do_not_hide_the_other_pages(corpus):
+    def page(number):
+        story = "<p>Hot story.</p>" + "<p>Update.</p>" * (number % 2) if number < 40 else f"<p>Story {number}.</p>"
+        return number, f"http://a.test/{number:02}", f"<p>Menu</p>{story}<p>Imprint</p>"
+
+    pages = corpus([page(number) for number in range(42)], PAGES.schema)
+    found = texts_of(pages, slice_pages=10**6)
+    assert {found[number] for number in range(0, 40, 2)} == {"Hot story."}
+    assert texts_of(pages, slice_pages=12) == found
+
+
+def test_many_longer_versions_of_a_page_do_not_hide_the_other_pages(corpus):
+    stories = [f"Hot story.<p>Remark {number}." for number in range(61)]
+    stories[0], stories[30] = "Another story.", "Hot story."
+    rows = [(at, f"http://a.test/{at:02}", f"<p>Menu<p>{story}<p>Imprint") for at, story in enumerate(stories)]
+    pages = corpus(rows, PAGES.schema)
+    found = texts_of(pages, slice_pages=10**6)
+    assert found[30] == "Hot story."
+    assert texts_of(pages, slice_pages=12) == found
