@@ -35,6 +35,7 @@ COUNTER_CUES = "version|release|build|commit|checksum|md5|sha1|sha256|isbn|sku|o
 _MAIL_CUES = "e-?mail|mailto|contact|write to|reach"
 _PHONE_CUES = "phone|tel|telephone|telefon|téléphone|teléfono|mobile|cell|call|fax"
 _TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear"
+_GIVEN_NAME_AND_MORE = rf"(?<![^ ])(?:{GIVEN_NAMES}) (?!(?:{INSTITUTION_WORDS})(?![^ ]))"
 
 
 @dataclass(frozen=True)
@@ -180,10 +181,13 @@ LEARNT_KINDS = (
     ),
     Kind(
         "name",
-        r"(\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++)(?= \p{Lu})(?<!" + _TITLES + r") (?!\1(?!\p{L}))\p{Lu}\p{Ll}++",
+        # A whole run of capitalised words. A title parts two runs, so that it can announce the second.
+        rf"(\p{{Lu}}(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++)(?= \p{{Lu}})(?<!{_TITLES})(?! \1(?!\p{{L}}))"
+        rf"(?: (?!(?:{_TITLES})\.? \p{{Lu}})\p{{Lu}}\p{{Ll}}++)++",
         "any",
-        known=rf"\A(?:{GIVEN_NAMES}) ",
-        public=rf"\b(?:{INSTITUTION_WORDS})\b",
+        known=_GIVEN_NAME_AND_MORE,
+        # An institution next to a person's name must not shield that name.
+        public=rf"\A(?:[^ ]++ )?(?:{INSTITUTION_WORDS})\b(?!.*{_GIVEN_NAME_AND_MORE})",
         cues=f"{_TITLES}|name is|signed|regards",
     ),
 )

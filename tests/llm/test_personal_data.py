@@ -78,6 +78,22 @@ def test_the_classifier_adds_spans_and_redaction_leaves_the_rest_alone(corpus):
     assert_same_rows(rows_of(redacted, "doc_id", "text"), expected)
 
 
+def test_a_name_is_redacted_whole_wherever_it_stands_among_capitalised_words(corpus):
+    # These people are made up for the test.
+    changed = {
+        "Contact John Smith today.": "[NAME] today.",
+        "We met Dr. Maria Elena Lopez.": "We met Dr. [NAME].",
+        "Ask Prof Xenia Yara Exampleson now.": "Ask Prof [NAME] now.",
+        "at the University John Smith taught": "at the [NAME] taught",
+        "by Dr. Xenia Exampleson City Hospital": "by Dr. [NAME]",
+        "Ab Cd " * 20_000 + "Ef John Smith": "[NAME]",
+    }
+    clean = ["Visit George Street", "New York City Hall", "The General Public License"]
+    docs = corpus(list(enumerate([*changed, *clean])))
+    redacted = redact_documents(docs, train_span_classifier(docs))
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate([*changed.values(), *clean]))
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     accuracies, share = (0.95, 0.8, 0.65), 0.3
 
