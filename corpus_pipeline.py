@@ -40,8 +40,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4096 tokens; a null text is one end token."""
-    return packing.pack_documents(docs, packing.word_encoder())
+    """Give each piece of a document its ids and place in a sequence of 4096 tokens; a null text is one end token."""
+    return packing.pack_documents(docs, packing.word_encoder(), with_ids=True)
 
 
 STAGES = [

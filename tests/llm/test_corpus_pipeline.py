@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
+from millrace.llm import packing
 from millrace.llm.documents import DOCUMENTS
 from millrace.sources.storage import read_table, write_table
 from tests.llm.samples import ODD_DOCS, UNRULY_DOCS, prose
@@ -29,6 +32,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, tmp_path):
     assert {doc_id for (doc_id,) in rows_of(packed, "doc_id")} == set(final)
 
 
+def test_the_stored_pieces_assemble_into_training_sequences(spark, corpus, tmp_path):
+    texts = [prose(1), prose(2, 6000), ""]
+    docs = corpus(list(enumerate(texts)))
+    pieces = write_table(corpus_pipeline.pack_sequences(spark, docs, ""), str(tmp_path), "packing")
+    sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(pieces).collect()}
+    found = [[] for _ in texts]
+    for piece in pieces.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    assert found == [ids.tolist() for ids in packing.word_encoder().encode(pa.array(texts))]
+
+
 def test_every_stage_takes_odd_rows(spark, corpus):
     docs = corpus([(*doc, None, None, None) for doc in ODD_DOCS + UNRULY_DOCS], DOCUMENTS.schema)
     *filtered, packed = (stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES)
