@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.frames import stack
 from millrace.operators.sequences import Sequences, last_known
-from millrace.operators.skew import find_hot_groups, is_small
+from millrace.operators.skew import HotGroups, find_hot_groups, is_small
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 SPARSE_JOINS = ("inner", "left_semi", "left_anti")
@@ -28,13 +28,19 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     which also parts identical copies and is stable under retries, and the table's rows for that key are
     repeated once per salt.
     """
+    return salted_join(rows, table, keys, how, find_hot_groups(rows, keys), F.spark_partition_id())
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotGroups | None, salt: Column
+) -> DataFrame:
+    """``lookup_join`` for hot keys that are already known. Their rows are parted by the integer ``salt``."""
     if how not in LOOKUP_JOINS:
         raise ValueError(f"how must be one of {LOOKUP_JOINS}, not {how!r}")
-    hot = find_hot_groups(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
     last_salt = F.coalesce("_cuts", F.lit(0))
-    salted = hot.mark(rows).withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
+    salted = hot.mark(rows).withColumn("_salt", F.pmod(salt, last_salt + 1))
     repeated = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     helpers = ("_hot", "_cuts")
     return salted.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], how).drop("_salt")

@@ -6,15 +6,17 @@ A thin random sample decides only how work is divided. Results never depend on i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from millrace.operators.frames import input_bytes
+from millrace.session import session_settings
 from millrace.sources.storage import cut_lineage
 
 # A key is split into slices of about this many rows.
@@ -96,6 +98,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     )
 
 
+def slices_of(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Within the block, split keys at this many rows in inputs of any size, as suits rows that are large or costly."""
+    return session_settings(spark, {SLICE_ROWS_SETTING: str(rows), MIN_BYTES_SETTING: "0"})
+
+
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """Store a costly frame that is about to be sampled, so that sampling does not compute it a second time."""
     return rows if is_small(rows) else cut_lineage(rows, label)
