@@ -13,6 +13,7 @@ from millrace.sources.tables import Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int")
 PAGES = Table("pages", "page_id bigint, url string, html string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 MAX_BROADCAST_KEYS = 500_000
 

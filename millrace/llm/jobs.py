@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder that holds ``documents``, ``labels`` and ``pages``."""
+"""Each corpus operator as a job over a folder that holds ``documents``, ``labels``, ``pages`` and ``conversations``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import byte_bpe, exact_dedup, line_quality, line_rules, lm_scoring, packing, page_diff, simhash
-from millrace.llm.documents import DOCUMENTS, LABELS, PAGES
+from millrace.llm.conversation_trie import ConversationTrie, number_turns, prefix_report
+from millrace.llm.documents import CONVERSATIONS, DOCUMENTS, LABELS, PAGES
+from millrace.llm.language_id import identify_languages, train_language_filters
+from millrace.llm.periodic_runs import MIN_LENGTH, MIN_REPEATS, collapse_runs
 from millrace.llm.personal_data import find_personal_data, train_span_classifier
 from millrace.llm.personal_data_kinds import BASE_KINDS
 from millrace.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
@@ -94,6 +97,25 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collapsed_texts(
+    spark: SparkSession, data_dir: str, min_length: int = MIN_LENGTH, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """List the stretches in which each document loops, and give its text with each of them cut to one period."""
+    return collapse_runs(DOCUMENTS.read(spark, data_dir), min_length, min_repeats)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with how many share it and the words that sharing saves."""
+    return prefix_report(ConversationTrie.empty(spark).insert(number_turns(CONVERSATIONS.read(spark, data_dir))))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language with filters learnt from ``lang``; a third of the ids is held out."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _fold(3) == 1
+    found = identify_languages(docs, train_language_filters(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
 def _fold(folds: int) -> Column:
     """The fold of a document, which depends on its id alone and so is the same in every run."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
