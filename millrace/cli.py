@@ -99,8 +99,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _mapping_parser(value_type: type) -> Callable[[str], dict]:
+    def built(value: object, kind: type) -> object:
+        if isinstance(value, list) and get_origin(kind) is Sequence:
+            return [built(item, *get_args(kind)) for item in value]
+        return kind(**value) if isinstance(value, dict) else value
+
     def mapping(text: str) -> dict:
-        entries = json.loads(text).items()
-        return {key: value_type(**value) if isinstance(value, dict) else value for key, value in entries}
+        return {key: built(value, value_type) for key, value in json.loads(text).items()}
 
     return mapping

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from millrace.operators.frames import stack, stack_named
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_group, top_per_group
 from millrace.operators.sequences import Sequences, last_known, running_sum
+from millrace.session import run_concurrently
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import cut_lineage
+from millrace.sources.storage import scratch
 
 PAYMENT = "payment_id string, user_id string, amount int, paid_ms bigint"
 _DELIVERY_ORDER = ("paid_ms", "record_partition", "record_offset")
@@ -54,37 +56,50 @@ def feature_names(short_hours: int, long_hours: int) -> list[str]:
 class RecentActivity:
     """The features of every payment in ``folder``. Of several deliveries of a payment, the earliest counts.
 
-    A batch rewrites only the rows of its own users, from the earliest instant that it changes for each.
+    A batch rewrites only the rows of its own users, from the earliest instant that it changes for each, and reads only
+    one long window further back. The features are filed by time for that. Of anything earlier it needs only the time
+    of the last payment, which is either a stored row's gap or else the user's latest, kept in a table of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, short_hours: int, long_hours: int) -> None:
         if not 0 < short_hours < long_hours:
             raise ValueError("the short window must be shorter than the long one")
-        self._windows = short_hours, long_hours
+        self._spark, self._windows = spark, (short_hours, long_hours)
         deliveries = StructType.fromDDL(f"{PAYMENT}, record_partition int, record_offset bigint")
         figures = ", ".join(f"{name} bigint" for name in feature_names(*self._windows))
-        features = StructType.fromDDL(f"{PAYMENT}, {figures}, updated_in bigint")
+        features = StructType.fromDDL(f"{PAYMENT}, {figures}, removed boolean, updated_in bigint")
+        latest = StructType.fromDDL("user_id string, paid_ms bigint, updated_in bigint")
         table = partial(MergeTable, spark, expire=True)
         self._deliveries = table(f"{folder}/deliveries", deliveries, _earliest, key="payment_id")
-        self._features = table(f"{folder}/features", features, _newest, key="user_id")
+        self._features = table(f"{folder}/features", features, _newest, key="paid_ms")
+        self._latest = table(f"{folder}/latest", latest, partial(_newest, keys=["user_id"]), key="user_id")
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Merge payments, given with their partition and offset. Repeating a batch only completes it."""
-        arrived, number = cut_lineage(_earliest(deliveries), "arrived"), F.lit(batch_id).cast("bigint")
-        delivered_before = self._deliveries.lookup(arrived.select("payment_id"), batch_id)
-        changes = cut_lineage(_changes(delivered_before, arrived), "changes")
-        users = changes.groupBy("user_id").agg(F.min("changed_ms").alias("since"))
-        stored = self._features.lookup(users.select("user_id"), batch_id)
-        known = stack([stored, changes.withColumn("updated_in", number)])
-        payments = cut_lineage(_newest(known).where("paid_ms IS NOT NULL").select(*arrived.columns[:4]), "payments")
-        dated = lookup_join(payments, users, ["user_id"])
-        in_reach = F.col("paid_ms") >= F.col("since") - self._windows[1] * HOUR_MS
-        needed = stack([dated.where(in_reach), newest_per_group(dated.where(~in_reach), ["user_id"], ["paid_ms"])])
-        computed = cut_lineage(with_recent_activity(needed, *self._windows), "features")
-        revised = lookup_join(computed, users, ["user_id"]).where("paid_ms >= since").drop("since")
-        removed = changes.where("paid_ms IS NULL").select("payment_id", "user_id")
-        self._features.merge(stack([revised, removed]).withColumn("updated_in", number), batch_id, combined=True)
-        self._deliveries.merge(arrived, batch_id, combined=True)
+        number, reach = F.lit(batch_id).cast("bigint"), self._windows[1] * HOUR_MS
+        with scratch(self._spark) as store:
+            arrived = store(_earliest(deliveries))
+            changes = store(_changes(self._deliveries.lookup(arrived.select("payment_id"), batch_id), arrived))
+            users = changes.groupBy("user_id").agg(F.min("paid_ms").alias("since"))
+            in_reach = F.col("paid_ms") >= F.col("since") - reach
+            if (earliest := changes.agg(F.min("paid_ms")).first()[0]) is not None:
+                found = self._features.lookup(changes.select("user_id"), batch_id, f"paid_ms >= {earliest - reach}")
+                recent = store(lookup_join(found.where("NOT removed"), users, ["user_id"]).where(in_reach))
+                latest = self._latest.lookup(changes.select("user_id"), batch_id).join(users, "user_id")
+                times = stack([latest, recent.selectExpr("user_id", "since", "paid_ms - gap_ms AS paid_ms")])
+                live = _newest(stack([recent, changes.withColumn("updated_in", number)])).where("NOT removed")
+                last_before = times.where(~in_reach).select("user_id", "paid_ms").distinct()
+                needed = store(stack([live.select(*arrived.columns[:4]), last_before]))
+                computed = lookup_join(store(with_recent_activity(needed, *self._windows)), users, ["user_id"])
+                revised = computed.where("paid_ms >= since").drop("since").withColumn("removed", F.lit(False))
+                last_paid = stack([needed, users]).groupBy("user_id").agg(F.max("paid_ms").alias("paid_ms"))
+
+                def merge(table: MergeTable, rows: DataFrame) -> None:
+                    table.merge(rows.withColumn("updated_in", number), batch_id, combined=True)
+
+                updates = [(self._features, stack([revised, changes.where("removed")])), (self._latest, last_paid)]
+                run_concurrently(self._spark, lambda update: merge(*update), updates)
+            self._deliveries.merge(arrived, batch_id, combined=True)
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been merged completely."""
@@ -92,19 +107,19 @@ class RecentActivity:
 
     def read(self) -> DataFrame:
         """One row per payment."""
-        return self._features.read().where("paid_ms IS NOT NULL").drop("updated_in")
+        return self._features.read().where("NOT removed").drop("removed", "updated_in")
 
 
 def _earliest(deliveries: DataFrame) -> DataFrame:
     return top_per_group(deliveries, ["payment_id"], list(map(F.asc, _DELIVERY_ORDER)), 1).drop("rn")
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return newest_per_group(rows, ["user_id", "payment_id"], ["updated_in"])
+def _newest(rows: DataFrame, keys: Sequence[str] = ("user_id", "payment_id", "paid_ms")) -> DataFrame:
+    return newest_per_group(rows, keys, ["updated_in"])
 
 
 def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each payment whose earliest delivery is new; if that names another user, also a row without time for the old."""
+    """Each payment whose earliest delivery is new; if that moves it to another user or time, its old row too."""
     state = F.struct(*_DELIVERY_ORDER, "user_id", "amount")
     return (
         stack_named({"stored": stored, "arrived": arrived}, "origin")
@@ -113,9 +128,10 @@ def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .where("NOT was <=> now")
         .selectExpr(
             "payment_id",
-            """stack(2, now.user_id, now.amount, now.paid_ms, now.paid_ms,
-                     nullif(was.user_id, now.user_id), NULL, NULL, was.paid_ms)
-               AS (user_id, amount, paid_ms, changed_ms)""",
+            """stack(2, now.user_id, now.amount, now.paid_ms, false,
+                     IF(was.user_id = now.user_id AND was.paid_ms = now.paid_ms, NULL, was.user_id),
+                     was.amount, was.paid_ms, true)
+               AS (user_id, amount, paid_ms, removed)""",
         )
         .where("user_id IS NOT NULL")
     )

@@ -1,58 +1,34 @@
-"""Decoding framed Avro values inside the JVM, with the Apache Avro library that every Spark installation has.
+"""Decoding framed Avro values inside the JVM: a zero byte, a schema id in four bytes, then one datum of that schema.
 
 ``from_avro`` needs a connector that is installed separately, takes one schema, and accepts spare bytes after a
-datum. ``FramedAvro.java`` is a small adapter instead. Spark's own Java compiler builds it when it is first used.
+datum. ``FramedAvro.java`` is a small adapter to Apache Avro's reader instead.
 """
 
 from __future__ import annotations
 
-import uuid
-import zipfile
 from collections.abc import Mapping
-from functools import cache
-from importlib import resources
-from pathlib import Path
-from threading import Lock
 
-from py4j.java_gateway import JavaObject, JVMView
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-_ADAPTERS: dict[str, JavaObject] = {}
-_INSTALLING = Lock()
+from millrace.functions import jvm
+from millrace.functions.sql_text import identifier
 
+ADAPTER = "FramedAvro"
 
-def framed_avro_as_json(spark: SparkSession, value: Column, schemas: Mapping[int, str]) -> Column:
-    """A zero byte, a four-byte schema id and one datum of that schema, as JSON text; null for anything else."""
-    application = spark.sparkContext.applicationId
-    with _INSTALLING:
-        if application not in _ADAPTERS:
-            _ADAPTERS[application] = _install_adapter(spark)
-    decoder, name = _ADAPTERS[application].newInstance(), f"framed_avro_{uuid.uuid4().hex[:12]}"
-    for schema_id, schema in schemas.items():
-        decoder.addSchema(schema_id, schema)
-    spark._jsparkSession.udf().register(name, decoder, spark._jvm.org.apache.spark.sql.types.DataTypes.StringType)
-    return F.call_function(name, value)
 
+def framed_schema_id(column: str) -> Column:
+    """The signed schema id with which a binary value begins, or null if it is not framed."""
+    value = identifier(column)
+    signed = f"shiftright(shiftleft(bigint(conv(hex(substr({value}, 2, 4)), 16, 10)), 32), 32)"
+    return F.expr(f"IF(length({value}) >= 5 AND substr({value}, 1, 1) = X'00', {signed}, NULL)")
 
-@cache
-def _compiled(jvm: JVMView) -> JavaObject:
-    compiler = jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("FramedAvro.java").read_text())
-    return compiler
 
+def decoded(spark: SparkSession, value: Column, schemas: Mapping[int, str], wanted: DataType) -> Column:
+    """A struct whose ``datum`` is the value, read with the schema that wrote it and given as the ``wanted`` type.
 
-def _install_adapter(spark: SparkSession) -> JavaObject:
-    """Hand the adapter to the executors as a jar, and return its class.
-
-    Spark serves the jar from its own folder of dependencies. An executor may ask for it at any time, so it must not
-    lie where a retention rule could remove it.
+    That type must hold the values of all ``schemas``. The struct is null unless the value is exactly one datum.
     """
-    compiler, jar = _compiled(spark._jvm), Path(SparkFiles.getRootDirectory(), "millrace", "framed-avro.jar")
-    jar.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(jar, "w") as archive:
-        for name, code in compiler.getBytecodes().items():
-            archive.writestr(f"{name.replace('.', '/')}.class", code)
-    spark._jsc.addJar(jar.absolute().as_uri())
-    return compiler.getClassLoader().loadClass("millrace.FramedAvro")
+    setup = ("setType", wanted.json()), *(("addSchema", *schema) for schema in schemas.items())
+    return F.call_function(jvm.register(spark, ADAPTER, StructType().add("datum", wanted), *setup), value)

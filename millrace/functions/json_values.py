@@ -11,10 +11,11 @@ import re
 import secrets
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, StringType, StructType
 
+from millrace.functions import jvm
 from millrace.functions.sql_text import identifier, literal
 
 # A key that no message can know, and so cannot forge.
@@ -64,6 +65,15 @@ def _with_exact_object(rows: DataFrame, text: str, name: str, where: Column) ->
     return sealed.withColumn(name, F.expr(f"IF({intact}, variant_get(_exact, '$.{_SEAL}[0]'), NULL)")).drop("_exact")
 
 
+def object_cells(spark: SparkSession, text: Column, key: str) -> Column:
+    """The object under ``key`` in a JSON object, as a map to each string's own text and any other value's compact JSON.
+
+    Numbers stay as they were written, where Spark's parsers would pass them through a double. Of repeated keys the
+    last counts, at every depth.
+    """
+    return F.call_function(jvm.register(spark, "JsonCells", DataType.fromDDL("map<string, string>")), text, F.lit(key))
+
+
 def is_absent(variant: str, path: Sequence[str]) -> str:
     """SQL that tests whether the value at ``path`` is missing or JSON null."""
     return f"coalesce(schema_of_variant(variant_get({variant}, {_json_path(path)})) = 'VOID', true)"

@@ -17,7 +17,8 @@ from millrace.operators.frames import local_frame
 from millrace.operators.joins import summary_join
 from millrace.operators.sequences import Sequences, group_total, running_sum
 from millrace.session import run_concurrently, run_folder
-from millrace.sources.storage import Entry, copy_file, cut_lineage, is_file, list_entries
+from millrace.sources.files import Entry, copy_file, is_file, list_entries
+from millrace.sources.storage import cut_lineage
 
 # The file names that Spark's readers pass over without a word.
 _HIDDEN = re.compile(r"\A[._]|\._COPYING_\Z")

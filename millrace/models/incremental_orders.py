@@ -14,7 +14,7 @@ from millrace.operators.frames import stack
 from millrace.operators.joins import lookup_join
 from millrace.operators.ranking import newest_per_group
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import cut_lineage
+from millrace.sources.storage import scratch
 
 _ORDER_FIELDS = "order_id bigint, customer_id bigint, order_date date, status string"
 # Order ids may repeat or be null, so a row is known by the increment that brought it and its number there.
@@ -61,8 +61,8 @@ class IncrementalOrdersMart:
             }
         )
         # Rows are stored in the stage that numbers them, so a retried task cannot reuse another's number.
-        rows = lookup_join(cut_lineage(touched, "touched-orders"), amounts, ["order_id"])
-        self._mart.merge(rows, increment, combined=True)
+        with scratch(raw_orders.sparkSession) as store:
+            self._mart.merge(lookup_join(store(touched), amounts, ["order_id"]), increment, combined=True)
 
     def has(self, increment: int) -> bool:
         """Whether an increment has been merged completely."""

@@ -72,6 +72,13 @@ def customer_totals(pairs: DataFrame) -> DataFrame:
     )
 
 
+def pairs_by_day(user_log: DataFrame, latest: DataFrame) -> DataFrame:
+    """The number of ``pairs`` in ``user_payments`` by the ``day`` of each side, without forming them."""
+    users = user_log.groupBy(F.col("record_value.after.id").alias("user_id"), F.col("day").alias("user_day")).count()
+    paired = users.join(latest.selectExpr(PAYER, "day AS payment_day"), "user_id")
+    return paired.groupBy("user_day", "payment_day").agg(F.sum("count").alias("pairs"))
+
+
 def payment_records(payment_log: DataFrame) -> DataFrame:
     """The log reduced to each record's ``user_id``, ``payment_id``, ``amount`` and what orders the records."""
     return payment_log.selectExpr(PAYER, "record_value.after.id AS payment_id", AMOUNT, *RECORD_ORDER)

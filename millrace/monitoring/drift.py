@@ -50,15 +50,14 @@ def stability_by_column(
     return _binned_stability(rows.distinct(), rows.where("NOT is_current"), ["model_name"], numeric, text)
 
 
-def daily_stability(predictions: DataFrame, numeric: Sequence[str], text: Sequence[str] = ()) -> DataFrame:
-    """``stability_by_column`` for every ``day`` against the week before it. Predictions must not repeat.
+def daily_stability(predictions: DataFrame, numeric: Sequence[str], text: Sequence[str], wanted: Column) -> DataFrame:
+    """``stability_by_column`` for every ``wanted`` ``day`` against the week before it. Predictions must not repeat.
 
     A row is binned once for each day that it bears on, but only the counts of the bins are shuffled.
     """
     values = predictions.withColumns({name: finite(name) for name in numeric})
-    rows = values.withColumn("_ahead", F.explode(F.lit(list(range(REFERENCE_DAYS + 1))))).withColumns(
-        {"day": F.date_add(F.col("ts").cast("date"), "_ahead"), "is_current": F.col("_ahead") == 0}
-    )
+    ahead = values.withColumn("_ahead", F.explode(F.lit(list(range(REFERENCE_DAYS + 1)))))
+    rows = ahead.withColumns({"day": F.date_add("day", "_ahead"), "is_current": F.col("_ahead") == 0}).where(wanted)
     return _binned_stability(rows, rows.where("NOT is_current"), ["model_name", "day"], numeric, text)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import finite, reaches
@@ -15,6 +15,8 @@ from millrace.operators.skew import reusable
 
 # A fall of this much in accuracy or F1 from one day to the next is an alert.
 DROP_THRESHOLD = 0.05
+# The cells of the confusion matrix, by whether the prediction and the label are positive.
+CELLS = {"tp": (True, True), "fp": (True, False), "fn": (False, True), "tn": (False, False)}
 
 
 def label_reports(ground_truth: DataFrame) -> DataFrame:
@@ -33,20 +35,24 @@ def daily_performance(predictions: DataFrame, ground_truth: DataFrame, threshold
     answers = predictions.where("prediction IS NOT NULL").selectExpr(
         "prediction_id", "model_name", "date(ts) AS day", "prediction"
     )
-    counts = (
-        with_labels(answers, ground_truth)
-        .groupBy("model_name", "day")
-        .agg(
-            F.expr("count_if(prediction = 1 AND label = 1) AS tp"),
-            F.expr("count_if(prediction = 1 AND label != 1) AS fp"),
-            F.expr("count_if(prediction != 1 AND label = 1) AS fn"),
-            F.expr("count_if(prediction != 1 AND label != 1) AS tn"),
-        )
-    )
+    cells = (F.count_if(_falls_in(cell, "label")).alias(cell) for cell in CELLS)
+    return with_scores(with_labels(answers, ground_truth).groupBy("model_name", "day").agg(*cells), threshold)
+
+
+def cell_changes() -> list[Column]:
+    """Aggregates for what each cell gains when each ``prediction`` gets ``label`` in place of its ``earlier_label``."""
+    return [
+        (F.count_if(_falls_in(cell, "label")) - F.count_if(_falls_in(cell, "earlier_label"))).alias(cell)
+        for cell in CELLS
+    ]
+
+
+def with_scores(counts: DataFrame, threshold: float, series: Sequence[str] = ("model_name",)) -> DataFrame:
+    """Add accuracy and F1 to each day's confusion counts, their drops since the day before, and an ``alert``."""
     scores = counts.withColumns(
         {"accuracy": F.expr("(tp + tn) / (tp + fp + fn + tn)"), "f1": F.expr("try_divide(2 * tp, 2 * tp + fp + fn)")}
     )
-    by_day = Window.partitionBy("model_name").orderBy("day")
+    by_day = Window.partitionBy(*series).orderBy("day")
     # Rounding keeps a drop of exactly the threshold from missing it by a floating-point error.
     drops = {f"{name}_drop": F.round(F.lag(name).over(by_day) - F.col(name), 9) for name in ("accuracy", "f1")}
     alert = reaches("accuracy_drop", threshold) | reaches("f1_drop", threshold)
@@ -111,3 +117,8 @@ def label_coverage(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame
             quantile(0.5).alias("median_delay_s"),
         )
     )
+
+
+def _falls_in(cell: str, label: str) -> Column:
+    predicted, labelled = CELLS[cell]
+    return F.expr(f"(prediction = 1) = {predicted} AND ({label} = 1) = {labelled}")

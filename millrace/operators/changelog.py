@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import quote
-from millrace.operators.joins import summary_join
+from millrace.operators.frames import stack
+from millrace.operators.joins import MAX_BROADCAST_ROWS, MAX_SCREENED_KEYS, screen, summary_join
 from millrace.operators.ranking import newest_per_group, top_per_group
 from millrace.operators.sequences import Sequences, following, previous, running_sum
 
@@ -107,12 +108,29 @@ def row_changes(log: DataFrame, key: str = "id") -> DataFrame:
     return changes.where(F.col("op").isin(*OPERATIONS)).where("id IS NOT NULL AND lsn IS NOT NULL")
 
 
-def erase_fields(log: DataFrame, ids: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Null the ``fields`` of each image whose ``key`` is among the distinct ``ids``; mark such records ``erased``."""
+def erase_fields(
+    log: DataFrame, ids: DataFrame, key: str, fields: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Null the ``fields`` of each image whose ``key`` is among the distinct ``ids``; mark such records ``erased``.
+
+    Up to ``max_rows`` ids are broadcast. More of them first screen the log, so that only likely matches are shuffled.
+    """
+    if not max_rows < ids.count() <= MAX_SCREENED_KEYS:
+        return _erased(log, ids, key, fields, max_rows)
+    untouched, likely, images = log, [], [f"record_value.{image}.{key}" for image in ("before", "after")]
+    for order in (images, images[::-1]):
+        found, untouched = screen(untouched.withColumn("_key", F.coalesce(*order)), ids.toDF("_key"))
+        likely.append(found.drop("_key"))
+    passed = untouched.drop("_key").withColumn("erased", F.lit(False))
+    return stack([_erased(stack(likely), ids, key, fields, max_rows), passed])
+
+
+def _erased(log: DataFrame, ids: DataFrame, key: str, fields: Sequence[str], max_rows: int) -> DataFrame:
     envelope, marked = F.col("record_value"), log
     for image in ("before", "after"):
         listed = ids.toDF("_key").withColumn(f"_{image}", F.lit(True))
-        marked = summary_join(marked.withColumn("_key", F.col(f"record_value.{image}.{key}")), listed, ["_key"])
+        keyed = marked.withColumn("_key", F.col(f"record_value.{image}.{key}"))
+        marked = summary_join(keyed, listed, ["_key"], max_rows=max_rows)
         for path in (f"{image}.{name}" for name in fields):
             envelope = envelope.withField(path, F.when(F.isnull(f"_{image}"), F.col(f"record_value.{path}")))
     erased = F.coalesce("_before", "_after", F.lit(False)).alias("erased")

@@ -12,7 +12,8 @@ from millrace.models.users import user_clusters
 from millrace.operators import changelog
 from millrace.operators.frames import stack_named
 from millrace.session import run_folder
-from millrace.sources.storage import qualified, replace_partitions, table_path, write_table
+from millrace.sources.files import qualified
+from millrace.sources.storage import replace_partitions, table_path, write_table
 from millrace.sources.tables import PAYMENT_CHANGES, USER_CHANGES, read_whole
 
 logger = logging.getLogger(__name__)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.measures import FAIL, PASS, SKIPPED
 from millrace.models import commerce
+from millrace.models.bucketed_orders import BucketedOrders
 from millrace.models.build import Build, Model, build_models
 from millrace.models.commerce import PAYMENT_METHODS
-from millrace.operators.frames import local_frame, stack_named
+from millrace.operators.frames import SPLIT_BYTES, input_bytes, local_frame, stack_named
 from millrace.session import run_concurrently
-from millrace.sources.catalog import KINDS, Warehouse
+from millrace.sources.catalog import KINDS, TABLE, Warehouse
 from millrace.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, SHOP_TABLES
 
 
@@ -66,6 +67,28 @@ def orders_mart(
     return _build_mart(spark, data_dir, commerce.orders_model(methods), Warehouse.at(spark, target_dir, database))
 
 
+def orders_mart_bucketed(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    database: str = "commerce",
+    methods: Sequence[str] = PAYMENT_METHODS,
+    buckets: int | None = None,
+    restage: Sequence[str] = ("orders", "payments"),
+) -> DataFrame:
+    """Stage orders and payments in the same buckets of order ids, and build the order table without a shuffle.
+
+    A later run can ``restage`` only the side that has changed, with the same number of ``buckets``. By default that is
+    a power of two that follows the size of the input.
+    """
+    orders, payments = stg_orders(spark, data_dir), stg_payments(spark, data_dir)
+    splits = max((input_bytes(orders) + input_bytes(payments)) // SPLIT_BYTES, spark.sparkContext.defaultParallelism)
+    staged = BucketedOrders(Warehouse.at(spark, target_dir, database), buckets or 1 << (splits - 1).bit_length())
+    steps = {"orders": lambda: staged.store_orders(orders), "payments": lambda: staged.store_payments(payments)}
+    run_concurrently(spark, lambda side: steps[side](), restage)
+    return staged.warehouse.store(staged.mart(methods), "orders", TABLE)
+
+
 def commerce_build(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str = "commerce", strict: bool = False
 ) -> DataFrame:

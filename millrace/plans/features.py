@@ -23,7 +23,8 @@ from millrace.operators.frames import melt, stack_named
 from millrace.plans.commerce import stg_orders, stg_payments
 from millrace.plans.streams import BATCHES
 from millrace.session import run_concurrently, run_folder
-from millrace.sources.storage import cut_lineage, write_table, write_text
+from millrace.sources.files import write_text
+from millrace.sources.storage import scratch, write_table
 from millrace.sources.tables import (
     GROUND_TRUTH,
     NUMERIC_FEATURES,
@@ -78,8 +79,9 @@ def live_payment_features(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Only a validated message has an envelope.
         fields = "record_value.op", "record_value.after.*", "record_timestamp AS paid_ms", *RECORD_KEY
-        made = cut_lineage(batch.selectExpr(*fields), "validated").where(F.col("op").isin(CREATE, SNAPSHOT))
-        activity.apply(made.drop("op").withColumnRenamed("id", "payment_id"), batch_id)
+        with scratch(spark) as store:
+            made = store(batch.selectExpr(*fields)).where(F.col("op").isin(CREATE, SNAPSHOT))
+            activity.apply(made.drop("op").withColumnRenamed("id", "payment_id"), batch_id)
 
     return LiveTable(validate(messages, PAYMENT_ROW), folder, apply, activity.has, activity.read).catch_up(interval)
 

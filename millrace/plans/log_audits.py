@@ -15,7 +15,8 @@ from millrace.monitoring import delivery
 from millrace.monitoring.delivery import ServiceLevel
 from millrace.operators import changelog, sketches
 from millrace.session import run_folder
-from millrace.sources.storage import list_names, replace_partitions, set_aside, table_path, write_table
+from millrace.sources.files import list_names, set_aside
+from millrace.sources.storage import replace_partitions, table_path, write_table
 from millrace.sources.tables import PAYMENT_CHANGES, TOPIC_MESSAGES, TOPIC_ROWS, USER_CHANGES, read_whole
 from millrace.streaming.validation import observed_fields
 

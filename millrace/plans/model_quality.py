@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.monitoring import performance
 from millrace.monitoring.reports import ReportStore
+from millrace.monitoring.revisions import ReportHistory
 from millrace.session import run_folder
 from millrace.sources.tables import GROUND_TRUTH, PREDICTIONS
 from millrace.streaming.predictions import read_monitored
@@ -20,6 +23,26 @@ def model_performance(
     return ReportStore(report_dir or run_folder(spark, "reports")).store_with_alerts("model_performance", days)
 
 
+def report_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    last_night: date | None = None,
+    threshold: float = performance.DROP_THRESHOLD,
+) -> DataFrame:
+    """Catch up the nightly performance report through ``last_night``, and list every revision of a model's days.
+
+    Without ``last_night`` the reports go on until all rows are known, so a scheduled run should name a night that is
+    over.
+    """
+    predictions, truth = PREDICTIONS.read(spark, data_dir), GROUND_TRUTH.read(spark, data_dir)
+    times = predictions.select("ts").union(truth.select("labeled_at"))
+    history = ReportHistory(spark, report_dir or run_folder(spark, "report-history"), threshold)
+    if last_night := last_night or times.selectExpr("date(max(ts))").first()[0]:
+        history.report_through(predictions, truth, last_night)
+    return history.read()
+
+
 def model_version_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare model versions by how well their scores rank the outcomes and how close they come to them."""
     version = ["model_name", "model_version"]

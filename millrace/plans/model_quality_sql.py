@@ -42,3 +42,31 @@ LEFT JOIN (
 ) USING (prediction_id)
 GROUP BY model_name, day
 """
+
+# Every night's report is made afresh from all that is known by then.
+REPORT_REVISIONS = """
+WITH nights AS (SELECT ts::DATE AS run_day FROM predictions UNION SELECT labeled_at::DATE FROM ground_truth),
+known_labels AS (
+    FROM nights JOIN ground_truth ON labeled_at::DATE <= run_day WHERE label IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_day, prediction_id ORDER BY labeled_at DESC, label DESC) = 1
+), counted AS (
+    SELECT run_day, model_name, ts::DATE AS day,
+           count(*) FILTER (prediction = 1 AND label = 1) AS tp, count(*) FILTER (prediction = 1 AND label != 1) AS fp,
+           count(*) FILTER (prediction != 1 AND label = 1) AS fn, count(*) - tp - fp - fn AS tn,
+           (tp + tn) / count(*) AS accuracy, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
+    FROM (SELECT DISTINCT * FROM predictions) JOIN known_labels USING (prediction_id)
+    WHERE prediction IS NOT NULL AND ts::DATE <= run_day GROUP BY run_day, model_name, day
+), reports AS (
+    SELECT *, coalesce(round(lag(accuracy) OVER w - accuracy, 9) >= 0.05 OR round(lag(f1) OVER w - f1, 9) >= 0.05,
+                       false) AS alert
+    FROM counted WINDOW w AS (PARTITION BY run_day, model_name ORDER BY day)
+), changed AS (
+    SELECT *, CASE WHEN alert AND lag(alert) OVER w IS NOT TRUE THEN 'raised'
+                   WHEN NOT alert AND lag(alert) OVER w THEN 'withdrawn' END AS alert_change
+    FROM reports WINDOW w AS (PARTITION BY model_name, day ORDER BY run_day)
+    QUALIFY [tp, fp, fn, tn, alert::INT] IS DISTINCT FROM lag([tp, fp, fn, tn, alert::INT]) OVER w
+)
+SELECT run_day, model_name, day, (row_number() OVER (PARTITION BY model_name, day ORDER BY run_day))::INT AS revision,
+       tp, fp, fn, tn, accuracy, f1, alert, alert_change
+FROM changed
+"""

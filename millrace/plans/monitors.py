@@ -8,23 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import FAIL, reaches
-from millrace.functions.times import moment
-from millrace.monitoring import drift, performance
+from millrace.functions.measures import FAIL
+from millrace.functions.times import HOUR_MS, moment
 from millrace.monitoring.check_history import CHECK
-from millrace.monitoring.reports import ReportStore
 from millrace.operators.frames import stack_named
 from millrace.plans import check_reports
 from millrace.plans.streams import BATCHES
 from millrace.quality import results, sweeps
 from millrace.session import run_folder
-from millrace.sources.storage import cut_lineage, read_table
-from millrace.sources.tables import GROUND_TRUTH, NUMERIC_FEATURES, PREDICTIONS, TEXT_FEATURES
-from millrace.streaming.predictions import MONITORING_TABLE, monitoring_table
-from millrace.streaming.runner import await_all, replay_table
+from millrace.sources.storage import read_table
+from millrace.sources.tables import GROUND_TRUTH, PREDICTIONS
+from millrace.streaming.model_monitor import ModelMonitor
+from millrace.streaming.runner import replay_table, replayed_topics
+from millrace.streaming.silences import SilenceWatch
 
 DATE_COLUMNS = {"raw_orders": "order_date", "predictions": "ts", "ground_truth": "labeled_at"}
-_ALERTS = ["data_alert", "prediction_alert", "performance_alert"]
 
 
 def model_monitor(
@@ -36,21 +34,31 @@ def model_monitor(
 ) -> DataFrame:
     """Collect predictions and labels, then judge each model's days for feature drift, score drift and performance.
 
-    The report and its alerts are replaced once the job has caught up or, with an ``interval``, after every batch, so
-    late rows revise each day that they bear on.
+    Once the job has caught up or, with an ``interval``, after every batch, the report and the alerts are replaced for
+    just the days on which the new rows bear.
     """
     target_dir = target_dir or run_folder(spark, "model-monitor")
     streams = (replay_table(spark, data_dir, table, batches, target_dir) for table in (PREDICTIONS, GROUND_TRUTH))
-    collected, reports = monitoring_table(*streams, f"{target_dir}/{MONITORING_TABLE}"), ReportStore(target_dir)
+    return ModelMonitor(spark, target_dir).follow(*streams, interval)
 
-    def report() -> DataFrame:
-        days = reports.store("model_days", _model_days(cut_lineage(collected.read(), "collected")))
-        raised = days.unpivot(["model_name", "day"], _ALERTS, "kind", "raised").where("raised").drop("raised")
-        reports.store("alerts/model_days", raised, "json")
-        return days
 
-    await_all(collected.start(interval), on_batch=(lambda progress: report()) if interval else None)
-    return report()
+def silence_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    limit_ms: int = HOUR_MS,
+    limits: Mapping[str, int] | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
+) -> DataFrame:
+    """Watch all topics for freshness, record each breach and its recovery or withdrawal, and list the silences.
+
+    ``limits`` gives single topics a limit of their own. With an ``interval`` the job also raises an alert when no topic
+    at all has delivered anything within the least limit.
+    """
+    target_dir = target_dir or run_folder(spark, "silences")
+    watch = SilenceWatch(spark, f"{target_dir}/watch", limit_ms, limits)
+    return watch.follow(replayed_topics(spark, data_dir, batches, target_dir)("(?s).*"), interval)
 
 
 def quality_monitor(
@@ -82,26 +90,3 @@ def quality_monitor(
         .join(alerts.select(*CHECK, F.lit(True).alias("alert")), list(CHECK), "left")
         .fillna({"executions": 0, "failures": 0, "alert": False})
     )
-
-
-def _model_days(collected: DataFrame) -> DataFrame:
-    keys, feature_psi = ["model_name", "day"], F.when(F.col("column_name") != "score", F.col("psi"))
-    counts = collected.withColumn("day", F.col("ts").cast("date")).groupBy(*keys).agg(F.count("*").alias("predictions"))
-    drifts = (
-        drift.daily_stability(collected, [*NUMERIC_FEATURES, "score"], TEXT_FEATURES)
-        .groupBy(*keys)
-        .agg(
-            F.count(feature_psi).cast("int").alias("columns_scored"),
-            F.count_if(feature_psi >= drift.COLUMN_THRESHOLD).cast("int").alias("columns_drifted"),
-            F.expr("max(IF(column_name = 'score', psi, NULL)) AS score_psi"),
-        )
-        .withColumn("share", F.try_divide("columns_drifted", "columns_scored"))
-    )
-    judged = counts.join(drifts, keys).join(performance.daily_performance(collected, collected), keys, "left")
-    alerts = (
-        reaches("share", drift.DATASET_THRESHOLD),
-        reaches("score_psi", drift.PREDICTION_THRESHOLD),
-        F.coalesce("alert", F.lit(False)),
-    )
-    figures = "predictions", "columns_scored", "columns_drifted", "score_psi", "accuracy", "f1"
-    return judged.select(*keys, *figures, *(alert.alias(name) for alert, name in zip(alerts, _ALERTS, strict=True)))

@@ -18,11 +18,12 @@ from millrace.functions.measures import verdict
 from millrace.functions.times import moment
 from millrace.ingest.inference import text_columns
 from millrace.models.commerce import ORDER_STATUSES, PAYMENT_METHODS
-from millrace.operators.frames import stack, stack_named
+from millrace.operators.frames import local_frame, stack, stack_named
 from millrace.quality import checks, metrics, results, sweeps
 from millrace.quality.checks import LOWER_CASE_WORD, MIN_DEPENDENCE, VALUE_RANGE, Check
-from millrace.quality.data_tests import AcceptedValues, NotEmpty, NotNull, Relationship, Unique
-from millrace.session import run_folder
+from millrace.quality.data_tests import AcceptedValues, NotNull, Relationship, Unique
+from millrace.quality.footers import filled_counts
+from millrace.session import run_concurrently, run_folder
 from millrace.sources.databases import open_database, read_tables
 from millrace.sources.storage import read_table, write_table
 from millrace.sources.tables import (
@@ -90,12 +91,11 @@ def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = SHOP_NAMES) -> DataFrame:
-    """Test that each table has rows, and give its row count."""
-    counts = {
-        name: rows.agg(F.count("*").alias("records"), verdict(NotEmpty().failure_count() == 0).alias("status"))
-        for name, rows in _tables(spark, data_dir, tables).items()
-    }
-    return stack_named(counts, "table_name")
+    """Test that each table has rows, and give its row count. Of Parquet tables only the footers are read."""
+    found = _tables(spark, data_dir, tables)
+    sizes = run_concurrently(spark, lambda name: (name, filled_counts(found[name])[0]), found)
+    counted = local_frame(spark, sizes, "table_name string, records bigint")
+    return counted.withColumn("status", verdict(F.col("records") > 0))
 
 
 def check_suite(spark: SparkSession, data_dir: str, suite: Sequence[Check] | None = None) -> DataFrame:
@@ -228,7 +228,7 @@ def completeness_sweep(
 ) -> DataFrame:
     """Require every column to be free of nulls, and append one JSON document per table in a single commit."""
     database = _tables(spark, data_dir, tables, properties)
-    found = {name: sweeps.completeness_summary(rows) for name, rows in database.items()}
+    found = dict(zip(database, run_concurrently(spark, sweeps.completeness_summary, database.values()), strict=True))
     run = stack_named(found, "table_name").withColumn("run_ts", moment(datetime.now(UTC)))
     return _store(spark, results_dir).append(results.COMPLETENESS, run).drop("run_ts")
 

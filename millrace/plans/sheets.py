@@ -13,7 +13,8 @@ from millrace.ingest import audits, conversion, inference
 from millrace.operators.frames import stack_named
 from millrace.operators.serial import with_serial_id
 from millrace.session import run_concurrently, run_folder
-from millrace.sources.storage import read_table, write_table
+from millrace.sources.serial_table import SerialTable
+from millrace.sources.storage import read_table, table_path, write_table
 
 SHEET, LINE = "member_sheet", "line_no"
 MEMBER_TYPES = {"age": INT, "account_no": BIGINT, "is_active": BOOLEAN, "balance": FLOAT, "renewed_on": DATE}
@@ -73,6 +74,19 @@ def surrogate_key(
     return with_serial_id(read_table(spark, data_dir, table).select(LINE, *columns), LINE, last_id)
 
 
+def serial_load(
+    spark: SparkSession, data_dir: str, target_dir: str, load: str, table: str = "member_sheet"
+) -> DataFrame:
+    """Append a sheet to a table whose serial ids stay unique and gapless while other loads append to it too.
+
+    ``load`` names this load, so that running it again adds nothing. Returns the whole table.
+    """
+    target = SerialTable(spark, table_path(target_dir, table))
+    if load not in target.parts():
+        target.append(with_serial_id(read_table(spark, data_dir, table), LINE), load)
+    return target.read()
+
+
 def typed_load(
     spark: SparkSession,
     data_dir: str,

@@ -10,10 +10,12 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.widening import conformed
 from millrace.operators.changelog import RECORD_KEY, image_field
-from millrace.operators.frames import stack_named
+from millrace.operators.frames import local_frame, stack, stack_named
 from millrace.session import run_folder
 from millrace.sources import broker
 from millrace.sources.tables import (
@@ -26,16 +28,25 @@ from millrace.sources.tables import (
     RAW_ORDERS,
     RAW_PAYMENTS,
     TOPIC_ROWS,
+    change_log_schema,
 )
 from millrace.streaming import changes, orders, predictions
 from millrace.streaming.landing import land_topics, parse_envelopes, read_landed
 from millrace.streaming.live_table import LiveTable
-from millrace.streaming.runner import replay_table, replayed_topics, topic_source
+from millrace.streaming.registry_landing import RegistryLanding
+from millrace.streaming.runner import await_all, replay_table, replayed_topics, topic_source
 from millrace.streaming.schema_mirror import SchemaMirror
 from millrace.streaming.validation import read_routed, split_topics
 
 BATCHES = 3
 
+# The fields of a landed row that ``registry_landing`` lists. Landing itself keeps every field.
+_LISTED_ROW = (
+    "id string, name string, email string, address string, locale string, settings map<string, string>, "
+    "user_id string, amount bigint, currency string, tags array<string>, token string, fee decimal(9,2), "
+    "rate double, settled boolean, note string"
+)
+
 
 def change_events(
     spark: SparkSession,
@@ -71,20 +82,29 @@ def registry_landing(
     spark: SparkSession,
     data_dir: str,
     registry: str | None = None,
-    topics: Mapping[str, str] = TOPIC_ROWS,
     target_dir: str | None = None,
+    prefix: str = "cdc.public.",
     interval: str | None = None,
 ) -> DataFrame:
-    """Land Avro change topics, decoding each message with the schema version that a registry holds for it.
+    """Land every Avro topic that begins with a prefix in the types that a registry gives, and list what has landed.
 
-    ``registry`` is its URL or a folder with ``registry_schemas``, by default ``data_dir``. It is read once, so a
-    running job must be restarted before producers use a new version.
+    ``registry`` is its URL or a folder with ``registry_schemas``, by default ``data_dir``. A message whose schema is
+    not registered yet keeps its bytes, and lands with the first batch or run after it is.
     """
-    target_dir = target_dir or run_folder(spark, "landing")
-    framed = topic_source(spark, data_dir, BROKER_RECORDS)
-    schemas = broker.registered_schemas(spark, registry or data_dir)
-    land_topics(lambda pattern: broker.unframe(framed(pattern), schemas), topics, target_dir, interval)
-    return landed_records(spark, target_dir, topics)
+    landing = RegistryLanding(spark, registry or data_dir, target_dir or run_folder(spark, "landing"))
+    messages = topic_source(spark, data_dir, BROKER_RECORDS)(f"(?s){re.escape(prefix)}.*")
+    await_all(landing.start(messages, interval))
+
+    listed = StructType.fromDDL(f"topic string, {change_log_schema(_LISTED_ROW)}, status string, schema_id bigint")
+    topics = (conformed(rows.withColumn("topic", F.lit(topic)), listed) for topic, rows in landing.read().items())
+    settings = "transform(sort_array(map_entries(after.settings)), entry -> concat_ws('=', entry.key, entry.value))"
+    as_text = {"settings": f"array_join({settings}, ',')", "tags": "array_join(after.tags, ',')"}
+    fields = (f"{as_text.get(name, f'after.{name}')} AS {name}" for name in StructType.fromDDL(_LISTED_ROW).names[1:])
+    landed = stack([local_frame(spark, [], listed), *topics]).select("*", "record_value.*")
+    ids = "transaction.id AS transaction_id", "before.id AS before_id", "after.id AS after_id"
+    return landed.selectExpr(
+        "topic", *RECORD_KEY, "record_timestamp", "status", "schema_id", "op", "source.lsn", *ids, *fields
+    )
 
 
 def landed_records(spark: SparkSession, data_dir: str, topics: Mapping[str, str] = TOPIC_ROWS) -> DataFrame:

@@ -41,29 +41,35 @@ SELECT topic, record_partition, record_offset, record_timestamp, body IS NOT NUL
 FROM {CHANGE_MESSAGES}
 """
 
-MESSAGE_ROUTES = f"""
-WITH images AS (
+CHECKED_IMAGES = f"""(
     SELECT *, {json_text("op")} AS op, CASE WHEN op = 'd' THEN body -> 'before' ELSE body -> 'after' END AS image,
            topic = 'cdc.public.payment' AS is_payment,
            CASE WHEN is_payment THEN ['id', 'user_id'] ELSE ['id', 'name', 'email', 'address'] END AS texts
     FROM {CHANGE_MESSAGES}
-), judged AS (
-    SELECT *, [coalesce(json_type(image, '$.' || name), 'NULL') FOR name IN texts] AS types,
-           CASE WHEN record_value IS NULL THEN 'no_value'
-                WHEN body IS NULL THEN 'not_json'
-                WHEN op IS NULL OR op NOT IN ('c', 'u', 'd', 'r') THEN 'bad_op'
-                WHEN json_type(image) IS DISTINCT FROM 'OBJECT' THEN 'no_image'
-                WHEN list_contains(types, 'NULL')
-                     OR is_payment AND coalesce(json_type(image, '$.amount'), 'NULL') = 'NULL' THEN 'missing_field'
-                WHEN list_distinct(types) != ['VARCHAR']
-                     OR is_payment AND {json_integer("amount", "INT", "image")} IS NULL THEN 'bad_type'
-                WHEN list_max([length(image ->> ('$.' || name)) FOR name IN texts]) > 255 THEN 'too_long'
-           END AS reason
-    FROM images
-)
+)"""
+
+
+def broken_rule(amount_type: str = "INT", optional: str = "", max_length: str = "255") -> str:
+    """The first rule that a row of ``CHECKED_IMAGES`` breaks, or null."""
+    found = "coalesce(json_type(image, '$.' || name), 'NULL')"
+    types = f"[{found} FOR name IN texts IF name != '{optional}' OR {found} != 'NULL']"
+    return f"""
+        CASE WHEN record_value IS NULL THEN 'no_value'
+             WHEN body IS NULL THEN 'not_json'
+             WHEN op IS NULL OR op NOT IN ('c', 'u', 'd', 'r') THEN 'bad_op'
+             WHEN json_type(image) IS DISTINCT FROM 'OBJECT' THEN 'no_image'
+             WHEN list_contains({types}, 'NULL')
+                  OR is_payment AND coalesce(json_type(image, '$.amount'), 'NULL') = 'NULL' THEN 'missing_field'
+             WHEN list_distinct({types}) != ['VARCHAR']
+                  OR is_payment AND {json_integer("amount", amount_type, "image")} IS NULL THEN 'bad_type'
+             WHEN list_max([length(image ->> ('$.' || name)) FOR name IN texts]) > {max_length} THEN 'too_long'
+        END"""
+
+
+MESSAGE_ROUTES = f"""
 SELECT topic, record_partition, record_offset,
        CASE WHEN reason IS NULL THEN 'validated' ELSE 'dead_letter' END AS route, reason
-FROM judged
+FROM (SELECT *, {broken_rule()} AS reason FROM {CHECKED_IMAGES})
 """
 
 MERGED_PAYMENTS = f"SELECT * FROM {live('payment_changes')}"

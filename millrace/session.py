@@ -65,6 +65,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, for plans that need them when they run. The original is unchanged."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` on every item, letting their Spark jobs share the cluster. Results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import quote
-from millrace.sources.storage import batch_paths, publish, read_batches, table_path
+from millrace.sources.batches import batch_paths, publish, read_batches
+from millrace.sources.storage import table_path
 
 
 class AppendError(Exception):

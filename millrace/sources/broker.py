@@ -1,19 +1,12 @@
-"""Reading change topics from a Kafka broker, as JSON text or as Avro framed with a registry's schema id."""
+"""Reading change topics from a Kafka broker."""
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Mapping, Sequence
-from urllib.request import urlopen
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.functions.avro_values import framed_avro_as_json
-from millrace.sources.tables import REGISTRY_SCHEMAS
-
-REGISTRY_TIMEOUT_SECONDS = 30
 MAX_RECORDS_PER_BATCH = 500_000_000
 
 
@@ -44,23 +37,3 @@ def as_messages(records: DataFrame) -> DataFrame:
         "string(key) AS record_key",
         "value AS record_value",
     )
-
-
-def registered_schemas(spark: SparkSession, registry: str) -> dict[int, str]:
-    """The schemas by id, from a registry's URL or from a folder with its listing as ``registry_schemas``."""
-    if not registry.startswith(("http://", "https://")):
-        return dict(REGISTRY_SCHEMAS.read(spark, registry).select("schema_id", "schema_text").collect())
-    with urlopen(f"{registry.rstrip('/')}/schemas", timeout=REGISTRY_TIMEOUT_SECONDS) as response:
-        entries = json.load(response)
-    return {entry["id"]: entry["schema"] for entry in entries if entry.get("schemaType", "AVRO") == "AVRO"}
-
-
-def unframe(messages: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
-    """Turn framed Avro values into JSON text, each decoded with the schema version that wrote it.
-
-    From there on they are treated like any JSON topic, so versions may add, drop and reorder fields. A tombstone
-    stays null; a value that cannot be decoded becomes empty text, which landing counts as unreadable and validation
-    sends to the dead letters.
-    """
-    text = F.coalesce(framed_avro_as_json(messages.sparkSession, F.col("record_value"), schemas), F.lit(""))
-    return messages.withColumn("record_value", F.when(F.isnotnull("record_value"), text))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import uuid
@@ -10,18 +11,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import literal, quote
 from millrace.operators.frames import local_frame
 from millrace.session import run_concurrently, run_folder
-from millrace.sources.storage import COMPRESSION, check_replaceable, qualified, table_path, write_table
+from millrace.sources.exchange import Dataset
+from millrace.sources.files import COMPRESSION, qualified
+from millrace.sources.replacement import replace_folder
+from millrace.sources.storage import table_path, write_table
 
 log = logging.getLogger(__name__)
 
-VIEW, TABLE, EXTERNAL = "view", "table", "external"
+VIEW, TABLE, EXTERNAL, EXPORT, EXTRACT = "view", "table", "external", "export", "extract"
 KINDS = (VIEW, TABLE, EXTERNAL)
+# The kinds that readers always find whole, even while they are being replaced.
+PUBLISHED_KINDS = (TABLE, EXPORT, EXTRACT)
 MANIFEST_SCHEMA = "schema_name string, table_name string, file_name string, exported boolean, row_count bigint"
 
+_LAYOUT_PROPERTY = "millrace.layout"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A table's rows are filed by the hash of ``key``. Tables filed alike are joined and grouped without a shuffle."""
+
+    key: str
+    count: int
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -38,25 +55,66 @@ class Warehouse:
             return cls(spark, qualified(spark, folder), database)
         return cls(spark, qualified(spark, run_folder(spark, database)), f"{database}_{uuid.uuid4().hex[:12]}")
 
-    def store(self, rows: DataFrame, name: str, kind: str) -> DataFrame:
-        """Store a model in place of its previous version, and return it read back.
+    def store(self, rows: DataFrame, name: str, kind: str, buckets: Buckets | None = None) -> DataFrame:
+        """Store a model in place of its previous version, which stays if that fails, and return it read back.
 
-        A ``view`` holds no data and lasts as long as the session, a ``table`` is Parquet that is registered in
-        the catalog, and an ``external`` model is Parquet only.
+        A ``view`` holds no data and lasts as long as the session. A ``table`` is Parquet that is registered in the
+        catalog, optionally in ``buckets``. An ``external`` model is a plain Parquet folder, an ``export`` a versioned
+        one, and an ``extract`` a versioned folder of JSON lines.
         """
         if kind == VIEW:
             rows.createOrReplaceTempView(quote(name))
-            return self.spark.table(quote(name))
-        if kind == TABLE:
-            table = f"{quote(self.database)}.{quote(name)}"
+        elif kind == TABLE:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION {literal(self.folder)}")
-            path = table_path(self.folder, name)
-            check_replaceable(self.spark, path)
-            rows.write.saveAsTable(table, "parquet", "overwrite", path=path, compression=COMPRESSION)
-            return self.spark.table(table)
-        if kind == EXTERNAL:
-            return write_table(rows, self.folder, name)
-        raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
+            self._store_table(rows, name, buckets)
+        else:
+            return self._dataset(name, kind).replace(rows)
+        return self.read(name, kind)
+
+    def read(self, name: str, kind: str) -> DataFrame:
+        """The current version of a stored model."""
+        if kind in (VIEW, TABLE):
+            return self.spark.table(quote(name) if kind == VIEW else self._table(name))
+        return self._dataset(name, kind).read(self.spark)
+
+    def _dataset(self, name: str, kind: str) -> Dataset:
+        if kind not in (EXTERNAL, EXPORT, EXTRACT):
+            raise ValueError(f"kind must be one of {(*KINDS, EXPORT, EXTRACT)}, not {kind!r}")
+        format = "json" if kind == EXTRACT else "parquet"
+        return Dataset(f"{self.folder}/{name}.{format}", format, versioned=kind != EXTERNAL)
+
+    def _table(self, name: str) -> str:
+        return f"{quote(self.database)}.{quote(name)}"
+
+    def _store_table(self, rows: DataFrame, name: str, buckets: Buckets | None) -> None:
+        """Write a new build and point the catalog at it in one step.
+
+        Spark's catalog cannot change columns or buckets in that same step. So a table whose layout changes is
+        registered anew, and is missing for that instant.
+        """
+        table, layout = self._table(name), _layout(rows.schema, buckets)
+        digest, registered = hashlib.sha256(layout.encode()).hexdigest(), None
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise FileExistsError(f"{table} is not the output of an earlier run, so it will not be replaced")
+            registered = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_LAYOUT_PROPERTY, "")
+
+        def write(folder: str) -> None:
+            if not buckets:
+                return rows.write.parquet(folder, compression=COMPRESSION)
+            # Only a table can be written in buckets. Dropping this one leaves its files.
+            helper = self._table(f"{name}_{uuid.uuid4().hex[:12]}")
+            writer = rows.repartition(buckets.count, buckets.key).write.bucketBy(buckets.count, buckets.key)
+            writer.sortBy(buckets.key).saveAsTable(helper, "parquet", path=folder, compression=COMPRESSION)
+            self.spark.sql(f"DROP TABLE {helper}")
+
+        build = literal(replace_folder(self.spark, table_path(self.folder, name), write, versioned=True))
+        if registered == digest:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {build}")
+            return
+        if registered is not None:
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {build} TBLPROPERTIES ({_LAYOUT_PROPERTY} '{digest}')")
 
 
 def list_relations(spark: SparkSession, database: str) -> list[str]:
@@ -108,5 +166,13 @@ def export_relations(
     return local_frame(spark, run_concurrently(spark, export, relations), MANIFEST_SCHEMA)
 
 
+def _layout(schema: StructType, buckets: Buckets | None) -> str:
+    """The part of ``CREATE TABLE`` that describes a table's files."""
+    layout = f"({schema.toNullable().toDDL()}) USING parquet"
+    if buckets:
+        layout += f" CLUSTERED BY ({quote(buckets.key)}) SORTED BY ({quote(buckets.key)}) INTO {buckets.count} BUCKETS"
+    return layout
+
+
 def _matches(name: str, pattern: str) -> bool:
     return re.fullmatch(".*".join(map(re.escape, pattern.split("%"))), name, re.IGNORECASE) is not None

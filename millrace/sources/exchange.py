@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sources.storage import COMPRESSION, check_replaceable, exists, qualified, read_text, write_text
+from millrace.sources.files import COMPRESSION, exists, qualified, read_text, write_text
+from millrace.sources.replacement import current_build, replace_folder
+from millrace.sources.storage import read_path
 
 SCHEMA_FILE = "_schema.json"
 
@@ -28,26 +30,40 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Files of one format at a path. CSV cannot tell null from empty text; the other formats lose nothing."""
+    """Files of one format at a path. CSV cannot tell null from empty text; the other formats lose nothing.
+
+    A ``versioned`` dataset can be read while it is being replaced; see ``replace_folder``.
+    """
 
     path: str
     format: str = "parquet"
+    versioned: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Read the files, with the schema stored beside them if there is one."""
-        reader = spark.read.format(self.format).options(**FORMAT_OPTIONS.get(self.format, {}))
-        if self.format in ("json", "csv") and exists(spark, f"{self.path}/{SCHEMA_FILE}"):
-            reader = reader.schema(StructType.fromJson(json.loads(read_text(spark, f"{self.path}/{SCHEMA_FILE}"))))
-        return reader.load(self.path)
+        """Read the current files, with the schema stored beside them if there is one."""
+        if self.format == "parquet":
+            return read_path(spark, self.path)
+        build, schema = current_build(spark, self.path), None
+        if exists(spark, f"{build}/{SCHEMA_FILE}"):
+            schema = StructType.fromJson(json.loads(read_text(spark, f"{build}/{SCHEMA_FILE}")))
+        return self._load(spark, build, schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Write rows in place of the previous ones and return them read back. Text formats get a schema file."""
-        spark, options = rows.sparkSession, FORMAT_OPTIONS.get(self.format, {})
-        check_replaceable(spark, self.path)
-        rows.write.format(self.format).options(**options).mode("overwrite").save(self.path)
-        if self.format in ("json", "csv"):
-            write_text(spark, f"{self.path}/{SCHEMA_FILE}", rows.schema.json())
-        return spark.read.format(self.format).options(**options).schema(rows.schema).load(self.path)
+        """Put rows in place of the previous ones, which stay if that fails, and return them read back.
+
+        Text formats get a schema file.
+        """
+        spark = rows.sparkSession
+
+        def write(folder: str) -> None:
+            rows.write.format(self.format).options(**FORMAT_OPTIONS.get(self.format, {})).save(folder)
+            if self.format in ("json", "csv"):
+                write_text(spark, f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+
+        return self._load(spark, replace_folder(spark, self.path, write, self.versioned), rows.schema)
+
+    def _load(self, spark: SparkSession, folder: str, schema: StructType | None) -> DataFrame:
+        return spark.read.load(folder, self.format, schema, **FORMAT_OPTIONS.get(self.format, {}))
 
 
 def copy_table(spark: SparkSession, source: Dataset, target: Dataset, through: Dataset | None = None) -> DataFrame:

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.sql_text import literal
 from millrace.operators.frames import local_frame, stack, stack_named
 from millrace.operators.joins import MAX_SCREENED_KEYS, as_of_join, rows_with_keys, screen
 from millrace.operators.skew import is_small
-from millrace.sources.storage import Commits
+from millrace.sources.batches import Commits
 
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE, ROWS_PER_PAGE = 250_000, 1_000
+# Up to this many keys of a lookup are named in the scan's filter.
+MAX_PUSHED_KEYS = 1_000
 
 
 class _Part(NamedTuple):
@@ -49,7 +52,8 @@ class MergeTable:
     There must be one writer, with rising batch ids.
 
     ``key`` names a column within whose values ``combine`` works. Each file of a part then holds one range of it, so
-    that ``lookup`` opens only the files that it needs; a table that is only ever read whole can turn ``in_ranges`` off.
+    that ``lookup`` opens only the files that it needs, and for a few keys reads only their pages there. A table that is
+    only ever read whole can turn ``in_ranges`` off.
     With ``expire``, parts that this object wrote and has since replaced are deleted when it next folds, which gives
     readers ``fan_in`` batches to finish.
     """
@@ -80,15 +84,19 @@ class MergeTable:
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been merged."""
-        return any(part.last >= batch_id for part in self._parts())
+        return self.last_batch() >= batch_id
 
-    def read(self) -> DataFrame:
-        """The current rows.
+    def last_batch(self) -> int:
+        """The id of the last batch merged, or -1."""
+        return max((part.last for part in self._parts()), default=-1)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or those before the last batch.
 
         While the changes since the oldest part are few enough for a screen, only they and the rows that they may
         change are combined. The rest of the table is not shuffled.
         """
-        paths = list(self._live_parts().values())
+        paths = list(self._live_parts(before).values())
         if len(paths) <= 1:
             return self._scan(paths)
         changes, oldest = self._scan(paths[:-1]), self._scan(paths[-1:])
@@ -97,13 +105,16 @@ class MergeTable:
         touched, untouched = screen(oldest, changes.select(self.key))
         return stack([untouched, self.combine(stack([touched, changes]))])
 
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried."""
+    def lookup(self, keys: DataFrame, before: float = math.inf, where: str = "true") -> DataFrame:
+        """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried.
+
+        ``where`` is a further SQL condition on ``key``, which reaches the scan.
+        """
         parts = self._live_parts(before)
         stored = self._scan(parts.values())
-        if self.key and self.in_ranges and parts and not is_small(stored):
-            stored = self._scan(self._files_with(keys, parts))
-        return self.combine(rows_with_keys(stored, keys))
+        if self.key in keys.columns and self.in_ranges and parts and not is_small(stored):
+            stored = self._scan(self._files_with(keys, parts)).where(self._among(keys))
+        return self.combine(rows_with_keys(stored.where(where), keys))
 
     def compact(self, since: int = 0) -> None:
         """Fold the parts from batch ``since`` on into one. The table's rows stay the same."""
@@ -123,10 +134,22 @@ class MergeTable:
         return Commits(self.spark, self.folder)
 
     def _add(self, rows: DataFrame, part: _Part) -> None:
+        options = {"maxRecordsPerFile": ROWS_PER_FILE if self.key else 0}
         if self.key and self.in_ranges:
+            options["parquet.page.row.count.limit"] = ROWS_PER_PAGE
             # The hash lets the rows of one key fill several ranges.
             rows = rows.repartitionByRange(self.key, F.xxhash64(*rows.columns)).sortWithinPartitions(self.key)
-        self._commits.add(rows, part.name, maxRecordsPerFile=ROWS_PER_FILE if self.key else 0)
+        path = self._commits.add(rows, part.name, **options)
+        if self.key and self.in_ranges and not is_small(self._scan([path])):
+            self._ranges(part, path)
+
+    def _among(self, keys: DataFrame) -> str:
+        """A condition that holds at least for the keys. Parquet skips pages for equalities, but not for a long list."""
+        few = keys.select(F.col(self.key).cast("string")).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+        if not 0 < len(few) <= MAX_PUSHED_KEYS:
+            return "true"
+        values = [f"CAST({literal(text)} AS {self.schema[self.key].dataType.simpleString()})" for (text,) in few]
+        return f"{self.key} IN ({', '.join(values)}) AND ({' OR '.join(f'{self.key} = {value}' for value in values)})"
 
     def _files_with(self, keys: DataFrame, parts: dict[_Part, str]) -> list[str]:
         """The files for which the last of the keys at or below their greatest key is not below their least."""
@@ -136,7 +159,7 @@ class MergeTable:
         return [f"{folder}/{file}" for folder, file in met.select("folder", "file").collect()]
 
     def _ranges(self, part: _Part, path: str) -> DataFrame:
-        """The least and greatest key in each file of a part, which are stored when they are first needed."""
+        """The least and greatest key in each file of a part. Those of a small part are stored when first needed."""
         files = self._scan([path]).groupBy(F.col("_metadata.file_name").alias("file"))
         ranges = files.agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
         stored = self._commits.paths().get(part.ranges_name) or self._commits.add(ranges, part.ranges_name)

@@ -1,140 +1,71 @@
-"""Folders and Parquet tables on any file system that Spark can reach."""
+"""Reading and writing the Parquet tables of a folder, and storing intermediate results."""
 
 from __future__ import annotations
 
-import re
-import time
-import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.functions.widening import conformed
+from millrace.operators.frames import stack
 from millrace.session import run_folder
+from millrace.sources import files
+from millrace.sources.batches import batch_name, read_batches
+from millrace.sources.commit_log import LOG_FOLDER, CommitLog
+from millrace.sources.daily_table import DailyTable
+from millrace.sources.evolving_table import EvolvingTable
+from millrace.sources.files import COMPRESSION, Draft
+from millrace.sources.replacement import current_build, replace_folder
+from millrace.sources.serial_table import SerialTable
 
-COMPRESSION = "zstd"
-# No cleaned header has two underscores in a row, so these cannot clash with a loaded column.
-BATCH_COLUMN, UPLOAD_COLUMN = "batch__id", "upload__id"
-_COMMIT_MARK = ".committed"
-_UNFINISHED_MARK = ".unfinished-"
-_RETRY_SUFFIX = "-again"
-_SPARK_OUTPUT = re.compile(r"part-\d|\w+=")
+# The tables that keep a commit log, by the entry of its records that says where the rows lie.
+_LOGGED_TABLES = {"load": SerialTable, "generation": EvolvingTable, "days": DailyTable}
 
 
-class Entry(NamedTuple):
-    """A file or subfolder in a listing."""
-
-    path: str
-    is_file: bool
-    modified_ms: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    system, location = _locate(spark, path)
-    return system.isFile(location)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of ``path``, with its scheme, so that two spellings compare equal."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lies in a folder of tables."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with the schema found in its files. ``name`` may be a glob such as ``payment*``."""
+    return read_path(spark, table_path(folder, name))
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """Everything directly in a folder, hidden and empty files included; for a file, that file."""
-    system, location = _locate(spark, path)
-    return sorted(
-        Entry(found.getPath().toString(), found.isFile(), found.getModificationTime())
-        for found in system.listStatus(location)
+def read_path(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read the Parquet tables that match a path or glob; of one that has a commit log, what the log says."""
+    logged = [log.rpartition("/")[0] for log in files.matching(spark, f"{path}/{LOG_FOLDER}")]
+    if not logged:
+        return spark.read.load(path, "parquet", schema)
+    return stack(
+        _read_logged(spark, table, schema) if table in logged else spark.read.load(table, "parquet", schema)
+        for table in files.matching(spark, path)
     )
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Stream a file to a new path, which may be on another file system."""
-    arguments = *_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*arguments)
-
-
-def set_aside(spark: SparkSession, path: str, folder: str) -> None:
-    """Take a file or folder out of its readers' sight by moving it into ``folder``, where it is kept."""
-    system, location = _locate(spark, path)
-    system.mkdirs(_locate(spark, folder)[1])
-    if not system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
-        raise OSError(f"could not move {path} to {folder}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file, such as a schema."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small metadata file."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to go on unless ``path`` is free or holds the output, whole or not, of an earlier Spark write."""
-    if not exists(spark, path):
-        return
-    if not is_file(spark, path):
-        if exists(spark, f"{path}/_SUCCESS") or all(_SPARK_OUTPUT.match(name) for name in list_names(spark, path)):
-            return
-    raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced")
+def read_committed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read any Parquet table; of one that grows by batches, only the whole batches."""
+    if files.matching(spark, f"{path}/{batch_name('*')}"):
+        return read_batches(spark, path, schema)
+    return read_path(spark, path, schema)
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where the table ``name`` lies in a folder of tables."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None, versioned: bool = False
+) -> DataFrame:
+    """Replace ``<folder>/<name>.parquet`` and return it read back, with any partition column last.
 
+    If the write fails, the table stays as it was. See ``replace_folder`` for ``versioned``.
+    """
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with the schema found in its files. ``name`` may be a glob such as ``payment*``."""
-    return spark.read.parquet(table_path(folder, name))
-
+    def write(path: str) -> None:
+        rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Replace ``<folder>/<name>.parquet`` and return it read back, with any partition column last."""
-    path = table_path(folder, name)
-    check_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, "overwrite", partition_by, COMPRESSION)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = replace_folder(rows.sparkSession, table_path(folder, name), write, versioned)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stored)
 
 
 def replace_partitions(rows: DataFrame, path: str, by: str, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -149,109 +80,28 @@ def replace_partitions(rows: DataFrame, path: str, by: str, sort_by: Sequence[st
 
 def cut_lineage(rows: DataFrame, label: str) -> DataFrame:
     """Store an intermediate result in the shared folder, where it outlives any executor."""
-    return write_table(rows, run_folder(rows.sparkSession, label), "rows")
-
-
-def batch_name(label: int | str) -> str:
-    """A batch's folder, named like a partition so that any Parquet reader can open the table."""
-    return f"{BATCH_COLUMN}={label}"
-
+    return _stored(rows, run_folder(rows.sparkSession, label))
 
-def publish(
-    rows: DataFrame, folder: str, name: str | None = None, partition_by: str | None = None, **options: str | int
-) -> str:
-    """Add ``rows`` to a folder as one batch, wholly or not at all, and return the batch's path.
 
-    The batch is written under a hidden name and then renamed. An object store renames file by file, so meanwhile a
-    marker tells ``batch_paths`` to pass over the batch, and it stays if the writer stops halfway.
-    Without ``name`` the batch gets a new one that sorts by time. An existing batch is never replaced.
-    """
-    spark = rows.sparkSession
-    token = uuid.uuid4().hex[:12]
-    name = _current_attempt(spark, folder, name) if name else batch_name(f"{time.time_ns()}-{token}")
-    path, marker = f"{folder}/{name}", f"{folder}/{_UNFINISHED_MARK}{name}"
-    system, target = _locate(spark, path)
-    _, staging = _locate(spark, f"{folder}/_staging-{token}")
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a block a function that stores a frame, optionally partitioned by a column, until the block ends."""
+    draft, numbers = Draft(spark, run_folder(spark, "scratch")), count()
     try:
-        rows.write.options(**options).parquet(staging.toString(), partitionBy=partition_by, compression=COMPRESSION)
-        if system.exists(target):
-            raise FileExistsError(path)
-        write_text(spark, marker, "")
-        if not system.rename(staging, target) or not system.delete(_locate(spark, marker)[1], False):
-            raise OSError(f"could not commit {path}")
-    except BaseException:
-        system.delete(staging, True)
-        raise
-    return path
-
-
-def is_published(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``publish`` has committed a batch under this name."""
-    return exists(spark, f"{folder}/{_current_attempt(spark, folder, name)}")
-
-
-def batch_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the whole batches in a folder, of those that are named by ``batch_name``."""
-    batches = _matching_names(spark, f"{folder}/{batch_name('*')}")
-    # A marker comes before its batch's first file and goes after the last, so markers are listed second.
-    markers = set(_matching_names(spark, f"{folder}/{_UNFINISHED_MARK}*"))
-    return [f"{folder}/{name}" for name in batches if _UNFINISHED_MARK + name not in markers]
-
-
-def read_batches(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read every batch that ``publish`` has committed to a folder, without the batch column."""
-    return _reader(spark, schema).parquet(*batch_paths(spark, folder), recursiveFileLookup=True)
-
-
-def read_committed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read any Parquet table; of one that grows by batches, only the whole batches."""
-    if _matching_names(spark, f"{path}/{batch_name('*')}"):
-        return read_batches(spark, path, schema)
-    return _reader(spark, schema).parquet(path)
-
-
-def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
-    return spark.read.schema(schema) if schema else spark.read
-
-
-def _matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = _locate(spark, pattern)
-    return sorted(found.getPath().getName() for found in system.globStatus(location) or ())
-
-
-def _current_attempt(spark: SparkSession, folder: str, name: str) -> str:
-    """The first form of a batch's name that no stopped writer has left unfinished."""
-    while exists(spark, f"{folder}/{_UNFINISHED_MARK}{name}"):
-        name += _RETRY_SUFFIX
-    return name
-
-
-class Commits:
-    """Named sets of rows in a folder, each of which appears wholly or not at all, also on an object store.
-
-    Rows go to a subfolder of their own, which counts only once an empty marker file lies beside it.
-    """
+        yield lambda rows, partition_by=None: _stored(rows, f"{draft.path}/{next(numbers)}", partition_by)
+    finally:
+        draft.discard()
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self.folder, self._made = spark, folder, set()
 
-    def add(self, rows: DataFrame, name: str, **options: str | int) -> str:
-        """Commit rows under a new name, and return their path."""
-        path = f"{self.folder}/{name}.{uuid.uuid4().hex[:12]}"
-        rows.write.options(**options).parquet(path, compression=COMPRESSION)
-        write_text(self._spark, path + _COMMIT_MARK, "")
-        self._made.add(path)
-        return path
+def _read_logged(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    record = CommitLog(spark, path).last()[1]
+    for entry, table in _LOGGED_TABLES.items():
+        if entry in record:
+            rows = table(spark, path).read()
+            return conformed(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema or rows.schema)
+    return spark.read.load(current_build(spark, path), "parquet", schema)
 
-    def paths(self) -> dict[str, str]:
-        """The path of every committed name."""
-        marks = (name for name in list_names(self._spark, self.folder) if name.endswith(_COMMIT_MARK))
-        return {mark.partition(".")[0]: f"{self.folder}/{mark.removesuffix(_COMMIT_MARK)}" for mark in marks}
 
-    def discard_own(self, paths: Sequence[str]) -> None:
-        """Delete those of ``paths`` that this very object committed. What an earlier run wrote is never deleted."""
-        for path in self._made.intersection(paths):
-            for made in (path + _COMMIT_MARK, path):
-                system, location = _locate(self._spark, made)
-                system.delete(location, True)
-            self._made.remove(path)
+def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

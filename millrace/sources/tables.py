@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.storage import exists, read_committed, table_path
+from millrace.sources.files import exists
+from millrace.sources.storage import read_committed, read_path, table_path
 
 # The rows of the two captured database tables, and the origin of a change as the connector reports it.
 USER_ROW = "id string, name string, email string, address string"
@@ -37,7 +38,7 @@ def locate(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_whole(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table that ``locate`` finds with all the columns in its files. ``name`` may be a glob."""
-    return spark.read.parquet(locate(spark, folder, name))
+    return read_path(spark, locate(spark, folder, name))
 
 
 def envelope_fields(row: str, brief: bool = False) -> str:

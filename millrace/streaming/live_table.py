@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.sources.batches import batch_name, is_published, publish, read_batches
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import batch_name, is_published, publish, read_batches
 from millrace.streaming.runner import await_all, start
 
 

@@ -13,7 +13,7 @@ from millrace.functions.measures import is_missing
 from millrace.functions.times import start_of_hour
 from millrace.monitoring.performance import label_reports
 from millrace.operators.frames import local_frame, stack
-from millrace.sources.storage import exists
+from millrace.sources.files import exists
 from millrace.sources.tables import GROUND_TRUTH, NUMERIC_FEATURES, PREDICTIONS, TEXT_FEATURES
 from millrace.streaming.live_table import LiveTable, first_sightings
 
@@ -26,7 +26,8 @@ def monitoring_table(predictions: DataFrame, ground_truth: DataFrame, folder: st
 
     A label is kept even before its prediction has come, and shows once that has.
     """
-    return LiveTable.merging(_events(predictions, ground_truth), folder, _latest, _labelled, key="prediction_id")
+    events = monitoring_events(predictions, ground_truth)
+    return LiveTable.merging(events, folder, latest_per_prediction, _labelled, key="prediction_id")
 
 
 def read_monitored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +46,14 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring_table(*nothing_new, f"{folder}/{MONITORING_TABLE}").read()
 
 
-def _events(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame:
+def monitoring_events(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame:
+    """Both streams as one: each row has a ``prediction_id`` and either its ``details`` or a label's ``report``."""
     details = F.struct(*(name for name in predictions.columns if name != "prediction_id"))
     return stack([predictions.select("prediction_id", details.alias("details")), label_reports(ground_truth)])
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def latest_per_prediction(rows: DataFrame) -> DataFrame:
+    """One event per prediction, with its details and its latest report as far as they are known."""
     return rows.groupBy("prediction_id").agg(
         F.first("details", ignorenulls=True).alias("details"), F.max("report").alias("report")
     )

@@ -14,7 +14,8 @@ from millrace.functions.sql_text import whole
 from millrace.operators.frames import leaves_cores_idle
 from millrace.session import is_local, session_settings
 from millrace.sources import broker
-from millrace.sources.storage import exists, is_file, publish
+from millrace.sources.batches import publish
+from millrace.sources.files import exists, is_file
 from millrace.sources.tables import TOPIC_MESSAGES, Table
 
 # Gives the stream of the messages whose topic matches a pattern.

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.json_values import with_typed_object
+from millrace.functions.json_values import object_cells, with_typed_object
 from millrace.operators.changelog import DELETE, OPERATIONS
 from millrace.operators.frames import local_frame, stack
 from millrace.operators.ranking import newest_per_group
-from millrace.session import run_concurrently, run_folder
+from millrace.session import run_concurrently
+from millrace.sources.batches import Commits
+from millrace.sources.files import list_names
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import Commits, list_names, write_table
+from millrace.sources.storage import scratch
 from millrace.streaming.live_table import LiveTable
 
 log = logging.getLogger(__name__)
@@ -58,7 +60,10 @@ class SchemaMirror:
         return stack([nothing, *run_concurrently(self._spark, listed, tables)]).where("cell IS NOT NULL")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        staged = write_table(batch, run_folder(self._spark, "changes"), "rows", "table_hash")
+        with scratch(self._spark) as store:
+            self._merge(store(batch, "table_hash"), batch_id)
+
+    def _merge(self, staged: DataFrame, batch_id: int) -> None:
         by_table = staged.selectExpr("table_name", "_id", "posexplode_outer(map_keys(cells))").groupBy("table_name")
         found = by_table.agg(F.collect_set("col"), F.expr("count_if(_id IS NULL)")).collect()
         ignored = sum(count for _, _, count in found)
@@ -89,12 +94,7 @@ def _changes(messages: DataFrame, prefix: str) -> DataFrame:
     parsed = with_typed_object(messages, "record_value", StructType.fromDDL(_ENVELOPE), "sent", variant="_sent")
     deleted = F.col("sent.op") == DELETE
     row_id = F.when(deleted, F.col("sent.before.id")).when(F.col("sent.op").isin(*OPERATIONS), F.col("sent.after.id"))
-    # Read as a string, any other JSON value comes back as compact JSON. Of repeated keys, the last counts.
-    cells = F.expr("""transform(
-        array(map_entries(from_json(record_value, 'after map<string, string>').after)),
-        listed -> map_from_entries(
-            filter(listed, (entry, at) -> NOT array_contains(slice(listed.key, at + 2, size(listed)), entry.key)))
-    )[0]""")
+    cells = object_cells(messages.sparkSession, F.col("record_value"), "after")
     table = F.substr("topic", F.lit(len(prefix) + 1))
     return parsed.select(
         table.alias("table_name"),

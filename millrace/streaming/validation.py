@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from millrace.functions.json_values import declared_json_type, is_absent, json_t
 from millrace.functions.sql_text import literal, quote
 from millrace.operators.changelog import DELETE, OPERATIONS, count_records
 from millrace.operators.frames import spread
-from millrace.sources.storage import COMPRESSION, table_path
+from millrace.sources.files import COMPRESSION
+from millrace.sources.storage import table_path
 from millrace.sources.tables import Table, change_log_schema, envelope_fields
 from millrace.streaming.landing import LOG_COLUMNS
 from millrace.streaming.runner import Subscribe, await_all, start
@@ -22,40 +24,66 @@ from millrace.streaming.runner import Subscribe, await_all, start
 VALIDATED, DEAD_LETTER = "validated", "dead_letter"
 
 
+@dataclass(frozen=True)
+class Contract:
+    """What a topic's rows must be like: they have all fields of ``row`` but the ``optional`` ones, each of its type.
+
+    No text has more than ``max_length`` characters. Extra fields are allowed.
+    """
+
+    row: str
+    optional: Sequence[str] = ()
+    max_length: int | None = VARCHAR_LENGTH
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "optional", tuple(sorted(self.optional)))
+
+
 def validate(messages: DataFrame, row: str, max_length: int = VARCHAR_LENGTH) -> DataFrame:
     """Give each message a ``route``. Every field of ``row`` is required; extra fields are allowed.
 
     A validated message has its typed envelope in ``record_value``. A dead letter instead has its
     ``original_text`` and, in ``reason``, the first rule that it broke.
     """
-    envelope = StructType.fromDDL(envelope_fields(row))
-    parsed = with_typed_object(messages, "record_value", envelope, "_envelope", variant="_sent")
-    valid = F.isnull("reason")
-    routed = parsed.withColumn("reason", _first_broken_rule(StructType.fromDDL(row), max_length)).withColumns(
+    valid = F.isnull("_reason")
+    routed = with_verdict(messages, "record_value", Contract(row, max_length=max_length)).withColumns(
         {
             "record_value": F.when(valid, F.col("_envelope")),
             "original_text": F.when(~valid, F.col("record_value")),
+            "reason": F.col("_reason"),
             "route": F.when(valid, VALIDATED).otherwise(DEAD_LETTER),
         }
     )
     return routed.select(*LOG_COLUMNS, "original_text", "reason", "route")
 
 
-def _first_broken_rule(row: StructType, max_length: int) -> Column:
+def with_verdict(rows: DataFrame, text: str, contract: Contract) -> DataFrame:
+    """Add the column ``text`` parsed as ``_envelope`` and, in ``_reason``, the first rule that it breaks, if any."""
+    envelope = StructType.fromDDL(envelope_fields(contract.row))
+    parsed = with_typed_object(rows, text, envelope, "_envelope", variant="_sent")
+    return parsed.withColumn("_reason", _first_broken_rule(text, contract)).drop("_sent")
+
+
+def _first_broken_rule(text: str, contract: Contract) -> Column:
     def of_image(old: str, new: str) -> str:
         return f"IF(_envelope.op = '{DELETE}', {old}, {new})"
 
-    image = of_image("_envelope.before", "_envelope.after")
+    row, image = StructType.fromDDL(contract.row), of_image("_envelope.before", "_envelope.after")
+    required = [name for name in row.names if name not in contract.optional]
+    limited = [field.name for field in row if field.dataType == StringType() and contract.max_length is not None]
     values = {name: f"{image}.{quote(name)}" for name in row.names}
     unsent = {name: of_image(*(is_absent("_sent", [side, name]) for side in ("before", "after"))) for name in row.names}
     rules = {
-        "no_value": ["record_value IS NULL"],
+        "no_value": [f"{quote(text)} IS NULL"],
         "not_json": ["_envelope IS NULL"],
         "bad_op": ["_envelope.op IS NULL", f"_envelope.op NOT IN ({', '.join(map(literal, OPERATIONS))})"],
         "no_image": [f"{image} IS NULL"],
-        "missing_field": [f"({value} IS NULL AND {unsent[name]})" for name, value in values.items()],
-        "bad_type": [f"{value} IS NULL" for value in values.values()],
-        "too_long": [f"length({values[field.name]}) > {max_length}" for field in row if field.dataType == StringType()],
+        "missing_field": [f"({values[name]} IS NULL AND {unsent[name]})" for name in required],
+        "bad_type": [
+            *(f"{values[name]} IS NULL" for name in required),
+            *(f"({values[name]} IS NULL AND NOT {unsent[name]})" for name in contract.optional),
+        ],
+        "too_long": [f"length({values[name]}) > {contract.max_length}" for name in limited],
     }
     branches = (f"WHEN {' OR '.join(signs)} THEN '{reason}'" for reason, signs in rules.items() if signs)
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import skew
 from millrace.operators.frames import local_frame
 from millrace.session import build_session, session_settings
+from millrace.sources.storage import table_path
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -68,3 +69,23 @@ def split_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Treats any key with a few rows as hot, so that small inputs take the paths meant for large ones."""
     with session_settings(spark, {skew.MIN_BYTES_SETTING: "0", skew.SLICE_ROWS_SETTING: "3"}):
         yield
+
+
+@pytest.fixture
+def source(tmp_path) -> str:
+    return str(tmp_path / "source")
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def deliver(frame, source):
+    """Adds a file of rows to a source table."""
+
+    def append(table, *rows):
+        frame(rows, table.schema).coalesce(1).write.parquet(table_path(source, table.name), "append")
+
+    return append

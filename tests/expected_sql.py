@@ -7,6 +7,8 @@ from millrace.plans import (
     check_reports_sql,
     commerce,
     commerce_sql,
+    contracts,
+    contracts_sql,
     drift,
     drift_sql,
     features,
@@ -15,6 +17,8 @@ from millrace.plans import (
     log_audits_sql,
     model_quality,
     model_quality_sql,
+    monitors,
+    monitors_sql,
     payments,
     payments_sql,
     profiles,
@@ -134,6 +138,11 @@ EXPECTED_SQL = {
     streams.schema_mirror: streams_sql.MIRRORED_CELLS,
     features.live_payment_features: features_sql.RECENT_ACTIVITY,
     features.return_training_set: features_sql.RETURN_TRAINING_SET,
+    contracts.dead_letter_replay: contracts_sql.REPLAYED_MESSAGES,
+    contracts.contract_to_warehouse: contracts_sql.WAREHOUSE_DAYS,
+    monitors.silence_alerts: monitors_sql.SILENCES,
+    model_quality.report_revisions: model_quality_sql.REPORT_REVISIONS,
+    commerce.orders_mart_bucketed: commerce_sql.ORDERS_MART,
 }
 
 # Columns of free text or JSON, which other tests look into.

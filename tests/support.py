@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+NOON = datetime(2024, 1, 1, 12)
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -48,6 +53,47 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the counter has the rows that Spark has meanwhile ``read``, ``written`` and ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage() + 1
+    yield moved
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    for stage in map(context.statusStore().lastStageAttempt, known):
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+@contextmanager
+def stopping(owner: type, method: str, after: bool = False) -> Iterator[None]:
+    """Within the block, a writer stops with ``OSError`` just before a method or just ``after`` it."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if after:
+            original(*arguments, **options)
+        raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stop)
+        yield
+
+
+def failing_rows(spark: SparkSession) -> DataFrame:
+    """Rows of which the last partition cannot be computed."""
+    return spark.range(0, 40, numPartitions=4).selectExpr("id", "IF(id = 39, raise_error('no'), 'fine') AS note")
+
+
+def prediction(identity: int, ts: datetime = NOON, score: float | None = 0.5) -> tuple:
+    return identity, "model", "v1", ts, "ann", 1.0, 1, 1, 1.0, "web", "mobile", "north", score, 1
+
+
 def change(lsn: int, op: str, row: dict, sent: int = 0) -> tuple:
     """A landed record whose offset is its log position."""
     envelope = {"before": None, "after": None, "source": {"lsn": lsn, "ts_ms": sent}, "op": op}

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from millrace.models import payments
 from millrace.operators import changelog
-from millrace.plans import change_logs, log_audits
-from millrace.plans import payments as payment_jobs
+from millrace.operators.changelog import erase_fields
+from millrace.plans import change_logs, log_audits, payments as payment_jobs
 from millrace.quality.data_tests import DataTestsFailed
+from millrace.session import session_settings
 from millrace.sources.storage import read_table, write_table
 from millrace.sources.tables import PAYMENT_CHANGES, USER_CHANGES
-from tests.support import change, payment, rows_of, user
+from tests.support import change, payment, rows_moved, rows_of, user
 
 
 def test_latest_payments_rank_records_and_break_ties_by_offset(frame):
@@ -112,3 +114,13 @@ def test_a_published_day_that_turns_held_leaves_the_warehouse(spark, frame, tmp_
         days = log_audits.sla_gated_publish(spark, str(tmp_path), f"{tmp_path}/warehouse")
         assert rows_of(days, "status", "records", "warehouse_rows") == [expected]
     assert spark.read.parquet(f"{tmp_path}/warehouse/withdrawn_payments").count() == 1
+
+
+def test_with_too_many_ids_to_broadcast_erasure_shuffles_only_likely_matches(spark, data_dir):
+    log = PAYMENT_CHANGES.read(spark, data_dir)
+    payers = rows_of(log.select("record_value.before.user_id").dropna().distinct())
+    ids = spark.createDataFrame(payers[:5], "id string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
+        screened = erase_fields(log, ids, "user_id", ["user_id"], max_rows=0).collect()
+    assert Counter(screened) == Counter(erase_fields(log, ids, "user_id", ["user_id"]).collect())
+    assert 0 < moved["shuffled"] < 3 * sum(row.erased for row in screened) + 100 < len(screened)

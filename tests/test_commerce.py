@@ -12,8 +12,9 @@ from millrace.models.build import build_models
 from millrace.models.incremental_orders import IncrementalOrdersMart
 from millrace.plans import commerce as jobs
 from millrace.quality.data_tests import DataTestsFailed
+from millrace.sources.batches import Commits
 from millrace.sources.catalog import Warehouse
-from millrace.sources.storage import Commits, read_table
+from millrace.sources.storage import read_table
 from millrace.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS
 from tests.support import rows_of
 

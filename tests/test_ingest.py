@@ -16,13 +16,14 @@ from millrace.functions.csv_records import csv_fields
 from millrace.ingest import conversion, csv_files, inference, names, uploads
 from millrace.ingest.csv_files import cut_into_records, read_seed
 from millrace.operators.frames import local_frame
-from millrace.plans import profiles, sheets
-from millrace.plans import uploads as jobs
+from millrace.plans import profiles, sheets, uploads as jobs
 from millrace.plans.uploads_sql import LOAD_REPORT
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import session_settings
 from millrace.sources.databases import open_database
-from millrace.sources.storage import list_entries, publish, read_table
+from millrace.sources.files import list_entries
+from millrace.sources.serial_table import SerialTable
+from millrace.sources.storage import read_table
 from millrace.sources.tables import UPLOAD_RECORDS, UPLOADS
 from tests.odd_tables import UUID
 from tests.support import duck, rows_of
@@ -123,14 +124,14 @@ def test_strict_scanning_names_the_malformed_files(spark, odd_dir):
 
 
 def test_a_stopped_load_leaves_whole_files_and_a_repeat_completes_it(spark, odd_dir, tmp_path, monkeypatch):
-    def fail_on_the_second_file(rows, folder, **options):
-        publish(rows.where("IF(upload__id = 3, raise_error('stopped'), true)"), folder, **options)
+    def fail_on_the_second_row(table, rows, parts, append=SerialTable.append):
+        append(table, rows.where("IF(id = 2, raise_error('stopped'), true)"), parts)
 
     target = uploads.FolderTarget(spark, str(tmp_path))
     first_file = read_table(spark, odd_dir, "uploads").where("upload_id = 0")
     uploads.load_uploads(first_file, read_table(spark, odd_dir, "upload_records"), target)
     with monkeypatch.context() as patch, pytest.raises(SPARK_ERRORS):
-        patch.setattr(uploads, "publish", fail_on_the_second_file)
+        patch.setattr(SerialTable, "append", fail_on_the_second_row)
         jobs.csv_ingest(spark, odd_dir, str(tmp_path))
     assert target.read("datav1").count() == 2
     report = rows_of(jobs.csv_ingest(spark, odd_dir, str(tmp_path)))

@@ -23,6 +23,7 @@ from millrace.plans.payments_sql import CUSTOMER_REPORT
 from millrace.quality import checks
 from millrace.sources.jdbc import JdbcDatabase, embedded_url
 from millrace.sources.storage import read_table
+from millrace.streaming.model_monitor import ModelMonitor
 from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
@@ -67,7 +68,7 @@ def test_the_model_monitor_agrees_with_the_single_monitors(spark, data_dir, tmp_
                     LEFT JOIN ({model_quality_sql.MODEL_PERFORMANCE}) USING (model_name, day)"""
     figures = "model_name", "day", "predictions", "accuracy", "f1", "performance_alert"
     assert_same_rows(rows_of(days, *figures), connection.sql(performed).fetchall())
-    assert spark.read.json(f"{tmp_path}/alerts/model_days").count() == sum(sum(row[-3:]) for row in days.collect())
+    assert ModelMonitor(spark, str(tmp_path)).alerts.read().count() == sum(sum(row[-3:]) for row in days.collect())
 
 
 def test_the_quality_monitor_agrees_with_the_standard_suite_and_stores_nothing_twice(spark, data_dir, tmp_path):

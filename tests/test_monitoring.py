@@ -16,8 +16,7 @@ from millrace.features.views import customer_features
 from millrace.monitoring import drift
 from millrace.monitoring.delivery import ServiceLevel
 from millrace.monitoring.joint_drift import period_probabilities
-from millrace.plans import check_reports, features, log_audits, model_quality, streams_sql
-from millrace.plans import drift as drift_jobs
+from millrace.plans import check_reports, drift as drift_jobs, features, log_audits, model_quality, streams_sql
 from millrace.plans.commerce_sql import CUSTOMERS_MART
 from millrace.plans.model_quality_sql import LATEST_LABELS
 from millrace.sources.storage import read_table, write_table

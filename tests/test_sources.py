@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from contextlib import contextmanager
@@ -16,23 +15,19 @@ from pyspark.sql import functions as F
 from millrace.plans import streams, transfers
 from millrace.quality.checks import SPARK_ERRORS
 from millrace.session import run_folder
-from millrace.sources import broker, merge_table, storage
+from millrace.sources import broker, files, merge_table, storage
 from millrace.sources.append_table import AppendError, AppendTable
+from millrace.sources.batches import publish
 from millrace.sources.catalog import TABLE, Warehouse, export_relations
 from millrace.sources.databases import open_database
 from millrace.sources.exchange import Dataset, copy_table
 from millrace.sources.jdbc import JdbcDatabase
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.storage import publish, write_table
-from millrace.sources.tables import BROKER_RECORDS, PAYMENT_ROW, PAYMENT_TOPIC, RAW_ORDERS, REGISTRY_SCHEMAS, Table
+from millrace.sources.storage import write_table
+from millrace.sources.tables import PAYMENT_ROW, PAYMENT_TOPIC, RAW_ORDERS, Table
 from millrace.streaming.live_table import LiveTable
 from millrace.streaming.runner import stream_table
-from tests.support import assert_same_rows, duck, rows_of
-
-
-def failing_rows(spark):
-    """Rows of which the last partition cannot be computed."""
-    return spark.range(0, 40, numPartitions=4).selectExpr("id", "IF(id = 39, raise_error('no'), 'fine') AS note")
+from tests.support import assert_same_rows, failing_rows, rows_of
 
 
 @contextmanager
@@ -52,12 +47,12 @@ def stopping_halfway_through_renames():
             self.system.rename(first, target)
             raise OSError("stopped")
 
-    def locate(spark, path, locate=storage._locate):
+    def locate(spark, path, locate=files.locate):
         system, location = locate(spark, path)
         return Store(system), location
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(storage, "_locate", locate)
+        patch.setattr(files, "locate", locate)
         yield
 
 
@@ -235,49 +230,6 @@ def test_json_topics_can_come_from_a_broker(spark, frame, tmp_path, monkeypatch)
     assert rows_of(landed, "record_offset", "op") == [(0, "c"), (1, None), (2, None)]
 
 
-def test_framed_avro_is_decoded_with_the_version_that_wrote_it(spark, frame, tmp_path):
-    def schema(*fields):
-        columns = [{"name": name, "type": kind} for name, kind in fields]
-        row = {"type": "record", "name": "Row", "namespace": "shop", "fields": columns}
-        parts = [("before", ["null", row]), ("after", ["null", "shop.Row"]), ("op", {"type": "string"})]
-        return json.dumps({"type": "record", "name": "Envelope", "fields": [{"name": n, "type": t} for n, t in parts]})
-
-    tags, token = {"type": "array", "items": "string"}, {"type": "fixed", "name": "Token", "size": 1}
-    added = ("refund", "boolean"), ("tags", tags), ("more", {"type": "map", "values": "int"}), ("token", token)
-    registry = [
-        (1, "payment", 1, schema(("id", "string"), ("amount", "int"))),
-        (258, "payment", 2, schema(("amount", "long"), *added, ("id", "string"))),
-    ]
-    # Frames made up for the test: two good ones, then cut short, overlong, of an unknown id, with a wrong first byte.
-    good = b"\0\0\0\0\x01" + b"\x00\x02\x02p\xd8\x04\x02c"
-    newer = b"\0\0\0\x01\x02" + b"\x00\x02\x03\x01" + b"\x02\x02t\x00" + b"\x02\x02k\x02\x00" + b"\xff\x02q\x02u"
-    frames = [good, newer, good[:-1], good + b"x"]
-    frames += [b"\0\0\0\0\x07" + good[5:], b"\x01" + good[1:], b"", None]
-    records = [(offset, 0, PAYMENT_TOPIC, 0, None, value) for offset, value in enumerate(frames)]
-    write_table(frame(records, BROKER_RECORDS.schema), str(tmp_path), BROKER_RECORDS.name)
-    write_table(frame(registry, REGISTRY_SCHEMAS.schema), str(tmp_path), REGISTRY_SCHEMAS.name)
-    landed = streams.registry_landing(spark, str(tmp_path))
-    assert rows_of(landed, "record_offset", "has_envelope", "op", "after_id", "amount") == [
-        (0, True, "c", "p", 300),
-        (1, True, "u", "q", -2),
-        *((offset, False, None, None, None) for offset in range(2, 8)),
-    ]
-
-
-def test_the_sample_broker_records_land_in_every_version(spark, data_dir):
-    landed = streams.registry_landing(spark.newSession(), data_dir).toArrow()
-    with duck(data_dir) as connection:
-        connection.register("landed", landed)
-        sent = connection.sql("FROM broker_records WHERE topic IN ('cdc.public.user', 'cdc.public.payment')")
-        versions = connection.sql("""
-            SELECT schema_id, avg((has_envelope AND lsn IS NOT NULL)::INT)
-            FROM landed JOIN broker_records USING (topic, record_partition, record_offset)
-            LEFT JOIN registry_schemas ON left(hex(record_value), 10) = printf('%010X', schema_id) GROUP BY ALL""")
-        assert len(landed) == len(sent)
-        readable = dict(versions.fetchall())
-    assert readable.pop(None) == 0 and len(readable) >= 6 and min(readable.values()) > 0.8
-
-
 def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, frame, tmp_path, monkeypatch, split_hot_keys):
     monkeypatch.setattr(merge_table, "ROWS_PER_FILE", 100)
     table = MergeTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct(), key="id")

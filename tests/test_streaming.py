@@ -5,14 +5,13 @@ from __future__ import annotations
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.plans import features, log_audits, streams
-from millrace.sources.storage import Commits, publish, table_path
+from millrace.sources.batches import Commits, publish
 from millrace.sources.tables import (
     GROUND_TRUTH,
     PAYMENT_CHANGES,
@@ -27,39 +26,13 @@ from millrace.streaming.landing import land_topics, read_landed
 from millrace.streaming.live_table import LiveTable
 from millrace.streaming.runner import await_all, replay_table, stream_table, topic_source
 from millrace.streaming.validation import read_routed
-from tests.support import change, payment, rows_of, user
-
-NOON = datetime(2024, 1, 1, 12)
-
-
-@pytest.fixture
-def source(tmp_path) -> str:
-    return str(tmp_path / "source")
-
-
-@pytest.fixture
-def target(tmp_path) -> str:
-    return str(tmp_path / "target")
-
-
-@pytest.fixture
-def deliver(frame, source):
-    """Adds a file of rows to a source table."""
-
-    def append(table, *rows):
-        frame(rows, table.schema).coalesce(1).write.parquet(table_path(source, table.name), "append")
-
-    return append
+from tests.support import NOON, change, payment, prediction, rows_of, user
 
 
 def message(offset: int, value: dict | str | None) -> tuple:
     return offset, 0, PAYMENT_TOPIC, 0, None, json.dumps(value) if isinstance(value, dict) else value
 
 
-def prediction(identity: int, ts: datetime = NOON, score: float | None = 0.5) -> tuple:
-    return identity, "model", "v1", ts, "ann", 1.0, 1, 1, 1.0, "web", "mobile", "north", score, 1
-
-
 def test_landing_resumes_without_losing_or_doubling(spark, deliver, source, target):
     def land():
         return land_topics(topic_source(spark, source), {PAYMENT_TOPIC: PAYMENT_ROW}, target)
@@ -122,7 +95,7 @@ def test_totals_take_back_changed_payments_even_if_a_batch_dies_half_way(
     def add_or_fail(commits, rows, name, add=Commits.add, **options):
         if commits.folder.endswith(f"/{failing_table}"):
             raise OSError("stopped")
-        add(commits, rows, name, **options)
+        return add(commits, rows, name, **options)
 
     deliver(USER_CHANGES, change(1, "c", user("ann", "Ann")))
     deliver(PAYMENT_CHANGES, *(change(lsn, "c", payment(f"p{lsn}", "ann", 10**lsn)) for lsn in (2, 3, 4)))
@@ -265,6 +238,19 @@ def test_a_mirror_adds_tables_and_columns_as_they_appear(spark, deliver, source,
     ]
 
 
+def test_a_mirror_keeps_every_digit_and_the_last_of_repeated_keys_at_any_depth(spark, deliver, source):
+    nested = '[{"k":1, "j":"\\"\\u00e9", "k":{"m":1,"m":2.50}}, null]'
+    after = f'{{"id":"1","long":12345678901234567.89,"huge":1e400,"twice":{{"k":1,"k":2}},"nested":{nested}}}'
+    deliver(TOPIC_MESSAGES, message(0, f'{{"after":{{"id":"0","gone":1}},"op":"c","after":{after}}}'))
+    assert dict(rows_of(streams.schema_mirror(spark, source), "column_name", "cell")) == {
+        "id": "1",
+        "long": "12345678901234567.89",
+        "huge": "1e400",
+        "twice": '{"k":2}',
+        "nested": '[{"k":{"m":2.50},"j":"\\"é"},null]',
+    }
+
+
 def test_a_late_payment_revises_the_features_after_it_and_an_earlier_delivery_moves_it(spark, deliver, source, target):
     def paid(identity, payer, hour):
         text = json.dumps({"op": "c", "after": payment(identity, payer, 10)})
