@@ -22,7 +22,7 @@ from millrace.llm.fuse_filter import FuseFilter
 from millrace.operators.frames import spread, stack
 from millrace.operators.joins import lookup_join
 from millrace.session import run_concurrently, run_folder
-from millrace.sources import storage
+from millrace.sources import files, storage
 
 DIGESTS_PER_FILTER = 500_000
 
@@ -38,14 +38,14 @@ class Snapshot:
         self.members, self.groups, self.filters = (
             storage.read_table(spark, folder, name) for name in ("members", "groups", "filters")
         )
-        self.buckets = json.loads(storage.read_text(spark, f"{folder}/layout.json"))["buckets"]
+        self.buckets = json.loads(files.read_text(spark, f"{folder}/layout.json"))["buckets"]
 
     @classmethod
     def freeze(cls, docs: DataFrame, folder: str | None = None, digest_bits: int = 64) -> Snapshot:
         """Index a batch in a new folder. Snapshots that are compared must have the same ``digest_bits``."""
         spark = docs.sparkSession
         folder = folder or run_folder(spark, "snapshot")
-        if storage.exists(spark, f"{folder}/layout.json"):
+        if files.exists(spark, f"{folder}/layout.json"):
             raise FileExistsError(f"{folder} already holds a snapshot")
         bodies = spread(docs.select("doc_id", or_empty("text"))).select(document_key(), "text", _body())
         members = bodies.select(
@@ -59,7 +59,7 @@ class Snapshot:
         buckets = 1 << max(groups.count() // DIGESTS_PER_FILTER, 4 * spark.sparkContext.defaultParallelism).bit_length()
         filters = _by_bucket(groups, buckets).applyInArrow(_filter_row, _FILTERS)
         storage.write_table(filters, folder, "filters")
-        storage.write_text(spark, f"{folder}/layout.json", json.dumps({"buckets": buckets}))
+        files.write_text(spark, f"{folder}/layout.json", json.dumps({"buckets": buckets}))
         return cls(docs, folder)
 
     def screen(self, incoming: Snapshot) -> DataFrame:

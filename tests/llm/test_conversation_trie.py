@@ -81,7 +81,7 @@ def test_later_conversations_are_located_in_a_stored_trie_and_added_to_it(spark,
 def test_odd_rows_and_hot_keys(spark, corpus, frame, split_hot_keys):
     rows = [(conv_id, 0, "system", "Be brief.") for conv_id in range(4090, 4130)]
     rows += [(conv_id, 1, "user", f"Question {conv_id % 7}") for conv_id in range(4090, 4130, 2)]
-    rows += [(1, None, None, None), (1, -5, "user", "x " * 50_000), (2, 0, "", ""), (3, 0, "a", "b"), (4, 0, "ab", None)]
+    rows += [(1, None, None, None), (1, -5, "user", "x " * 50_000), (2, 0, "", ""), (3, 0, "a", "b"), (4, 0, "ab", "")]
     rows += [(5, 1, "user", "tie"), (5, 1, "user", "draw"), *[(6, 7, "user", " again\tand again\n")] * 30]
     turns = number_turns(corpus(rows, CONVERSATIONS.schema))
     trie = ConversationTrie.empty(spark).insert(turns, frame([(0,), (1,), (9,), (9,)], "conv_id bigint"))

@@ -73,7 +73,7 @@ def test_the_trees_sort_the_suffixes_and_know_their_common_prefixes(texts):
 @given(TEXTS, st.integers(2, 6), st.integers(2, 4))
 def test_every_run_is_found_once(texts, min_length, min_repeats):
     codes, sizes = np.array(sum(texts, []), np.int32), np.array(list(map(len, texts)))
-    expected = [[number, *run] for number, text in enumerate(texts) for run in plain_runs(text, min_length, min_repeats)]
+    expected = [[at, *run] for at, text in enumerate(texts) for run in plain_runs(text, min_length, min_repeats)]
     assert find_runs(codes, sizes, min_length, min_repeats).T.tolist() == expected
 
 
