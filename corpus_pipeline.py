@@ -19,7 +19,10 @@ from millrace.sources.storage import write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and drop the documents that the rules reject, null and empty ones among them."""
+    """Remove bad lines, and drop the documents that the rules reject, null and empty ones among them.
+
+    Each row is judged alone, so repeated rows all stay or all go.
+    """
     kept = line_rules.clean_documents(_document_columns(docs)).where("kept")
     return _document_columns(kept.withColumn("text", F.col("clean_text")))
 
@@ -40,7 +43,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of a document its ids and place in a sequence of 4096 tokens; a null text is one end token."""
+    """Give each piece of a document its ids and place in a sequence of 4096 tokens; a null text is one end token.
+
+    Repeated rows are each packed, and pieces of equal length take their places in the order in which they are read.
+    """
     return packing.pack_documents(docs, packing.word_encoder(), with_ids=True)
 
 

@@ -185,7 +185,7 @@ def test_compatibility_agrees_with_apache_avro(spark):
     kinds += [{"type": "fixed", "name": "F", "size": size} for size in (1, 2)]
     kinds += [{"type": "array", "items": "int"}, {"type": "array", "items": "long"}, {"type": "map", "values": "int"}]
     kinds += [record("R", a="int"), ["null", record("R", a="long", b=optional("int"))], record("S", a="int")]
-    renamed = {**record("S", b=("int", {"aliases": ["a"]})), "aliases": ["R"]}
+    renamed = {**record("S", c=("int", {"aliases": ["a"]})), "aliases": ["R"]}
     kinds += [renamed, {**renamed, "namespace": "other"}]
     parsed = {text: parse_schema(spark, text) for text in map(json.dumps, kinds)}
     for reader, writer in product(parsed, parsed):
