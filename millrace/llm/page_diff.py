@@ -4,27 +4,17 @@ The two pages' lines are aligned by longest common subsequence, and the aligned
 Markup corrects the two errors that differencing makes by itself: it cannot see furniture that changes from page to
 page, such as adverts and comments, and it would delete a paragraph that two articles happen to share.
 
-Pages are shuffled once, as lines, sorted by path. A large host is cut into slices of consecutive paths, and the
-pages that may be neighbours across a cut are also sent across it, so the result does not depend on the cuts. They are
-found beforehand from outlines, the hashes of each page's lines.
+Pages are paired by their outlines, which have one number per line. The lines themselves are shuffled once, compressed,
+and evenly however large a host is.
 """
 
 from __future__ import annotations
 
-import pickle
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import lru_cache
-from itertools import batched, chain, groupby, islice, repeat
-from operator import itemgetter
+from collections.abc import Iterable, Iterator, Sequence
 from os.path import commonprefix
-from tempfile import SpooledTemporaryFile
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,103 +22,50 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.batches import as_bytes, map_texts, text_chunks
-from millrace.llm.expressions import or_empty, url_host, url_path
+from millrace.llm.expressions import or_empty, url_path
 from millrace.llm.page_lines import Role, page_lines
-from millrace.operators.frames import stack
-from millrace.operators.skew import MIN_BYTES_SETTING, SLICE_ROWS_SETTING, HotGroups, find_hot_groups
-from millrace.session import session_settings
-from millrace.sources.storage import cut_lineage
+from millrace.llm.page_pairs import line_code, pair_pages
+from millrace.operators.joins import salted_join
+from millrace.operators.skew import find_hot_groups, slices_of
 
-# A page's partner is chosen among this many different pages on either side in path order.
-NEIGHBOURS = 4
 SLICE_PAGES = 400
+# Beside a marked article, a block counts only if it is longer than this and than the whole article.
+PARAGRAPH_CHARS = 200
 
-_SPOOL_BYTES = 16 << 20
-_ORDER = ["path", "tiebreak"]
-_SLICE = ["host", "slice"]
-_FULL_ORDER = [*_ORDER, "digest", "text", "roles"]
-_PARSED = "text binary, roles binary, digest bigint"
+_KEY = ["address", "content"]
 _RESULT = "text string, n_chars bigint, n_shared_lines bigint, n_marked_lines bigint, partner_url string"
 
 
-class _Page(NamedTuple):
-    row: dict
-    lines: list[str]
-    roles: bytes
-    content: set[str]
-
-
-class _Trail:
-    """The different pages met on a walk, each where it was last met, as far back as any later page may need them."""
-
-    def __init__(self) -> None:
-        self._met, self._kept = {}, 0
-
-    def add(self, digest: int, content: set, item: object) -> None:
-        self._met.pop(digest, None)
-        self._met[digest] = content, item
-        if len(self._met) > 2 * self._kept + 8 * NEIGHBOURS:
-            self.needed()
-
-    def nearest(self, content: set) -> list:
-        """The items of the last ``NEIGHBOURS`` pages that lack some of ``content``, the closest first."""
-        return list(islice((item for lines, item in reversed(self._met.values()) if not content <= lines), NEIGHBOURS))
-
-    def needed(self) -> list:
-        """Keep and list only what ``nearest`` can return: the pages among the last ``NEIGHBOURS`` to lack some line."""
-        latest = [(digest, lines) for digest, (lines, _) in reversed(self._met.items())]
-        # The lines that at most 0, 1, 2 and so on of the closer pages lack.
-        common = [set().union(*(lines for _, lines in latest[:NEIGHBOURS]))] * NEIGHBOURS
-        for rank, (digest, lines) in enumerate(latest):
-            if rank >= NEIGHBOURS and common[-1] <= lines:
-                del self._met[digest]
-            else:
-                common = [level & lines | below for level, below in zip(common, [set(), *common[:-1]], strict=True)]
-        self._kept = len(self._met)
-        return [item for _, item in self._met.values()]
-
-
 def extract_main_text(pages: DataFrame, slice_pages: int = SLICE_PAGES) -> DataFrame:
     """One row per page: ``page_id``, ``url``, its main ``text`` with blocks joined by a space, and ``n_chars``.
 
-    ``partner_url`` is the page it was compared with: of the neighbours that are not mere copies of it, the one
-    whose path shares the longest prefix, then the closest and earliest in path order. Differencing deleted
-    ``n_shared_lines``, and markup ruled out ``n_marked_lines`` more. A shared line inside a marked article goes only
-    if it is on all of at least ``NEIGHBOURS`` neighbouring pages.
-
-    A copy of a page is any page that has all of its lines outside the furniture. The search for neighbours passes
-    over any number of them, and counts other pages once if they are copies of each other.
+    ``partner_url`` is the page it was compared with: of the two that ``pair_pages`` offers, the one whose path shares
+    the longer prefix, else the earlier. Markup ruled out ``n_marked_lines``, and differencing deleted
+    ``n_shared_lines`` others. A shared line inside a marked article goes only if all surrounding pages have it too,
+    and never if that would empty the article. ``slice_pages`` divides the work and does not affect the result.
 
-    A null or empty page gives an empty text, and one of any length is read whole. A page with no host or no other
-    page on its host has no partner and is cleaned by markup alone. Repeated rows each give a row and do not erase
-    each other. Other columns are ignored, and an empty table gives an empty result.
+    A null or empty page gives an empty text, and one of any length is read whole. A page with no host, or with only its
+    own variants on its host, has no partner and is cleaned by markup alone. Repeated rows each give a row; they and
+    any number of variants do not erase each other. Other columns are ignored, and an empty table gives an empty result.
     """
-    url = or_empty("url")
-    place = url_host(url).alias("host"), url_path(url).alias("path"), F.xxhash64("url", "page_id").alias("tiebreak")
-    with session_settings(pages.sparkSession, {SLICE_ROWS_SETTING: str(slice_pages), MIN_BYTES_SETTING: "0"}):
-        hot = find_hot_groups(pages.select(*place), ["host"], _ORDER)
-    sources = pages.select("page_id", "url", F.col("html").alias("text"))
-    parsed = map_texts(sources, ["page_id", "url"], _parse, _PARSED).select("*", *place)
-    dealt = _deal(parsed, sources.select("*", *place), hot) if hot else parsed.selectExpr("*", "0 slice", "true own")
-    in_order = dealt.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *_FULL_ORDER)
-    schema = StructType(sources.schema.fields[:2] + StructType.fromDDL(_RESULT).fields)
+    keys = F.xxhash64("url", "page_id").alias("address"), F.xxhash64("html").alias("content")
+    sources = pages.select(*keys, "page_id", "url", F.col("html").alias("text"))
+    with slices_of(pages.sparkSession, slice_pages):
+        pairs = pair_pages(map_texts(sources, [*_KEY, "url"], _outlines, "lines array<bigint>"), _KEY)
+        repeated = find_hot_groups(sources, ["address"])
+    parsed = map_texts(sources, [*_KEY, "page_id", "url"], _packed_lines, "text binary, roles binary")
+    paired = salted_join(parsed, pairs, _KEY, "left", repeated, F.spark_partition_id())
+    schema = StructType([sources.schema["page_id"], sources.schema["url"], *StructType.fromDDL(_RESULT)])
     arrow_schema = to_arrow_schema(schema)
 
     def difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, size = [], 0
-        for _, host_slice in groupby(_rows(batches), itemgetter(*_SLICE)):
-            for page, neighbours in _neighbourhoods(host_slice):
-                done.append(_main_text(page, neighbours))
-                size += done[-1]["n_chars"] + 1000
-                if size > 1 << 22:
-                    yield pa.RecordBatch.from_pylist(done, arrow_schema)
-                    done, size = [], 0
-        yield pa.RecordBatch.from_pylist(done, arrow_schema)
+        for chunk in text_chunks(batches):
+            yield pa.RecordBatch.from_pylist(list(map(_main_text, chunk.to_pylist())), arrow_schema)
 
-    return in_order.mapInArrow(difference, schema)
+    return paired.withColumn("path", url_path(or_empty("url"))).mapInArrow(difference, schema)
 
 
-def aligned_lines(lines: Sequence[str], others: Sequence[str]) -> list[int]:
+def aligned_lines(lines: Sequence, others: Sequence) -> list[int]:
     """The positions in ``lines`` of a longest common subsequence with ``others``."""
     codes = {line: code for code, line in enumerate(set(lines).intersection(others))}
     positions = [at for at, line in enumerate(lines) if line in codes]
@@ -156,158 +93,42 @@ def _common_lengths(left: list[int], right: list[int]) -> np.ndarray:
     return lengths
 
 
-def _parse(pages: pa.Array) -> list[list]:
-    """Each page's lines, compressed for the shuffle, their roles, and a digest that it shares with its copies.
+def _outlines(pages: pa.Array) -> list[list]:
+    """The code of each line outside the furniture."""
+    parsed = (page_lines(html.decode(errors="replace")) for html in as_bytes(pages))
+    return [[[line_code(line) for line, role in lines if role != Role.FURNITURE] for lines in parsed]]
 
-    Furniture is only compared, so a hash will do.
-    """
-    compressor, texts, roles, digests = zstandard.ZstdCompressor(level=1), [], [], []
+
+def _packed_lines(pages: pa.Array) -> list[list]:
+    """The lines outside the furniture, compressed for the shuffle, and the roles of all lines."""
+    compressor, texts, roles = zstandard.ZstdCompressor(level=1), [], []
     for html in as_bytes(pages):
         lines = page_lines(html.decode(errors="replace"))
-        needed = (xxhash.xxh64_hexdigest(line.encode()) if role == Role.FURNITURE else line for line, role in lines)
-        texts.append(compressor.compress("".join(f"{line}\n" for line in needed).encode()))
+        content = "".join(f"{line}\n" for line, role in lines if role != Role.FURNITURE)
+        texts.append(compressor.compress(content.encode()))
         roles.append(bytes(role for _, role in lines))
-        digests.append(_digest(_line_hashes(lines)))
-    return [texts, roles, digests]
-
-
-def _outline(pages: pa.Array) -> list[list]:
-    """The hashes of each page's lines outside its furniture, and its digest."""
-    outlines = [_line_hashes(page_lines(html.decode(errors="replace"))) for html in as_bytes(pages)]
-    return [outlines, list(map(_digest, outlines))]
-
-
-def _line_hashes(lines: Iterable[tuple[str, int]]) -> bytes:
-    return b"".join(sorted({xxhash.xxh64_digest(line.encode()) for line, role in lines if role != Role.FURNITURE}))
-
-
-def _digest(outline: bytes) -> int:
-    return int.from_bytes(xxhash.xxh64_digest(outline), signed=True)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
-
-
-def _unpack(row: dict) -> _Page:
-    lines = zstandard.decompress(row["text"]).decode().split("\n")[:-1]
-    content = {line for line, role in zip(lines, row["roles"], strict=True) if role != Role.FURNITURE}
-    return _Page(row, lines, row["roles"], content)
-
-
-def _deal(parsed: DataFrame, sources: DataFrame, hot: HotGroups) -> DataFrame:
-    """Send each page to its ``own`` slice, and to any other ``slice`` where it may be a neighbour.
-
-    From either side, a slice needs ``NEIGHBOURS`` pages and at most as many again for each of their lines, however
-    many slices of copies lie between. That bounds the broadcast, since the number of slices is bounded.
-    """
-
-    def sliced(marked: DataFrame) -> DataFrame:
-        return hot.with_slice(marked, _ORDER).withColumnRenamed("_slice", "slice").drop("_hot", "_cuts")
-
-    key, page = ["host", "tiebreak", "digest"], F.struct("text", "roles", "path", "page_id", "url")
-    large = sliced(hot.only(sources.where("host != ''")))
-    outlines = map_texts(large, [*_SLICE, *_ORDER], _outline, "text binary, digest bigint")
-    routed = _walk_both_ways(_walk_both_ways(outlines, _SLICE, _rim), ["host"], _routes)
-    routes = F.broadcast(cut_lineage(routed.select(*key, "slice"), "routes"))
-    wanted = map_texts(sources.join(routes, key[:2], "left_semi"), sources.drop("text").columns, _parse, _PARSED)
-    ends = wanted.groupBy(*key).agg(F.array_distinct(F.array(F.min(page), F.max(page))).alias("ends"))
-    guests = ends.select(*key, F.inline("ends")).join(routes, key)
-    return stack([sliced(hot.mark(parsed)).withColumn("own", F.lit(True)), guests.withColumn("own", F.lit(False))])
-
-
-def _walk_both_ways(
-    outlines: DataFrame, keys: Sequence[str], visit: Callable[[Iterable[dict]], Iterable[dict]]
-) -> DataFrame:
-    """The rows that ``visit`` gives for each group, in path order and again in reverse."""
-    arrow_schema = to_arrow_schema(outlines.schema)
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groupby(_rows(batches), itemgetter(*keys)):
-            with _spooled(group) as (walk, row_at):
-                for found in batched(chain(visit(map(row_at, walk)), visit(map(row_at, walk[::-1]))), 1000):
-                    yield pa.RecordBatch.from_pylist(list(found), arrow_schema)
-
-    in_order = outlines.repartition(*keys).sortWithinPartitions(*_SLICE, *_ORDER, "digest")
-    return in_order.mapInArrow(apply, outlines.schema)
-
-
-def _rim(outlines: Iterable[dict], trail: _Trail | None = None) -> list[dict]:
-    """The pages that may be neighbours of one beyond the end of a walk, which may continue an earlier ``trail``."""
-    trail = trail or _Trail()
-    for row in outlines:
-        trail.add(row["digest"], set(array("q", row["text"])), row)
-    return trail.needed()
-
-
-def _routes(rims: Iterable[dict]) -> Iterator[dict]:
-    """The pages of one host's rims, once for each later ``slice`` that may need them."""
-    trail, needed = _Trail(), []
-    for number, in_slice in groupby(rims, itemgetter("slice")):
-        yield from ({**row, "slice": number} for row in needed)
-        needed = _rim(in_slice, trail)
-
-
-@contextmanager
-def _spooled(rows: Iterable[dict]) -> Iterator[tuple[range, Callable[[int], dict]]]:
-    """The positions of the distinct rows, and a reader of each with its ``repeats``. Many wait in a temporary file."""
-    with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
-        offsets = array("q")
-        for row, repeats in groupby(rows):
-            offsets.append(spool.tell())
-            pickle.dump({**row, "repeats": sum(1 for _ in repeats)}, spool)
-
-        def row_at(at: int) -> dict:
-            spool.seek(offsets[at])
-            return pickle.load(spool)
-
-        yield range(len(offsets)), row_at
-
-
-def _neighbourhoods(rows: Iterable[dict]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each of a slice's own pages with its neighbours, the closest first. They differ, and none is a copy of it."""
-    with _spooled(rows) as (walk, row_at):
-        page_at = lru_cache(4 * NEIGHBOURS)(lambda at: _unpack(row_at(at)))
-        sides = np.full((len(walk), NEIGHBOURS, 2), -1, np.int32)
-
-        def look_back(at: int, trail: _Trail, side: int) -> _Page:
-            page = page_at(at)
-            found = trail.nearest(page.content) if page.row["host"] else []
-            sides[at, : len(found), side] = found
-            trail.add(page.row["digest"], page.content, at)
-            return page
-
-        behind, ahead = _Trail(), _Trail()
-        for at in walk[::-1]:
-            look_back(at, ahead, 1)
-        for at in walk:
-            if (page := look_back(at, behind, 0)).row["own"]:
-                closest = {}
-                for other in map(page_at, sides[at][sides[at] >= 0].tolist()):
-                    closest.setdefault(other.row["digest"], other)
-                yield from repeat((page, list(closest.values())), page.row["repeats"])
-
-
-def _main_text(page: _Page, others: Sequence[_Page]) -> dict:
-    partner = max(others, key=lambda other: len(commonprefix([page.row["path"], other.row["path"]])), default=None)
-    aligned = aligned_lines(page.lines, partner.lines) if partner else []
-    everywhere = page.content.intersection(*(other.lines for other in others)) if len(others) >= NEIGHBOURS else ()
-    shared = {at for at in aligned if page.roles[at] < Role.ARTICLE or page.lines[at] in everywhere}
-    remaining = [entry for at, entry in enumerate(zip(page.lines, page.roles, strict=True)) if at not in shared]
-    kept = _outside_furniture(remaining)
+    return [texts, roles]
+
+
+def _main_text(page: dict) -> dict:
+    lines = zstandard.decompress(page["text"]).decode().split("\n")[:-1]
+    roles = [role for role in page["roles"] if role != Role.FURNITURE]
+    article, shared = {at for at, role in enumerate(roles) if role == Role.ARTICLE}, set()
+    partner = max(page["offers"] or (), key=lambda side: len(commonprefix([page["path"], side["path"]])), default=None)
+    if partner and partner["lines"]:
+        codes, everywhere = list(map(line_code, lines)), set(page["everywhere"])
+        shared = {at for at in aligned_lines(codes, partner["lines"]) if at not in article or codes[at] in everywhere}
+        if article <= shared:
+            shared -= article
+    shortest = max(sum(len(lines[at]) for at in article - shared), PARAGRAPH_CHARS) if article else 0
+    remaining = (entry for at, entry in enumerate(zip(lines, roles, strict=True)) if at not in shared)
+    kept = [line for line, role in remaining if role != Role.UNMARKED or len(line) > shortest]
     text = " ".join(kept)
     return {
-        **page.row,
+        **page,
         "text": text,
         "n_chars": len(text),
         "n_shared_lines": len(shared),
-        "n_marked_lines": len(remaining) - len(kept),
-        "partner_url": partner and partner.row["url"],
+        "n_marked_lines": len(page["roles"]) - len(shared) - len(kept),
+        "partner_url": partner and partner["url"],
     }
-
-
-def _outside_furniture(lines: Sequence[tuple[str, int]]) -> list[str]:
-    """Drop marked furniture; and all that is outside a marked article, unless that is so small as to be a teaser."""
-    inside, outside = (sum(len(line) for line, role in lines if role == part) for part in (Role.ARTICLE, Role.UNMARKED))
-    least = Role.HEADLINE if 3 * inside >= outside else Role.UNMARKED
-    return [line for line, role in lines if role >= least]

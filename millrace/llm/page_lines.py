@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from html.parser import HTMLParser
 
@@ -18,13 +18,18 @@ BLOCKS = FURNITURE | {
     "summary", "form", "fieldset", "h1", "h2", "h3", "h4", "h5", "h6",
 }
 # Words in a class, id or role by which sites name the parts around an article.
-FURNITURE_NAMES = {
+COMMENT_NAMES = {"comment", "comments", "reply", "replies"}
+FURNITURE_NAMES = COMMENT_NAMES | {
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "masthead", "banner", "footer",
     "contentinfo", "sidebar", "complementary", "widget", "related", "share", "social", "cookie", "cookies", "consent",
     "notice", "popup", "modal", "newsletter", "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo",
-    "header", "topbar", "subscribe", "adverts", "advertising", "comment", "comments", "reply", "replies",
+    "header", "topbar", "subscribe", "adverts", "advertising",
 }
-_NOT_A_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|(?:entry|post|article)[-_]+header")
+# A line of this length is prose even without a full stop.
+PROSE_CHARS = 80
+_NOT_A_PART = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S+|(?:entry|post|article)[-_]+header|comments[-_](?:open|closed)"
+)
 _WHITE_SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
 
 
@@ -46,7 +51,24 @@ def page_lines(html: str) -> list[tuple[str, Role]]:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    return reader.lines
+    reader.find_layouts()
+    return list(map(_line, reader.blocks))
+
+
+def is_prose(line: str) -> bool:
+    """Whether a line reads like running text, and not like a label or a menu entry."""
+    return len(line) >= PROSE_CHARS or line.endswith((".", "。"))
+
+
+@dataclass(slots=True)
+class _Suspect:
+    """A form, or an element that is named like furniture. It may turn out to be only a wrapper of the page's layout."""
+
+    outer: _Suspect | None
+    is_comments: bool
+    wraps_article: bool = False
+    prose: int = 0
+    is_layout: bool = False
 
 
 @dataclass(slots=True)
@@ -56,16 +78,22 @@ class _Element:
     tag: str
     unseen: bool = False
     furniture: bool = False
-    suspect: bool = False
+    suspect: _Suspect | None = None
     article: bool = False
     link: bool = False
     headline: bool = False
 
+    @property
+    def is_ruled_out(self) -> bool:
+        return self.furniture or (self.suspect is not None and not self.suspect.is_layout)
+
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[tuple[str, Role]] = []
+        self.blocks: list[list[tuple[str, _Element]]] = []
+        self._suspects: list[_Suspect] = []
+        self._articles: list[_Element] = []
         self._open, self._open_tags = [_Element("")], Counter()
         self._parts: list[tuple[str, _Element]] = []
 
@@ -83,17 +111,27 @@ class _LineReader(HTMLParser):
         if (outer.suspect or outer.furniture) and (is_main or (tag == "h1" and outer.article)):
             # What wraps the article is a layout, whatever it is called; furniture around ``main`` was left unclosed.
             for element in self._open:
-                element.suspect, element.furniture = False, element.furniture and not is_main
+                if element.suspect:
+                    element.suspect.is_layout = True
+            self._open = [replace(each, suspect=None, furniture=each.furniture and not is_main) for each in self._open]
+            outer = self._open[-1]
         names = set() if tag in ("html", "body", "main") else _names(given) - ({"header"} if outer.article else set())
+        suspect = outer.suspect
+        if tag == "form" or not FURNITURE_NAMES.isdisjoint(names):
+            self._suspects.append(suspect := _Suspect(suspect, not COMMENT_NAMES.isdisjoint(names)))
         opened = _Element(
             tag,
             unseen=outer.unseen or tag in UNSEEN or "hidden" in given,
             furniture=outer.furniture or (tag in FURNITURE and not (tag == "header" and outer.article)),
-            suspect=outer.suspect or tag == "form" or not FURNITURE_NAMES.isdisjoint(names),
+            suspect=suspect,
             article=outer.article or is_main or tag == "article",
             link=tag == "a" or (outer.link and tag not in BLOCKS),
             headline=tag == "h1" or (outer.headline and tag not in BLOCKS),
         )
+        if is_main or tag == "article":
+            self._articles.append(opened)
+        if suspect and tag in ("article", "h1") and not opened.furniture:
+            suspect.wraps_article = True
         self._open.append(opened)
         self._open_tags[tag] += 1
 
@@ -112,10 +150,35 @@ class _LineReader(HTMLParser):
 
     def end_line(self) -> None:
         """Turn the text gathered since the last block boundary into a line."""
-        if holders := [element for text, element in self._parts if text.strip()]:
-            line = _WHITE_SPACE.sub(" ", "".join(text for text, _ in self._parts)).strip(" ")
-            self.lines.append((line, max(map(_role, holders))))
-        self._parts.clear()
+        if any(text.strip() for text, _ in self._parts):
+            self.blocks.append(self._parts)
+        self._parts = []
+
+    def find_layouts(self) -> None:
+        """While no article stands free, clear each suspect that holds most of the prose, from the outside in.
+
+        Unless it wraps an article or a headline and is not named for comments, it must hold the only prose there is.
+        """
+        if not self._suspects or not all(element.is_ruled_out for element in self._articles):
+            return
+        page = _Suspect(None, False, is_layout=True)
+        for parts in self.blocks:
+            if is_prose("".join(text for text, _ in parts).strip()):
+                for text, element in parts:
+                    if not element.furniture:
+                        (element.suspect or page).prose += len(text)
+        own_prose = [suspect.prose for suspect in self._suspects]
+        free = page.prose + sum(suspect.prose for suspect in self._suspects if suspect.is_layout)
+        for suspect in reversed(self._suspects):
+            suspect.wraps_article &= not suspect.is_comments
+            (suspect.outer or page).prose += suspect.prose
+            (suspect.outer or page).wraps_article |= suspect.wraps_article
+        for suspect, own in zip(self._suspects, own_prose, strict=True):
+            holds_most = 2 * suspect.prose > page.prose and (suspect.outer or page).is_layout
+            if holds_most and (suspect.wraps_article or not free):
+                suspect.is_layout, free = True, free + own
+                if not all(element.is_ruled_out for element in self._articles):
+                    return
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if any, and whatever was left open inside it."""
@@ -129,7 +192,14 @@ def _names(attributes: dict[str, str | None]) -> set[str]:
     return set(re.findall("[a-z]+", _NOT_A_PART.sub("", names))) if names else set()
 
 
+def _line(parts: list[tuple[str, _Element]]) -> tuple[str, Role]:
+    """A block's text and role. Furniture inside a block of other text, such as an inline advert, is left out."""
+    role = max(_role(element) for text, element in parts if text.strip())
+    kept = (text for text, element in parts if role == Role.FURNITURE or not element.is_ruled_out)
+    return _WHITE_SPACE.sub(" ", "".join(kept)).strip(" "), role
+
+
 def _role(element: _Element) -> Role:
-    if element.furniture or element.suspect or (element.link and not (element.article or element.headline)):
+    if element.is_ruled_out or (element.link and not (element.article or element.headline)):
         return Role.FURNITURE
     return Role.ARTICLE if element.article else Role.HEADLINE if element.headline else Role.UNMARKED

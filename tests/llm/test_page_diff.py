@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 from functools import cache
+from itertools import product
+from os.path import commonprefix
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -71,6 +74,14 @@ def test_markup_of_pages_without_a_partner(corpus):
         "<p class=cookie-notice>Accept<p>Body</div><aside>More</aside><div id=comments><article>Nice</article>": "Body",
         "<div class=sidebar-layout><main><header><h1>Title</h1></header><p>A body.</main>Stray": "Title A body.",
         "<a name=top><p>After an open anchor": "After an open anchor",
+        "<div class=content-sidebar-wrap><article><p>Story.</article><div class=sidebar>Other.</div></div>": "Story.",
+        "<article class='post comments-open'><p>Story.</p></article><p>Imprint.": "Story.",
+        "<form><p>A story.</p><p>Its end.</p><div class=ad>Buy.</div></form>": "A story. Its end.",
+        "<p>Story.<div id=comments><article>A comment that is far longer than the story.": "Story.",
+        "<div class=ad>All the prose of the page.</div><article></article>": "",
+        "<p>Story text. <span class=ad>Buy now</span> More.</p>": "Story text. More.",
+        "<article>Short.</article>" + "<p>A sentence beside the article.</p>" * 20: "Short.",
+        f"<article>A teaser.</article><p>{prose(3, 60, 60)}<p>Imprint": f"A teaser. {prose(3, 60, 60)}",
         "<nav>Menu<main>After an open menu": "After an open menu",
         "<p>" + prose(2, 40_000).replace("\n", "<b><p>"): prose(2, 40_000).replace("\n", " "),
     }
@@ -110,7 +121,7 @@ def test_alternating_copies_do_not_hide_the_other_pages(corpus):
 
     pages = corpus([page(number) for number in range(42)], PAGES.schema)
     found = texts_of(pages, slice_pages=10**6)
-    assert {found[number] for number in range(0, 40, 2)} == {"Hot story."}
+    assert list(found.values()) == ["Hot story.", "Hot story. Update."] * 20 + ["Story 40.", "Story 41."]
     assert texts_of(pages, slice_pages=12) == found
 
 
@@ -120,5 +131,41 @@ def test_many_longer_versions_of_a_page_do_not_hide_the_other_pages(corpus):
     rows = [(at, f"http://a.test/{at:02}", f"<p>Menu<p>{story}<p>Imprint") for at, story in enumerate(stories)]
     pages = corpus(rows, PAGES.schema)
     found = texts_of(pages, slice_pages=10**6)
-    assert found[30] == "Hot story."
+    assert list(found.values()) == [story.replace("<p>", " ") for story in stories]
     assert texts_of(pages, slice_pages=12) == found
+
+
+def test_any_number_of_variants_keep_their_article(corpus):
+    story, rows, expected = prose(1).replace("\n", "<p>"), [], {}
+    for count, layout, others in product((2, 5, 50), ("<article>{}</article>", "<div>{}</div>"), (0, 6)):
+        host = f"http://site{len(rows)}.test"
+        made = {f"/{count}?utm={number}": f"{story}<p>{number} views" for number in range(count)}
+        made |= {f"/{number}0x": prose(10 + number, 20) for number in range(others)}
+        for path, body in made.items():
+            has_menu = not others and "div" in layout
+            expected[len(rows)] = "Menu " * has_menu + body.replace("<p>", " ")
+            rows.append((len(rows), host + path, "<p>Menu</p>" + layout.format(body)))
+    assert texts_of(corpus(rows, PAGES.schema), slice_pages=16) == expected
+
+
+def test_pairing_and_deletion_agree_with_a_plain_version(corpus):
+    def are_variants(one, other):
+        sizes = [sum(len(line) for line in lines if line[-1] == ".") for lines in (one, other, {*one} & {*other})]
+        return 2 * sizes[2] >= min(sizes[:2])
+
+    def outside_run(at, step):
+        while 0 <= at + step < len(site) and are_variants(site[at][1], site[at + step][1]):
+            at += step
+        return site[at + step : at + step + 1] if at + step >= 0 else []
+
+    # Lines keep one order on all pages, so two pages' common lines are their longest common subsequence.
+    draw, pool = random.Random(1), ["Menu", "News", *(f"Sentence {number * 7**number}." for number in range(7)), "Top"]
+    paths = sorted({"/" + "".join(draw.choices("ab/", k=7)) for _ in range(500)})
+    site = [(path, [line for line in pool if draw.random() < 0.3] + [f"{path}."]) for path in paths]
+    expected = []
+    for at, (path, lines) in enumerate(site):
+        offers = [page for step in (-1, 1) for page in outside_run(at, step) if not are_variants(lines, page[1])]
+        partner, shared = max(offers, key=lambda page: len(commonprefix([path, page[0]])), default=(None, []))
+        expected.append((at, " ".join(line for line in lines if line not in shared), partner and f"x://a{partner}"))
+    pages = corpus([(at, f"x://a{path}", "<p>".join(lines)) for at, (path, lines) in enumerate(site)], PAGES.schema)
+    assert rows_of(extract_main_text(pages, 40), "page_id", "text", "partner_url") == expected
