@@ -1,37 +1,41 @@
 """Tokenising documents and packing them into training sequences of bounded length.
 
 Only the histogram of piece lengths leaves the executors. The plan made from it is broadcast, and each piece finds
-its place in the plan from its rank among the pieces of its length.
+its place in the plan from its rank among the pieces of its length. Each task numbers its own pieces as it cuts them, so
+only the counts per task and length are shuffled and summed to complete that rank.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import compress
+from itertools import compress, count
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm.batches import as_bytes, as_lists, boundaries, map_texts, share
 from millrace.llm.expressions import WHITE_SPACE
 from millrace.llm.packing_plan import Layout, plan_layouts
-from millrace.llm.vocabulary import CHUNK_BYTES, SpanMemo, vocabulary_file
+from millrace.llm.vocabulary import SpanMemo, vocabulary_file
 from millrace.operators.frames import local_frame
+from millrace.operators.joins import MAX_BROADCAST_KEYS
 from millrace.operators.sequences import Sequences, running_sum
 from millrace.sources.storage import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 
+# A chunk takes a worker some twenty times its size while it is being encoded.
+_CHUNK_BYTES = 2 << 20
 _TO_SPACES = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
 _PUNCTUATION = b".,;:!?#$%&*)"
 _TO_KINDS = bytes.maketrans(ascii_letters.encode() + _PUNCTUATION, b"a" * len(ascii_letters) + b"." * len(_PUNCTUATION))
@@ -102,44 +106,61 @@ def pack_documents(
     ``assemble_sequences`` needs.
 
     A null or empty text is one piece that holds the end id. Rows with a null id and repeated rows are packed like
-    any other; ties are broken by a hash of id, piece and checksum. Other columns are ignored, and an empty table
-    gives an empty result.
+    any other; pieces of one length take their places in the order in which they are read. Other columns are ignored,
+    and an empty table gives an empty result.
     """
-    cut = cut_into_pieces(docs, encoder, capacity, with_ids)
-    pieces = cut_lineage(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    histogram = dict(pieces.groupBy("length").count().collect())
-    places = local_frame(docs.sparkSession, list(_places(plan_layouts(histogram, capacity))), _PLACES)
-    placed = _ranked(pieces).join(F.broadcast(places), "length").where("rank >= first_rank AND rank < end_rank")
+    pieces = cut_lineage(cut_into_pieces(docs, encoder, capacity, with_ids), "pieces")
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    counts = cut_lineage(pieces.groupBy("length", "task").count().withColumn("earlier", earlier), "piece-counts")
+    by_length = counts.groupBy("length").agg(F.sum("count"), F.count("*")).collect()
+    layouts = plan_layouts({length: number for length, number, _ in by_length}, capacity)
+    places = F.broadcast(local_frame(docs.sparkSession, list(_places(layouts)), _PLACES))
+    # Beyond the bound the pieces are shuffled after all, but evenly: no key has more than one task's pieces.
+    if sum(tasks for _, _, tasks in by_length) <= MAX_BROADCAST_KEYS:
+        counts = F.broadcast(counts)
+    ranked = pieces.join(counts, ["length", "task"]).withColumn("rank", F.col("earlier") + F.col("rank_in_task"))
+    placed = ranked.join(places, "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
-        *cut.columns,
+        *pieces.drop("task", "rank_in_task").columns,
         "first_sequence + (rank - first_rank) div each AS sequence_id",
         "first_offset + (rank - first_rank) % each * length AS offset",
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    It takes the rows of ``pack_documents`` with their ids. A null ``doc_id`` is listed as null, repeated documents each
+    have their place, other columns are ignored, and an empty table gives an empty result.
+    """
     parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
     return parts.selectExpr("sequence_id", "flatten(parts.ids) ids", "parts.doc_id doc_ids", "parts.offset offsets")
 
 
 def cut_into_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int, with_ids: bool = False) -> DataFrame:
-    """Tokenise each document and cut it after every ``capacity`` ids. The encoder is broadcast."""
-    shared = share(docs.sparkSession, encoder)
+    """Tokenise each document and cut it after every ``capacity`` ids. The encoder is broadcast.
+
+    Each piece also names its ``task`` and its ``rank_in_task`` among that task's pieces of the same length.
+    """
+    # Every attempt of a task gets its own copy of the empty counters along with its function.
+    shared, seen = share(docs.sparkSession, encoder), defaultdict(count)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         encoded = shared.value.encode(texts)
         pieces = [ids[start : start + capacity] for ids in encoded for start in range(0, len(ids), capacity)]
         lengths = [len(ids) for ids in pieces]
         fields = {"length": lengths, "ids_crc32": [zlib.crc32(ids.astype("<u4")) for ids in pieces]}
+        fields["rank_in_task"] = [next(seen[length]) for length in lengths]
+        # Arrow would keep the memory that encoding needed, also while this worker is idle.
+        pa.default_memory_pool().release_unused()
         if with_ids:
             fields["ids"] = as_lists(np.concatenate(pieces), lengths)
         return [as_lists(pa.record_batch(fields).to_struct_array(), [-(-len(ids) // capacity) for ids in encoded])]
 
-    fields = "length bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else "")
-    listed = map_texts(docs, ["doc_id"], compute, f"pieces array<struct<{fields}>>", CHUNK_BYTES)
+    fields = "length bigint, ids_crc32 bigint, rank_in_task bigint" + (", ids array<int>" if with_ids else "")
+    listed = map_texts(docs, ["doc_id"], compute, f"pieces array<struct<{fields}>>", _CHUNK_BYTES)
     numbered = listed.selectExpr("doc_id", "posexplode(pieces) AS (piece, found)")
-    return numbered.selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", "found.*")
+    return numbered.selectExpr("doc_id", "piece", f"piece * {capacity}L start", "found.*", "spark_partition_id() task")
 
 
 def _words(texts: pa.Array) -> pa.ListArray:

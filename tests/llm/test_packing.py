@@ -13,13 +13,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from millrace.llm import jobs
+from millrace.llm import jobs, packing
 from millrace.llm.documents import DOCUMENTS
 from millrace.llm.packing import DocumentEncoder, assemble_sequences, pack_documents, word_encoder
 from millrace.llm.packing_plan import non_negative_least_squares, plan_layouts
 from millrace.llm.vocabulary import vocabulary_file
+from millrace.session import session_settings
 from tests.llm.samples import ODD_DOCS, UNRULY_DOCS
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def plain_pieces(docs, capacity):
@@ -97,3 +98,14 @@ def test_identical_pieces_are_not_ranked_in_one_task(spark, rows_per_task):
 
 def test_empty_table(corpus):
     assert pack_documents(corpus([]), word_encoder()).isEmpty()
+    assert assemble_sequences(pack_documents(corpus([]), word_encoder(), with_ids=True)).isEmpty()
+
+
+def test_no_ids_are_shuffled_unless_the_counts_are_too_many_to_broadcast(spark, monkeypatch):
+    docs = spark.range(0, 400, numPartitions=20).selectExpr("id AS doc_id", "repeat('a ', int(id % 7)) AS text")
+    packed = pack_documents(docs, word_encoder(), 64, with_ids=True)
+    assert "hashpartitioning" not in plan_of(packed)
+    assert_tightly_packed(packed, rows_of(docs), 64)
+    monkeypatch.setattr(packing, "MAX_BROADCAST_KEYS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(pack_documents(docs, word_encoder(), 64, with_ids=True)) == rows_of(packed)
