@@ -15,7 +15,6 @@ from millrace.sources.batches import BATCH_COLUMN, batch_name, batch_paths, is_p
 from millrace.sources.commit_log import CommitLog, Conflict
 from millrace.sources.files import COMPRESSION, Draft
 
-GENERATIONS = "_generations"
 ARRIVED_IN = "arrived_in"
 
 _BATCH_ID = re.compile(rf"{BATCH_COLUMN}=(\d+)[^/]*$")
@@ -47,7 +46,7 @@ class EvolvingTable:
         A batch that another writer adds meanwhile is left as it is. ``Conflict`` means that another writer has begun a
         generation since this object was made.
         """
-        draft = Draft(self._spark, f"{self._path}/{GENERATIONS}/")
+        draft = Draft(self._spark, f"{self._path}/_generations/")
         stale = f"({stale}) AND {ARRIVED_IN} <= {self.last_batch()}"
         stored = StructType([*schema.toNullable(), *StructType.fromDDL(f"{ARRIVED_IN} bigint")])
         if self._generations:
@@ -85,7 +84,7 @@ class EvolvingTable:
         return stack(parts)
 
     def _folder(self, generation: dict) -> str:
-        return f"{self._path}/{GENERATIONS}/{generation['generation']}"
+        return f"{self._path}/_generations/{generation['generation']}"
 
     def _batches(self, generation: dict) -> list[str]:
         return batch_paths(self._spark, self._folder(generation))

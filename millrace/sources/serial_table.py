@@ -14,7 +14,7 @@ from millrace.sources.commit_log import CommitLog, Conflict
 from millrace.sources.files import COMPRESSION, Draft
 
 KEY = "id"
-LOADS = "_loads"
+MAX_BROADCAST_LOADS = 1_000_000
 
 _LOAD_COLUMN, _OFFSET_COLUMN = "load__id", "load__offset"
 
@@ -27,7 +27,7 @@ class SerialTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._folder, self._log = spark, f"{path}/{LOADS}", CommitLog(spark, path)
+        self._spark, self._folder, self._log = spark, f"{path}/_loads", CommitLog(spark, path)
 
     @contextmanager
     def loading(self, rows: DataFrame, parts: Mapping[str, int] | str) -> Iterator[None]:
@@ -76,6 +76,8 @@ class SerialTable:
         paths = (f"{self._folder}/{_LOAD_COLUMN}={load}" for load, _ in offsets)
         stored = self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
         listed = local_frame(self._spark, offsets, f"{_LOAD_COLUMN} string, {_OFFSET_COLUMN} bigint")
+        if len(offsets) <= MAX_BROADCAST_LOADS:
+            listed = F.broadcast(listed)
         shifted = stored.join(listed, _LOAD_COLUMN).withColumn(KEY, F.col(KEY) + F.col(_OFFSET_COLUMN))
         return shifted.drop(_LOAD_COLUMN, _OFFSET_COLUMN)
 

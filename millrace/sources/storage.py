@@ -37,7 +37,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_path(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read the Parquet tables that match a path or glob; of one that has a commit log, what the log says."""
-    logged = [log.rpartition("/")[0] for log in files.matching(spark, f"{path}/{LOG_FOLDER}")]
+    logs = [] if files.is_file(spark, path) else files.matching(spark, f"{path}/{LOG_FOLDER}")
+    logged = [log.rpartition("/")[0] for log in logs]
     if not logged:
         return spark.read.load(path, "parquet", schema)
     return stack(

@@ -89,7 +89,7 @@ class ModelMonitor:
             both = arrived.join(stored.toDF("prediction_id", "known", "earlier"), "prediction_id", "left").selectExpr(
                 "coalesce(known, details) AS details",
                 "known IS NULL AS is_new",
-                "earlier.label AS earlier_label",
+                "IF(known IS NULL, NULL, earlier.label) AS earlier_label",
                 "greatest(earlier, report).label AS label",
             )
             changed = both.where("details IS NOT NULL AND (is_new OR NOT label <=> earlier_label)")

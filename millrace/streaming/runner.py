@@ -15,6 +15,7 @@ from millrace.operators.frames import leaves_cores_idle
 from millrace.session import is_local, session_settings
 from millrace.sources import broker
 from millrace.sources.batches import publish
+from millrace.sources.commit_log import LOG_FOLDER
 from millrace.sources.files import exists, is_file
 from millrace.sources.tables import TOPIC_MESSAGES, Table
 
@@ -123,4 +124,6 @@ def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: i
     if is_file(spark, path):
         # The file source refuses the path of a single file, but accepts a glob that matches only that file.
         path = f"{path[:-1]}[{path[-1]}]"
+    elif exists(spark, f"{path}/{LOG_FOLDER}"):
+        raise ValueError(f"{path} has a commit log, which a stream of files cannot follow")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -114,7 +114,7 @@ def test_a_rebuild_replaces_the_tables_and_a_strict_one_raises(spark, tiny_dir,
 def test_each_kind_of_storage_leaves_what_it_should(spark, tiny_dir, tmp_path):
     first = rows_of(jobs.materialize(spark, tiny_dir, str(tmp_path), "kinds"))
     assert rows_of(jobs.materialize(spark, tiny_dir, str(tmp_path), "kinds")) == first
-    assert sorted(path.stem for path in tmp_path.iterdir()) == ["stg_payments_external", "stg_payments_table"]
+    assert {path.stem for path in tmp_path.iterdir()} == {"stg_payments_external", "stg_payments_table", "_replaced"}
     assert spark.catalog.tableExists("kinds.stg_payments_table")
     assert not spark.catalog.tableExists("kinds.stg_payments_external")
 
@@ -135,7 +135,7 @@ def test_increments_in_any_order_survive_a_stop_and_a_repeat(spark, frame, tmp_p
     def stop_before_the_mart(commits, rows, name, add=Commits.add, **options):
         if commits.folder.endswith("/orders"):
             raise OSError("stopped")
-        add(commits, rows, name, **options)
+        return add(commits, rows, name, **options)
 
     apply(0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
