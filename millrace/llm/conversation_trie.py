@@ -1,6 +1,6 @@
 """The trie of the openings that conversations share, as a prefix cache or tree-shaped training would use them.
 
-Texts are hashed where they are read and never shuffled. A prefix's mark is the exclusive or of 128-bit hashes of its
+Texts are reduced to hashes where they are read. A prefix's mark is the exclusive or of 128-bit hashes of its
 turns and their places, which a running window computes even for a conversation too long for one task.
 """
 
@@ -21,7 +21,7 @@ from millrace.llm import zfast_trie
 from millrace.llm.expressions import or_empty, words_of
 from millrace.llm.zfast_trie import END, SEGMENT
 from millrace.operators.frames import local_frame, stack
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import salted_join, sparse_join
 from millrace.operators.sequences import START, Scan, Sequences, running_sum
 from millrace.operators.skew import find_hot_groups, slices_of
 from millrace.sources.storage import cut_lineage
@@ -36,14 +36,23 @@ def number_turns(conversations: DataFrame) -> DataFrame:
     """Reduce each row to ``conv_id``, ``turn`` counted from 1, a ``symbol`` for its role and text, and its ``words``.
 
     A null role or text is empty, and a text of any length is read whole. Null turn numbers come first, equal ones are
-    ordered by symbol, and a repeated row is a repeated turn. The rows without a ``conv_id`` are one conversation.
-    Other columns are ignored.
+    ordered by role and then text, and a repeated row is a repeated turn. The rows without a ``conv_id`` are one
+    conversation. Other columns are ignored, and an empty table has no turns.
     """
     said = conversations.select("conv_id", "turn", or_empty("role"), or_empty("text"))
     symbol = F.expr("unhex(left(sha2(concat(octet_length(role), ':', role, text), 256), 32)) AS symbol")
     words, row = F.size(words_of(F.col("text"))).alias("words"), F.monotonically_increasing_id().alias("row")
-    stored = cut_lineage(said.select("conv_id", "turn", symbol, words, row), "turns")
-    numbered = Sequences(stored, ["conv_id"], ["turn", "symbol", "row"]).annotate(stored, place=running_sum(F.lit(1)))
+    stored, order = cut_lineage(said.select("conv_id", "turn", symbol, words, row), "turns"), ["turn", "row"]
+
+    slot = F.xxhash64("conv_id", "turn").alias("slot")
+    slots = stored.groupBy(slot).agg(F.expr("min(xxhash64(symbol)) != max(xxhash64(symbol)) AS is_tied"))
+    tied = cut_lineage(slots.where("is_tied").select("slot"), "tied-turns")
+    if not tied.isEmpty():
+        # Only the turns that share their number with a different one take their texts along.
+        with_texts = sparse_join(said.select("*", slot), tied, ["slot"], "left_semi").select("*", symbol, words, row)
+        others = sparse_join(stored.select("*", slot), tied, ["slot"], "left_anti")
+        stored, order = cut_lineage(stack([others, with_texts]), "turns"), ["turn", "role", "text", "row"]
+    numbered = Sequences(stored, ["conv_id"], order).annotate(stored, place=running_sum(F.lit(1)))
     return numbered.selectExpr("conv_id", "place AS turn", "symbol", "words")
 
 

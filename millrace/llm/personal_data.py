@@ -57,7 +57,7 @@ def redact_documents(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one mark, named after the first. A null text stays null; texts without a span, all other
-    columns and repeated rows stay as they are.
+    columns and repeated rows stay as they are. A text of any length is read whole, and an empty table stays empty.
     """
     text = F.col("text")
     return spread(docs).withColumn("text", F.explode(F.array(_redacted(text, _spans(text, classifier)))))

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import jobs, vocabulary
-from millrace.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
+from millrace.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents, round_trip_digests
 from millrace.llm.documents import DOCUMENTS
 from tests.llm.samples import ODD_DOCS, UNRULY_DOCS, prose
 from tests.support import assert_same_rows, rows_of
@@ -53,13 +53,15 @@ def test_merges_follow_rank_and_a_whole_token_needs_none():
         ByteBpe(SINGLE_BYTES[1:])
 
 
-def test_sample_corpus(spark, data_dir, encode):
+def test_digests_of_the_sample_corpus_and_of_odd_rows(spark, corpus, data_dir, codec, encode):
     def digests(doc_id, text):
-        ids = np.array(encode(text), "<u4")
-        return doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        ids = np.array(encode(text or ""), "<u4")
+        return doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()
 
     docs = rows_of(DOCUMENTS.read(spark, data_dir), "doc_id", "text")
     assert rows_of(jobs.token_round_trips(spark, data_dir)) == [digests(*doc) for doc in docs]
+    for docs in (ODD_DOCS + UNRULY_DOCS, []):
+        assert_same_rows(round_trip_digests(corpus(docs), codec).collect(), [digests(*doc) for doc in docs])
 
 
 def test_odd_rows_survive_the_round_trip(frame, corpus, codec, encode):

@@ -17,13 +17,10 @@ from tests.support import assert_same_rows, rows_of
 def in_order(rows):
     """Each conversation's list of (role, text)."""
 
-    def place(row):
-        role, text = row[2] or "", row[3] or ""
-        return row[1] is not None, row[1], hashlib.sha256(f"{len(role.encode())}:{role}{text}".encode()).digest()
-
     conversations = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=place):
-        conversations[conv_id].append((role or "", text or ""))
+    filled = ((conv_id, turn is not None, turn, role or "", text or "") for conv_id, turn, role, text in rows)
+    for conv_id, _, _, role, text in sorted(filled):
+        conversations[conv_id].append((role, text))
     return conversations
 
 
@@ -82,7 +79,8 @@ def test_odd_rows_and_hot_keys(spark, corpus, frame, split_hot_keys):
     rows = [(conv_id, 0, "system", "Be brief.") for conv_id in range(4090, 4130)]
     rows += [(conv_id, 1, "user", f"Question {conv_id % 7}") for conv_id in range(4090, 4130, 2)]
     rows += [(1, None, None, None), (1, -5, "user", "x " * 50_000), (2, 0, "", ""), (3, 0, "a", "b"), (4, 0, "ab", "")]
-    rows += [(5, 1, "user", "tie"), (5, 1, "user", "draw"), *[(6, 7, "user", " again\tand again\n")] * 30]
+    rows += [(5, turn, role, text) for turn in (None, 1) for role in ("a", "user") for text in ("b", "a tie", "z")]
+    rows += [(6, 7, "user", " again\tand again\n")] * 30
     turns = number_turns(corpus(rows, CONVERSATIONS.schema))
     trie = ConversationTrie.empty(spark).insert(turns, frame([(0,), (1,), (9,), (9,)], "conv_id bigint"))
     assert_same_rows(prefix_report(trie).collect(), plain_report({0: [], 9: [], **in_order(rows)}))

@@ -48,6 +48,10 @@ def test_every_stage_takes_odd_rows(spark, corpus):
     *filtered, packed = (stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes[:5] for result in filtered)
     assert [len(result.collect()) for result in filtered] == [11, 14, 14, 20]
+    unruly = [[key for (key,) in rows_of(result, "doc_id") if key is None or key >= 50] for result in filtered]
+    every_row, one_of_each_text = [50, 51, 51, 52, 52, None], [50, 51, 52, 52]
+    assert unruly == [every_row, one_of_each_text, one_of_each_text, every_row]
+    assert rows_of(filtered[-1], "doc_id", "text") == rows_of(docs, "doc_id", "text")
     assert packed.where("piece = 0").count() == 20
 
 

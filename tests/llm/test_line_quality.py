@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from millrace.llm import jobs
+from millrace.llm import jobs, line_quality
 from millrace.llm.chain_crf import ChainCrf
-from millrace.llm.documents import LABELS
+from millrace.llm.documents import DOCUMENTS, LABELS
 from millrace.llm.line_quality import score_quality, train_quality_model
+from millrace.sources.storage import write_table
 from tests.llm.samples import ODD_DOCS, UNRULY_DOCS, prose
 from tests.support import rows_of
 
@@ -52,6 +55,25 @@ def test_held_out_accuracy(spark, data_dir):
     assert recalls[0] >= 0.95 and recalls[1] >= 0.95
 
 
+def test_the_job_scores_by_listing_all_labellings_and_never_sees_a_held_out_label(spark, data_dir, tmp_path):
+    docs, labels = DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir)
+    held_out = {doc_id for (doc_id,) in rows_of(docs, "doc_id") if zlib.crc32(b"%d" % doc_id) % 4 == 2}
+    is_held_out = F.col("doc_id").isin(held_out)
+    write_table(docs, str(tmp_path), "documents")
+    write_table(labels.withColumn("quality", (F.col("quality") + is_held_out.cast("int")) % 2), str(tmp_path), "labels")
+    found = {row.doc_id: row for row in jobs.quality_scores(spark, str(tmp_path)).collect()}
+    assert {doc_id for doc_id, row in found.items() if row.held_out} == held_out
+
+    model = train_quality_model(docs, labels.where(~is_held_out).withColumnRenamed("quality", "label"))
+    short = rows_of(docs.where("size(split(text, '\\n')) <= 8"), "doc_id", "text")
+    for doc_id, text in short:
+        shapes, lengths, sizes = line_quality._line_shapes(pa.array([text]))
+        paths, chances = labellings(model, line_quality._with_neighbours(shapes, sizes))
+        score = np.average(chances @ paths, weights=lengths)
+        assert np.isclose(found[doc_id].score, score) and found[doc_id].predicted == (score >= 0.7)
+    assert len(short) > 100
+
+
 def test_lines_are_judged_one_by_one_and_weighted_by_length(frame, corpus):
     docs = corpus([(number, (junk, prose)[number % 2](number)) for number in range(100, 200)] + ODD_DOCS + UNRULY_DOCS)
     labels = frame([(number, number % 2) for number in range(100, 200)] + [(None, 1), (50, None), (10, 1)], LABELLED)

@@ -57,6 +57,11 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, frame, data_dir, tm
     write_table(frame(docs, DOCS), str(tmp_path), "documents")
     report = jobs.personal_data_report(spark, str(tmp_path))
     assert rows_of(report.drop("spans")) == [plain_report(*doc) for doc in docs]
+    for spans, digest in rows_of(report, "spans", "base_sha256"):
+        listed = [span.split(":") for span in spans.split(",") if span]
+        assert [int(span[1]) for span in listed] == sorted(int(span[1]) for span in listed)
+        base = ",".join(":".join(span) for span in listed if span[0] in PLAIN_KINDS)
+        assert hashlib.sha256(base.encode()).hexdigest() == digest
     assert not any(node in plan_of(report) for node in ("Python", "Arrow", "hashpartitioning"))
 
 
