@@ -1,6 +1,6 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, scoring, tokenising, packing.
 
-The operators take a DataFrame with ``doc_id`` and ``text``, or with ``page_id``, ``url`` and ``html``.
+The operators take a DataFrame of documents, of web pages or of the turns of conversations.
 ``millrace.llm.jobs`` applies each of them to a folder of tables. Nothing else in Millrace imports this package.
 """
 
