@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty, url_host, url_path
 from millrace.llm.page_lines import is_prose
+from millrace.operators.frames import stack
 from millrace.operators.joins import lookup_join
 from millrace.operators.sequences import Sequences, previous, running_sum
 from millrace.sources.storage import cut_lineage
@@ -43,16 +44,26 @@ def pair_pages(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
     pages = cut_lineage(placed.where("host != '' AND size(lines) > 0"), "outlines")
     in_order, page = Sequences(pages, ["host"], order), F.struct("url", "path", "lines")
     compared = in_order.annotate(pages, earlier=previous(page))
-    marked = compared.withColumn("opens", ~_are_variants(page, F.col("earlier"))).drop("earlier")
-    numbered = in_order.annotate(marked, run=running_sum(F.expr("int(opens IS NOT FALSE)")))
-    runs = cut_lineage(numbered.drop("opens"), "page-runs")
+    marked = compared.withColumn("opens", ~_are_variants(page, F.col("earlier")).eqNullSafe(True)).drop("earlier")
+    runs = cut_lineage(in_order.annotate(marked, run=running_sum(F.col("opens").cast("int"))), "page-runs")
+
+    # The first page of a run gets its offers where they are found. Only its variants need a join.
+    for_variants = F.when(F.col("size") > 1, F.struct("sides", "common")).alias("around")
+    found = _surroundings(runs, page, F.struct(*order))
+    firsts = cut_lineage(found.select("host", "run", "first.*", *_offers(F.col("head")), for_variants), "first-pages")
+    with_variants = firsts.where("around IS NOT NULL").select("host", "run", "around.*")
+    variants = lookup_join(runs.where("NOT opens"), with_variants, ["host", "run"], "inner")
+    return stack([firsts.select(*key, "offers", "everywhere"), variants.select(*key, *_offers(page))])
+
+
+def _offers(page: Column) -> tuple[Column, Column]:
+    """A page's ``offers`` and its lines found ``everywhere``, from the surroundings of its run."""
 
     def brief(offer: Column) -> Column:
-        return offer.withField("lines", F.when(F.arrays_overlap("lines", offer["lines"]), offer["lines"]))
+        return offer.withField("lines", F.when(F.arrays_overlap(page["lines"], offer["lines"]), offer["lines"]))
 
     offers = F.transform(F.filter("sides", lambda side: ~_are_variants(page, side)), brief)
-    surrounded = lookup_join(runs, _surroundings(runs, page, F.struct(*order)), ["host", "run"], "inner")
-    return surrounded.select(*key, offers.alias("offers"), F.array_intersect("lines", "common").alias("everywhere"))
+    return offers.alias("offers"), F.array_intersect(page["lines"], "common").alias("everywhere")
 
 
 def _are_variants(one: Column, other: Column) -> Column:
@@ -76,12 +87,13 @@ def _are_variants(one: Column, other: Column) -> Column:
 def _surroundings(runs: DataFrame, page: Column, position: Column) -> DataFrame:
     """Per run, the pages on both ``sides`` of it, and the lines ``common`` to the first pages of the runs around it.
 
+    It also has its ``size``, and its own first page as ``head``, at the position ``first``.
     Runs are numbered without gaps, so a host is taken in blocks that overlap by ``NEIGHBOURS``.
     """
     head, tail = F.min_by(page, position).alias("head"), F.max_by(page, position).alias("tail")
     blocks = f"sequence((run - {NEIGHBOURS}) div {_RUNS_PER_BLOCK}, (run + {NEIGHBOURS}) div {_RUNS_PER_BLOCK})"
-    ends = runs.groupBy("host", "run").agg(head, tail)
-    dealt = ends.selectExpr("host", "run", "head", "IF(tail = head, NULL, tail) AS tail", f"explode({blocks}) AS block")
+    ends = runs.groupBy("host", "run").agg(head, tail, F.min(position).alias("first"), F.count("*").alias("size"))
+    dealt = ends.withColumn("tail", F.expr("IF(size > 1, tail, NULL)")).selectExpr("*", f"explode({blocks}) AS block")
     in_block = Window.partitionBy("host", "block").orderBy("run")
     frames = in_block.rowsBetween(-NEIGHBOURS, -1), in_block.rowsBetween(1, NEIGHBOURS)
     found = dealt.withColumns(
@@ -92,4 +104,5 @@ def _surroundings(runs: DataFrame, page: Column, position: Column) -> DataFrame:
     )
     in_all = "aggregate(around, around[0], (common, lines) -> array_intersect(common, lines))"
     common = f"IF(size(around) >= {NEIGHBOURS}, {in_all}, array()) AS common"
-    return found.where(f"block = run div {_RUNS_PER_BLOCK}").selectExpr("host", "run", "sides", common)
+    own = found.where(f"block = run div {_RUNS_PER_BLOCK}")
+    return own.selectExpr("host", "run", "size", "first", "head", "sides", common)
