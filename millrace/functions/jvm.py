@@ -44,9 +44,20 @@ def install(spark: SparkSession, adapter: str) -> JavaObject:
 
 def register(spark: SparkSession, adapter: str, returns: DataType, *setup: tuple) -> str:
     """Make an adapter a function of the session and return its name. Each of ``setup`` is a method with arguments."""
+    name, function = _named_instance(spark, adapter, setup)
+    spark._jsparkSession.udf().register(name, function, spark._jsparkSession.parseDataType(returns.json()))
+    return name
+
+
+def register_aggregate(spark: SparkSession, adapter: str, *setup: tuple) -> str:
+    """``register`` for an aggregate function, which knows its own type."""
+    name, function = _named_instance(spark, adapter, setup)
+    spark._jsparkSession.udf().register(name, function)
+    return name
+
+
+def _named_instance(spark: SparkSession, adapter: str, setup: tuple[tuple, ...]) -> tuple[str, JavaObject]:
     function = install(spark, adapter).newInstance()
     for method, *arguments in setup:
         getattr(function, method)(*arguments)
-    name = f"{adapter}_{hashlib.sha256(repr(setup).encode()).hexdigest()[:16]}"
-    spark._jsparkSession.udf().register(name, function, spark._jsparkSession.parseDataType(returns.json()))
-    return name
+    return f"{adapter}_{hashlib.sha256(repr(setup).encode()).hexdigest()[:16]}", function

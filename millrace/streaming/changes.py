@@ -6,11 +6,9 @@ None of them uses a watermark: a record that is days late still counts.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.functions.measures import total
 from millrace.models.payments import PAYMENTS_KEPT, payment_records
@@ -22,15 +20,9 @@ from millrace.operators.changelog import (
     newest_records,
     row_changes,
 )
-from millrace.operators.frames import stack, stack_named
-from millrace.session import run_concurrently
-from millrace.sources.merge_table import MergeTable
+from millrace.operators.frames import stack
 from millrace.streaming.live_table import LiveTable, first_sightings
-
-_TOTALS = (
-    "user_id string, user struct<lsn bigint, record_partition int, record_offset bigint, op string, name string>, "
-    "payments bigint, total_amount bigint"
-)
+from millrace.streaming.retractions import signed_rows
 
 
 def mirror(log: DataFrame, folder: str, key: str = "id") -> LiveTable:
@@ -67,44 +59,21 @@ def latest_payments(payment_log: DataFrame, folder: str, count: int = PAYMENTS_K
 def user_totals(user_log: DataFrame, payment_log: DataFrame, folder: str) -> LiveTable:
     """Each existing user's name, and the number and sum of their existing payments.
 
-    Both logs feed one query, so there is one writer. A batch looks up the stored state of only the payments that
-    it changes, takes that back from its former user's total and adds the new state; no total is recomputed.
+    Both logs feed one query, so there is one writer. A changed payment is taken back from its former user's total
+    and added as it is now, so a batch neither recomputes a total nor reads a payment that it does not change.
     """
-    spark = payment_log.sparkSession
-    user_changes = row_changes(user_log).select("id", *CHANGE_ORDER, "op", "after.name")
-    payment_changes = row_changes(payment_log).select("id", *CHANGE_ORDER, "op", "after.user_id", "after.amount")
-    table = partial(MergeTable, spark, expire=True)
-    payments = table(f"{folder}/payments", payment_changes.schema, last_changes, key="id")
-    totals = table(f"{folder}/totals", StructType.fromDDL(_TOTALS), _add_up_totals, key="user_id", in_ranges=False)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("log = 'payment'").select(*payments.schema.names)
-        stored = payments.lookup(arrived.select("id"), before=batch_id)
-        users = batch.where("log = 'user'").select(
-            F.col("id").alias("user_id"), F.struct(*CHANGE_ORDER, "op", "name").alias("user")
-        )
-        updates = [(payments, arrived), (totals, stack([users, _corrections(stored, arrived)]))]
-        run_concurrently(spark, lambda update: update[0].merge(update[1], batch_id), updates)
-
-    def read() -> DataFrame:
-        return totals.read().where(~is_delete("user.op")).select("user_id", "user.name", "payments", "total_amount")
-
-    both = stack_named({"user": user_changes, "payment": payment_changes}, "log")
-    return LiveTable(both, folder, apply, lambda batch_id: payments.has(batch_id) and totals.has(batch_id), read)
-
-
-def _corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each changed payment, minus what it added to a total so far and plus what it adds now."""
-    state = F.struct(*CHANGE_ORDER, "op", "user_id", "amount")
-    return (
-        stack_named({"stored": stored, "arrived": arrived}, "origin")
-        .groupBy("id")
-        .agg(F.max(F.when(F.col("origin") == "stored", state)).alias("was"), F.max(state).alias("now"))
-        .selectExpr("stack(2, -1L, was, 1L, now) AS (sign, state)")
-        .where(~is_delete("state.op"))
-        .selectExpr("state.user_id", "sign AS payments", "sign * state.amount AS total_amount")
+    users = row_changes(user_log).select(
+        F.col("id").alias("user_id"), F.struct(*CHANGE_ORDER, "op", "after.name").alias("user")
+    )
+    corrections = signed_rows(payment_log, ["user_id", "amount"]).selectExpr(
+        "row.user_id", "sign AS payments", "sign * row.amount AS total_amount"
     )
 
+    def present(stored: DataFrame) -> DataFrame:
+        return stored.where(~is_delete("user.op")).select("user_id", "user.name", "payments", "total_amount")
+
+    return LiveTable.merging(stack([users, corrections]), folder, _add_up_totals, present, key="user_id")
+
 
 def _add_up_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(

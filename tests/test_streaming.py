@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from millrace.plans import features, log_audits, streams
 from millrace.sources.batches import Commits, publish
@@ -26,7 +27,7 @@ from millrace.streaming.landing import land_topics, read_landed
 from millrace.streaming.live_table import LiveTable
 from millrace.streaming.runner import await_all, replay_table, stream_table, topic_source
 from millrace.streaming.validation import read_routed
-from tests.support import NOON, change, payment, prediction, rows_of, user
+from tests.support import NOON, change, payment, prediction, rows_of, stopping, user
 
 
 def message(offset: int, value: dict | str | None) -> tuple:
@@ -88,22 +89,15 @@ def test_a_late_record_takes_its_rank_and_a_replay_takes_none(spark, deliver, so
     assert rows_of(streams.stream_latest_payments(spark, source, target), "rn", "amount") == [(1, 4), (2, 3), (3, 2)]
 
 
-@pytest.mark.parametrize("failing_table", ["payments", "totals"])
-def test_totals_take_back_changed_payments_even_if_a_batch_dies_half_way(
-    spark, deliver, source, target, monkeypatch, failing_table
-):
-    def add_or_fail(commits, rows, name, add=Commits.add, **options):
-        if commits.folder.endswith(f"/{failing_table}"):
-            raise OSError("stopped")
-        return add(commits, rows, name, **options)
-
+@pytest.mark.parametrize("stop", [(Commits, "add", False), (DataFrameWriter, "parquet", True), (Commits, "add", True)])
+def test_totals_take_back_changed_payments_even_if_a_batch_dies_half_way(spark, deliver, source, target, stop):
+    """It dies before the state is saved, between that and the table's commit, or after both."""
     deliver(USER_CHANGES, change(1, "c", user("ann", "Ann")))
     deliver(PAYMENT_CHANGES, *(change(lsn, "c", payment(f"p{lsn}", "ann", 10**lsn)) for lsn in (2, 3, 4)))
     assert rows_of(streams.stream_user_totals(spark, source, target)) == [("ann", "Ann", 3, 11100)]
     deliver(USER_CHANGES, change(9, "c", user("bob", "Bob")), change(10, "c", user("eve", "Eve")))
     deliver(PAYMENT_CHANGES, change(5, "u", payment("p2", "bob", 7)), change(6, "d", payment("p3", "ann", 0)))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Commits, "add", add_or_fail)
+    with stopping(*stop), pytest.raises(StreamingQueryException):
         streams.stream_user_totals(spark, source, target)
     assert rows_of(streams.stream_user_totals(spark, source, target)) == [
         ("ann", "Ann", 1, 10000),
