@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -202,6 +203,21 @@ def test_a_divided_database_read_returns_every_row_once(spark, odd_dir, database
     assert rows_of(database.query('SELECT * FROM "order" WHERE "id" IS NULL')) == rows_of(orders.where("id IS NULL"))
 
 
+@pytest.mark.parametrize(
+    ("key", "rows"),
+    [
+        ("IF(id % 3 = 0, 'a shared and rather long beginning ', '') || md5(string(id))", 33_000),
+        ("IF(id % 50 = 0, NULL, element_at(array('O''Neil', 'é', '😀', ' '), int(id % 4) + 1) || id)", 2000),
+    ],
+)
+def test_a_database_read_is_divided_evenly_by_text_keys(spark, database, key, rows):
+    keys = spark.range(rows).selectExpr(f"{key} AS ref")
+    database.append(keys, "refs")
+    read = database.read("refs").selectExpr("ref", "spark_partition_id()").collect()
+    assert Counter(ref for ref, _ in read) == Counter(ref for (ref,) in keys.collect())
+    assert max(Counter(task for _, task in read).values()) <= 1.3 * rows / database.connections
+
+
 def test_a_failed_database_append_adds_nothing(spark, database):
     database.append(failing_rows(spark).where("id < 2"), "notes")
     with pytest.raises(SPARK_ERRORS):
