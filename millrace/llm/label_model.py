@@ -7,8 +7,8 @@ The number of such rows is bounded by the labelers and features, not by the corp
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,7 +38,12 @@ class LabelModel:
 
     @classmethod
     def fit(cls, counts: Mapping[Evidence, int], labelers: int, kinds: int, steps: int = 100) -> LabelModel:
-        """Estimate both by expectation-maximisation, from how the labelers agree."""
+        """Estimate both by expectation-maximisation, from how the labelers agree.
+
+        A lone vote agrees with nothing. Counting it would only feed the estimate back to itself, until in a large
+        corpus no labeler was believed, so only candidates with several votes take part.
+        """
+        counts = {evidence: count for evidence, count in counts.items() if sum(map(abs, evidence.votes)) > 1}
         model = cls([PRIOR_ACCURACY] * labelers, [PRIOR_SHARE] * kinds)
         for _ in range(steps):
             by_labeler, by_kind = [[] for _ in range(labelers)], [[] for _ in range(kinds)]
@@ -78,7 +83,7 @@ class SpanClassifier:
         start = {"kind": map(_logit, labels.shares), "vote": map(_logit, labels.accuracies), "trait": [0.0] * traits}
         prior = {(group, at): weight for group, weights in start.items() for at, weight in enumerate(weights)}
         truths = [labels.posterior(evidence) for evidence in counts]
-        masses = [count * abs(2 * truth - 1) for count, truth in zip(counts.values(), truths, strict=True)]
+        masses = [count * abs(2 * truth - 1) for count, truth in zip(_balanced(counts), truths, strict=True)]
         weights, margins, columns = dict(prior), [0.0] * len(counts), defaultdict(list)
         for row, evidence in enumerate(counts):
             for feature, value in _features(evidence).items():
@@ -96,6 +101,18 @@ class SpanClassifier:
         return cls(*([weight for (of, _), weight in weights.items() if of == group] for group in start))
 
 
+def _balanced(counts: Mapping[Evidence, int]) -> Iterator[float]:
+    """The counts, with a kind's candidates that have no vote together weighing no more than those that have one.
+
+    Otherwise a corpus full of headings would teach that capitalised words are never a name, whatever the votes say.
+    """
+    totals = Counter()
+    for evidence, count in counts.items():
+        totals[evidence.kind, any(evidence.votes)] += count
+    for evidence, count in counts.items():
+        yield count * min(totals[evidence.kind, True] / totals[evidence.kind, any(evidence.votes)], 1)
+
+
 def _features(evidence: Evidence) -> dict[Hashable, int]:
     groups = {"vote": evidence.votes, "trait": evidence.traits}
     present = {(group, at): value for group, values in groups.items() for at, value in enumerate(values) if value}

@@ -68,9 +68,10 @@ def _matches(text: Column) -> Column:
 
     def of_kind(number: int, kind: Kind, screens: Column) -> Column:
         def described(values: Column) -> Column:
-            gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
-            found = F.zip_with(values, gaps, lambda value, gap: _candidate(number, kind, value, gap))
-            return F.when(F.size(values) > 0, F.struct(found.alias("found")))
+            def between(gaps: Column) -> Column:
+                return F.transform(values, lambda value, at: _candidate(number, kind, value, gaps[at], gaps[at + 1]))
+
+            return F.when(F.size(values) > 0, F.struct(bind(F.split(text, kind.pattern), between).alias("found")))
 
         return F.when(screens[kind.screen], bind(F.regexp_extract_all(text, F.lit(kind.pattern), 0), described))
 
@@ -78,8 +79,8 @@ def _matches(text: Column) -> Column:
     return F.array_compact(bind(screened, lambda screens: F.array(*(of_kind(*at, screens) for at in enumerate(KINDS)))))
 
 
-def _candidate(number: int, kind: Kind, value: Column, gap: Column) -> Column:
-    """The evidence on one match; ``gap`` is the text since the previous match of its kind."""
+def _candidate(number: int, kind: Kind, value: Column, gap: Column, sequel: Column) -> Column:
+    """The evidence on one match; ``gap`` and ``sequel`` reach to the previous and the next match of its kind."""
 
     def vote(subject: Column, in_favour: str, against: str) -> Column:
         favoured = subject.rlike(in_favour).cast("int") if in_favour else F.lit(0)
@@ -88,11 +89,14 @@ def _candidate(number: int, kind: Kind, value: Column, gap: Column) -> Column:
     def announced_by(words: str) -> str:
         return words and rf"(?iu)(?<!\p{{L}})(?:{words})(?:\W+(?:is|at|on|me|us|no|number|address)){{0,2}}\W*\z"
 
-    votes = (
-        vote(value, kind.strict, _PLACEHOLDER),
-        vote(value, kind.known, kind.public),
-        vote(F.right(gap, F.lit(_CONTEXT_CHARS)), announced_by(kind.cues), announced_by(COUNTER_CUES)),
-    )
+    def followed_by(words: str) -> str:
+        return words and rf"\A (?:{words})(?!\p{{L}})"
+
+    context = vote(F.right(gap, F.lit(_CONTEXT_CHARS)), announced_by(kind.cues), announced_by(COUNTER_CUES))
+    if kind.sequels or kind.counter_sequels:
+        after = vote(F.left(sequel, F.lit(_CONTEXT_CHARS)), *map(followed_by, (kind.sequels, kind.counter_sequels)))
+        context = F.signum(2 * context + after).cast("int")
+    votes = vote(value, kind.strict, _PLACEHOLDER), vote(value, kind.known, kind.public), context
     return F.struct(
         F.lit(number).alias("kind"),
         (kind.valid(value) if kind.valid else F.lit(True)).alias("valid"),

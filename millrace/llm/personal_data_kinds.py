@@ -12,20 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.llm import person_names
 from millrace.llm.expressions import bind
 
-# Common given names in English, German, French and Spanish.
-GIVEN_NAMES = (
-    "James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Daniel|Paul|Peter|George|Bob|Mary|Patricia|"
-    "Jennifer|Linda|Elizabeth|Susan|Sarah|Emily|Emma|Alice|Jane|Anna|Hans|Klaus|Wolfgang|Stefan|Andreas|Ursula|"
-    "Sabine|Petra|Jean|Pierre|Michel|Philippe|Nicolas|Marie|Nathalie|Isabelle|Sophie|José|Juan|Carlos|Antonio|"
-    "Manuel|Luis|María|Maria|Carmen|Laura"
-)
-# Words that make a run of capitalised words the name of a thing or a place.
-INSTITUTION_WORDS = (
-    "License|Licence|Public|Commons|University|College|School|Hospital|Foundation|Institute|Company|Bank|Church|"
-    "Street|Road|Avenue|City|County|Park|Airport|United|New|North|South|East|West"
-)
 STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Way|Place"
 MAIL_PROVIDERS = "gmail|yahoo|hotmail|outlook|icloud|proton|gmx|mail"
 ROLE_MAILBOXES = "info|support|sales|admin|contact|noreply|no-reply|webmaster"
@@ -34,8 +23,6 @@ COUNTER_CUES = "version|release|build|commit|checksum|md5|sha1|sha256|isbn|sku|o
 
 _MAIL_CUES = "e-?mail|mailto|contact|write to|reach"
 _PHONE_CUES = "phone|tel|telephone|telefon|téléphone|teléfono|mobile|cell|call|fax"
-_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear"
-_GIVEN_NAME_AND_MORE = rf"(?<![^ ])(?:{GIVEN_NAMES}) (?!(?:{INSTITUTION_WORDS})(?![^ ]))"
 
 
 @dataclass(frozen=True)
@@ -56,6 +43,10 @@ class Kind:
     """Gazetteer labeler: values listed as nobody's own."""
     cues: str = ""
     """Context labeler: words that announce the kind."""
+    sequels: str = ""
+    """Context labeler, if nothing announces the value: words that follow the kind."""
+    counter_sequels: str = ""
+    """Context labeler, if nothing announces the value: words that make it part of something else."""
 
 
 def _digits(value: Column) -> Column:
@@ -181,14 +172,13 @@ LEARNT_KINDS = (
     ),
     Kind(
         "name",
-        # A whole run of capitalised words. A title parts two runs, so that it can announce the second.
-        rf"(\p{{Lu}}(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++)(?= \p{{Lu}})(?<!{_TITLES})(?! \1(?!\p{{L}}))"
-        rf"(?: (?!(?:{_TITLES})\.? \p{{Lu}})\p{{Lu}}\p{{Ll}}++)++",
+        person_names.CANDIDATE,
         "any",
-        known=_GIVEN_NAME_AND_MORE,
-        # An institution next to a person's name must not shield that name.
-        public=rf"\A(?:[^ ]++ )?(?:{INSTITUTION_WORDS})\b(?!.*{_GIVEN_NAME_AND_MORE})",
-        cues=f"{_TITLES}|name is|signed|regards",
+        strict=person_names.SURNAME_SHAPE,
+        known=person_names.LISTED,
+        cues=person_names.CUES,
+        sequels=person_names.VERBS,
+        counter_sequels=person_names.INSTITUTION_WORDS,
     ),
 )
 KINDS = BASE_KINDS + LEARNT_KINDS

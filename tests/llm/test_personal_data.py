@@ -86,14 +86,15 @@ def test_the_classifier_adds_spans_and_redaction_leaves_the_rest_alone(corpus):
 def test_a_name_is_redacted_whole_wherever_it_stands_among_capitalised_words(corpus):
     # These people are made up for the test.
     changed = {
-        "Contact John Smith today.": "[NAME] today.",
+        "Contact John Smith today.": "Contact [NAME] today.",
         "We met Dr. Maria Elena Lopez.": "We met Dr. [NAME].",
         "Ask Prof Xenia Yara Exampleson now.": "Ask Prof [NAME] now.",
-        "at the University John Smith taught": "at the [NAME] taught",
-        "by Dr. Xenia Exampleson City Hospital": "by Dr. [NAME]",
-        "Ab Cd " * 20_000 + "Ef John Smith": "[NAME]",
+        "at the University John Smith taught": "at the University [NAME] taught",
+        "by Dr. Xenia Exampleson City Hospital": "by Dr. [NAME] City Hospital",
+        "Ab Cd " * 20_000 + "Ef John Smith": "Ab Cd " * 20_000 + "Ef [NAME]",
+        "Why John Smith Wins Races": "Why [NAME] Wins Races",
     }
-    clean = ["Visit George Street", "New York City Hall", "The General Public License"]
+    clean = ["Visit George Street", "New York City Hall", "The General Public License", "King George Island", "Bob Bob"]
     docs = corpus(list(enumerate([*changed, *clean])))
     redacted = redact_documents(docs, train_span_classifier(docs))
     assert rows_of(redacted, "doc_id", "text") == list(enumerate([*changed.values(), *clean]))
@@ -119,5 +120,13 @@ def test_the_classifier_learns_traits_that_no_labeler_looks_at():
     assert classifier.trait_weights[0] > 0 > classifier.trait_weights[1]
 
 
+@pytest.mark.parametrize("unvoted", [1000, 10**9])
+def test_a_crowd_of_candidates_without_votes_does_not_outweigh_a_vote(unvoted):
+    counts = {Evidence(0, (1,), (1, 1)): 1000, Evidence(0, (0,), (1, 1)): unvoted}
+    classifier = SpanClassifier.fit(counts, LabelModel.fit(counts, labelers=1, kinds=1), traits=2)
+    margin = classifier.kind_weights[0] + sum(classifier.trait_weights)
+    assert margin < 0 < margin + classifier.vote_weights[0]
+
+
 def test_empty_table(corpus):
     assert find_personal_data(corpus([]), train_span_classifier(corpus([]))).isEmpty()
