@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from statistics import NormalDist, fmean, pvariance
 
 import pytest
 
@@ -72,6 +74,29 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(corpus, max_broad
         assert ratio == pytest.approx(good - bad, abs=1e-5)
 
 
+def test_probabilities_follow_from_the_ratios_of_the_held_out_urls(corpus):
+    draw = random.Random(5)
+    sites = {"a.test": "abcde", "b.test": "cdefg", "c.test": "abcdefg"}
+    urls = [f"http://{site}/{''.join(draw.choices(letters, k=12))}" for site, letters in [*sites.items()] * 50]
+    pages = corpus(list(enumerate(urls)), URLS)
+    held_out = {url for (url,) in rows_of(pages.where("pmod(xxhash64(url), 5) = 0"), "url")}
+    ruled = urls[0::3], urls[1::3]
+
+    def ratio(url):
+        good, bad = (mean_log_probability(url, set(side) - held_out) for side in ruled)
+        return good - bad
+
+    samples = [[ratio(url) for url in held_out.intersection(side)] for side in ruled]
+    deviation = math.sqrt(fmean(map(pvariance, samples)))
+    allowed, blocked = (NormalDist(fmean(sample), deviation) for sample in samples)
+    judged = filter_urls(pages, [Rule(ALLOW, "a.test"), Rule(BLOCK, "b.test")], min_probability=0.7)
+    unruled = rows_of(judged.where("rule IS NULL"), "page_id", "verdict", "p_allow")
+    assert {verdict for _, verdict, _ in unruled} == {ALLOW, BLOCK}
+    for at, (_, verdict, p_allow) in zip(map(ratio, urls[2::3]), unruled, strict=True):
+        expected = allowed.pdf(at) / (allowed.pdf(at) + blocked.pdf(at))
+        assert p_allow == pytest.approx(expected, abs=1e-3) and (verdict == ALLOW) == (expected >= 0.7)
+
+
 def test_identical_rows_are_not_gathered_in_one_task(spark, rows_per_task):
     pages = spark.range(0, 800, numPartitions=8).selectExpr(
         "IF(id < 8, id, NULL) AS page_id", "concat('http://news.test/', least(id, 8)) AS url"
