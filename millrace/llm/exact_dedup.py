@@ -24,42 +24,32 @@ from millrace.operators.joins import lookup_join
 from millrace.session import run_concurrently, run_folder
 from millrace.sources import files, storage
 
+DIGEST_BITS = 64
 DIGESTS_PER_FILTER = 500_000
 
 _FILTERS = "bucket int, seed int, segment int, cells binary"
 
 
 class Snapshot:
-    """A batch of documents that no longer changes, with the index that ``freeze`` wrote for it to ``folder``."""
+    """A batch of documents that no longer changes, with the index that ``freeze`` wrote for it to ``folder``.
 
-    def __init__(self, docs: DataFrame, folder: str) -> None:
+    ``members`` are the digests of its documents, if they are stored elsewhere.
+    """
+
+    def __init__(self, docs: DataFrame, folder: str, members: DataFrame | None = None) -> None:
         spark = docs.sparkSession
-        self.texts = docs.select(document_key(), or_empty("text"))
-        self.members, self.groups, self.filters = (
-            storage.read_table(spark, folder, name) for name in ("members", "groups", "filters")
-        )
+        self.texts = _keyed_texts(docs)
+        self.members = storage.read_table(spark, folder, "members") if members is None else members
+        self.groups, self.filters = (storage.read_table(spark, folder, name) for name in ("groups", "filters"))
         self.buckets = json.loads(files.read_text(spark, f"{folder}/layout.json"))["buckets"]
 
     @classmethod
-    def freeze(cls, docs: DataFrame, folder: str | None = None, digest_bits: int = 64) -> Snapshot:
+    def freeze(cls, docs: DataFrame, folder: str | None = None, digest_bits: int = DIGEST_BITS) -> Snapshot:
         """Index a batch in a new folder. Snapshots that are compared must have the same ``digest_bits``."""
-        spark = docs.sparkSession
-        folder = folder or run_folder(spark, "snapshot")
-        if files.exists(spark, f"{folder}/layout.json"):
+        folder = folder or run_folder(docs.sparkSession, "snapshot")
+        if files.exists(docs.sparkSession, f"{folder}/layout.json"):
             raise FileExistsError(f"{folder} already holds a snapshot")
-        bodies = spread(docs.select("doc_id", or_empty("text"))).select(document_key(), "text", _body())
-        members = bodies.select(
-            "doc_key",
-            F.length("text").alias("n_chars"),
-            F.shiftright(F.xxhash64("body"), 64 - digest_bits).alias("digest"),
-            F.unhex(F.sha2("body", 256)).alias("sha256"),
-        )
-        members = storage.write_table(members, folder, "members")
-        groups = storage.write_table(members.groupBy("digest").agg(F.min("doc_key").alias("holder")), folder, "groups")
-        buckets = 1 << max(groups.count() // DIGESTS_PER_FILTER, 4 * spark.sparkContext.defaultParallelism).bit_length()
-        filters = _by_bucket(groups, buckets).applyInArrow(_filter_row, _FILTERS)
-        storage.write_table(filters, folder, "filters")
-        files.write_text(spark, f"{folder}/layout.json", json.dumps({"buckets": buckets}))
+        _write_index(storage.write_table(_members(docs, digest_bits), folder, "members"), folder)
         return cls(docs, folder)
 
     def screen(self, incoming: Snapshot) -> DataFrame:
@@ -75,10 +65,24 @@ class Snapshot:
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
-    """Deduplicate one table by taking it in as several batches; their number does not affect the result."""
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    parts = [docs.where(batch == number) for number in range(batches)]
-    return duplicates_across(run_concurrently(docs.sparkSession, Snapshot.freeze, parts))
+    """Deduplicate one table by taking it in as several batches; see ``duplicates_across`` for the result.
+
+    Their number does not affect it. The texts are read twice in all: to hash them, and to fetch the supposed copies.
+    """
+
+    def batch_of(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(batches))
+
+    folder = run_folder(docs.sparkSession, "snapshots")
+    dealt = _members(docs, DIGEST_BITS).withColumn("batch", batch_of("doc_key.doc_id"))
+    hashed = storage.write_table(dealt, folder, "members", partition_by="batch")
+
+    def freeze(number: int) -> Snapshot:
+        members = hashed.where(F.col("batch") == number).drop("batch")
+        _write_index(members, f"{folder}/{number}")
+        return Snapshot(docs.where(batch_of("doc_id") == number), f"{folder}/{number}", members)
+
+    return _verdicts(run_concurrently(docs.sparkSession, freeze, range(batches)), _keyed_texts(docs))
 
 
 def duplicates_across(snapshots: Sequence[Snapshot]) -> DataFrame:
@@ -91,8 +95,35 @@ def duplicates_across(snapshots: Sequence[Snapshot]) -> DataFrame:
     Null, empty and blank texts are equal. A text of any length is compared whole. Repeated rows each count and share
     their verdict, and a null id sorts last. Other columns are ignored, and empty tables give an empty result.
     """
+    return _verdicts(snapshots, stack(snapshot.texts for snapshot in snapshots))
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key(), or_empty("text"))
+
+
+def _members(docs: DataFrame, digest_bits: int) -> DataFrame:
+    bodies = spread(docs.select("doc_id", or_empty("text"))).select(document_key(), "text", _body())
+    return bodies.select(
+        "doc_key",
+        F.length("text").alias("n_chars"),
+        F.shiftright(F.xxhash64("body"), DIGEST_BITS - digest_bits).alias("digest"),
+        F.unhex(F.sha2("body", 256)).alias("sha256"),
+    )
+
+
+def _write_index(members: DataFrame, folder: str) -> None:
+    """Store each digest's holder and each bucket's filter. The layout comes last, and marks the index as whole."""
+    spark = members.sparkSession
+    groups = storage.write_table(members.groupBy("digest").agg(F.min("doc_key").alias("holder")), folder, "groups")
+    buckets = 1 << max(groups.count() // DIGESTS_PER_FILTER, 4 * spark.sparkContext.defaultParallelism).bit_length()
+    storage.write_table(_by_bucket(groups, buckets).applyInArrow(_filter_row, _FILTERS), folder, "filters")
+    files.write_text(spark, f"{folder}/layout.json", json.dumps({"buckets": buckets}))
+
+
+def _verdicts(snapshots: Sequence[Snapshot], texts: DataFrame) -> DataFrame:
     claims = stack(_first_holders(snapshot, snapshots[:at]) for at, snapshot in enumerate(snapshots))
-    claims = _confirmed(storage.cut_lineage(claims, "claims"), stack(snapshot.texts for snapshot in snapshots))
+    claims = _confirmed(storage.cut_lineage(claims, "claims"), texts)
     groups = claims.groupBy("holder").agg(
         F.expr("min(struct(-n_chars, doc_key)).doc_key AS keeper"), F.count("*").alias("copies")
     )

@@ -40,6 +40,18 @@ def test_odd_texts_and_a_hot_group_in_three_batches(corpus, split_hot_keys):
     assert rows_of(exact_duplicates(corpus(docs), batches=3).drop("doc_key")) == list(plain_verdicts(docs))
 
 
+def test_texts_are_read_twice_however_many_batches_there_are(spark, corpus):
+    docs, read = corpus([(number, f"text {number % 30}") for number in range(100)]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert exact_duplicates(docs.mapInArrow(counted, docs.schema), batches=3).where("kept").count() == 30
+    assert read.value == 200
+
+
 def test_colliding_digests_merge_nothing(corpus):
     snapshots = [Snapshot.freeze(corpus(ODD_DOCS[first::2]), digest_bits=1) for first in (0, 1)]
     assert rows_of(duplicates_across(snapshots).drop("doc_key")) == list(plain_verdicts(ODD_DOCS))
