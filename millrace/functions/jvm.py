@@ -1,4 +1,4 @@
-"""Calling libraries that every Spark installation has, such as Apache Avro and Jackson, from inside a plan.
+"""Functions that run in the JVM: aggregates for streams, and calls to libraries such as Apache Avro and Jackson.
 
 The adapters are the Java files beside this module. Spark's own compiler builds them when they are first used, which is
 why they have no generics or lambdas.
