@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,30 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None],
     return build.path
 
 
+def replace_subfolders(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, and switch each of its subfolders into the plain folder ``path``.
+
+    The others stay, and those replaced are kept. If one switch fails, the earlier ones are taken back.
+    """
+    path = files.qualified(spark, path)
+    if not files.exists(spark, path):
+        _replace_plain(spark, path, write)
+        return
+    _check_replaceable(spark, path)
+    staging, kept = _beside(spark, path)
+    try:
+        write(staging.path)
+        with ExitStack() as undo:
+            for name in files.list_names(spark, staging.path):
+                for source, target in ((path, kept), (staging.path, path)):
+                    if files.exists(spark, f"{source}/{name}"):
+                        files.move(spark, f"{source}/{name}", f"{target}/{name}")
+                        undo.callback(files.move, spark, f"{target}/{name}", f"{source}/{name}")
+            undo.pop_all()
+    finally:
+        staging.discard()
+
+
 def current_build(spark: SparkSession, path: str) -> str:
     """The folder with the files that count: ``path`` itself unless it is versioned."""
     build = CommitLog(spark, path).last()[1].get("build")
@@ -59,10 +84,15 @@ def superseded_builds(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{BUILDS}/{record['build']}" for record in CommitLog(spark, path).records()[:-1]]
 
 
-def _replace_plain(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+def _beside(spark: SparkSession, path: str) -> tuple[Draft, str]:
+    """Where a plain folder's next build is written, and where what it replaces is kept."""
     parent, _, name = path.rpartition("/")
-    kept = f"{parent}/_replaced/{name}/{time.time_ns()}"
-    with Draft(spark, f"{parent}/_staging-").being_written() as staging:
+    return Draft(spark, f"{parent}/_staging-"), f"{parent}/_replaced/{name}/{time.time_ns()}"
+
+
+def _replace_plain(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    draft, kept = _beside(spark, path)
+    with draft.being_written() as staging:
         write(staging)
         if files.exists(spark, path):
             files.move(spark, path, kept)

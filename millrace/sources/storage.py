@@ -18,7 +18,7 @@ from millrace.sources.commit_log import LOG_FOLDER, CommitLog
 from millrace.sources.daily_table import DailyTable
 from millrace.sources.evolving_table import EvolvingTable
 from millrace.sources.files import COMPRESSION, Draft
-from millrace.sources.replacement import current_build, replace_folder
+from millrace.sources.replacement import current_build, replace_folder, replace_subfolders
 from millrace.sources.serial_table import SerialTable
 
 # The tables that keep a commit log, by the entry of its records that says where the rows lie.
@@ -73,9 +73,10 @@ def replace_partitions(rows: DataFrame, path: str, by: str, sort_by: Sequence[st
     """Replace the partitions that occur in ``rows``, keep the others, and return the table read back.
 
     Each task writes a file for every partition that it has rows of, so ``rows`` should be clustered by ``by``.
+    If the write fails, the table stays as it was.
     """
-    writer = rows.sortWithinPartitions(by, *sort_by).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", by, COMPRESSION)
+    writer = rows.sortWithinPartitions(by, *sort_by).write.partitionBy(by).option("compression", COMPRESSION)
+    replace_subfolders(rows.sparkSession, path, writer.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -20,7 +20,7 @@ from millrace.sources.commit_log import CommitLog, Conflict
 from millrace.sources.daily_table import DailyTable
 from millrace.sources.replacement import superseded_builds
 from millrace.sources.serial_table import SerialTable
-from millrace.sources.storage import read_table, write_table
+from millrace.sources.storage import read_table, replace_partitions, write_table
 from millrace.sources.tables import UPLOAD_RECORDS, UPLOADS
 from tests.support import failing_rows, rows_of, stopping
 
@@ -150,6 +150,36 @@ def test_a_plain_table_that_becomes_versioned_stays_so_and_keeps_its_old_builds(
     assert [spark.read.parquet(old).count() for old in superseded_builds(spark, f"{tmp_path}/rows.parquet")] == [2]
 
 
+def test_partitions_are_replaced_together_or_not_at_all_and_the_old_ones_are_kept(spark, tmp_path, monkeypatch):
+    path, move = f"{tmp_path}/days", files.move
+
+    def days(first, end, note):
+        return spark.range(first, end).selectExpr("id", f"'{note}' AS note")
+
+    def move_all_but_the_last(session, source, target):
+        if "_staging-" in source and source.endswith("id=3"):
+            raise OSError("stopped")
+        move(session, source, target)
+
+    old = rows_of(replace_partitions(days(0, 3, "old"), path, "id"))
+    with pytest.raises(SPARK_ERRORS):
+        replace_partitions(failing_rows(spark), path, "id")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", move_all_but_the_last)
+        replace_partitions(days(1, 4, "new"), path, "id")
+    assert rows_of(replace_partitions(days(0, 0, "none"), path, "id")) == old
+
+    assert rows_of(replace_partitions(days(1, 4, "new"), path, "id")) == list(enumerate(["old", "new", "new", "new"]))
+    (kept,) = {partition.parent for partition in tmp_path.glob("_replaced/days/*/id=*")}
+    assert rows_of(spark.read.parquet(str(kept)), "id", "note") == old[1:]
+
+
+def test_partitions_are_not_written_into_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "letter.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        replace_partitions(spark.range(2).selectExpr("id", "1 AS n"), str(tmp_path), "id")
+
+
 def test_any_select_can_be_published_but_not_over_a_managed_table(spark, odd_dir, target):
     def publish(name):
         select = "SELECT DISTINCT status FROM {raw_orders}"
