@@ -59,6 +59,20 @@ def widened(one: DataType, other: DataType) -> DataType:
     return StringType()
 
 
+def can_scan_as(stored: DataType, wanted: DataType) -> bool:
+    """Whether Spark's Parquet reader itself turns values of the ``stored`` type into the ``wanted`` one."""
+    if isinstance(stored, StructType) and isinstance(wanted, StructType):
+        shared = set(stored.names).intersection(wanted.names)
+        return all(can_scan_as(stored[name].dataType, wanted[name].dataType) for name in shared)
+    if isinstance(stored, ArrayType) and isinstance(wanted, ArrayType):
+        return can_scan_as(stored.elementType, wanted.elementType)
+    if isinstance(stored, MapType) and isinstance(wanted, MapType):
+        return can_scan_as(stored.valueType, wanted.valueType)
+    if isinstance(stored, (IntegerType, DecimalType)) and isinstance(wanted, DecimalType):
+        return widened(stored, wanted) == wanted
+    return stored == wanted or stored in _HOLDS.get(wanted, ())
+
+
 def converted(value: Column, source: DataType, target: DataType) -> Column:
     """A value as another type, with fields matched by name. What is missing or does not fit is null.
 

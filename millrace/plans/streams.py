@@ -24,6 +24,7 @@ from millrace.sources.tables import (
     BROKER_RECORDS,
     GROUND_TRUTH,
     PAYMENT_ROW,
+    PAYMENT_TOPIC,
     PREDICTIONS,
     RAW_ORDERS,
     RAW_PAYMENTS,
@@ -34,6 +35,7 @@ from millrace.streaming import changes, orders, predictions
 from millrace.streaming.landing import land_topics, parse_envelopes, read_landed
 from millrace.streaming.live_table import LiveTable
 from millrace.streaming.registry_landing import RegistryLanding
+from millrace.streaming.registry_mirror import RegistryMirror
 from millrace.streaming.runner import await_all, replay_table, replayed_topics, topic_source
 from millrace.streaming.schema_mirror import SchemaMirror
 from millrace.streaming.validation import read_routed, split_topics
@@ -107,6 +109,26 @@ def registry_landing(
     )
 
 
+def registry_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = PAYMENT_TOPIC,
+    key: str = "id",
+    registry: str | None = None,
+    target_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a typed copy of a captured table current from its Avro topic, with the columns of every version used.
+
+    Columns are added and widened while the job runs. A change whose schema is registered late is applied then, unless
+    a later change of its row has overtaken it.
+    """
+    target_dir = target_dir or run_folder(spark, "registry-mirror")
+    landing = RegistryLanding(spark, registry or data_dir, f"{target_dir}/landing")
+    messages = topic_source(spark, data_dir, BROKER_RECORDS)(re.escape(topic))
+    return RegistryMirror(landing, topic, f"{target_dir}/copy", key).catch_up(messages, interval)
+
+
 def landed_records(spark: SparkSession, data_dir: str, topics: Mapping[str, str] = TOPIC_ROWS) -> DataFrame:
     """List the main fields of every record in a landing folder; one that a topic's rows lack is null."""
 

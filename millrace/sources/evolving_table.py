@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.widening import conformed
+from millrace.functions.widening import can_scan_as, conformed
 from millrace.operators.frames import local_frame, stack
 from millrace.sources.batches import BATCH_COLUMN, batch_name, batch_paths, is_published, publish
 from millrace.sources.commit_log import CommitLog, Conflict
@@ -18,6 +18,8 @@ from millrace.sources.files import COMPRESSION, Draft
 ARRIVED_IN = "arrived_in"
 
 _BATCH_ID = re.compile(rf"{BATCH_COLUMN}=(\d+)[^/]*$")
+# An error report quotes this text as part of the plan too, but only the error itself has the number filled in.
+_OUTDATED = "schema change %s is newer than this stream, which must be started again"
 
 
 class EvolvingTable:
@@ -25,14 +27,21 @@ class EvolvingTable:
 
     A generation may begin with new forms of some earlier rows, such as messages that could not be read before. One
     commit shows those and hides their old forms, so each row counts exactly once and no file is ever rewritten.
-    Every row keeps the id of the batch that it ``arrived_in``.
+    Every row keeps the id of the batch that it ``arrived_in``. A writer names in the SQL condition ``provisional``
+    the rows that only wait to be done again, which streams then leave out.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, compression: str = COMPRESSION
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        compression: str = COMPRESSION,
+        provisional: str = "false",
     ) -> None:
         self._spark, self._path, self._log = spark, path, CommitLog(spark, path)
         self._layout = {"partition_by": partition_by, "compression": compression}
+        self._for_streams = {"partition_by": partition_by, "provisional": provisional}
         self._generations = self._log.records()
 
     @property
@@ -46,14 +55,16 @@ class EvolvingTable:
         A batch that another writer adds meanwhile is left as it is. ``Conflict`` means that another writer has begun a
         generation since this object was made.
         """
-        draft = Draft(self._spark, f"{self._path}/_generations/")
+        number = len(self._generations) + 1
+        draft = Draft(self._spark, f"{self._path}/_generations/{number}-")
         stale = f"({stale}) AND {ARRIVED_IN} <= {self.last_batch()}"
         stored = StructType([*schema.toNullable(), *StructType.fromDDL(f"{ARRIVED_IN} bigint")])
         if self._generations:
             with draft.being_written() as folder:
                 publish(conformed(redo(self.read().where(stale)), stored), folder, batch_name("redone"), **self._layout)
-        record = {"generation": draft.token, "schema": stored.jsonValue(), "stale": stale, "details": details}
-        if not self._log.claim(len(self._generations) + 1, record):
+        record = {"generation": f"{number}-{draft.token}", "schema": stored.jsonValue(), "stale": stale}
+        record |= {"details": details, **self._for_streams}
+        if not self._log.claim(number, record):
             draft.discard()
             raise Conflict(f"{self._path} has meanwhile been changed by another writer")
         self._generations.append(record)
@@ -83,6 +94,30 @@ class EvolvingTable:
                 parts.append(conformed(reader.parquet(*paths).where(f"({stale}) IS NOT TRUE"), newest))
         return stack(parts)
 
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows that are not provisional, as they are added, in the newest schema. Redone rows come as new ones.
+
+        The stream fails before it takes a row of a later generation, whose new fields it would lose; see
+        ``is_schema_change``. Started again, it goes on from there, passing over what a stopped writer never committed.
+        Only on an object store can rows come twice, if their writer stopped while it was publishing them.
+        """
+        if not self._generations:
+            raise FileNotFoundError(f"{self._path} has not been created")
+        newest, hints = _schema(self._generations[-1]), self._for_streams | self._generations[-1]
+        if not all(can_scan_as(_schema(generation), newest) for generation in self._generations):
+            raise ValueError(f"a column of {self._path} has changed to a type that only a batch read converts it to")
+        reader = self._spark.readStream.schema(newest).option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.parquet(f"{self._folder({'generation': '*'})}/{batch_name('*')}", recursiveFileLookup=True)
+
+        file = F.col("_metadata.file_path")
+        folder = F.regexp_extract(file, ".*/_generations/([^/]+)/", 1)
+        number = F.regexp_extract(folder, r"^(\d+)-", 1).try_cast("int")
+        outdated = F.when(number > len(self._generations), F.raise_error(F.format_string(_OUTDATED, number)))
+        rows = rows.where(outdated.otherwise(folder.isin([known["generation"] for known in self._generations])))
+        if by := hints["partition_by"]:
+            rows = rows.withColumn(by, F.regexp_extract(file, "=([^/=]*)/[^/]*$", 1).cast(newest[by].dataType))
+        return rows.where(f"({hints['provisional']}) IS NOT TRUE")
+
     def _folder(self, generation: dict) -> str:
         return f"{self._path}/_generations/{generation['generation']}"
 
@@ -90,5 +125,10 @@ class EvolvingTable:
         return batch_paths(self._spark, self._folder(generation))
 
 
+def is_schema_change(error: Exception) -> bool:
+    """Whether a query has failed only because a table that it streams has begun a new generation."""
+    return re.search(_OUTDATED % r"\d+", str(error)) is not None
+
+
 def _schema(generation: dict) -> StructType:
     return StructType.fromJson(generation["schema"])

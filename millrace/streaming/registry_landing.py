@@ -21,7 +21,7 @@ from millrace.sources.evolving_table import EvolvingTable
 from millrace.sources.files import list_names
 from millrace.sources.registry import VALUE_SUFFIX, RegisteredSchema, read_registry, with_registered_id
 from millrace.sources.storage import table_path
-from millrace.streaming.runner import start
+from millrace.streaming.runner import MAX_FILES_PER_BATCH, start
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,13 @@ class RegistryLanding:
         """Every topic's messages, in its widest type."""
         return {topic: table.read() for topic, table in sorted(self._tables.items())}
 
+    def stream(self, topic: str) -> DataFrame | None:
+        """A topic's messages as they land, a waiting one once it is decoded. None until the topic has a type."""
+        table = self._open(table_path(self._folder, _file_name(topic)))
+        if not table.details or "record_value" not in StructType.fromJson(table.details["columns"]).names:
+            return None
+        return table.stream(MAX_FILES_PER_BATCH)
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         schemas = read_registry(self._spark, self._registry)
         framed = with_registered_id(batch, schemas).withColumnRenamed("record_value", "raw_value").persist()
@@ -103,7 +110,8 @@ class RegistryLanding:
         table.evolve(columns, details, _waiting_for(set(new)), lambda waiting: _decode(waiting, details))
 
     def _open(self, path: str) -> EvolvingTable:
-        return EvolvingTable(self._spark, path, partition_by="status", compression="none")
+        waiting = f"status = '{WAITING}'"
+        return EvolvingTable(self._spark, path, partition_by="status", compression="none", provisional=waiting)
 
 
 def _decode(framed: DataFrame, details: dict) -> DataFrame:

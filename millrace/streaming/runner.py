@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import whole
+from millrace.functions.widening import conformed
 from millrace.operators.frames import leaves_cores_idle
 from millrace.session import is_local, session_settings
 from millrace.sources import broker
 from millrace.sources.batches import publish
-from millrace.sources.commit_log import LOG_FOLDER
+from millrace.sources.commit_log import LOG_FOLDER, CommitLog
+from millrace.sources.evolving_table import EvolvingTable
 from millrace.sources.files import exists, is_file
+from millrace.sources.storage import read_path
 from millrace.sources.tables import TOPIC_MESSAGES, Table
 
 # Gives the stream of the messages whose topic matches a pattern.
@@ -109,7 +113,7 @@ def replay_table(spark: SparkSession, folder: str, table: Table, batches: int, w
         if not exists(spark, path):
             rows = table.read(spark, folder)
             publish(rows, f"{work_dir}/pieces", table.name, maxRecordsPerFile=_piece_rows(rows, batches))
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    files = len(read_path(spark, path, table.schema).inputFiles())
     return _file_stream(spark, path, table.schema, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
 
 
@@ -125,5 +129,7 @@ def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: i
         # The file source refuses the path of a single file, but accepts a glob that matches only that file.
         path = f"{path[:-1]}[{path[-1]}]"
     elif exists(spark, f"{path}/{LOG_FOLDER}"):
-        raise ValueError(f"{path} has a commit log, which a stream of files cannot follow")
+        if "generation" not in CommitLog(spark, path).last()[1]:
+            raise ValueError(f"{path} has a commit log, which a stream of files cannot follow")
+        return conformed(EvolvingTable(spark, path).stream(files_per_batch), StructType.fromDDL(schema))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
