@@ -146,7 +146,13 @@ def test_a_stream_gets_each_message_once_although_a_writer_stops_before_its_comm
 
 @pytest.mark.parametrize(
     ("value", "wanted"),
-    [("7", "double"), ("7", "decimal(12,2)"), ("1.5", "decimal(21,4)"), ("'a'", "binary"), ("array(7)", "array<long>")],
+    [
+        ("7", "double"),
+        ("7", "decimal(12,2)"),
+        ("1.5", "decimal(21,4)"),
+        ("'a'", "binary"),
+        ("array(7)", "array<bigint>"),
+    ],
 )
 def test_the_parquet_reader_widens_what_it_is_said_to(spark, target, value, wanted):
     stored = spark.sql(f"SELECT {value} AS v")
