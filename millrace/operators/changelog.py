@@ -7,9 +7,11 @@ Changes are ordered by the database's own log position ``lsn``, never by arrival
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,7 @@ from millrace.operators.frames import stack
 from millrace.operators.joins import MAX_BROADCAST_ROWS, MAX_SCREENED_KEYS, screen, summary_join
 from millrace.operators.ranking import newest_per_group, top_per_group
 from millrace.operators.sequences import Sequences, following, previous, running_sum
+from millrace.session import session_settings
 
 CREATE, UPDATE, DELETE, SNAPSHOT = "c", "u", "d", "r"
 OPERATIONS = (CREATE, UPDATE, DELETE, SNAPSHOT)
@@ -26,6 +29,9 @@ RECORD_KEY = ("record_partition", "record_offset")
 RECORD_ORDER = ("record_timestamp", "record_offset", "record_partition")
 CHANGE_ORDER = ("lsn", *RECORD_KEY)
 OFFSET_BLOCK_BITS = 16
+# How many whole records a task gets, on average, when replays are dropped from a large log.
+TASK_RECORDS = 2 << OFFSET_BLOCK_BITS
+SHORT_SCAN_BYTES = 16 << 20
 
 
 def flatten_envelope(
@@ -74,9 +80,29 @@ def count_records(log: DataFrame, keys: Sequence[str], **extremes: tuple[Callabl
 
 
 def without_replays(log: DataFrame, by: str) -> DataFrame:
-    """Each record once, clustered by the column ``by`` and by blocks of offsets, in a single shuffle."""
+    """Each record once, clustered by the column ``by`` and by blocks of offsets, in a single shuffle.
+
+    The log is counted first, so that a longer one gets more tasks instead of larger ones: Spark sizes tasks by their
+    compressed bytes, a small part of what envelopes take in memory. One sort brings copies together and leaves each
+    task's rows in the order of ``by`` and ``RECORD_KEY``, so writing them in that order needs no second one.
+    Write the result within ``short_scans``.
+    """
     blocked = log.withColumn("_block", F.shiftright("record_offset", OFFSET_BLOCK_BITS))
-    return blocked.repartition(by, "record_partition", "_block").distinct().drop("_block")
+    keys, tasks = (by, "record_partition", "_block"), math.ceil(log.count() / TASK_RECORDS)
+    usual_tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocked.repartition(max(tasks, usual_tasks), *keys) if tasks > 1 else blocked.repartition(*keys)
+    order = (by, *RECORD_KEY)
+    copies = Window.partitionBy(*order, *(quote(name) for name in blocked.columns if name not in order))
+    numbered = dealt.withColumn("_copy", F.row_number().over(copies.orderBy("record_offset")))
+    return numbered.where("_copy = 1").drop("_block", "_copy")
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, read files in small splits, unless the user has chosen a size.
+
+    A task that deals records out to very many others first holds them all, at over ten times their stored size.
+    """
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(SHORT_SCAN_BYTES)})
 
 
 def is_delete(op: str = "op") -> Column:

@@ -68,7 +68,8 @@ def landing_compaction(
     """Rewrite the payment log as ``<table>_by_day`` without replays, and count each day before and after."""
     log = read_whole(spark, data_dir, table).withColumn("day", day_of_epoch_ms(F.col("record_timestamp")))
     path = table_path(target_dir or run_folder(spark, "compacted"), f"{table}_by_day")
-    compacted = replace_partitions(changelog.without_replays(log, "day"), path, "day", sort_by=changelog.RECORD_KEY)
+    with changelog.short_scans(spark):
+        compacted = replace_partitions(changelog.without_replays(log, "day"), path, "day", sort_by=changelog.RECORD_KEY)
     before = log.groupBy("day").agg(F.count("*").alias("input_rows"))
     after = compacted.groupBy("day").agg(
         F.count("*").alias("output_rows"), F.sum("record_value.after.amount").alias("total_amount")

@@ -13,6 +13,7 @@ from millrace.functions.widening import conformed
 from millrace.models import payments
 from millrace.models.build import build_models
 from millrace.operators.changelog import RECORD_KEY, image_field
+from millrace.operators.changelog import short_scans
 from millrace.operators.frames import stack, stack_named
 from millrace.session import run_concurrently, run_folder
 from millrace.sources.catalog import Warehouse
@@ -102,7 +103,9 @@ def contract_to_warehouse(
     landed = _route(spark, data_dir, f"{target_dir}/landing", contracts)
     limits = {**dict.fromkeys(contracts, Punctuality()), **(levels or {})}
     gates = {topic: ServiceGate(spark, f"{target_dir}/warehouse", topic, limits[topic]) for topic in contracts}
-    run_concurrently(spark, lambda topic: gates[topic].publish(landed[topic].table()), contracts)
+    # The topics share the session, so the first to finish must not end the short scans of the others.
+    with short_scans(spark):
+        run_concurrently(spark, lambda topic: gates[topic].publish(landed[topic].table()), contracts)
 
     stored = {topic: gate.warehouse.read() for topic, gate in gates.items()}
     records = stack_named({topic: rows.select("day") for topic, rows in stored.items()}, "topic")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY_MS, day_of_epoch_ms
 from millrace.monitoring.delivery import COMMIT_TIME, HELD, PUBLISHED
-from millrace.operators.changelog import count_records, without_replays
+from millrace.operators.changelog import count_records, short_scans, without_replays
 from millrace.sources.daily_table import DailyTable, days_of, on_days
 from millrace.sources.evolving_table import ARRIVED_IN, EvolvingTable
 from millrace.sources.storage import table_path
@@ -60,7 +60,8 @@ class ServiceGate:
         if held := revised - passed:
             log.warning("%s: held back %d of %d revised days", self._topic, len(held), len(revised))
         valid = messages.where((F.col("route") == VALIDATED) & on_days(passed)).select(*LOG_COLUMNS, "day")
-        self.warehouse.replace_days(without_replays(valid, "day"), revised, progress)
+        with short_scans(valid.sparkSession):
+            self.warehouse.replace_days(without_replays(valid, "day"), revised, progress)
 
 
 def daily_verdicts(messages: DataFrame, level: Punctuality) -> DataFrame:

@@ -4,20 +4,54 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.functions.times import DAY_MS
 from millrace.models import payments
 from millrace.operators import changelog
 from millrace.operators.changelog import erase_fields
 from millrace.plans import change_logs, log_audits, payments as payment_jobs
 from millrace.quality.data_tests import DataTestsFailed
 from millrace.session import session_settings
+from millrace.sources import storage
 from millrace.sources.storage import read_table, write_table
 from millrace.sources.tables import PAYMENT_CHANGES, USER_CHANGES
 from tests.support import change, payment, rows_moved, rows_of, user
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+@pytest.fixture
+def long_log(monkeypatch) -> list[tuple]:
+    """Punctual records of two days, four to a block of offsets, and enough of them for 40 tasks."""
+    monkeypatch.setattr(changelog, "TASK_RECORDS", 100)
+    step = 1 << (changelog.OFFSET_BLOCK_BITS - 2)
+    return [change(n * step, "c", payment(f"p{n}", "ann", 1), sent=n // 2000 * DAY_MS) for n in range(4000)]
+
+
+@pytest.fixture
+def split_sizes(monkeypatch) -> list[str | None]:
+    """Gathers the size of scan splits that is set each time partitions are written."""
+    sizes = []
+
+    def replace(spark, path, write, original=storage.replace_subfolders):
+        sizes.append(spark.conf.get(SPLIT_SETTING, None))
+        original(spark, path, write)
+
+    monkeypatch.setattr(storage, "replace_subfolders", replace)
+    return sizes
+
+
+def most_rows_of_a_task(table: Path) -> int:
+    """The most rows that one task wrote, going by the task number in each file's name."""
+    written = Counter()
+    for file in table.glob("day=*/*.parquet"):
+        written[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return max(written.values())
+
 
 def test_latest_payments_rank_records_and_break_ties_by_offset(frame):
     log = [change(offset, "c", payment(f"p{offset}", "ann", offset), sent=7) for offset in range(1, 6)]
@@ -97,6 +131,32 @@ def test_compaction_can_be_repeated_and_applied_to_its_own_output(spark, tiny_di
     assert again == [(day, rows, rows, amount) for day, _, rows, amount in first]
 
 
+def test_compacting_a_longer_log_takes_more_tasks_not_larger_ones(spark, deliver, source, target, long_log):
+    deliver(PAYMENT_CHANGES, *long_log)
+    deliver(PAYMENT_CHANGES, *long_log[::10])
+    days = change_logs.landing_compaction(spark, source, target)
+    assert rows_of(days, "input_rows", "output_rows", "total_amount") == [(2200, 2000, 2000)] * 2
+    assert most_rows_of_a_task(Path(target, "payment_changes_by_day.parquet")) < 2 * changelog.TASK_RECORDS
+
+
+def test_compaction_scans_small_splits_unless_the_user_chose_a_size(spark, deliver, source, target, split_sizes):
+    deliver(PAYMENT_CHANGES, change(1, "c", payment("p", "ann", 1)))
+    change_logs.landing_compaction(spark, source, target)
+    assert spark.conf.get(SPLIT_SETTING, None) is None
+    with session_settings(spark, {SPLIT_SETTING: "1g"}):
+        change_logs.landing_compaction(spark, source, target)
+    assert split_sizes == [str(16 << 20), "1g"]
+
+
+@pytest.mark.parametrize("task_records", [1, 100])
+def test_only_records_that_are_equal_throughout_are_replays(frame, monkeypatch, task_records):
+    monkeypatch.setattr(changelog, "TASK_RECORDS", task_records)
+    records = [(0, 0, 1, "a"), (0, 0, 1, "b"), (0, 0, 1, None), (0, 1, 1, "a"), (1, 0, 1, "a"), (None,) * 4]
+    log = frame(records * 3, "record_offset bigint, record_partition int, day int, `sent.note` string")
+    assert rows_of(changelog.without_replays(log, "day")) == records
+    assert rows_of(changelog.without_replays(log.where("false"), "day")) == []
+
+
 def test_a_held_day_is_published_once_the_service_level_allows(spark, tiny_dir, tmp_path):
     def run(**level):
         return log_audits.sla_gated_publish(spark, tiny_dir, str(tmp_path), **level).collect()

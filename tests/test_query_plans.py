@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from millrace.operators.changelog import without_replays
+from millrace.operators.changelog import RECORD_KEY, without_replays
 from millrace.plans import change_logs, drift, log_audits, payments, profiles, quality, sheets, uploads
 from millrace.sources.tables import PAYMENT_CHANGES, PAYMENT_ROW, TOPIC_MESSAGES
 from millrace.streaming.landing import parse_envelopes
@@ -66,3 +66,9 @@ def test_all_columns_share_their_scans_without_python_or_pairing_rows(spark, tin
 def test_replays_are_dropped_in_the_one_shuffle_that_clusters_the_days(spark, tiny_dir):
     log = PAYMENT_CHANGES.read(spark, tiny_dir).selectExpr("*", "record_timestamp div 86400000 AS day")
     assert shuffles(plan_of(without_replays(log, "day").sortWithinPartitions("day"))) == 1
+
+
+def test_records_are_held_once_to_drop_replays_and_to_order_the_rest(spark, tiny_dir):
+    log = PAYMENT_CHANGES.read(spark, tiny_dir).selectExpr("*", "record_timestamp div 86400000 AS day")
+    plan = plan_of(without_replays(log, "day").sortWithinPartitions("day", *RECORD_KEY))
+    assert re.findall(r"^\(\d+\) (Sort|\w*Aggregate)\b", plan, re.MULTILINE) == ["Sort"]
