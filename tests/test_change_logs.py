@@ -166,6 +166,18 @@ def test_a_held_day_is_published_once_the_service_level_allows(spark, tiny_dir,
         assert all(day.status == "published" and day.warehouse_rows == day.records for day in run(min_percent=0))
 
 
+def test_publishing_a_longer_log_takes_more_tasks_not_larger_ones(
+    spark, deliver, source, target, long_log, split_sizes
+):
+    late = (1, 0, 3 * DAY_MS, *change(1, "c", payment("late", "ann", 1), sent=2 * DAY_MS)[3:])
+    deliver(PAYMENT_CHANGES, *long_log)
+    deliver(PAYMENT_CHANGES, *long_log[::10], late)
+    days = log_audits.sla_gated_publish(spark, source, target)
+    assert rows_of(days, "status", "records", "warehouse_rows") == [("held", 1, 0), *[("published", 2000, 2000)] * 2]
+    assert most_rows_of_a_task(Path(target, "published_payments.parquet")) < 2 * changelog.TASK_RECORDS
+    assert split_sizes == [str(16 << 20)]
+
+
 def test_a_published_day_that_turns_held_leaves_the_warehouse(spark, frame, tmp_path):
     punctual = change(1, "c", payment("p", "ann", 1))
     late = (2, 0, 10**6, *punctual[3:])
