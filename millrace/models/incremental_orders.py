orders_mart_incremental: keep an increment's cost to the orders it touches

Symptom: The shuffle grew faster than the data: 4.9 MB for 30,060 orders and 72.6 MB for 300,600, a power of 1.11.
Evidence: At 300,600 orders each increment shuffled both stored tables whole (22 MB in all) and the final read the whole mart (12 MB); on larger tables every lookup also rebuilt its keys from the source several times.
Fix: Lookups take their keys from stored rows, scan only the span of those ids, and join a large batch directly; reading combines only repaid orders, found with a Bloom filter of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 588 s, shuffle 0.89 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.39 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 2463 -> 1181 s, shuffle 5.48 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 1.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 520 -> 419 MB; with hot keys, at 1 GB of input CPU 1045 -> 585 s, shuffle 1.03 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.41 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 262 -> 187 MB.

@@ -47,22 +47,23 @@ class IncrementalOrdersMart:
             return
         number = F.lit(increment).cast("bigint")
         payments = commerce.staged_payments(raw_payments).where("order_id IS NOT NULL")
-        self._paid.merge(commerce.payment_shares(payments, self._methods), increment)
-
-        new_orders = commerce.staged_orders(raw_orders)
-        paid_ids = payments.select("order_id")
-        repaid = self._mart.lookup(paid_ids, before=increment).drop(*self._amounts)
-        amounts = self._paid.lookup(paid_ids.union(new_orders.select("order_id")), before=increment + 1)
-        touched = stack([new_orders, repaid]).withColumns(
-            {
-                "arrived_in": F.coalesce("arrived_in", number),
-                "arrival_no": F.coalesce("arrival_no", F.monotonically_increasing_id()),
-                "updated_in": number,
-            }
-        )
-        # Rows are stored in the stage that numbers them, so a retried task cannot reuse another's number.
         with scratch(raw_orders.sparkSession) as store:
-            self._mart.merge(lookup_join(store(touched), amounts, ["order_id"]), increment, combined=True)
+            # A lookup reads its keys more than once, so they come from stored rows, not from the increment's source.
+            paid = store(commerce.sum_per_order(commerce.payment_shares(payments, self._methods)))
+            self._paid.merge(paid, increment, combined=True)
+
+            repaid = _for_orders(self._mart, paid, before=increment).drop(*self._amounts)
+            numbered = stack([commerce.staged_orders(raw_orders), repaid]).withColumns(
+                {
+                    "arrived_in": F.coalesce("arrived_in", number),
+                    "arrival_no": F.coalesce("arrival_no", F.monotonically_increasing_id()),
+                    "updated_in": number,
+                }
+            )
+            # Rows are stored in the stage that numbers them, so a retried task cannot reuse another's number.
+            touched = store(numbered)
+            amounts = _for_orders(self._paid, touched, before=increment + 1)
+            self._mart.merge(lookup_join(touched, amounts, ["order_id"]), increment, combined=True)
 
     def has(self, increment: int) -> bool:
         """Whether an increment has been merged completely."""
@@ -70,4 +71,11 @@ class IncrementalOrdersMart:
 
     def read(self) -> DataFrame:
         """The mart as it stands after the last complete increment."""
-        return self._mart.read().drop(*_ROW_KEY, "updated_in")
+        return self._mart.read(revising="updated_in > arrived_in").drop(*_ROW_KEY, "updated_in")
+
+
+def _for_orders(table: MergeTable, rows: DataFrame, before: int) -> DataFrame:
+    """A table's rows for the order ids of ``rows``. The scan skips all ids outside their span."""
+    ids = rows.select("order_id")
+    low, high = ids.agg(F.min("order_id"), F.max("order_id")).first()
+    return table.lookup(ids, before, "false" if low is None else f"order_id BETWEEN {low} AND {high}")

@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import literal
-from millrace.operators.frames import local_frame, stack, stack_named
-from millrace.operators.joins import MAX_SCREENED_KEYS, as_of_join, rows_with_keys, screen
+from millrace.operators.frames import input_bytes, local_frame, stack, stack_named
+from millrace.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    MAX_SCREENED_KEYS,
+    as_of_join,
+    lookup_join,
+    rows_with_keys,
+    screen,
+)
 from millrace.operators.skew import is_small
 from millrace.sources.batches import Commits
 
 ROWS_PER_FILE, ROWS_PER_PAGE = 250_000, 1_000
 # Up to this many keys of a lookup are named in the scan's filter.
 MAX_PUSHED_KEYS = 1_000
+# Choosing files and screening their rows costs as much per key as joining about this many stored bytes.
+JOINED_BYTES_PER_KEY = 32
 
 
 class _Part(NamedTuple):
@@ -90,16 +99,19 @@ class MergeTable:
         """The id of the last batch merged, or -1."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: float = math.inf, revising: str | None = None) -> DataFrame:
         """The current rows, or those before the last batch.
 
         While the changes since the oldest part are few enough for a screen, only they and the rows that they may
-        change are combined. The rest of the table is not shuffled.
+        change are combined. The rest of the table is not shuffled. If only some rows can change an earlier one,
+        ``revising`` is the SQL condition, never null, that they meet; the others then do not count as changes.
         """
         paths = list(self._live_parts(before).values())
         if len(paths) <= 1:
             return self._scan(paths)
         changes, oldest = self._scan(paths[:-1]), self._scan(paths[-1:])
+        if revising:
+            changes, oldest = changes.where(revising), stack([oldest, changes.where(f"NOT ({revising})")])
         if not self.key or is_small(oldest) or changes.count() > MAX_SCREENED_KEYS:
             return self.combine(self._scan(paths))
         touched, untouched = screen(oldest, changes.select(self.key))
@@ -108,11 +120,16 @@ class MergeTable:
     def lookup(self, keys: DataFrame, before: float = math.inf, where: str = "true") -> DataFrame:
         """The rows that match ``keys`` as they stood before a batch, which stays the same if it is retried.
 
-        ``where`` is a further SQL condition on ``key``, which reaches the scan.
+        ``where`` is a further SQL condition on ``key``, which reaches the scan. Keys that are many for the size of
+        the table, as in a backfill, are joined to it directly.
         """
         parts = self._live_parts(before)
         stored = self._scan(parts.values())
         if self.key in keys.columns and self.in_ranges and parts and not is_small(stored):
+            if self._joins_directly(stored, keys):
+                # With a hash join a task holds only its share of the keys, and the stored rows stream past them.
+                wanted = keys.distinct().hint("shuffle_hash")
+                return self.combine(lookup_join(stored.where(where), wanted, keys.columns, "left_semi"))
             stored = self._scan(self._files_with(keys, parts)).where(self._among(keys))
         return self.combine(rows_with_keys(stored.where(where), keys))
 
@@ -143,6 +160,11 @@ class MergeTable:
         if self.key and self.in_ranges and not is_small(self._scan([path])):
             self._ranges(part, path)
 
+    def _joins_directly(self, stored: DataFrame, keys: DataFrame) -> bool:
+        """Whether the keys are many for the table's size, while a task's share is no more than could be broadcast."""
+        size, tasks = keys.count(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return input_bytes(stored) <= JOINED_BYTES_PER_KEY * size and size <= MAX_BROADCAST_KEYS * tasks
+
     def _among(self, keys: DataFrame) -> str:
         """A condition that holds at least for the keys. Parquet skips pages for equalities, but not for a long list."""
         few = keys.select(F.col(self.key).cast("string")).dropna().distinct().take(MAX_PUSHED_KEYS + 1)

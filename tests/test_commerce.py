@@ -10,13 +10,16 @@ import pytest
 from millrace.models import commerce
 from millrace.models.build import build_models
 from millrace.models.incremental_orders import IncrementalOrdersMart
+from millrace.operators import skew
 from millrace.plans import commerce as jobs
 from millrace.quality.data_tests import DataTestsFailed
+from millrace.session import session_settings
+from millrace.sources import merge_table
 from millrace.sources.batches import Commits
 from millrace.sources.catalog import Warehouse
 from millrace.sources.storage import read_table
 from millrace.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS
-from tests.support import rows_of
+from tests.support import rows_moved, rows_of
 
 FIRST, LATER = date(2018, 1, 1), date(2018, 2, 10)
 
@@ -149,3 +152,40 @@ def test_increments_in_any_order_survive_a_stop_and_a_repeat(spark, frame, tmp_p
         commerce.staged_payments(frame(payments, RAW_PAYMENTS.schema)),
     )
     assert rows_of(mart.read()) == rows_of(rebuilt)
+
+
+@pytest.mark.parametrize("bytes_per_key", [0, 1 << 30], ids=["by file", "joined directly"])
+def test_a_large_mart_keeps_null_repeated_and_empty_increments(
+    spark, frame, target, monkeypatch, split_hot_keys, bytes_per_key
+):
+    monkeypatch.setattr(merge_table, "JOINED_BYTES_PER_KEY", bytes_per_key)
+    hot, nameless, lowest = (10, 1, FIRST, "placed"), (None, None, None, None), (-(2**63), 2, LATER, "shipped")
+    increments = [
+        ([nameless], []),
+        ([*[hot] * 9, nameless, lowest], [(1, 10, "coupon", 100), (2, 99, None, 7), (3, None, "coupon", 9)]),
+        ([hot, (99, 1, LATER, None)], [*[(4, 10, "gift_card", 5)] * 9, (5, lowest[0], "coupon", None)]),
+    ]
+    mart = IncrementalOrdersMart(spark, target)
+    for number, (orders, payments) in enumerate(increments):
+        mart.apply(frame(orders, RAW_ORDERS.schema), frame(payments, RAW_PAYMENTS.schema), number)
+    orders, payments = ([row for increment in increments for row in increment[side]] for side in (0, 1))
+    rebuilt = commerce.orders_mart(
+        commerce.staged_orders(frame(orders, RAW_ORDERS.schema)),
+        commerce.staged_payments(frame(payments, RAW_PAYMENTS.schema)),
+    )
+    assert rows_of(mart.read()) == rows_of(rebuilt)
+
+
+def test_an_increment_shuffles_its_own_rows_and_reading_only_the_repaid_orders(spark, target):
+    size, late, mart = 10_000, 50, IncrementalOrdersMart(spark, target)
+    with session_settings(spark, {skew.MIN_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for number in range(3):
+            ids = spark.range(number * size, (number + 1) * size)
+            orders = ids.selectExpr("id", "1L user_id", "DATE '2018-01-01' order_date", "'placed' status")
+            payments = ids.selectExpr("id", f"id - {late} order_id", "'coupon' payment_method", "100 amount")
+            with rows_moved(spark) as merging:
+                mart.apply(orders, payments, number)
+        with rows_moved(spark) as reading:
+            paid = rows_of(mart.read().groupBy("amount").count())
+    assert paid == [(Decimal(1), 3 * size - late), (None, late)]
+    assert merging["shuffled"] < 8 * size and reading["shuffled"] < 10 * late
