@@ -5,19 +5,24 @@ from __future__ import annotations
 import json
 import math
 import statistics
+from collections import Counter
 from datetime import date
+from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.monitoring.check_history import incidents
+from millrace.operators import joins
 from millrace.plans import check_reports, profiles, profiles_sql, quality
-from millrace.quality import checks, keys, profile
+from millrace.quality import checks, keys, metrics, profile
 from millrace.quality.daily_summaries import metrics_to_date, summarise_days
 from millrace.quality.data_tests import AcceptedValues, NotEmpty, NotNull, Relationship, Unique, run_tests
 from millrace.quality.results import COMPLETENESS, PER_TABLE, ResultStore
+from millrace.session import run_folder
 from millrace.sources.storage import write_table
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_moved, rows_of
 
 LN_2 = round(math.log(2), 6)
 
@@ -66,6 +71,41 @@ def test_every_kind_of_check_passes_fails_and_skips(frame):
     assert [row.metric for row in results] == pytest.approx([metric for _, metric, _ in cases], nan_ok=True)
 
 
+def plain_entropy(values):
+    return -sum(copies / len(values) * math.log(copies / len(values)) for copies in Counter(values).values())
+
+
+def plain_information(a, b):
+    both = [pair for pair in zip(a, b, strict=True) if None not in pair]
+    return sum(map(plain_entropy, zip(*both, strict=True))) - plain_entropy(both) if both else None
+
+
+@pytest.mark.parametrize(("words", "room"), [(1 << 20, 1000), (1, 1000), (1 << 20, 10)], ids=["free", "full", "small"])
+def test_information_is_exact_with_null_repeated_and_lone_values(frame, monkeypatch, words, room):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", words)
+    monkeypatch.setattr(metrics, "MAX_SCREENED_KEYS", room)
+    rows = [(number, number % 90, "" if number % 3 else "a", str(number), None) for number in range(120)]
+    rows += [rows[7], rows[7], (8, None, None, "other", None), (None, 95, "a", "9", None), (None,) * 5]
+    table = frame(rows, "id bigint, `it's` int, value string, `the.key` string, blank string")
+    columns = dict(zip(table.columns, zip(*rows, strict=True), strict=True))
+    pairs = [*combinations(columns, 2), ("id", "id")]
+    suite = [checks.entropy("id"), *(checks.mutual_information(*pair) for pair in pairs)]
+    expected = [plain_information(columns[a], columns[b]) for a, b in [("id", "id"), *pairs]]
+    assert [result[2] for result in checks.evaluate(table, suite)] == pytest.approx(expected, abs=1e-6)
+    assert {result[3] for result in checks.evaluate(table.limit(0), suite)} == {"skipped"}
+
+
+def test_the_standard_suite_shuffles_a_key_once_and_leaves_no_scratch_table(spark):
+    size = 20_000
+    table = spark.range(size).selectExpr("id", "id % 3 AS kind", "string(id % 5) AS status")
+    with rows_moved(spark) as moved:
+        results = checks.evaluate(table, checks.standard_suite(table))
+    found = {result[:2]: result[2] for result in results}
+    assert found["id", "uniqueness"] == 1 and found["id,status", "mutual_information"] == round(math.log(5), 6)
+    assert moved["shuffled"] < 1.2 * size
+    assert not list(Path(run_folder(spark, "any").removeprefix("file:")).parent.glob("scratch-*"))
+
+
 def test_a_sweep_finds_the_tables_survives_a_broken_one_and_keeps_earlier_runs(spark, frame, tmp_path):
     folder, results_dir = f"{tmp_path}/tables", f"{tmp_path}/results"
     write_table(frame([(1,), (None,)], "id int"), folder, "good")
