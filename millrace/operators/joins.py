catalog_profile: shuffle a wide row only if it may have a copy

Symptom: Profiling 61 MB of tables shuffled 165.8 MB.
Evidence: Counting duplicates grouped by every column, so each distinct row was shuffled whole; the three wide tables made 148 MB of it, though only about one row in a hundred is a copy.
Fix: Wide tables first shuffle a hash per row; a Bloom filter of bounded size then picks the rows that are compared whole, so counts stay exact. Narrow tables are grouped as before.
Effect: at 1 GB of input CPU 331 -> 375 s, shuffle 1.84 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 1005 -> 954 s, shuffle 11.02 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 6.75 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 316 -> 366 s, shuffle 1.82 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -69,6 +69,18 @@ def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     The keys are broadcast as a blocked Bloom filter (Putze et al., 2007), which has ``SCREEN_WORDS`` rows at most
     however many they are. Rows with equal keys stay together, and null counts as a key.
     """
+    words, passes = _bloom_filter(rows, keys)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def mark_likely(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``screen`` in one scan: all of ``rows``, with a column ``name`` that is true for those that may match."""
+    words, passes = _bloom_filter(rows, keys)
+    return rows.join(words, passes, "left").withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")
+
+
+def _bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of a screen, and the join condition under which one of ``rows`` passes it."""
     digest = F.xxhash64(*keys.columns)
     word = F.pmod(digest, F.lit(SCREEN_WORDS))
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
@@ -76,8 +88,7 @@ def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     # A hash depends on the type as well as the value.
     alike = keys.select(*(F.col(name).try_cast(rows.schema.toNullable()[name].dataType) for name in keys.columns))
     words = F.broadcast(alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+    return words, (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
 
 
 def sparse_join(

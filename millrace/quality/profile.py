@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -12,10 +13,14 @@ from pyspark.sql.types import NumericType
 
 from millrace.functions.measures import finite, is_missing, total
 from millrace.functions.sql_text import identifier, quote
-from millrace.operators.frames import aggregate_rows, melt, with_every_column
+from millrace.operators.frames import aggregate_rows, input_bytes, melt, with_every_column
+from millrace.operators.joins import mark_likely
 from millrace.operators.quantiles import cumulative_counts, mean, quantile, sample_deviation
+from millrace.operators.skew import UNKNOWN_BYTES
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+# A row that is stored in no more bytes than this costs about as much to shuffle as its hash.
+NARROW_ROW_BYTES = 16
 
 
 def without_missing(rows: DataFrame) -> DataFrame:
@@ -82,20 +87,48 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
-    """Each column's position, type and missing cells, with the table's row and duplicate counts, from one scan."""
-    copies = F.col("_copies")
-    table_counts = {"row_count": total(copies), "duplicate_rows": total(copies - 1)}
+    """Each column's position, type and missing cells, with the table's row and duplicate counts."""
+    # Numbered columns cannot clash with those that are added on the way.
+    numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    if _worth_hashing(rows):
+        groups = _distinct_rows(_blank_lone_rows(numbered))
+    else:
+        groups = _distinct_rows(numbered).withColumn("_lone", F.lit(None).cast("array<boolean>"))
+    copies, lone = F.col("_copies"), F.col("_lone")
+    table_counts = {"row_count": total(copies), "duplicate_rows": total(F.when(lone.isNull(), copies - 1))}
     results = [
         {
             "column_name": F.lit(field.name),
-            "position": F.lit(position),
+            "position": F.lit(index + 1),
             "data_type": F.lit(field.dataType.simpleString().partition("<")[0].removesuffix("_ntz")),
-            "missing": total(F.when(is_missing(field), copies)),
+            "missing": total(F.when(F.coalesce(lone[index], is_missing(numbered.schema[index])), copies)),
             **table_counts,
         }
-        for position, field in enumerate(rows.schema, start=1)
+        for index, field in enumerate(rows.schema)
     ]
-    return aggregate_rows(_distinct_rows(rows), results)
+    return aggregate_rows(groups, results)
+
+
+def _worth_hashing(rows: DataFrame) -> bool:
+    """Whether a second scan pays. It does not for narrow rows, or for a source of unknown size such as a database."""
+    size = input_bytes(rows)
+    return size < UNKNOWN_BYTES and size > NARROW_ROW_BYTES * rows.count()
+
+
+def _blank_lone_rows(rows: DataFrame) -> DataFrame:
+    """Set all cells to null in rows that surely have no copy, so that grouping merges them before the shuffle.
+
+    In such a row ``_lone`` tells for each cell whether it was missing; in the others it is null. A scan of its own
+    finds the row hashes that repeat. They only rule copies out, so a collision changes no count.
+    """
+    # Equal maps, and texts that are equal under a collation, need not have equal hashes.
+    hashable = (field.name for field in rows.schema if not re.search("map<|collate", field.dataType.simpleString()))
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(0), *hashable))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    likely = F.col("_likely")
+    cells = (F.when(likely, F.col(name)).alias(name) for name in rows.columns)
+    missing = F.when(~likely, F.array(*map(is_missing, rows.schema))).alias("_lone")
+    return mark_likely(hashed, repeated, "_likely").select(*cells, missing)
 
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:

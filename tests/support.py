@@ -55,7 +55,10 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has the rows that Spark has meanwhile ``read``, ``written`` and ``shuffled``."""
+    """After the block, the counter has the rows that Spark has meanwhile ``read``, ``written`` and ``shuffled``.
+
+    It also has their ``shuffled_bytes``.
+    """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
 
     def next_stage() -> int:
@@ -68,6 +71,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
     for stage in map(context.statusStore().lastStageAttempt, known):
         moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+        moved.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from millrace.quality.data_tests import AcceptedValues, NotEmpty, NotNull, Relat
 from millrace.quality.results import COMPLETENESS, PER_TABLE, ResultStore
 from millrace.session import run_folder
 from millrace.sources.storage import write_table
-from tests.support import assert_matches_sql, rows_moved, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_moved, rows_of
 
 LN_2 = round(math.log(2), 6)
 
@@ -180,3 +180,36 @@ def test_a_bad_pattern_is_the_only_error_of_its_suite_and_an_empty_suite_runs_no
     suite = [checks.completeness("after.id"), checks.matches("after.id", "["), checks.in_range("after.amount", 0, 9)]
     assert rows_of(quality.check_suite(spark, tiny_dir, suite).where("status = 'error'"), "check_name") == [("regex",)]
     assert quality.check_suite(spark, tiny_dir, []).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("narrow_bytes", "words"), [(1 << 30, 1), (0, 1 << 20), (0, 1)], ids=["narrow", "screened", "full screen"]
+)
+def test_a_profile_counts_null_nan_and_nested_copies_exactly(frame, monkeypatch, narrow_bytes, words):
+    monkeypatch.setattr(profile, "NARROW_ROW_BYTES", narrow_bytes)
+    monkeypatch.setattr(joins, "SCREEN_WORDS", words)
+    copied = [(None,) * 4] * 3 + [(1, 1, math.nan, {"text": "", "x": math.nan})] * 2
+    copied += [(2, 2, zero, {"text": "a", "x": zero}) for zero in (0.0, -0.0)]
+    # Hashing passes over nulls, so each of these shares its hash with another row.
+    colliding = [(3, None, None, None), (None, 3, None, None), (None, None, None, {"text": None, "x": None})]
+    lone = [(number, None, math.nan, {"text": "A", "x": 0.0}) for number in range(10, 210)]
+    table = frame(copied + colliding + lone, "a int, `b.c` int, _hash double, _lone struct<text string, x double>")
+    figures = "missing", "row_count", "duplicate_rows"
+    found = rows_of(profile.table_profile(table.repartition(3)), "position", *figures)
+    assert found == [(1, 5, 210, 4), (2, 205, 210, 4), (3, 208, 210, 4), (4, 5, 210, 4)]
+    assert rows_of(profile.table_profile(table.limit(0)), *figures) == [(0, 0, 0)] * 4
+
+
+def test_a_profile_compares_maps_and_collated_text_as_grouping_does(frame):
+    rows = frame([("a", "b", "x"), ("b", "a", "X"), ("a", "c", "x")], "first string, second string, text string")
+    table = rows.selectExpr("map(first, 1, second, 1) AS cells", "collate(text, 'UTF8_LCASE') AS text")
+    assert rows_of(profile.table_profile(table), "row_count", "duplicate_rows") == [(3, 1)] * 2
+
+
+def test_a_profile_shuffles_a_wide_row_only_if_it_may_have_a_copy(spark, target):
+    numbers = spark.range(20_000).selectExpr("id % 19900 AS id")
+    wide = write_table(numbers.selectExpr("id", "sha2(string(id), 512) AS text"), target, "wide")
+    with rows_moved(spark) as moved:
+        assert rows_of(profile.table_profile(wide), "row_count", "duplicate_rows") == [(20_000, 100)] * 2
+    assert moved["shuffled_bytes"] < 20 * 20_000
+    assert plan_of(profile.table_profile(write_table(numbers, target, "narrow"))).count("ReadSchema") == 1
